@@ -150,8 +150,9 @@ def submission_activity(spark: SparkSession, source: str, settings: Settings = D
         )
     )
     gap = F.datediff("day", F.lag("day").over(Window.partitionBy("parent_study_id").orderBy("day")))
+    same_day = F.when(F.isnotnull("day") & (F.col("submissions") > 1), 0)
     return (
-        days.withColumn("gap", gap)
+        days.withColumn("gap", F.coalesce(gap, same_day))
         .groupBy("parent_study_id")
         .agg(
             *[F.sum(name).alias(name) for name in counts],
