@@ -73,7 +73,8 @@ def export_feed(fields: Sequence[str] = FIELDS) -> Feed:
 
 def exported_records(answers: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """The records in the answers to an export. Raises if one is unusable, since the export is then incomplete."""
-    checked = export_feed(fields).check(answers)
-    if failure := checked.where("reason IS NOT NULL").select("request_key", "reason").first():
-        raise ValueError(f"The export is incomplete: {failure.request_key} ended in {failure.reason}")
-    return checked.select(F.inline("doc"))
+    parsed = export_feed(fields).parse(answers)
+    unusable = parsed.where("NOT http_status <=> 200 OR doc IS NULL").select("request_key", "http_status")
+    if call := unusable.first():
+        raise ValueError(f"The export is incomplete: no records came for {call.request_key} ({call.http_status})")
+    return parsed.select(F.inline("doc"))

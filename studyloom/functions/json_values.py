@@ -18,12 +18,14 @@ _MARKED_NUMBER = rf'"?{_NUMBER_MARK}([-+.\deE]++)"?'
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SMALL_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])"
 _ANY_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
+_MAYBE_RESPELLED = r"[:,\[]\s*+(?:-0|-?\d++[.eE]|-?\d{19})"
 _UP_TO_RESPELLED_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|{_SMALL_INTEGER})*+)({_ANY_NUMBER})(?!\s*:)'
 
 
 def protect_numbers(document: Column) -> Column:
     """JSON text whose numbers keep their spelling when parsed; :func:`as_written` reads them back."""
-    return F.regexp_replace(document, _UP_TO_RESPELLED_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    marked = F.regexp_replace(document, _UP_TO_RESPELLED_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    return F.when(document.rlike(_MAYBE_RESPELLED), marked).otherwise(document)
 
 
 def as_written(text: Column | str) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END = "end of document"
+_START, _END = "start of document", "end of document"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
 def parse_documents(rows: DataFrame, text: Column, schema: str, envelope: str | None = None) -> DataFrame:
@@ -17,14 +18,28 @@ def parse_documents(rows: DataFrame, text: Column, schema: str, envelope: str |
     """
     # A repeated member name is valid JSON, but Spark refuses it unless told otherwise.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark stops reading after the first value. Inside an array, whatever trails it is a syntax error.
-    framed = rows.withColumn("_framed", F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))))
-    is_json = F.try_variant_get("_framed", "$[1]", "string").eqNullSafe(_END)
-    doc = F.try_variant_get("_framed", "$[0]", schema)
+    value = _sole_value(text, schema)
     if envelope:
-        inner = f"$[0].{envelope}"
-        is_bare = F.try_variant_get("_framed", inner, "variant").isNull()
-        doc = F.coalesce(F.try_variant_get("_framed", inner, schema), F.when(is_bare, doc))
+        is_wrapped = F.array_contains(F.json_object_keys(text), envelope)
+        value = F.when(is_wrapped, _sole_value(text, f"struct<`{envelope}`: {schema}>")[envelope]).otherwise(value)
     # Filters do not move through a generator, so the optimizer cannot copy the parse into each of them.
-    parsed_once = F.inline(F.array(F.struct(is_json.alias("is_json"), F.when(is_json, doc).alias("doc"))))
-    return framed.select("*", parsed_once).drop("_framed")
+    parsed = rows.select("*", F.posexplode_outer(value).alias("_place", "doc"))
+    return parsed.withColumn("is_json", F.isnotnull("_place")).drop("_place")
+
+
+def _sole_value(text: Column, schema: str) -> Column:
+    """An array of the one JSON value that ``text`` holds; null if it holds less or more.
+
+    Spark stops reading after the first value, so the text is set in a frame that has to come out intact.
+    ``from_json`` skips the members that are not asked for and is about three times as fast as building a
+    variant, but it loses its place at a value of the wrong type. Only such documents are read as variants.
+    """
+    framed = F.concat(F.lit(f'{{"frame":{{"{_START}":['), text, F.lit(f'],"{_END}":[]}}}}'))
+    layout = f"struct<frame: map<string, array<{schema}>>, misfit: string>"
+    fitting = F.filter(F.array(F.from_json(framed, layout, _STRICT)), lambda read: read["misfit"].isNull())
+    read = F.coalesce(F.get(fitting, 0), F.try_variant_get(F.try_parse_json(framed), "$", layout))
+
+    def is_intact(frame: Column) -> Column:
+        return (F.size(frame) == 2) & frame[_END].isNotNull() & (F.size(frame[_START]) == 1)
+
+    return F.get(F.filter(F.array(read["frame"]), is_intact), 0)[_START]

@@ -21,7 +21,15 @@ _CHECK_SECONDS = 5
 
 def into_table(stream: DataFrame, table: MergedTable) -> DataStreamWriter:
     """A writer that merges the new or updated rows of each micro-batch into ``table``, exactly once."""
-    return stream.writeStream.outputMode("update").foreachBatch(table.merge)
+
+    def on_batch(rows: DataFrame, number: int) -> None:
+        if table.last_batch() == str(number):
+            # A repeated batch is in the table already, but only computing it commits the query's own state.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.merge(rows, number)
+
+    return stream.writeStream.outputMode("update").foreachBatch(on_batch)
 
 
 def for_each_batch(run: Run, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:

@@ -12,7 +12,10 @@ from studyloom.operators import open_schema
 from studyloom.operators.parsing import parse_documents
 
 VALID = ['{"a": 1}', " [1] \n", "null", "5", '"x"', '{"a": 1, "a": 2}', '{"a": "\\ud800"}', "[1.50, -0, 2E+3]"]
-INVALID = [None, "", " ", '{"a": 1} x', "{}{}", "1, 2", "[1]]", '{"a": 1', "{'a': 1}", "[NaN]", "[01]", "[1,]", "{1.5: 2}"]
+INVALID = [
+    *[None, "", " ", '{"a": 1', '{"a": [1', "{'a': 1}", "[NaN]", "[01]", "[1,]", "{1.5: 2}", '["\t"]', '["\\x"]'],
+    *['{"a": 1} x', "{}{}", "1, 2", "[1]]", "1]}}", '1], "b": [2', '1], "b": []}}'],
+]
 
 TEXTS = st.text('ab"\\/{}[]:,uD8\n\t é😀1.e-', max_size=8)
 VALUES = st.recursive(
