@@ -1,6 +1,13 @@
 """Clinical-study data integration and reporting on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from studyloom.session import build_session
 from studyloom.settings import Settings
 
 __all__ = ["Settings", "build_session"]
+
+# The little Python that runs in tasks travels with them, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

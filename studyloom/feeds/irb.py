@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.feeds.responses import ENVELOPE, Feed, answers_to, distinct_keys, rejection, text_members
+from studyloom.feeds.responses import ENVELOPE, Feed, answers_to, distinct_keys, object_of, rejection
 from studyloom.functions.identifiers import digits_only
 from studyloom.functions.json_values import as_written, compact_json, string_only
 
@@ -30,16 +32,20 @@ RELATED_STUDIES = "reportableNewInformation_relatedStudies"
 DOCUMENTS = "reportableNewInformation_supportingDocuments"
 DETERMINATION = "reportableNewInformation_rniDetermination"
 JSON_FIELDS = (CATEGORY, RELATED_STUDIES, DOCUMENTS, DETERMINATION)
+FIELDS = (*TEXT_FIELDS, *JSON_FIELDS)
 
-SUBMISSION_LISTS = Feed(f"array<struct<{text_members('ID', 'parentStudyID', 'submissionType', 'submittedAt')}>>")
-DETAILS = Feed(
-    f"struct<parentStudyID: variant, {text_members(*TEXT_FIELDS)}, "
-    + ", ".join(f"{name}: variant" for name in JSON_FIELDS)
-    + ">",
-    has_shape=lambda doc: string_only(doc["parentStudyID"]).isNotNull(),
-    envelope=ENVELOPE,
-    exact_numbers=True,
-)
+SUBMISSION_LISTS = Feed(f"array<{object_of('ID', 'parentStudyID', 'submissionType', 'submittedAt')}>")
+
+
+def detail_feed(fields: Sequence[str] = ()) -> Feed:
+    """The feed of study records, with a schema that holds only the study's id and ``fields``."""
+    members = {name: "variant" if name in JSON_FIELDS else "string" for name in fields}
+    return Feed(
+        object_of(parentStudyID="variant", **members),
+        has_shape=lambda doc: string_only(doc["parentStudyID"]).isNotNull(),
+        envelope=ENVELOPE,
+        exact_numbers=bool(fields),
+    )
 
 
 def submission_rows(responses: DataFrame) -> DataFrame:
@@ -64,19 +70,19 @@ def study_keys(submissions: DataFrame) -> DataFrame:
     return distinct_keys(initial_submissions(submissions), "parent_study_id")
 
 
-def check_studies(submissions: DataFrame, details: DataFrame) -> DataFrame:
-    """One checked row per study. ``parentStudyID`` comes from the answer and may repeat."""
+def _field(name: str) -> Column:
+    value = F.col(f"doc.{name}")
+    if name in JSON_FIELDS:
+        return compact_json(value, "json_text", f"$.{ENVELOPE}.{name}", f"$.{name}").alias(name)
+    return as_written(value).alias(name)
+
+
+def check_studies(submissions: DataFrame, details: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """One checked row per study, with its ids and ``fields``. The ids come from the answer and may repeat."""
+    calls = detail_feed(fields).check(answers_to(study_keys(submissions), details))
     study_id = F.col("doc.parentStudyID").cast("string")
-    return DETAILS.check(answers_to(study_keys(submissions), details)).select(
-        study_id.alias("parentStudyID"),
-        digits_only(study_id).alias("simplifiedParentStudyID"),
-        *[as_written(f"doc.{name}").alias(name) for name in TEXT_FIELDS],
-        *[
-            compact_json(F.col(f"doc.{name}"), "json_text", f"$.{ENVELOPE}.{name}", f"$.{name}").alias(name)
-            for name in JSON_FIELDS
-        ],
-        rejection(),
-    )
+    ids = study_id.alias("parentStudyID"), digits_only(study_id).alias("simplifiedParentStudyID")
+    return calls.select(*ids, *map(_field, fields), rejection())
 
 
 def with_typed_category(studies: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.feeds.responses import Feed, distinct_keys, text_members
+from studyloom.feeds.responses import Feed, distinct_keys, object_of
+from studyloom.functions.text import text_map
 from studyloom.operators.ordering import with_row_id
 from studyloom.operators.relational import lookup
 
@@ -60,15 +60,13 @@ def export_requests(
     )
     fixed = {**EXPORT_SETTINGS, **{f"fields[{place}]": name for place, name in enumerate(fields)}}
     record_names = F.transform("records", lambda _, place: F.format_string("records[%d]", place))
-    form = F.map_concat(
-        F.from_json(F.lit(json.dumps(fixed)), "map<string, string>"), F.map_from_arrays(record_names, "records")
-    )
+    form = F.map_concat(text_map(fixed), F.map_from_arrays(record_names, "records"))
     return batches.withColumns({"request_key": F.format_string("batch-%07d", "batch_no"), "form": form})
 
 
 def export_feed(fields: Sequence[str] = FIELDS) -> Feed:
     """How to read the answer to an export request: one JSON array of flat records."""
-    return Feed(f"array<struct<{text_members(*fields)}>>")
+    return Feed(f"array<{object_of(*fields)}>")
 
 
 def exported_records(answers: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:

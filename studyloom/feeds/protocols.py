@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.feeds.responses import Feed, accepted, answers_to, distinct_keys, explode_accepted, rejection
+from studyloom.feeds.responses import Feed, accepted, answers_to, distinct_keys, explode_accepted, object_of, rejection
 from studyloom.functions.identifiers import without_hyphens
 from studyloom.functions.json_values import string_only, text_or_blank
 from studyloom.functions.text import full_name
@@ -52,9 +52,19 @@ NAME_PARTS = ("firstName", "middleName", "lastName")
 PLANNED_RACES = ("american_indian", "asian", "black", "hawaiian", "more_than_one_race", "white")
 RACES = (*PLANNED_RACES, "unknowns")
 
+# The values of tracker_accrual_status.
+OPEN = "Open"
+RUNNING_STATUSES = ("Pending", OPEN, "On Hold", "Closed to Accrual")
+ENDED_STATUSES = ("Completed", "Terminated", "Withdrawn")
+
 LISTS = Feed("struct<protocols: array<struct<protocolNumber: string>>>", lambda doc: doc["protocols"].isNotNull())
 
 
+def is_open() -> Column:
+    """Whether a protocol is taking in participants."""
+    return F.col("tracker_accrual_status") == OPEN
+
+
 def list_names(as_of: datetime) -> list[str]:
     """The lists that a run reads: the active one and those of the last five calendar years."""
     return [ACTIVE_LIST, *(str(as_of.year - back) for back in range(LIST_YEARS))]
@@ -67,6 +77,13 @@ def list_entries(lists: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def check_lists(lists: DataFrame, as_of: datetime) -> DataFrame:
+    """One checked row per landed row of the lists that a run reads, with its ``list_name`` and ``numbers``."""
+    calls = LISTS.check(lists.where(F.col("request_key").isin(list_names(as_of))))
+    numbers = F.col("doc.protocols.protocolNumber").alias("numbers")
+    return calls.select(F.col("request_key").alias("list_name"), numbers, rejection())
+
+
 def listed_keys(lists: DataFrame, as_of: datetime) -> DataFrame:
     """The protocol numbers to load."""
     return distinct_keys(list_entries(lists, list_names(as_of)), "protocol_number")
@@ -83,15 +100,12 @@ def _name(investigator: Column) -> Column:
     return F.struct(*[part.alias(label) for part, label in zip(parts, NAME_PARTS)])
 
 
-def _principal_investigators(investigators: Column) -> Column:
-    return F.array_distinct(F.transform(F.filter(investigators, lambda person: person["r"] == "PI"), _name))
+def _has_principal_investigator(investigators: Column) -> Column:
+    return F.array_contains(investigators["r"], "PI")
 
 
-def _team(investigators: Column) -> Column:
-    named = F.filter(investigators, lambda person: string_only(person["n"]["ln"]).isNotNull())
-    return F.transform(
-        named, lambda person: F.struct(_name(person).alias("name"), person["r"].eqNullSafe("PI").alias("is_pi"))
-    )
+def _principal_investigators(investigators: Column) -> Column:
+    return F.array_distinct(F.transform(F.filter(investigators, lambda person: person["r"] == "PI"), _name))
 
 
 def _first_form(forms: Column) -> Column:
@@ -115,9 +129,13 @@ class _Reading(NamedTuple):
     derive: Callable[[Column], Column]
 
 
-_FORMS = f"array<struct<{', '.join(f'total_{race}: bigint' for race in RACES)}>>"
-_INVESTIGATORS = "array<struct<r: string, n: struct<fn: string, mn: string, ln: variant>>>"
+_FORM = object_of(**{f"total_{race}": "bigint" for race in RACES})
+_FORMS = f"array<{_FORM}>"
+_ROLES = "array<struct<r: string>>"
+_NAMES = "array<struct<r: string, n: struct<fn: string, mn: string, ln: string>>>"
+_TYPED_NAMES = "array<struct<r: string, n: struct<fn: string, mn: string, ln: variant>>>"
 
+# Where several columns read the same member, the type of a later one also serves those before it.
 _READINGS = {
     **{name: _Reading(name, "variant", text_or_blank) for name in (*TEXT_COLUMNS, *RESULTS_COLUMNS)},
     "coord_site": _Reading("coord_site_name", "variant", text_or_blank),
@@ -126,16 +144,17 @@ _READINGS = {
     "plannedEnrollment": _Reading("target_enrollments", _FORMS, _first_form_total(PLANNED_RACES)),
     "enrollment_form": _Reading("enrollment_forms", _FORMS, _first_form),
     "target_form": _Reading("target_enrollments", _FORMS, _first_form),
-    "pis": _Reading("investigators", _INVESTIGATORS, _principal_investigators),
-    "team": _Reading("investigators", _INVESTIGATORS, _team),
+    "has_pi": _Reading("investigators", _ROLES, _has_principal_investigator),
+    "pis": _Reading("investigators", _NAMES, _principal_investigators),
+    "team": _Reading("investigators", _TYPED_NAMES, lambda investigators: investigators),
 }
 
 
 def detail_feed(columns: Sequence[str] = ()) -> Feed:
     """The detail feed, with a schema that holds only the members that ``columns`` need."""
-    members = dict.fromkeys(f"{_READINGS[name].member}: {_READINGS[name].declared}" for name in columns)
+    members = {read.member: read.declared for name, read in _READINGS.items() if name in columns}
     return Feed(
-        f"struct<responseCode: string, returnedProtocol: struct<{', '.join(members)}>>",
+        f"struct<responseCode: string, returnedProtocol: {object_of(**members)}>",
         has_shape=lambda doc: doc["returnedProtocol"].isNotNull(),
         is_refused=lambda doc: ~doc["responseCode"].eqNullSafe("200"),
     )
@@ -185,8 +204,15 @@ def loaded_protocols(
     lists: DataFrame, details: DataFrame, as_of: datetime, columns: Sequence[str], trust_http: bool = False
 ) -> DataFrame:
     """One row per protocol that the protocol table holds, which needs a principal investigator."""
-    checked = check_protocols(lists, details, as_of, list(dict.fromkeys([*columns, "pis"])), trust_http)
-    return accepted(checked).where(F.size("pis") > 0).select("protocol_number", *columns)
+    checked = check_protocols(lists, details, as_of, [*columns, "has_pi"], trust_http)
+    return accepted(checked).where("has_pi").drop("has_pi")
+
+
+def team_members(rows: DataFrame) -> DataFrame:
+    """One row per member of each ``team`` who has a last name, with their ``name`` and ``is_pi``."""
+    person = F.col("person")
+    named = rows.withColumn("person", F.explode("team")).where(string_only(person["n"]["ln"]).isNotNull())
+    return named.withColumns({"name": _name(person), "is_pi": person["r"].eqNullSafe("PI")}).drop("team", "person")
 
 
 def one_row_per_pi(checked: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from studyloom.operators.relational import lookup
 from studyloom.operators.staging import stage
 
 CRAWL_START = "start-"
+RECRUITING = "RECRUITING"
 
 # Parents of optional values are variants, since a null parent and an absent one load differently.
 STUDY_SCHEMA = """struct<protocolSection: struct<
@@ -34,6 +35,11 @@ def registry_number(study: Column) -> Column:
     return string_only(identification(study)["nctId"])
 
 
+def overall_status(study: Column) -> Column:
+    """How far the registry says that a study has got."""
+    return text_or_blank(study["protocolSection"]["statusModule"], "overallStatus")
+
+
 LOOKUPS = Feed(STUDY_SCHEMA, lambda doc: registry_number(doc).isNotNull())
 PAGES = Feed(f"struct<studies: array<{STUDY_SCHEMA}>, nextPageToken: string>")
 PAGE_LINKS = Feed("struct<studies: array<struct<>>, nextPageToken: string>")

@@ -67,9 +67,10 @@ class Feed:
 ANY_JSON = Feed("struct<>")
 
 
-def text_members(*names: str) -> str:
-    """Schema entries for members that are read as text."""
-    return ", ".join(f"`{name}`: string" for name in names)
+def object_of(*texts: str, **typed: str) -> str:
+    """The schema of a JSON object with members that are read as text, and others of the given types."""
+    members = {**dict.fromkeys(texts, "string"), **typed}
+    return "struct<" + ", ".join(f"`{name}`: {declared}" for name, declared in members.items()) + ">"
 
 
 def distinct_calls(responses: DataFrame) -> DataFrame:
@@ -87,9 +88,19 @@ def distinct_keys(rows: DataFrame, column: Column | str) -> DataFrame:
     return rows.select(column).toDF("request_key").where("request_key IS NOT NULL").distinct()
 
 
+def _latest_for_joining(responses: DataFrame) -> DataFrame:
+    """These come out of a shuffle by key, so a merge join moves no body again, where a broadcast would."""
+    return latest_calls(responses.drop("elapsed_ms", "error_text")).hint("merge")
+
+
+def latest_calls_of(keys: DataFrame, responses: DataFrame) -> DataFrame:
+    """The last call of each of the ``keys`` that has one."""
+    return _latest_for_joining(responses).join(keys, "request_key", "left_semi")
+
+
 def answers_to(keys: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per key with its latest call, or nulls if it was never asked. Older bodies are never parsed."""
-    return keys.join(latest_calls(responses.drop("elapsed_ms", "error_text")), "request_key", "left")
+    return keys.join(_latest_for_joining(responses), "request_key", "left")
 
 
 def call_failed() -> Column:
@@ -97,6 +108,12 @@ def call_failed() -> Column:
     return F.isnull("http_status") | ~F.col("http_status").between(200, 299)
 
 
+def source_unavailable() -> Column:
+    """Whether a call failed in a way that may pass: no answer, an expired login, throttling or a server error."""
+    status = F.col("http_status")
+    return status.isNull() | status.isin(401, 429) | (status >= 500)
+
+
 def rejection(reason: Column | None = None, body: Column | None = None) -> Column:
     """The ``rejection`` column of a checked call, by default with the call's own reason and body."""
     reason = F.col("reason") if reason is None else reason

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from studyloom.feeds.responses import (
     answers_to,
     distinct_keys,
     explode_accepted,
+    object_of,
     rejection,
-    text_members,
 )
 from studyloom.functions.json_values import as_written
 from studyloom.operators.open_schema import dotted_records
@@ -53,21 +55,30 @@ DETAIL_FIELDS = (
     "determination",
 )
 
-LISTS = Feed(f"array<struct<{text_members(*FIELDS)}>>", envelope=ENVELOPE, exact_numbers=True)
-DETAILS = Feed(f"struct<{text_members(*DETAIL_FIELDS)}>", envelope=ENVELOPE, exact_numbers=True)
+
+def list_feed(fields: Sequence[str] = ()) -> Feed:
+    """The feed of review lists, with a schema that holds only each review's state and ``fields``."""
+    return Feed(f"array<{object_of('state', *fields)}>", envelope=ENVELOPE, exact_numbers=bool(fields))
+
+
+def detail_feed(fields: Sequence[str] = ()) -> Feed:
+    """The feed of review details, with a schema that holds only ``fields``."""
+    return Feed(object_of(*fields), envelope=ENVELOPE, exact_numbers=bool(fields))
 
 
-def check_reviews(submissions: DataFrame, lists: DataFrame, other_fields: bool = False) -> DataFrame:
-    """One checked row per review that is not discarded, for studies with an initial submission.
+def check_reviews(
+    submissions: DataFrame, lists: DataFrame, fields: Sequence[str] = FIELDS, other_fields: bool = False
+) -> DataFrame:
+    """One checked row with ``fields`` per review that is not discarded, for studies with an initial submission.
 
     ``other_fields`` adds a map of that name with everything else that the review holds.
     """
-    calls = LISTS.check(answers_to(irb.study_keys(submissions), lists))
+    calls = list_feed(fields).check(answers_to(irb.study_keys(submissions), lists))
     parts = [F.col("doc").alias("usual")]
-    columns = [as_written(f"review.usual.{name}").alias(name) for name in FIELDS]
+    columns = [as_written(F.col(f"review.usual.{name}")).alias(name) for name in fields]
     if other_fields:
-        parts.append(dotted_records("body", ENVELOPE).alias("cells"))
-        columns.append(F.map_filter("review.cells", lambda name, _: ~name.isin(*FIELDS)).alias("other_fields"))
+        parts.append(dotted_records("body", ENVELOPE, without=fields).alias("other_fields"))
+        columns.append(F.col("review.other_fields"))
     listed = calls.select(F.arrays_zip(*parts).alias("reviews"), rejection())
     is_kept = F.isnotnull("review.usual") & ~F.col("review.usual.state").eqNullSafe(DISCARDED)
     reviews = explode_accepted(listed, "reviews", "review").where(is_kept | F.isnotnull("rejection"))
@@ -79,13 +90,11 @@ def detail_keys(reviews: DataFrame) -> DataFrame:
     return distinct_keys(reviews.where(F.col("ID") != ""), "ID")
 
 
-def check_details(reviews: DataFrame, details: DataFrame) -> DataFrame:
+def check_details(reviews: DataFrame, details: DataFrame, fields: Sequence[str] = DETAIL_FIELDS) -> DataFrame:
     """One checked row per distinct review ``ID``, so each detail is parsed once however often its id repeats."""
-    return DETAILS.check(answers_to(detail_keys(reviews), details)).select(
-        F.col("request_key").alias("ID"),
-        *[as_written(f"doc.{name}").alias(name) for name in DETAIL_FIELDS],
-        rejection(),
-    )
+    calls = detail_feed(fields).check(answers_to(detail_keys(reviews), details))
+    columns = [as_written(F.col(f"doc.{name}")).alias(name) for name in fields]
+    return calls.select(F.col("request_key").alias("ID"), *columns, rejection())
 
 
 def detail_per_review(reviews: DataFrame, checked_details: DataFrame) -> DataFrame:

@@ -16,6 +16,11 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def utc_now() -> Column:
+    """The time at which a query runs, as a ``timestamp_ntz`` that holds UTC."""
+    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+
+
 def day(value: date) -> Column:
     """A date literal; of a datetime, its calendar day."""
     return F.lit(date.isoformat(value)).cast("date")

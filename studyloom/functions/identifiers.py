@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from studyloom.functions.text import ascii_lower
+
 # What protocols put in place of a registry number when they have none.
 PLACEHOLDERS = ("", "N/A", "None")
 
@@ -19,6 +21,11 @@ def without_separators(identifier: Column | str) -> Column:
     return F.translate(identifier, " -", "")
 
 
+def loose_number(identifier: Column | str) -> Column:
+    """A protocol number however it was typed: no spaces, hyphens or capitals; null if nothing is left."""
+    return F.nullif(ascii_lower(without_separators(identifier)), F.lit(""))
+
+
 def digits_only(identifier: Column | str) -> Column:
     """The ASCII digits in order: ``21-X-N007`` gives ``21007``."""
     return F.regexp_replace(identifier, "[^0-9]+", "")

@@ -28,8 +28,12 @@ def protect_numbers(document: Column) -> Column:
     return F.when(document.rlike(_MAYBE_RESPELLED), marked).otherwise(document)
 
 
-def as_written(text: Column | str) -> Column:
+def as_written(text: Column) -> Column:
     """Text taken from a protected document, with its numbers as the source spelled them."""
+    return F.when(text.contains(_NUMBER_MARK), _without_marks(text)).otherwise(text)
+
+
+def _without_marks(text: Column) -> Column:
     return F.regexp_replace(text, _MARKED_NUMBER, "$1")
 
 
@@ -59,10 +63,8 @@ def compact_json(value: Column, document: Column | str, *paths: str) -> Column:
     """
     in_source_order = F.coalesce(*[F.get_json_object(document, path) for path in paths])
     holds_object = F.to_json(value).rlike(r'(?s)\A(\[.*?)?\{"')
-    return as_written(
-        F.when(holds_object, _with_literal_surrogates(in_source_order))
-        .when(~F.is_variant_null(value), F.to_json(value))
-    )
+    text = F.when(holds_object, _with_literal_surrogates(in_source_order)).otherwise(F.to_json(value))
+    return F.when(~F.is_variant_null(value), _without_marks(text))
 
 
 def _with_literal_surrogates(json_text: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from itertools import chain
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -33,3 +35,8 @@ def distinct_words(text: Column | str) -> Column:
 def plain_count(text: Column) -> Column:
     """One to nine ASCII digits as a number; texts such as ``~12`` give null."""
     return F.when(text.rlike(r"\A[0-9]{1,9}\z"), text.cast("bigint"))
+
+
+def text_map(entries: Mapping[str, str]) -> Column:
+    """A literal map from text to text."""
+    return F.create_map(*map(F.lit, chain.from_iterable(entries.items()))).cast("map<string, string>")

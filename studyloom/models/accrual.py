@@ -25,7 +25,8 @@ _PENALTY = 2.0
 
 def _inputs(today: Column) -> dict[str, Column]:
     start, end = map(us_date, _DATES)
-    elapsed = F.when(end > start, F.greatest(F.least(F.datediff(today, start) / F.datediff(end, start), F.lit(1)), F.lit(0)))
+    days_run = F.datediff(F.least(F.greatest(today, start), end), start)
+    elapsed = F.when(end > start, days_run / F.datediff(end, start))
     return {
         **{name: F.trim(name) for name in _CATEGORIES},
         "tenths_elapsed": F.coalesce(F.floor(elapsed * 10).cast("string"), F.lit("unknown")),
@@ -40,7 +41,8 @@ def enrollment_model(spark: SparkSession, source: str, settings: Settings = DEFA
     share of time elapsed. Its test error is published beside that of one overall fill rate.
     """
     run, name = Run(spark, source, settings), "enrollment_model"
-    current, planned, is_training = F.col("currentEnrollment"), F.col("plannedEnrollment"), F.col("data_split") == "train"
+    current, planned = F.col("currentEnrollment"), F.col("plannedEnrollment")
+    is_training = F.col("data_split") == "train"
     studies = stage(
         inputs.protocol_rows(run, *_CATEGORIES, *_DATES, "currentEnrollment", "plannedEnrollment")
         .where(planned > 0)
@@ -55,7 +57,8 @@ def enrollment_model(spark: SparkSession, source: str, settings: Settings = DEFA
         regression = LinearRegression(solver="normal", regParam=_PENALTY / size, standardization=False)
         studies = fit_and_reload(run, name, regression, training).transform(described)
         expected = F.greatest(F.expm1(F.col("prediction") + F.log1p(planned)), F.lit(0.0))
-    scored = stage(studies.select("protocol_number", "data_split", current, planned, expected.alias("expected_enrollment")))
+    predicted = studies.withColumn("expected_enrollment", expected)
+    scored = stage(predicted.select("protocol_number", "data_split", current, planned, "expected_enrollment"))
 
     guesses = F.col("expected_enrollment"), planned * F.lit(fill_rate)
     errors = [F.avg(F.abs(F.log1p(guess) - F.log1p(current))) for guess in guesses]

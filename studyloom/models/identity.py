@@ -73,14 +73,16 @@ def _mentions(run: Run) -> DataFrame:
     def written(first: str, middle: str, last: str) -> Column:
         return F.concat(last, F.lit(", "), F.concat_ws(" ", first, F.nullif(middle, F.lit(""))))
 
-    team = protocols.found_calls(run.landed("protocol_details"), ["team"]).select("protocol_number", F.inline("team"))
-    board = irb.DETAILS.usable(run.landed("irb_details")).select("request_key", "doc.*")
+    calls = protocols.found_calls(run.landed("protocol_details"), ["team"])
+    team = protocols.team_members(calls).select("protocol_number", "name.*")
+    board_name = "piFirstName", "piMiddleName", "piLastName"
+    board = irb.detail_feed([*board_name, "piEmail"]).usable(run.landed("irb_details")).select("request_key", "doc.*")
     records = catalog.BATCHES.usable(run.landed("catalog_batches")).select(F.explode("doc").alias("record"))
     authors = run.landed("publications").select("pub_id", F.explode(F.split("authors", "; ")).alias("author"))
     no_email = F.lit(None).cast("string")
     sources = {
-        "protocols": team.select(written(*(f"name.{part}" for part in protocols.NAME_PARTS)), "protocol_number", no_email),
-        "ethics": board.select(written("piFirstName", "piMiddleName", "piLastName"), "request_key", "piEmail"),
+        "protocols": team.select(written(*protocols.NAME_PARTS), "protocol_number", no_email),
+        "ethics": board.select(written(*board_name), "request_key", "piEmail"),
         "catalog": records.select("record.piFullName", "record.formattedProtocolNumber", "record.piEmail"),
         "reports": run.landed("project_reports").select("lead_name", F.col("report_id").cast("string"), no_email),
         "papers": authors.select("author", F.col("pub_id").cast("string"), no_email),
@@ -98,6 +100,7 @@ def _spellings(run: Run) -> DataFrame:
     plain = F.translate(F.lower(inverted), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
     return (
         _mentions(run)
+        .distinct()
         .groupBy("source", "spelling")
         .agg(
             F.count_distinct(F.struct("record")).alias("mentions"),
@@ -131,18 +134,20 @@ def _names(spellings: DataFrame) -> DataFrame:
 def _candidate_pairs(names: DataFrame) -> DataFrame:
     """The pairs of names worth comparing, as structs ``rare`` and ``common``.
 
-    These are names that become equal when each loses at most one letter (only a few can meet at one shortened
-    form), and alphabetical neighbours among the names with the same given or family name.
+    Names that become equal when each loses at most one letter are compared with the commonest of them. So are
+    alphabetical neighbours among the names with the same given or family name.
     """
     name = F.col("name")
     details = F.struct("mentions", *names.drop("mentions").columns).alias("one")
 
     def without_letter(place: Column) -> Column:
-        return F.concat(F.left(name, place), F.substr(name, place + 2))
+        return F.xxhash64(F.concat(F.left(name, place), F.substr(name, place + 2)))
 
     forms = F.array_distinct(F.transform(F.sequence(F.lit(0), F.length(name)), without_letter))
     shortened = names.select(F.explode(forms).alias("form"), details)
-    slips = shortened.join(shortened.toDF("form", "other"), "form")
+    shared_forms = shortened.groupBy("form").count().where("count > 1").select("form")
+    meeting = stage(lookup(shortened, shared_forms, "form", "left_semi"))
+    slips = lookup(meeting, meeting.groupBy("form").agg(F.max("one").alias("other")), "form", "inner")
     by_part = names.select(F.explode(F.array("given", "family")).alias("part"), name, details)
     neighbours = with_previous(by_part, "part", ["name"], "one", "other")
     ordered = F.least("one", "other").alias("rare"), F.greatest("one", "other").alias("common")

@@ -29,7 +29,8 @@ def risk_level_model(spark: SparkSession, source: str, settings: Settings = DEFA
     """
     run, name = Run(spark, source, settings), "risk_level_model"
     level, is_training = F.col("riskLevel"), F.col("data_split") == "train"
-    titled = inputs.irb_rows(run).select("parentStudyID", "title", "riskLevel").where("title != ''").distinct()
+    records = inputs.irb_rows(run, "title", "riskLevel").select("parentStudyID", "title", "riskLevel")
+    titled = records.where("title != ''").distinct()
     data_split = split_by_last_digit("parentStudyID", level.isNull() | (level == ""))
     studies, training_size = stage_and_count(titled.withColumn("data_split", data_split), is_training)
     if not training_size:

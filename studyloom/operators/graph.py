@@ -111,43 +111,44 @@ def _doubled(shortcuts: DataFrame) -> DataFrame:
 def team_pagerank(members: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank where, in every team, each member points to each other member who leads it.
 
-    ``members`` has one row per text ``node`` and ``team``, with the boolean ``leads``. The result has each
-    ``node`` and its ``score``. Member-to-leader pairs are never formed. Scores are paid into pools and out of
-    them: one pool per team, one that takes back what a leader paid to themself, and one shared by everyone.
+    ``members`` has one row per ``node`` and ``team``, with the boolean ``leads``. The result has each ``node``
+    and its ``score``. Member-to-leader pairs are never formed. Scores are paid into pools and out of them:
+    one pool per team, one that takes back what a leader paid to themself, and one shared by everyone.
     """
     members = stage(members)
-    leads = F.col("leads").cast("int")
-    leaders = members.groupBy("team").agg(F.sum(leads).alias("leaders"))
-    nodes = stage(
-        lookup(members, leaders, "team")
-        .groupBy("node")
-        .agg(F.sum(F.col("leaders") - leads).alias("out"), F.sum(leads).alias("teams_led"))
-    )
-    even_share = F.lit(1 / max(nodes.count(), 1))
+    leads, serial = F.col("leads").cast("int"), F.monotonically_increasing_id()
+    teams = stage(members.groupBy("team").agg(F.sum(leads).alias("leaders")).withColumn("team_no", serial))
+    seats = lookup(members, teams, "team")
+    totals = F.sum(F.col("leaders") - leads).alias("out"), F.sum(leads).alias("teams_led")
+    nodes, size = stage_and_count(seats.groupBy("node").agg(*totals).withColumn("node_no", serial))
+    seats = lookup(seats, nodes, "node")
+
+    even_share = F.lit(1 / max(size, 1))
     has_edges, per_edge = F.col("out") > 0, damping / F.col("out")
-    team_pool, own_pool = F.concat(F.lit("team "), "team"), F.concat(F.lit("own "), "node")
-
-    def flows(*parts: tuple[DataFrame, Column, Column]) -> DataFrame:
-        tables = (rows.select("node", pool.alias("pool"), rate.alias("rate")) for rows, pool, rate in parts)
-        return stage(union_all(tables))
-
+    team_pool, own_pool, shared_pool = F.col("team_no") + 1, -F.col("node_no") - 1, F.lit(0)
     self_payers = nodes.where(has_edges & (F.col("teams_led") > 0))
-    paid_in = flows(
-        (lookup(members, nodes.where(has_edges), "node", "inner"), team_pool, per_edge),
+    paid_in = _flows(
+        (seats.where(has_edges), team_pool, per_edge),
         (self_payers, own_pool, F.col("teams_led") * per_edge),
-        (nodes, F.lit("everyone"), F.when(has_edges, 1 - damping).otherwise(1.0)),
+        (nodes, shared_pool, F.when(has_edges, 1 - damping).otherwise(1.0)),
     )
-    paid_out = flows(
-        (members.where("leads"), team_pool, F.lit(1.0)),
+    paid_out = _flows(
+        (seats.where("leads"), team_pool, F.lit(1.0)),
         (self_payers, own_pool, F.lit(-1.0)),
-        (nodes, F.lit("everyone"), even_share),
+        (nodes, shared_pool, even_share),
     )
 
-    scores = nodes.select("node", even_share.alias("score"))
+    scores = nodes.select("node_no", even_share.alias("score"))
     moved = F.sum(F.col("rate") * F.col("score")).alias("score")
     for done in range(1, iterations + 1):
-        pools = lookup(paid_in, scores, "node", "inner").groupBy("pool").agg(moved)
-        scores = lookup(paid_out, pools, "pool", "inner").groupBy("node").agg(moved)
+        pools = lookup(paid_in, scores, "node_no", "inner").groupBy("pool").agg(moved)
+        scores = lookup(paid_out, pools, "pool", "inner").groupBy("node_no").agg(moved)
         if done % _ITERATIONS_PER_STAGE == 0 and done < iterations:
             scores = stage(scores)
-    return scores
+    return nodes.join(scores, "node_no").select("node", "score")
+
+
+def _flows(*parts: tuple[DataFrame, Column, Column]) -> DataFrame:
+    """One staged table of ``node_no``, ``pool`` and ``rate``, from tables with an expression for the last two."""
+    tables = (rows.select("node_no", pool.alias("pool"), rate.alias("rate")) for rows, pool, rate in parts)
+    return stage(union_all(tables))

@@ -8,20 +8,17 @@ from __future__ import annotations
 
 import json
 import re
-import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import repeat
+from types import NoneType
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-# Executors get this module's code with the task, so the package need not be installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 MAX_COLUMNS = 10_000
 
 _CELLS = T.MapType(T.StringType(), T.StringType())
@@ -33,7 +30,7 @@ class _Number(str):
     """A JSON number, kept as it was written."""
 
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", _Number: "number", bool: "boolean"}
+_JSON_TYPES = {dict: "object", list: "array", str: "string", _Number: "number", bool: "boolean", NoneType: "null"}
 
 
 def _refuse(constant: str) -> None:
@@ -53,17 +50,23 @@ def _text(value: Any) -> str | None:
 
 
 def _leaves(root: Any) -> dict[str, str | None]:
-    """Leaves by name. The stack yields them last first, so the first to claim a name keeps it."""
+    """Leaves by name, in the order of the text. Each open object or array is an iterator on the stack."""
     found: dict[str, str | None] = {}
-    stack = [("", "", root)]
+    stack = [iter([("", "", root)])]
     while stack:
-        key, positions, value = stack.pop()
-        if isinstance(value, dict):
-            stack += [(member, positions, item) for member, item in value.items()]
-        elif isinstance(value, list):
-            stack += [(key, f"_{place}{positions}", item) for place, item in enumerate(value, 1)]
+        for key, positions, value in stack[-1]:
+            if isinstance(value, str):
+                found[key + positions] = value
+            elif isinstance(value, dict):
+                stack.append(zip(value, repeat(positions), value.values()))
+                break
+            elif isinstance(value, list):
+                stack.append(iter([(key, f"_{place}{positions}", item) for place, item in enumerate(value, 1)]))
+                break
+            else:
+                found[key + positions] = _text(value)
         else:
-            found.setdefault(key + positions, _text(value))
+            stack.pop()
     return found
 
 
@@ -72,25 +75,26 @@ def _leaf_records(root: Any) -> list[dict[str, str | None]]:
     return [_leaves(record) for record in records] if isinstance(records, list) else []
 
 
-def _dotted(record: dict, parents: str = "") -> Iterator[tuple[str, str | None]]:
+def _dotted(record: dict, parents: str = "") -> Iterator[tuple[str, Any]]:
     for key, value in record.items():
         if isinstance(value, dict):
             yield from _dotted(value, f"{parents}{key}.")
         else:
-            yield parents + key, _text(value)
+            yield parents + key, value
 
 
 def _typed_paths(root: Any) -> list[tuple[str, str]]:
-    found = set()
+    found = {("$", "", type(root))}
     stack = [("$", root)]
     while stack:
         path, value = stack.pop()
-        found.add((path, _JSON_TYPES.get(type(value), "null")))
         if isinstance(value, dict):
-            stack += [(f"{path}.{key}", item) for key, item in value.items()]
+            found.update(zip(repeat(f"{path}."), value, map(type, value.values())))
+            stack += [(f"{path}.{key}", item) for key, item in value.items() if not isinstance(item, str)]
         elif isinstance(value, list):
-            stack += [(f"{path}[]", item) for item in value]
-    return list(found)
+            found.update(zip(repeat(path), repeat("[]"), map(type, value)))
+            stack += zip(repeat(f"{path}[]"), value)
+    return list({(parent + step, _JSON_TYPES[kind]) for parent, step, kind in found})
 
 
 def _walk(document: Column | str, visit: Callable[[Any], Any], result: T.DataType) -> Column:
@@ -101,8 +105,9 @@ def _walk(document: Column | str, visit: Callable[[Any], Any], result: T.DataTyp
         decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
 
         def walk_one(text: str) -> Any:
-            # Half a surrogate pair cannot be stored as UTF-8; Spark's own parser also reads it as "?".
-            text = _ESCAPE.sub(lambda escape: "?" if escape["lone"] else escape[0], text)
+            if "\\ud" in text or "\\uD" in text:
+                # Half a surrogate pair cannot be stored as UTF-8; Spark's own parser also reads it as "?".
+                text = _ESCAPE.sub(lambda escape: "?" if escape["lone"] else escape[0], text)
             try:
                 return visit(decoder.decode(text))
             except (ValueError, RecursionError):
@@ -137,17 +142,22 @@ def leaf_records(document: Column | str) -> Column:
     return _walk(document, _leaf_records, T.ArrayType(_CELLS))
 
 
-def dotted_records(document: Column | str, envelope: str) -> Column:
+def dotted_records(document: Column | str, envelope: str, without: Iterable[str] = ()) -> Column:
     """For an array of records, bare or under ``envelope``, one map of cells per element (null if no object).
 
     Nested objects are opened into dotted names such as ``committee.chair.ln``; arrays stay whole as JSON.
+    The cells named in ``without`` are left out.
     """
+    skipped = set(without)
+
+    def cells(record: dict) -> dict[str, str | None]:
+        return {name: _text(value) for name, value in _dotted(record) if name not in skipped}
 
     def normalize(root: Any) -> list | None:
         records = root.get(envelope) if isinstance(root, dict) else root
         if not isinstance(records, list):
             return None
-        return [dict(_dotted(record)) if isinstance(record, dict) else None for record in records]
+        return [cells(record) if isinstance(record, dict) else None for record in records]
 
     return _walk(document, normalize, T.ArrayType(_CELLS))
 

@@ -10,6 +10,7 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,9 @@ PLACE = "_place"
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _PLACE_MASK = (1 << 33) - 1
 
+# The most file names, each with one number, that are collected and broadcast.
+_MAX_FILES = 200_000
+
 
 def _freeze(rows: DataFrame) -> DataFrame:
     """Record each row's partition and place in it. Staging keeps both fixed if an executor is lost."""
@@ -67,9 +71,23 @@ def with_row_id(
     return placed.select(F.when(numbered, row_id).alias(name), "*").drop(SLICE, PLACE)
 
 
-def with_running_count(
-    rows: DataFrame, order: Sequence[Column | str], counted: Column, name: str
-) -> DataFrame:
+def number_parquet_rows(table: DataFrame, name: str = "id", start: int = 1, max_files: int = _MAX_FILES) -> DataFrame:
+    """As :func:`with_row_id` for a whole, unfiltered Parquet table, but without staging a copy of it.
+
+    A row's id is its place in its file plus the rows of the files before, which are counted without reading
+    any column. A table of more than ``max_files`` files is staged after all.
+    """
+    placed = table.selectExpr("*", "_metadata.file_path AS _file", f"_metadata.row_index AS {PLACE}")
+    files = placed.groupBy("_file").count().limit(max_files + 1).toArrow().sort_by("_file")
+    if files.num_rows > max_files:
+        return with_row_id(table, name, start)
+    earlier_rows = pc.subtract(pc.cumulative_sum(files["count"]), files["count"])
+    offsets = table.sparkSession.createDataFrame(files.select(["_file"]).append_column("_offset", earlier_rows))
+    row_id = F.col("_offset") + F.col(PLACE) + start
+    return placed.join(F.broadcast(offsets), "_file").select(row_id.alias(name), "*").drop("_file", "_offset", PLACE)
+
+
+def with_running_count(rows: DataFrame, order: Sequence[Column | str], counted: Column, name: str) -> DataFrame:
     """Add how many rows up to and including this one, in table-wide ``order``, meet ``counted``."""
     placed = in_slices(rows, order)
     so_far = Window.partitionBy(SLICE).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, 0)

@@ -14,7 +14,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
 
     An aggregate rather than a window, so a hot key shrinks to one row per task before the shuffle.
     """
-    values = F.struct(*[name for name in rows.columns if name not in keys])
+    values = F.struct(*rows.drop(*keys).columns)
     winners = rows.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("_winner"))
     return winners.select(*keys, "_winner.*")
 

@@ -24,15 +24,11 @@ def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: Sequ
     ``order`` must be unique within a key.
     """
     packed = rows.select(*keys, F.struct(*order).alias("at"), F.struct(*state).alias("state"))
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(PLACE)
-    opens = ~F.col("state").eqNullSafe(F.lag("state").over(in_slice))
-    pieces = (
-        in_slices(packed, [*keys, "at"])
-        .withColumns({"opens": opens, "after": F.lead("at").over(in_slice)})
-        .withColumn("piece", F.count_if("opens").over(in_slice))
-    )
-    # At most two seams exist per slice, its first and its last key, so they are safe to broadcast.
-    stitched = pieces.join(F.broadcast(_seams(pieces, keys)), [*keys, SLICE], "left")
+    placed = in_slices(packed, [*keys, "at"])
+    # Only a key that opens a slice can span several. That is one key and at most two seams per slice to broadcast.
+    openers = placed.where(F.col(PLACE) == 0).select(*keys)
+    seams = _seams(_pieces(placed.join(F.broadcast(openers), list(keys), "left_semi"), keys), keys)
+    stitched = _pieces(placed, keys).join(F.broadcast(seams), [*keys, SLICE], "left")
     return (
         stitched.groupBy(*keys, "state", (F.col("piece") + F.zeroifnull("shift")).alias("run_no"))
         .agg(
@@ -45,6 +41,14 @@ def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: Sequ
     )
 
 
+def _pieces(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Number each key's runs within one slice as ``piece``, and add the row ``after`` each row there."""
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(PLACE)
+    opens = ~F.col("state").eqNullSafe(F.lag("state").over(in_slice))
+    marked = placed.withColumns({"opens": opens, "after": F.lead("at").over(in_slice)})
+    return marked.withColumn("piece", F.count_if("opens").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+
+
 def _seams(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For keys that span slices: what to add to each slice's run numbers, and the row that follows it."""
     ends = pieces.groupBy(*keys, SLICE).agg(

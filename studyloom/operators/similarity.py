@@ -22,10 +22,10 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
         raise ValueError("The threshold must lie above 1/2 and at most at 1")
     owners = stage(
         union_all(
-            rows.where(F.size("words") > 0).select("words", F.struct(*rows.drop("words").columns).alias(side))
+            rows.select("words", F.struct(*rows.drop("words").columns).alias(side))
             for side, rows in (("left", left), ("right", right))
         ).withColumn("set", F.unhex(F.sha2(F.to_json("words"), 256)))
-    )
+    ).where(F.size("words") > 0)
     sets = stage(
         owners.groupBy("set").agg(
             F.first("words").alias("words"),

@@ -13,7 +13,7 @@ from studyloom.plans.compliance_counts import (
     protocol_flags,
     with_registry_counts,
 )
-from studyloom.plans.views import VIEWS, refresh_views
+from studyloom.plans.views import VIEWS, publish_views
 from studyloom.run import Run
 from studyloom.settings import DEFAULTS, Settings
 
@@ -34,7 +34,7 @@ def last_updated_time(spark: SparkSession, source: str, settings: Settings = DEF
 
 def _reporting_view(run: Run, name: str) -> DataFrame:
     if run.settings.reuse_published:
-        refresh_views(run.warehouse, VIEWS[name].tables, run.now)
+        publish_views(run, VIEWS[name].tables)
     else:
         loads.load_protocols(run)
         loads.load_registry(run)

@@ -56,14 +56,24 @@ def _date(name: str, parse: Callable[[str], Column], blank_is_earliest: bool) ->
     return F.when(F.col(name) == "", day(date.min)).otherwise(parse(name)) if blank_is_earliest else parse(name)
 
 
+def completion_date(blank_is_earliest: bool = True) -> Column:
+    """A protocol's primary completion date as the report reads it."""
+    return _date("primary_completion_date", us_date, blank_is_earliest)
+
+
+def has_passed(due: Column, now: Column) -> Column:
+    """Whether ``now`` lies after the midnight at which the day ``due`` begins."""
+    return now > due.cast("timestamp_ntz")
+
+
 def _one_if(condition: Column) -> Column:
     return condition.eqNullSafe(True).cast("bigint")
 
 
 def protocol_flags(now: Column, blank_is_earliest: bool = True) -> dict[str, Column]:
     """0 or 1 for the three counts that need no registry, and for ``recent``: completed under a year ago."""
-    due = _date("primary_completion_date", us_date, blank_is_earliest)
-    done = now > due.cast("timestamp_ntz")
+    due = completion_date(blank_is_earliest)
+    done = has_passed(due, now)
     conditions = F.lit(True), requires_results(), done, done & (now < a_year_after(due).cast("timestamp_ntz"))
     return dict(zip((*PROTOCOL_COUNTS, "recent"), map(_one_if, conditions)))
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studyloom.feeds.protocols import PLANNED_RACES, RACES
-from studyloom.functions.identifiers import without_separators
-from studyloom.functions.text import ascii_lower, plain_count
+from studyloom.feeds.protocols import PLANNED_RACES, RACES, found_calls, is_open
+from studyloom.feeds.responses import CALL_ORDER
+from studyloom.functions.identifiers import loose_number
+from studyloom.functions.text import plain_count
 from studyloom.operators.relational import lookup, union_all
 from studyloom.plans import inputs
 from studyloom.run import Run
@@ -57,22 +58,18 @@ def _race_totals(race: str) -> Column:
 def enrollment_reconciliation(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Protocols that enrolled beyond the catalog's ceiling, or whose count differs from the oversight record."""
     run = Run(spark, source, settings)
-
-    def loose(number: str) -> Column:
-        return F.nullif(ascii_lower(without_separators(number)), F.lit("")).alias("number")
-
     ceilings = inputs.catalog_rows(run).select(
-        loose("formattedProtocolNumber"), plain_count(F.col("accrualCeiling")).alias("ceiling")
+        loose_number("formattedProtocolNumber").alias("number"), plain_count(F.col("accrualCeiling")).alias("ceiling")
     )
     recorded = inputs.oversight_rows(run).select(
-        loose("protocol_number"), plain_count(F.col("current_enrollment")).alias("recorded")
+        loose_number("protocol_number").alias("number"), plain_count(F.col("current_enrollment")).alias("recorded")
     )
     stated = (
         union_all([ceilings, recorded])
         .groupBy("number")
         .agg(F.max("ceiling").alias("accrual_ceiling"), F.max("recorded").alias("oversight_enrollment"))
     )
-    protocols = inputs.protocol_rows(run, "currentEnrollment").select("*", loose("protocol_number"))
+    protocols = inputs.protocol_rows(run, "currentEnrollment").withColumn("number", loose_number("protocol_number"))
     current = F.col("currentEnrollment")
     return (
         lookup(protocols, stated, "number", "inner")
@@ -81,3 +78,35 @@ def enrollment_reconciliation(spark: SparkSession, source: str, settings: Settin
         .withColumn("counts_differ", (current != F.col("oversight_enrollment")).eqNullSafe(True))
         .where("over_ceiling OR counts_differ")
     )
+
+
+def accrual_forecast(spark: SparkSession, source: str, settings: Settings = DEFAULTS, min_days: int = 30) -> DataFrame:
+    """How fast each open protocol below its target is enrolling, and when it would reach the target at that pace.
+
+    The pace is taken between the first and the last call that gave a count, if they lie ``min_days`` apart.
+    A protocol that gained nobody in that time is ``stalled`` and has no ``days_to_target``.
+    """
+    columns = "accrual_inst", "tracker_accrual_status", "currentEnrollment", "plannedEnrollment"
+    calls = found_calls(Run(spark, source, settings).landed("protocol_details"), columns)
+    count = F.when(F.isnotnull("currentEnrollment"), F.struct(*CALL_ORDER, "currentEnrollment"))
+    spans = calls.groupBy("protocol_number").agg(
+        F.min(count).alias("first"),
+        F.max(count).alias("last"),
+        F.max_by(F.struct(*columns), F.struct(*CALL_ORDER)).alias("now"),
+    )
+    enrolled, planned, gained, days = F.col("enrolled"), F.col("planned"), F.col("gained"), F.col("days_observed")
+    return (
+        spans.select("*", "now.*")
+        .where(is_open())
+        .select(
+            "protocol_number",
+            F.col("accrual_inst").alias("ic"),
+            F.col("last.currentEnrollment").alias("enrolled"),
+            F.col("plannedEnrollment").alias("planned"),
+            (F.col("last.currentEnrollment") - F.col("first.currentEnrollment")).alias("gained"),
+            F.datediff("last.fetched_at", "first.fetched_at").alias("days_observed"),
+        )
+        .where((days >= min_days) & (enrolled < planned))
+        .withColumn("stalled", gained <= 0)
+        .withColumn("days_to_target", F.when(gained > 0, F.ceil((planned - enrolled) * days / gained)))
+    )

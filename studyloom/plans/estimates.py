@@ -32,14 +32,12 @@ def approx_distinct_investigators(spark: SparkSession, source: str, settings: Se
     """
     run = Run(spark, source, settings)
     month = F.substring(F.col("fetched_at").cast("string"), 1, 7)
-    sketches = run.warehouse.publish(
-        "investigator_sketches",
-        protocols.found_calls(run.landed("protocol_details"), ["accrual_inst", "team"])
-        .select(F.col("accrual_inst").alias("ic"), month.alias("fetch_month"), "team")
-        .select("ic", "fetch_month", F.inline("team"))
-        .groupBy("ic", "fetch_month")
-        .agg(F.hll_sketch_agg(F.to_json("name"), _HLL_BITS).alias("sketch")),
-    )
+    calls = protocols.found_calls(run.landed("protocol_details"), ["accrual_inst", "team"])
+    members = protocols.team_members(calls.withColumns({"ic": F.col("accrual_inst"), "fetch_month": month}))
+    # A hash skips nulls, so it has to be told which part of the name is missing.
+    person = F.xxhash64("name", F.isnull("name.firstName"), F.isnull("name.middleName"))
+    monthly = members.groupBy("ic", "fetch_month").agg(F.hll_sketch_agg(person, _HLL_BITS).alias("sketch"))
+    sketches = run.warehouse.publish("investigator_sketches", monthly)
     overall = sketches.groupBy("ic").agg(F.lit("all").alias("fetch_month"), F.hll_union_agg("sketch").alias("sketch"))
     return sketches.unionByName(overall).select("ic", "fetch_month", F.hll_sketch_estimate("sketch").alias("people"))
 
@@ -47,9 +45,8 @@ def approx_distinct_investigators(spark: SparkSession, source: str, settings: Se
 def approx_results_delay_quantiles(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Median and tail of the days from primary completion to results in the whole registry, by completion year."""
     studies = registry.studies_on_pages(Run(spark, source, settings).landed("registry_pages"), settings.study_url)
-    observations = studies.select(
-        "nctId", iso_date("primaryCompletionDate").alias("completed"), iso_date("resultsFirstSubmitDate").alias("reported")
-    )
+    dates = iso_date("primaryCompletionDate").alias("completed"), iso_date("resultsFirstSubmitDate").alias("reported")
+    observations = studies.select("nctId", *dates)
     shares = [percent / 100 for percent in _PERCENTILES]
     quantiles = F.percentile_approx(F.datediff("reported", "completed"), shares, _QUANTILE_ACCURACY)
     return (

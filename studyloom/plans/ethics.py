@@ -9,6 +9,7 @@ from studyloom.feeds import irb, protocols
 from studyloom.functions.dates import iso_date
 from studyloom.functions.identifiers import study_digits
 from studyloom.functions.json_values import string_only
+from studyloom.functions.text import ascii_lower
 from studyloom.operators.graph import connected_components, nearest_source
 from studyloom.operators.ordering import with_row_id
 from studyloom.operators.relational import lookup, union_all
@@ -21,19 +22,20 @@ from studyloom.settings import DEFAULTS, Settings
 WARNING_DAYS = 90
 
 
+def _open_protocols(run: Run) -> DataFrame:
+    """The open protocols, with their institute and the ``digits`` by which the board knows them."""
+    rows = inputs.protocol_rows(run, "accrual_inst", "tracker_accrual_status").where(protocols.is_open())
+    return rows.withColumns({"ic": F.col("accrual_inst"), "digits": study_digits("protocol_number")})
+
+
 def irb_approval_lapses(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Open protocols whose ethics approval is missing, has expired or expires within 90 days."""
     run = Run(spark, source, settings)
     approvals = (
-        inputs.irb_rows(run)
+        inputs.irb_rows(run, "dateExpiration")
         .groupBy(F.col("simplifiedParentStudyID").alias("digits"))
         .agg(F.count("*").alias("records"), F.max(iso_date("dateExpiration")).alias("expires_on"))
     )
-    open_protocols = (
-        inputs.protocol_rows(run, "accrual_inst", "tracker_accrual_status")
-        .where("tracker_accrual_status = 'Open'")
-        .withColumn("digits", study_digits("protocol_number"))
-    )
     days_left = F.datediff("expires_on", run.today)
     finding = (
         F.when(F.isnull("records"), "no_record")
@@ -42,13 +44,30 @@ def irb_approval_lapses(spark: SparkSession, source: str, settings: Settings = D
         .when(days_left <= WARNING_DAYS, "expiring")
     )
     return (
-        lookup(open_protocols, approvals, "digits")
-        .withColumns({"ic": F.col("accrual_inst"), "finding": finding, "days_left": days_left})
+        lookup(_open_protocols(run), approvals, "digits")
+        .withColumns({"finding": finding, "days_left": days_left})
         .where("finding IS NOT NULL")
         .select("protocol_number", "ic", "finding", "expires_on", "days_left")
     )
 
 
+def review_coverage_gaps(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Open protocols without an approved scientific review: either none exists, or none has been approved."""
+    run = Run(spark, source, settings)
+    reviewed = (
+        inputs.review_rows(run, "parentStudyID", "state")
+        .groupBy(study_digits("parentStudyID").alias("digits"))
+        .agg(F.count("*").alias("reviews"), F.count_if(ascii_lower("state") == "approved").alias("approved"))
+    )
+    return (
+        lookup(_open_protocols(run), reviewed, "digits")
+        .fillna(0, ["reviews", "approved"])
+        .where("approved = 0")
+        .withColumn("finding", F.when(F.col("reviews") == 0, "no_review").otherwise("not_approved"))
+        .select("protocol_number", "ic", "finding", "reviews")
+    )
+
+
 def study_due_calendar(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One calendar of each study's ethics, scientific review and monitoring due dates; the latest date holds."""
     run = Run(spark, source, settings)
@@ -58,15 +77,11 @@ def study_due_calendar(spark: SparkSession, source: str, settings: Settings = DE
         dated = rows.select(study_digits(identifier).alias("study_digits"), *dates)
         return dated.unpivot("study_digits", None, "duty", "due_on")
 
+    reviews = inputs.review_rows(run, "parentStudyID", "annualDueDate", "quadrennialDueDate")
     calendar = union_all(
         [
-            duties(inputs.irb_rows(run), "parentStudyID", irb_expiry="dateExpiration"),
-            duties(
-                inputs.review_rows(run),
-                "parentStudyID",
-                annual_review="annualDueDate",
-                quadrennial_review="quadrennialDueDate",
-            ),
+            duties(inputs.irb_rows(run, "dateExpiration"), "parentStudyID", irb_expiry="dateExpiration"),
+            duties(reviews, "parentStudyID", annual_review="annualDueDate", quadrennial_review="quadrennialDueDate"),
             duties(
                 inputs.oversight_rows(run),
                 "protocol_number",
@@ -168,9 +183,9 @@ def submission_status_as_of(spark: SparkSession, source: str, settings: Settings
     run, status = Run(spark, source, settings), "tracker_accrual_status"
     submissions = _distinct_submissions(run)
     calls = protocols.found_calls(run.landed("protocol_details"), [status])
-    reports = calls.groupBy(
-        study_digits("protocol_number").alias("digits"), F.col("fetched_at").alias("submitted_at")
-    ).agg(F.max(F.struct("response_id", "protocol_number", F.col("fetched_at").alias("known_at"), status)).alias("call"))
+    call = F.struct("response_id", "protocol_number", F.col("fetched_at").alias("known_at"), status)
+    instants = study_digits("protocol_number").alias("digits"), F.col("fetched_at").alias("submitted_at")
+    reports = calls.groupBy(*instants).agg(F.max(call).alias("call"))
     probes = submissions.withColumn("digits", study_digits("parent_study_id"))
     return as_of_join(probes, reports, "digits", "submitted_at", "call").select(
         *submissions.columns, "call.protocol_number", "call.known_at", f"call.{status}"
@@ -196,14 +211,16 @@ def reportable_event_counts(spark: SparkSession, source: str, settings: Settings
 def related_study_groups(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Groups of studies that safety reports link, directly or through other studies."""
     itself_and_related = F.explode(F.array_append(irb.related_ids(), F.col("parentStudyID")))
-    links = inputs.irb_rows(Run(spark, source, settings)).select("parentStudyID", itself_and_related)
+    records = inputs.irb_rows(Run(spark, source, settings), irb.RELATED_STUDIES)
+    links = records.select("parentStudyID", itself_and_related)
     return connected_components(links).toDF("study_id", "group_id", "group_size")
 
 
 def serious_event_reach(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every study that safety reports connect to one with a serious finding, and by how many links."""
-    records = inputs.irb_rows(Run(spark, source, settings))
-    records = stage(records.select("parentStudyID", irb.related_ids().alias("related"), irb.is_serious().alias("serious")))
+    records = inputs.irb_rows(Run(spark, source, settings), irb.RELATED_STUDIES, irb.DETERMINATION)
+    findings = irb.related_ids().alias("related"), irb.is_serious().alias("serious")
+    records = stage(records.select("parentStudyID", *findings))
     links = records.select("parentStudyID", F.explode("related"))
     reach = nearest_source(links, records.where("serious").select("parentStudyID"))
     return reach.toDF("study_id", "hops", "nearest_serious")

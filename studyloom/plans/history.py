@@ -88,4 +88,5 @@ def protocol_snapshot_diff(
     differences = F.filter(fields, lambda field: ~field["old_value"].eqNullSafe(field["new_value"]))
     change_type = F.when(F.isnull("old_value"), "added").when(F.isnull("new_value"), "removed").otherwise("changed")
     changes = both.select("protocol_number", change_type.alias("change_type"), F.inline_outer(differences))
-    return run.warehouse.publish("protocol_changes", changes.where("change_type != 'changed' OR field_name IS NOT NULL"))
+    is_unchanged = (F.col("change_type") == "changed") & F.isnull("field_name")
+    return run.warehouse.publish("protocol_changes", changes.where(~is_unchanged))

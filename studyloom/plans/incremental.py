@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from studyloom.operators.staging import stage
 from studyloom.run import Run
 from studyloom.settings import DEFAULTS, Settings
 from studyloom.sinks.merged_table import MergedTable
+from studyloom.sinks.warehouse import Warehouse
 
 _UPSERT_COLUMNS = (
     "protocol_title",
@@ -30,6 +30,19 @@ _PUBLICATION_KEY = ("pub_id", "report_id")
 _PUBLICATION_ORDER = ("updated_at", "citations", "published_on", "title", "authors", "journal")
 
 
+def _protocol_states(warehouse: Warehouse) -> MergedTable:
+    return MergedTable.latest_wins(warehouse, "current_protocols", ["protocol_number"], CALL_ORDER)
+
+
+def _without_deleted(states: DataFrame) -> DataFrame:
+    return states.where("NOT is_gone").select("protocol_number", "response_id", "fetched_at", *_UPSERT_COLUMNS)
+
+
+def current_protocols(warehouse: Warehouse) -> DataFrame:
+    """The table that :func:`protocol_upsert` keeps."""
+    return _without_deleted(_protocol_states(warehouse).read())
+
+
 def protocol_upsert(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep ``current_protocols`` up to date by merging the detail calls into it month by month.
 
@@ -37,7 +50,7 @@ def protocol_upsert(spark: SparkSession, source: str, settings: Settings = DEFAU
     older call cannot bring the protocol back. A month is merged again only if more of its calls have landed.
     """
     run = Run(spark, source, settings)
-    table = MergedTable.latest_wins(run.warehouse, "current_protocols", ["protocol_number"], CALL_ORDER)
+    table = _protocol_states(run.warehouse)
     details, month = run.landed("protocol_details"), F.year("fetched_at") * 100 + F.month("fetched_at")
     merged = table.batches()
     batches = {number: f"{number}-{rows}" for number, rows in details.groupBy(month).count().collect()}
@@ -47,19 +60,31 @@ def protocol_upsert(spark: SparkSession, source: str, settings: Settings = DEFAU
     changes = stage(calls.drop("is_found").withColumn("month", month), partition_by="month")
     for number in pending:
         table.merge(changes.where(F.col("month") == number).drop("month"), batches[number])
-    current = table.read() if table.last_batch() else changes
-    return current.where("NOT is_gone").select("protocol_number", "response_id", "fetched_at", *_UPSERT_COLUMNS)
+    return _without_deleted(table.read() if table.last_batch() else changes)
 
 
-def _newest_entries(entries: DataFrame, counts: dict[str, Column]) -> DataFrame:
+def _newest_entries(entries: DataFrame, **counts: Column) -> DataFrame:
     """Each study's newest entry, with the aggregates in ``counts``."""
     is_keyed = F.col("origin") == "keyed"
-    newness = F.struct(iso_date("lastUpdateSubmitDate"), "fetched_at", is_keyed, "response_id", "place")
-    newest = F.max_by(F.struct(*entries.drop("nctId", *counts).columns), newness)
-    studies = entries.groupBy("nctId").agg(newest.alias("entry"), *[count.alias(name) for name, count in counts.items()])
+    newness = F.struct("updated_on", "fetched_at", is_keyed, "response_id", "place")
+    newest = F.max_by(F.struct(*entries.drop("nctId", *counts).columns), newness).alias("entry")
+    studies = entries.groupBy("nctId").agg(newest, *[count.alias(name) for name, count in counts.items()])
     return studies.select("nctId", "entry.*", *counts)
 
 
+def _registry_entries(warehouse: Warehouse) -> MergedTable:
+    def combine(entries: DataFrame) -> DataFrame:
+        return _newest_entries(entries, from_bulk=F.max("from_bulk"), from_keyed=F.max("from_keyed"))
+
+    return MergedTable(warehouse, "merged_registry", combine)
+
+
+def merged_registry(warehouse: Warehouse) -> DataFrame:
+    """The table that :func:`registry_merge` keeps."""
+    entries = _registry_entries(warehouse).read().withColumn("candidates", F.col("from_bulk") + F.col("from_keyed"))
+    return entries.drop("updated_on", "response_id", "place", "from_bulk", "from_keyed")
+
+
 def registry_merge(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the bulk crawl as ``merged_registry``, merge the keyed lookups in, and keep each study's newest entry.
 
@@ -70,14 +95,13 @@ def registry_merge(spark: SparkSession, source: str, settings: Settings = DEFAUL
     keyed = registry.LOOKUPS.usable(distinct_calls(run.landed("registry_studies"))).select(
         "response_id", "fetched_at", F.lit(0).alias("place"), *registry.study_columns(F.col("doc"), settings.study_url)
     )
-    origins = {"bulk": bulk, "keyed": keyed}
-    counted = {f"from_{origin}": F.count_if(F.col("origin") == origin) for origin in origins}
-    kept = {name: F.max(name) for name in counted}
-    table = MergedTable(run.warehouse, "merged_registry", partial(_newest_entries, counts=kept))
-    for origin, candidates in origins.items():
-        table.merge(_newest_entries(candidates.withColumn("origin", F.lit(origin)), counted), origin)
-    study_columns = bulk.drop("response_id", "fetched_at", "place").columns
-    return table.read().selectExpr(*study_columns, "origin", "fetched_at", "from_bulk + from_keyed AS candidates")
+    study = bulk.drop(*CALL_ORDER, "place").columns
+    updated_on = iso_date("lastUpdateSubmitDate").alias("updated_on")
+    counts = {f"from_{origin}": F.count_if(F.col("origin") == origin) for origin in ("bulk", "keyed")}
+    for origin, candidates in ("bulk", bulk), ("keyed", keyed):
+        entries = candidates.select(*study, F.lit(origin).alias("origin"), *CALL_ORDER, "place", updated_on)
+        _registry_entries(run.warehouse).merge(_newest_entries(entries, **counts), origin)
+    return merged_registry(run.warehouse)
 
 
 def sync_changed_rows(table: MergedTable, source: DataFrame, before: datetime | None = None) -> None:
@@ -97,6 +121,15 @@ def sync_changed_rows(table: MergedTable, source: DataFrame, before: datetime |
     table.merge(changed, f"{reached.date()}T{reached:%H%M%S}.sync{len(table.batches()) + 1}")
 
 
+def _publications(warehouse: Warehouse) -> MergedTable:
+    return MergedTable.latest_wins(warehouse, "current_publications", _PUBLICATION_KEY, _PUBLICATION_ORDER)
+
+
+def current_publications(warehouse: Warehouse) -> DataFrame:
+    """The table that :func:`publication_incremental_sync` keeps."""
+    return _publications(warehouse).read()
+
+
 def publication_incremental_sync(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, cutoffs: Sequence[datetime] | None = None
 ) -> DataFrame:
@@ -105,10 +138,9 @@ def publication_incremental_sync(
     A first sync catches up in steps that end at ``cutoffs``, by default the start of last year and of this year.
     """
     run = Run(spark, source, settings)
-    table = MergedTable.latest_wins(run.warehouse, "current_publications", _PUBLICATION_KEY, _PUBLICATION_ORDER)
     if cutoffs is None:
         cutoffs = [datetime(settings.as_of.year - back, 1, 1) for back in (1, 0)]
     publications = run.landed("publications")
     for before in (*cutoffs, None):
-        sync_changed_rows(table, publications, before)
-    return table.read()
+        sync_changed_rows(_publications(run.warehouse), publications, before)
+    return current_publications(run.warehouse)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
 
@@ -12,39 +11,25 @@ from pyspark.sql import functions as F
 
 from studyloom import folders
 from studyloom.feeds import irb, oversight, protocols, registry, reviews
-from studyloom.feeds.responses import accepted, call_failed, distinct_calls, distinct_keys, rejected, rejection
+from studyloom.feeds.responses import accepted, call_failed, distinct_calls, distinct_keys, rejected
 from studyloom.operators.relational import literal_rows, union_all
 from studyloom.operators.staging import stage
 from studyloom.run import Run
 from studyloom.settings import DEFAULTS, Settings
 from studyloom.sinks.response_log import land_answers
 from studyloom.sources import landed
-from studyloom.sources.http import Endpoint, LiveTransport, Transport
+from studyloom.sources.http import Api, Endpoint
 from studyloom.sources.replay import ExportReplayTransport, ReplayTransport
 
 LANDING_FOLDER = "landing"
 
-
-@dataclass(frozen=True)
-class Api:
-    """A feed's endpoint and the way it is reached.
-
-    ``keys`` are the request keys of a feed that no other feed supplies them for, such as catalog batches or
-    the starts of crawls. They default to the endpoint's ``key_urls``.
-    """
-
-    endpoint: Endpoint
-    transport: Transport = LiveTransport()
-    keys: DataFrame | None = None
-
-    def own_keys(self, spark: SparkSession) -> DataFrame:
-        """The feed's own request keys."""
-        return literal_rows(spark, "request_key", self.endpoint.key_urls) if self.keys is None else self.keys
+# The addresses that replayed calls are logged under. Nothing is sent to them.
+_REPLAY_URLS = {"review_lists": "https://reviews.example/list?study='{key}'"}
 
 
 def recorded_api(run: Run, feed: str, endpoint: Endpoint | None = None) -> Api:
     """A feed's API as recorded in the run's landing zone. Replays need no rate limit unless ``endpoint`` has one."""
-    url = {"review_lists": "https://reviews.example/list?study='{key}'"}.get(feed, f"https://api.example/{feed}/{{key}}")
+    url = _REPLAY_URLS.get(feed, f"https://api.example/{feed}/{{key}}")
     endpoint = endpoint or Endpoint(url, requests_per_second=None, workers=run.spark.sparkContext.defaultParallelism)
     if feed == "oversight_exports":
         return Api(endpoint, ExportReplayTransport(run.landed("oversight_records")))
@@ -55,6 +40,15 @@ def recorded_api(run: Run, feed: str, endpoint: Endpoint | None = None) -> Api:
     return Api(endpoint, ReplayTransport(recording, every_call=feed == "protocol_lists"), keys)
 
 
+def _apis_for(run: Run, apis: Mapping[str, Api] | None, *feeds: str) -> Mapping[str, Api]:
+    """The caller's APIs, which must cover ``feeds``, or without any the recordings of those feeds."""
+    if apis is None:
+        return {feed: recorded_api(run, feed) for feed in feeds}
+    if missing := set(feeds) - apis.keys():
+        raise ValueError(f"No API is given for {', '.join(sorted(missing))}")
+    return apis
+
+
 def _landing_path(run: Run, table: str) -> str:
     return landed.table_path(run.warehouse.path(LANDING_FOLDER), table)
 
@@ -73,47 +67,46 @@ def protocol_key_discovery(spark: SparkSession, source: str, settings: Settings
     List calls that failed or are malformed go to ``protocol_keys_rejects``.
     """
     run = Run(spark, source, settings)
-    wanted = run.landed("protocol_lists").where(F.col("request_key").isin(protocols.list_names(settings.as_of)))
-    numbers = F.col("doc.protocols.protocolNumber").alias("numbers")
-    calls = stage(protocols.LISTS.check(wanted).select("request_key", numbers, rejection()))
+    calls = stage(protocols.check_lists(run.landed("protocol_lists"), settings.as_of))
     run.warehouse.publish("protocol_keys_rejects", distinct_calls(rejected(calls)))
-    year = F.col("request_key").try_cast("int")
+    year = F.col("list_name").try_cast("int")
     keys = (
         accepted(calls)
         .withColumn("protocol_number", F.explode(F.array_compact("numbers")))
         .groupBy("protocol_number")
         .agg(
-            F.bool_or(F.col("request_key") == protocols.ACTIVE_LIST).alias("is_active"),
+            F.bool_or(F.col("list_name") == protocols.ACTIVE_LIST).alias("is_active"),
             F.min(year).alias("first_year"),
             F.max(year).alias("last_year"),
-            F.size(F.collect_set("request_key")).alias("list_count"),
+            F.size(F.collect_set("list_name")).alias("list_count"),
         )
     )
     return run.warehouse.publish("protocol_keys", keys)
 
 
-def keyed_fetch(spark: SparkSession, source: str, settings: Settings = DEFAULTS, api: Api | None = None) -> DataFrame:
+def keyed_fetch(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, apis: Mapping[str, Api] | None = None
+) -> DataFrame:
     """Request the review list of every study with an initial submission, and land the answers.
 
-    Without an ``api`` the recorded calls are replayed. Started again, it asks only for what has not landed.
+    Without ``apis`` the recorded calls are replayed. Started again with the same time, it asks only for what
+    has not landed.
     """
-    run = Run(spark, source, settings)
-    studies = irb.study_keys(run.landed("irb_submissions"))
-    calls = pull(run, "review_lists", api or recorded_api(run, "review_lists"), studies)
+    run, feed = Run(spark, source, settings), "review_lists"
+    calls = pull(run, feed, _apis_for(run, apis, feed)[feed], irb.study_keys(run.landed("irb_submissions")))
     return calls.select("request_key", "url", "http_status", "body", "error_text")
 
 
 def record_export_batches(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS, api: Api | None = None
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, apis: Mapping[str, Api] | None = None
 ) -> DataFrame:
     """Request the oversight export for the active protocols, 51 at a time, and account for each answer.
 
-    Without an ``api`` the requests are answered from the landed oversight records.
+    Without ``apis`` the requests are answered from the landed oversight records.
     """
-    run = Run(spark, source, settings)
+    run, feed = Run(spark, source, settings), "oversight_exports"
     requests = oversight.export_requests(protocols.active_keys(run.landed("protocol_lists")))
-    api = api or recorded_api(run, "oversight_exports")
-    answers = pull(run, "oversight_exports", api, requests.select("request_key", "form"))
+    answers = pull(run, feed, _apis_for(run, apis, feed)[feed], requests.select("request_key", "form"))
     returned = (
         oversight.export_feed([oversight.RECORD_ID])
         .usable(answers)
@@ -137,16 +130,16 @@ def _pull_protocol_feeds(run: Run, apis: Mapping[str, Api]) -> dict[str, DataFra
     lists = pull(run, "protocol_lists", apis["protocol_lists"], names)
     details = pull(run, "protocol_details", apis["protocol_details"], protocols.listed_keys(lists, as_of))
     numbers = registry.lookup_keys(protocols.loaded_protocols(lists, details, as_of, ["nct_number"]))
-    calls = {
+    studies = pull(run, "registry_studies", apis["registry_studies"], numbers)
+    requests = oversight.export_requests(protocols.active_keys(lists)).select("request_key", "form")
+    exports = pull(run, "oversight_exports", apis["oversight_exports"], requests)
+    _land_rows(run, "oversight_records", oversight.exported_records(exports), "overwrite")
+    return {
         "protocol_lists": lists,
         "protocol_details": details,
-        "registry_studies": pull(run, "registry_studies", apis["registry_studies"], numbers),
+        "registry_studies": studies,
+        "oversight_exports": exports,
     }
-    if api := apis.get("oversight_exports"):
-        requests = oversight.export_requests(protocols.active_keys(lists)).select("request_key", "form")
-        calls["oversight_exports"] = answers = pull(run, "oversight_exports", api, requests)
-        _land_rows(run, "oversight_records", oversight.exported_records(answers), "overwrite")
-    return calls
 
 
 def _pull_board_feeds(run: Run, apis: Mapping[str, Api]) -> dict[str, DataFrame]:
@@ -160,7 +153,7 @@ def _pull_board_feeds(run: Run, apis: Mapping[str, Api]) -> dict[str, DataFrame]
         submissions = run.landed("irb_submissions")
     for feed in ("irb_details", "review_lists"):
         calls[feed] = pull(run, feed, apis[feed], irb.study_keys(submissions))
-    review_ids = reviews.detail_keys(accepted(reviews.check_reviews(submissions, calls["review_lists"])))
+    review_ids = reviews.detail_keys(accepted(reviews.check_reviews(submissions, calls["review_lists"], ["ID"])))
     return {**calls, "review_details": pull(run, "review_details", apis["review_details"], review_ids)}
 
 
@@ -187,13 +180,11 @@ def live_api_ingest(
     """Pull the list, keyed, paged and form-posted feeds into ``<target>/landing`` and count each feed's calls.
 
     That folder is a landing zone for all other jobs. ``apis`` holds an :class:`Api` for each of the eight
-    response logs, and optionally for ``oversight_exports`` and for ``submission_lists``, without which the
+    response logs and for ``oversight_exports``, and optionally for ``submission_lists``, without which the
     studies are taken from the submissions in ``source``. By default the calls recorded in ``source`` are replayed.
     """
     run = Run(spark, source, settings)
-    apis = apis or {feed: recorded_api(run, feed) for feed in (*landed.RESPONSE_TABLES, "oversight_exports")}
-    if missing := set(landed.RESPONSE_TABLES) - apis.keys():
-        raise ValueError(f"No API is given for {', '.join(sorted(missing))}")
+    apis = _apis_for(run, apis, *landed.RESPONSE_TABLES, "oversight_exports")
     chains = _pull_protocol_feeds, _pull_board_feeds, _pull_whole_feeds
     pulled = run.side_by_side(*[partial(chain, run, apis) for chain in chains])
     calls = union_all(rows.withColumn("feed", F.lit(feed)) for chain in pulled for feed, rows in chain.items())

@@ -39,18 +39,18 @@ def registry_rows(run: Run, loaded_protocols: DataFrame) -> DataFrame:
     return accepted(registry.check_lookups(loaded_protocols, run.landed("registry_studies"), run.settings.study_url))
 
 
-def irb_rows(run: Run) -> DataFrame:
-    """The rows of the ethics board's study table, with JSON columns as text."""
+def irb_rows(run: Run, *fields: str) -> DataFrame:
+    """The ids and ``fields`` of the ethics board's study table, with JSON columns as text."""
     if run.settings.reuse_published:
         return irb.with_text_category(run.warehouse.read("irb_study_table"))
-    return accepted(irb.check_studies(run.landed("irb_submissions"), run.landed("irb_details")))
+    return accepted(irb.check_studies(run.landed("irb_submissions"), run.landed("irb_details"), fields))
 
 
-def review_rows(run: Run) -> DataFrame:
-    """The rows of the review table."""
+def review_rows(run: Run, *fields: str) -> DataFrame:
+    """The ``fields`` of the review table."""
     if run.settings.reuse_published:
-        return run.warehouse.read("review_table")
-    return accepted(reviews.check_reviews(run.landed("irb_submissions"), run.landed("review_lists")))
+        return run.warehouse.read("review_table").select(*fields)
+    return accepted(reviews.check_reviews(run.landed("irb_submissions"), run.landed("review_lists"), fields))
 
 
 def distinct_review_details(run: Run) -> DataFrame:
@@ -58,7 +58,7 @@ def distinct_review_details(run: Run) -> DataFrame:
     if run.settings.reuse_published:
         rows = run.warehouse.read("review_detail_table")
     else:
-        rows = accepted(reviews.check_details(review_rows(run), run.landed("review_details")))
+        rows = accepted(reviews.check_details(review_rows(run, "ID"), run.landed("review_details")))
     return rows.select(*reviews.DETAIL_FIELDS).distinct()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studyloom.feeds.protocols import NAME_PARTS
+from studyloom.feeds.protocols import NAME_PARTS, is_open, team_members
 from studyloom.functions.identifiers import study_digits
 from studyloom.functions.text import ascii_lower
 from studyloom.operators.graph import team_pagerank
@@ -20,11 +20,11 @@ def top_investigators(spark: SparkSession, source: str, settings: Settings = DEF
     columns = "accrual_inst", "tracker_accrual_status", "currentEnrollment", "pis"
     workloads = (
         inputs.protocol_rows(Run(spark, source, settings), *columns)
-        .select("*", F.inline("pis"))
+        .select("*", F.inline_outer("pis"))
         .groupBy(F.col("accrual_inst").alias("ic"), *NAME_PARTS)
         .agg(
             F.count("*").alias("protocols"),
-            F.count_if(F.col("tracker_accrual_status") == "Open").alias("open_protocols"),
+            F.count_if(is_open()).alias("open_protocols"),
             F.zeroifnull(F.sum("currentEnrollment")).alias("enrolled"),
         )
     )
@@ -47,7 +47,7 @@ def pi_name_conflicts(spark: SparkSession, source: str, settings: Settings = DEF
         study_digits("protocol_number").alias("digits"),
         F.transform("pis", lambda pi: _compared_name(pi["firstName"], pi["lastName"])).alias("names"),
     )
-    at_board = inputs.irb_rows(run).select(
+    at_board = inputs.irb_rows(run, "piFirstName", "piLastName").select(
         "parentStudyID",
         F.col("simplifiedParentStudyID").alias("digits"),
         _compared_name(F.col("piFirstName"), F.col("piLastName")).alias("board_name"),
@@ -68,9 +68,8 @@ def investigator_influence(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, iterations: int = 20
 ) -> DataFrame:
     """How central each investigator is: PageRank where the members of a study team point to its PIs."""
-    teams = inputs.protocol_rows(Run(spark, source, settings), "team").select("protocol_number", F.inline("team"))
-    members = teams.groupBy(F.to_json("name").alias("node"), F.col("protocol_number").alias("team")).agg(
+    teams = team_members(inputs.protocol_rows(Run(spark, source, settings), "team"))
+    members = teams.groupBy(F.col("name").alias("node"), F.col("protocol_number").alias("team")).agg(
         F.bool_or("is_pi").alias("leads")
     )
-    scores = team_pagerank(members, iterations)
-    return scores.select(F.json_tuple("node", *NAME_PARTS).alias(*NAME_PARTS), "score")
+    return team_pagerank(members, iterations).select("node.*", "score")

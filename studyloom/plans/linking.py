@@ -13,18 +13,26 @@ from studyloom.feeds import registry
 from studyloom.functions.identifiers import (
     digits_only,
     is_registry_number,
+    loose_number,
     report_number,
     study_digits,
     without_hyphens,
 )
-from studyloom.functions.text import distinct_words
+from studyloom.functions.text import ascii_lower, distinct_words
 from studyloom.operators.graph import connected_components
-from studyloom.operators.relational import union_all
+from studyloom.operators.relational import lookup, union_all
 from studyloom.operators.similarity import similar_sets
 from studyloom.plans import inputs
 from studyloom.run import Run
 from studyloom.settings import DEFAULTS, Settings
 
+# Protocol columns, and what the catalog calls them.
+_CATALOG_NAMES = {
+    "tracker_accrual_status": "protocolStatus",
+    "research_phase": "protocolPhase",
+    "study_type": "protocolCategory",
+}
+
 
 def identifier_collisions(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Different raw identifiers that one of the three cleaning rules would merge."""
@@ -70,6 +78,29 @@ def study_crosswalk(spark: SparkSession, source: str, settings: Settings = DEFAU
     return run.warehouse.publish("study_crosswalk", crosswalk)
 
 
+def catalog_conflicts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Where the catalog gives a protocol another status, phase or study type than the protocol system does.
+
+    Blank values, letter case and outer spaces are no conflict.
+    """
+    run = Run(spark, source, settings)
+    own = (
+        inputs.protocol_rows(run, *_CATALOG_NAMES)
+        .unpivot("protocol_number", None, "field_name", "protocol_value")
+        .withColumn("subject", F.struct(loose_number("protocol_number").alias("number"), "field_name"))
+    )
+    records = inputs.catalog_rows(run).select(loose_number("formattedProtocolNumber"), *_CATALOG_NAMES.values())
+    listed = (
+        records.toDF("number", *_CATALOG_NAMES)
+        .unpivot("number", None, "field_name", "catalog_value")
+        .where("number IS NOT NULL")
+        .select(F.struct("number", "field_name").alias("subject"), "catalog_value")
+        .distinct()
+    )
+    ours, theirs = (F.nullif(ascii_lower(F.trim(value)), F.lit("")) for value in ("protocol_value", "catalog_value"))
+    return lookup(own, listed, "subject", "inner").where(ours != theirs).drop("subject")
+
+
 def study_identity_clusters(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Families of protocol numbers, registry numbers, retired numbers and secondary ids that mean one study."""
     run = Run(spark, source, settings)
@@ -94,7 +125,7 @@ def study_identity_clusters(spark: SparkSession, source: str, settings: Settings
 
 
 def registry_title_matches(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS, threshold: Fraction = Fraction(4, 5)
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, threshold: float = 0.8
 ) -> DataFrame:
     """Registry entries whose title shares most of its words with a protocol that gives no registry number."""
     run = Run(spark, source, settings)
@@ -105,5 +136,5 @@ def registry_title_matches(
     )
     studies = registry.studies_on_pages(run.landed("registry_pages"), settings.study_url)
     entries = studies.select("nctId", "title").distinct().select("nctId", distinct_words("title").alias("words"))
-    matches = similar_sets(unregistered, entries, threshold)
+    matches = similar_sets(unregistered, entries, Fraction(str(threshold)))
     return matches.groupBy("protocol_number", "nctId").agg(F.max("similarity").alias("similarity"))

@@ -12,16 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyloom.feeds import catalog, irb, oversight, protocols, registry, reviews
-from studyloom.feeds.responses import accepted, rejected
+from studyloom.feeds.responses import accepted, distinct_calls, rejected
 from studyloom.functions.dates import load_time_text
 from studyloom.functions.identifiers import report_number
 from studyloom.operators.open_schema import widen
-from studyloom.operators.ordering import with_row_id
+from studyloom.operators.ordering import number_parquet_rows, with_row_id
+from studyloom.operators.relational import union_all
 from studyloom.operators.staging import stage
-from studyloom.plans import inputs
-from studyloom.plans.views import refresh_views
+from studyloom.plans.views import publish_views
 from studyloom.run import Run
 from studyloom.settings import DEFAULTS, Settings
+from studyloom.sinks import database
 from studyloom.sinks.csv_backup import write_backup
 
 BACKUP_FOLDER = "backups"
@@ -33,17 +34,28 @@ def rejects_table(table: str) -> str:
 
 
 def replace_table(run: Run, table: str, rows: DataFrame) -> DataFrame:
-    """Publish ``rows`` as ``table``, and only then switch its views over."""
+    """Publish ``rows`` as ``table``, and only then switch its views over.
+
+    The reporting database is written first, because the warehouse's new version tells a restart that the
+    table is done.
+    """
+    if run.settings.reporting_database:
+        database.replace_table(rows, run.settings.reporting_database, table)
     published = run.warehouse.publish(table, rows, run.label)
-    refresh_views(run.warehouse, [table], run.now)
+    publish_views(run, [table])
     return published
 
 
-def _quarantine_and_number(run: Run, table: str, checked: DataFrame, name: str = "id", start: int = 1) -> DataFrame:
-    """Publish the rejections of a checked table and return its real rows, numbered."""
+def _quarantine(run: Run, table: str, **feeds: DataFrame) -> None:
+    """Publish the rejected calls of the ``feeds`` that a table is loaded from."""
+    calls = union_all(calls.select(F.lit(feed).alias("feed"), "*") for feed, calls in feeds.items())
+    run.warehouse.publish(rejects_table(table), calls, run.label)
+
+
+def _number_and_split(checked: DataFrame, name: str = "id", start: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Compute a checked table once, and return its real rows, numbered, and its rejections."""
     numbered = with_row_id(checked, name, start, where=F.isnull("rejection"))
-    run.warehouse.publish(rejects_table(table), rejected(numbered), run.label)
-    return accepted(numbered)
+    return accepted(numbered), rejected(numbered)
 
 
 def _stamped(numbered: DataFrame, time: Column) -> DataFrame:
@@ -54,9 +66,12 @@ def _stamped(numbered: DataFrame, time: Column) -> DataFrame:
 def _protocol_rows(
     run: Run, table: str, details: DataFrame, columns: Sequence[str], trust_http: bool = False
 ) -> DataFrame:
-    lists = run.landed("protocol_lists")
-    checked = protocols.check_protocols(lists, details, run.settings.as_of, [*columns, "pis"], trust_http)
-    return _stamped(_quarantine_and_number(run, table, protocols.one_row_per_pi(checked, columns)), run.now)
+    lists, as_of = run.landed("protocol_lists"), run.settings.as_of
+    checked = protocols.check_protocols(lists, details, as_of, [*columns, "pis"], trust_http)
+    rows, bad_details = _number_and_split(protocols.one_row_per_pi(checked, columns))
+    bad_lists = distinct_calls(rejected(protocols.check_lists(lists, as_of)))
+    _quarantine(run, table, protocol_lists=bad_lists, protocol_details=bad_details)
+    return _stamped(rows, run.now)
 
 
 def load_protocols(run: Run, details: DataFrame | None = None, table: str = "protocol_table") -> DataFrame:
@@ -89,14 +104,15 @@ def load_registry(run: Run, responses: DataFrame | None = None) -> DataFrame:
     """Publish the registry table for the numbers in the published protocol table."""
     responses = run.landed("registry_studies") if responses is None else responses
     checked = registry.check_lookups(run.warehouse.read("protocol_table"), responses, run.settings.study_url)
-    rows = _quarantine_and_number(run, "registry_table", checked)
+    rows, bad_lookups = _number_and_split(checked)
+    _quarantine(run, "registry_table", registry_studies=bad_lookups)
     return replace_table(run, "registry_table", _stamped(rows, run.now))
 
 
 def load_irb_studies(run: Run) -> DataFrame:
     """Publish the ethics board's study table, with the event category stored as a variant."""
-    checked = irb.check_studies(run.landed("irb_submissions"), run.landed("irb_details"))
-    rows = _quarantine_and_number(run, "irb_study_table", checked)
+    rows, bad_records = _number_and_split(irb.check_studies(run.landed("irb_submissions"), run.landed("irb_details")))
+    _quarantine(run, "irb_study_table", irb_details=bad_records)
     return replace_table(run, "irb_study_table", irb.with_typed_category(_stamped(rows, run.now)))
 
 
@@ -110,19 +126,24 @@ def load_oversight(
     return replace_table(run, "oversight_table", _stamped(with_row_id(rows), run.now))
 
 
+def _stamped_copy(run: Run, table: str) -> DataFrame:
+    """A source table with an id from 0 and the run's time. A database is read only once, into a staged copy."""
+    number = with_row_id if table in run.settings.source_tables else number_parquet_rows
+    return _stamped(number(run.landed(table), start=0), run.now)
+
+
 def load_publications(run: Run) -> DataFrame:
     """Publish the publication table."""
-    rows = with_row_id(run.landed("publications"), start=0)
-    return replace_table(run, "publication_table", _stamped(rows, run.now))
+    return replace_table(run, "publication_table", _stamped_copy(run, "publications"))
 
 
 def load_reports(run: Run) -> DataFrame:
     """Publish the report table."""
-    source = run.landed("project_reports")
-    columns: list[Column | str] = [f"`{name}`" for name in source.columns]
-    after_rpid = [name.lower() for name in source.columns].index("rpid") + 1
+    reports = _stamped_copy(run, "project_reports")
+    columns: list[Column | str] = [f"`{name}`" for name in reports.columns]
+    after_rpid = [name.lower() for name in reports.columns].index("rpid") + 1
     columns.insert(after_rpid, report_number("rpid").alias("RPID_FORMATTED"))
-    return replace_table(run, "report_table", _stamped(with_row_id(source.select(columns), start=0), run.now))
+    return replace_table(run, "report_table", reports.select(columns))
 
 
 def protocol_table(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -164,8 +185,11 @@ def registry_bulk_table(spark: SparkSession, source: str, settings: Settings = D
     """
     run, table = Run(spark, source, settings), "registry_bulk_table"
     crawls = registry.Crawls.follow(run.landed("registry_pages"), settings.study_url)
-    run.warehouse.publish("unfinished_crawls", crawls.outcomes().where("outcome != 'complete'"))
-    rows = _quarantine_and_number(run, table, crawls.check_studies(), "row_id", start=0)
+    (rows, unusable), _ = run.side_by_side(
+        lambda: _number_and_split(crawls.check_studies(), "row_id", start=0),
+        lambda: run.warehouse.publish("unfinished_crawls", crawls.outcomes().where("outcome != 'complete'")),
+    )
+    _quarantine(run, table, registry_pages=unusable)
     return replace_table(run, table, _stamped(rows, load_time_text(run.now)))
 
 
@@ -181,7 +205,8 @@ def review_table(spark: SparkSession, source: str, settings: Settings = DEFAULTS
     """
     run = Run(spark, source, settings)
     checked = reviews.check_reviews(run.landed("irb_submissions"), run.landed("review_lists"), other_fields=True)
-    rows = _quarantine_and_number(run, "review_table", checked, "row_id", start=0)
+    rows, bad_lists = _number_and_split(checked, "row_id", start=0)
+    _quarantine(run, "review_table", review_lists=bad_lists)
     return replace_table(run, "review_table", widen(rows, "other_fields")).select("row_id", *reviews.FIELDS)
 
 
@@ -191,10 +216,11 @@ def review_detail_table(spark: SparkSession, source: str, settings: Settings = D
     A review whose detail call failed is quarantined here and stays in the review table.
     """
     run, table = Run(spark, source, settings), "review_detail_table"
-    review_ids = stage(inputs.review_rows(run).select("ID"))
-    checked = stage(reviews.check_details(review_ids, run.landed("review_details")))
-    run.warehouse.publish(rejects_table(table), rejected(checked))
-    return replace_table(run, table, with_row_id(reviews.detail_per_review(review_ids, checked), "row_id", start=0))
+    listed = stage(reviews.check_reviews(run.landed("irb_submissions"), run.landed("review_lists"), ["ID"]))
+    details = stage(reviews.check_details(accepted(listed), run.landed("review_details")))
+    _quarantine(run, table, review_lists=rejected(listed), review_details=rejected(details))
+    rows = reviews.detail_per_review(accepted(listed), details)
+    return replace_table(run, table, with_row_id(rows, "row_id", start=0))
 
 
 def protocol_catalog_table(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -203,7 +229,8 @@ def protocol_catalog_table(spark: SparkSession, source: str, settings: Settings
     If one of the fields has vanished from all records the load fails and the published table stays.
     """
     run, table = Run(spark, source, settings), "protocol_catalog_table"
-    records = _quarantine_and_number(run, table, catalog.check_records(run.landed("catalog_batches")))
+    records, bad_batches = _number_and_split(catalog.check_records(run.landed("catalog_batches")))
+    _quarantine(run, table, catalog_batches=bad_batches)
     catalog.require_all_fields(records)
     return replace_table(run, table, _stamped(records.drop("members"), run.now))
 

@@ -4,11 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studyloom.feeds import catalog, irb, protocols, registry, reviews
-from studyloom.feeds.responses import ANY_JSON, CALL_ORDER, KEYED_FEEDS, Feed, accepted, call_failed, distinct_calls
+from studyloom.feeds import irb, protocols, registry, reviews
+from studyloom.feeds.responses import (
+    ANY_JSON,
+    CALL_ORDER,
+    KEYED_FEEDS,
+    Feed,
+    accepted,
+    call_failed,
+    distinct_calls,
+    source_unavailable,
+)
 from studyloom.functions.dates import iso_date, iso_parts, us_date
 from studyloom.operators.relational import latest_per_key, literal_rows, union_all
 from studyloom.operators.sequences import runs
@@ -16,16 +25,17 @@ from studyloom.operators.staging import stage
 from studyloom.plans import inputs
 from studyloom.run import Run
 from studyloom.settings import DEFAULTS, Settings
+from studyloom.sources.landed import RESPONSE_TABLES
 
 _FEEDS = {
     "protocol_lists": protocols.LISTS,
     "protocol_details": protocols.detail_feed(),
     "registry_studies": registry.LOOKUPS,
     "registry_pages": Feed(registry.PAGE_LINKS.schema, lambda doc: doc["studies"].isNotNull()),
-    "irb_details": irb.DETAILS,
-    "review_lists": reviews.LISTS,
-    "review_details": reviews.DETAILS,
-    "catalog_batches": catalog.BATCHES,
+    "irb_details": irb.detail_feed(),
+    "review_lists": reviews.list_feed(),
+    "review_details": reviews.detail_feed(),
+    "catalog_batches": Feed("array<struct<>>"),
 }
 _PROTOCOL_DATES = ("start_date_of_study", "primary_completion_date", "date_first_part_enrolled")
 _REGISTRY_DATES = ("firstSubmitDate", "primaryCompletionDate", "lastUpdateSubmitDate", "resultsFirstSubmitDate")
@@ -57,13 +67,12 @@ def refetch_worklist(spark: SparkSession, source: str, settings: Settings = DEFA
         "registry_studies": registry.lookup_keys(inputs.protocol_rows(run, "nct_number")),
         "irb_details": studies,
         "review_lists": studies,
-        "review_details": reviews.detail_keys(inputs.review_rows(run)),
+        "review_details": reviews.detail_keys(inputs.review_rows(run, "ID")),
     }
     responses = run.landed_together(*wanted).drop("elapsed_ms", "error_text")
     call_counts = responses.groupBy(key).agg(F.count_distinct("response_id").alias("calls"))
     latest = ANY_JSON.parse(latest_per_key(responses, key, CALL_ORDER)).join(call_counts, key)
-    status = F.col("http_status")
-    may_pass = status.isNull() | status.isin(401, 429) | (status >= 500) | ((status == 200) & ~F.col("is_json"))
+    may_pass = source_unavailable() | ((F.col("http_status") == 200) & ~F.col("is_json"))
     worklist = (
         union_all(keys.withColumn("feed", F.lit(feed)) for feed, keys in wanted.items())
         .join(latest, key, "left")
@@ -84,13 +93,13 @@ def feed_counts(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
     lists, details, submissions = map(run.landed, ("protocol_lists", "protocol_details", "irb_submissions"))
     listed = stage(protocols.check_protocols(lists, details, settings.as_of, ["nct_number", "pis"]))
     protocol_rows = accepted(listed).select("nct_number", F.explode("pis"))
-    review_ids = stage(inputs.review_rows(run).select("ID"))
+    review_ids = stage(inputs.review_rows(run, "ID"))
     lookups = registry.check_lookups(protocol_rows, run.landed("registry_studies"), settings.study_url)
     entries_and_keys = {
         "protocols": (protocols.list_entries(distinct_calls(lists), protocols.list_names(settings.as_of)), listed),
         "registry": (protocol_rows, lookups),
-        "irb": (submissions, irb.check_studies(submissions, run.landed("irb_details"))),
-        "reviews": (review_ids, reviews.check_details(review_ids, run.landed("review_details"))),
+        "irb": (submissions, irb.check_studies(submissions, run.landed("irb_details"), fields=())),
+        "reviews": (review_ids, reviews.check_details(review_ids, run.landed("review_details"), fields=())),
     }
     key_counts = F.count("*").alias("distinct_keys"), F.count_if(F.isnull("rejection")).alias("loaded_keys")
     tallies = union_all(
@@ -117,6 +126,26 @@ def failure_streaks(spark: SparkSession, source: str, settings: Settings = DEFAU
     )
 
 
+def source_outages(spark: SparkSession, source: str, settings: Settings = DEFAULTS, sigmas: float = 4.0) -> DataFrame:
+    """The days on which a source failed far more often than it usually does.
+
+    Only failures on the source's side count, so not a 404. A day is listed if it has ``sigmas`` standard
+    deviations more of them than its number of calls and the feed's overall failure rate would explain.
+    """
+    responses = Run(spark, source, settings).landed_together(*RESPONSE_TABLES)
+    fetch_day = F.col("fetched_at").cast("date").alias("fetch_day")
+    days = (
+        responses.select("feed", "response_id", fetch_day, source_unavailable().alias("failed"))
+        .distinct()
+        .groupBy("feed", "fetch_day")
+        .agg(F.count("*").alias("calls"), F.count_if("failed").alias("failures"))
+    )
+    feed = Window.partitionBy("feed")
+    rate, expected = F.col("usual_rate"), F.col("usual_rate") * F.col("calls")
+    rated = days.withColumn("usual_rate", F.sum("failures").over(feed) / F.sum("calls").over(feed))
+    return rated.where(F.col("failures") > expected + sigmas * F.sqrt(expected * (1 - rate)))
+
+
 def registry_crawl_audit(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which registry crawls finished. The tokens to resume the others from go to ``unfinished_crawls``."""
     run = Run(spark, source, settings)
@@ -149,7 +178,9 @@ def date_text_audit(spark: SparkSession, source: str, settings: Settings = DEFAU
     )
 
 
-def _classified_dates(rows: DataFrame, number: str, fields: Sequence[str], date: Column, is_partial: Column) -> DataFrame:
+def _classified_dates(
+    rows: DataFrame, number: str, fields: Sequence[str], date: Column, is_partial: Column
+) -> DataFrame:
     kind = (
         F.when(F.isnull("text"), "null")
         .when(F.col("text") == "", "blank")

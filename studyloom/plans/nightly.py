@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyloom.operators.relational import union_all
 from studyloom.plans import loads
-from studyloom.plans.views import refresh_views
+from studyloom.plans.views import publish_views
 from studyloom.run import Run
 from studyloom.settings import DEFAULTS, Settings
 from studyloom.sinks.warehouse import Warehouse
 
 JOURNAL = "load_journal"
 
-# In loading order: the investigator and registry tables are made from the published protocol table.
 LOADS = {
     "protocol_table": loads.load_protocols,
     "investigator_table": loads.load_investigators_from_protocols,
@@ -29,6 +29,14 @@ LOADS = {
     "report_table": loads.load_reports,
 }
 
+# Tables in loading order. The investigator and registry tables are made from the published protocol table;
+# nothing in one group depends on another group.
+_GROUPS = (
+    ("protocol_table", "investigator_table", "registry_table"),
+    ("irb_study_table",),
+    ("oversight_table", "publication_table", "report_table"),
+)
+
 
 @dataclass(frozen=True)
 class Attempt:
@@ -67,8 +75,11 @@ class Attempt:
         return int(number) if load == f"load{self.load_no}" else None
 
 
-def load_tables(run: Run, tables: Collection[str] = tuple(LOADS)) -> dict[str, int]:
-    """Load ``tables`` at one time, skipping those that a broken start finished. Returns who wrote each."""
+def load_tables(run: Run, tables: Collection[str] = tuple(LOADS), one_by_one: bool = False) -> dict[str, int]:
+    """Load ``tables`` at one time, skipping those that a broken start finished. Returns who wrote each.
+
+    Feeds load side by side, and a failure in one lets the others finish. ``one_by_one`` stops at the first.
+    """
     if unknown := set(tables) - LOADS.keys():
         raise ValueError(f"Not part of the full load: {', '.join(sorted(unknown))}")
     warehouse = run.warehouse
@@ -76,10 +87,14 @@ def load_tables(run: Run, tables: Collection[str] = tuple(LOADS)) -> dict[str, i
     run = run.at(attempt.as_of, attempt.label)
 
     finished = [table for table in tables if attempt.writer_of(warehouse, table)]
-    refresh_views(warehouse, finished, run.now)
-    for table, load in LOADS.items():
-        if table in tables and table not in finished:
-            load(run)
+    publish_views(run, finished)
+
+    def load_in_order(group: Sequence[str]) -> None:
+        for table in group:
+            if table in tables and table not in finished:
+                LOADS[table](run)
+
+    run.side_by_side(*[partial(load_in_order, group) for group in ([tuple(LOADS)] if one_by_one else _GROUPS)])
 
     rejects = [
         warehouse.read(loads.rejects_table(table)).select(F.lit(table).alias("table_name"), "*")

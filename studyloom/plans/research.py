@@ -33,7 +33,8 @@ def protocol_publications(spark: SparkSession, source: str, settings: Settings =
             F.max("published_on").alias("last_published_on"),
         )
     )
-    funded = inputs.protocol_rows(run, "z_number").withColumn("project", funding_project(without_separators("z_number")))
+    own_project = funding_project(without_separators("z_number"))
+    funded = inputs.protocol_rows(run, "z_number").withColumn("project", own_project)
     matched = lookup(funded, projects, "project").select("protocol_number", *projects.columns)
     return matched.fillna(0, ["reports", "papers"])
 

@@ -1,34 +1,19 @@
-"""Session views over the published tables: one per table, and the reporting views built on them."""
+"""Views over the published tables: one per table, and the reporting views built on them."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.feeds import protocols
-from studyloom.functions.dates import moment
 from studyloom.plans.compliance_counts import summarize
+from studyloom.run import Run
+from studyloom.sinks.database import replace_table
 from studyloom.sinks.warehouse import Warehouse
 
-LOADED_TABLES = (
-    "protocol_table",
-    "investigator_table",
-    "protocol_table_extended",
-    "registry_table",
-    "registry_bulk_table",
-    "irb_study_table",
-    "review_table",
-    "review_detail_table",
-    "protocol_catalog_table",
-    "oversight_table",
-    "publication_table",
-    "report_table",
-)
-
 
 class View(NamedTuple):
     """A reporting view. ``build`` gets the ``tables`` it reads, then the current time."""
@@ -52,18 +37,34 @@ VIEWS = {
 }
 
 
-def refresh_views(warehouse: Warehouse, changed: Collection[str], now: Column) -> None:
-    """Point the views of the ``changed`` tables, and all views that depend on them, at the current versions."""
-    fresh = {table: warehouse.read(table) for table in changed}
-    for name, view in VIEWS.items():
-        if fresh.keys() & set(view.tables) and all(map(warehouse.current, view.tables)):
-            fresh[name] = view.build(*map(warehouse.read, view.tables), now)
-    for name, rows in fresh.items():
-        rows.createOrReplaceTempView(name)
-
+def refresh_views(warehouse: Warehouse, changed: Collection[str], now: Column) -> dict[str, DataFrame]:
+    """Point the session's views of the ``changed`` tables, and all that depend on them, at the current versions.
 
-def attach_views(spark: SparkSession, target: str, as_of: datetime | None = None) -> None:
-    """Give a reader's session the views over ``target``. Without ``as_of`` each query reads the clock."""
-    warehouse = Warehouse(spark, target)
-    now = moment(as_of) if as_of else F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    refresh_views(warehouse, [table for table in LOADED_TABLES if warehouse.current(table)], now)
+    Returns the reporting views among them.
+    """
+    reports = {
+        name: view.build(*map(warehouse.read, view.tables), now)
+        for name, view in VIEWS.items()
+        if set(changed) & set(view.tables) and all(map(warehouse.current, view.tables))
+    }
+    for name, rows in {**{table: warehouse.read(table) for table in changed}, **reports}.items():
+        rows.createOrReplaceTempView(name)
+    return reports
+
+
+def publish_views(run: Run, changed: Collection[str]) -> None:
+    """Show the ``changed`` tables' new versions in the session, the catalog and the reporting database.
+
+    Outside the session a reporting view is a table of its rows at the run's time, replaced with every load.
+    """
+    warehouse, schema, database = run.warehouse, run.settings.catalog_schema, run.settings.reporting_database
+    reports = refresh_views(warehouse, changed, run.now)
+    if schema or database:
+        reports = {name: warehouse.publish(name, rows, run.label) for name, rows in reports.items()}
+    if database:
+        for name, rows in reports.items():
+            replace_table(rows, database, name)
+    if schema:
+        for name in (*changed, *reports):
+            path = warehouse.current(name).path.replace("`", "``")
+            run.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM parquet.`{path}`")

@@ -53,7 +53,9 @@ class Run:
         return other
 
     def landed(self, table: str) -> DataFrame:
-        """A raw table of the landing zone."""
+        """A raw table, from its source database if the settings name one and else from the landing zone."""
+        if table in self.settings.source_tables:
+            return self.settings.source_tables[table].read(self.spark)
         return landed.read_table(self.spark, str(self.source), table)
 
     def landed_together(self, *tables: str) -> DataFrame:

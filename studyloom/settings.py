@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+from studyloom.sources.database import Database, DatabaseTable
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -22,6 +25,10 @@ class Settings:
         files_per_batch: The most landed files that a stream takes into one micro-batch.
         poll_seconds: Keep streams running and look for new files this often. Without it a stream handles
             what has landed and stops.
+        source_tables: Raw tables, such as ``publications``, that come from a relational database instead of
+            the landing zone.
+        reporting_database: A relational database that gets a copy of every loaded table and reporting view.
+        catalog_schema: A schema of Spark's catalog in which loaded tables and reporting views get lasting names.
     """
 
     as_of: datetime = datetime(2024, 6, 15, 12)
@@ -30,6 +37,9 @@ class Settings:
     reuse_published: bool = False
     files_per_batch: int = 10_000
     poll_seconds: int | None = None
+    source_tables: Mapping[str, DatabaseTable] = field(default_factory=dict)
+    reporting_database: Database | None = None
+    catalog_schema: str | None = None
 
     def __post_init__(self) -> None:
         moment = self.as_of.astimezone(timezone.utc) if self.as_of.tzinfo else self.as_of

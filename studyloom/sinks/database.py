@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from studyloom.sources.database import Database
 
 _ATTEMPTS = 3
 
+# How many tasks write at once, unless the database's options set numPartitions.
+_CONNECTIONS = 8
 
-def replace_table(rows: DataFrame, database: Database, table: str, connections: int = 8) -> None:
+
+def replace_table(rows: DataFrame, database: Database, table: str) -> None:
     """Replace a database table, rows and schema, with batched inserts over parallel connections.
 
     Each task commits its own rows, so an executor lost just after a commit makes its retry insert them twice.
     The row count is therefore checked and the table written again if it is off. ``rows`` is read more than
-    once; pass a stored table. Readers of the database can see the table while it fills.
+    once; pass a stored table. Readers of the database can see the table while it fills. Variants are written
+    as JSON text.
     """
+    rows = rows.withColumns({name: F.to_json(f"`{name}`") for name, kind in rows.dtypes if kind == "variant"})
     expected = rows.count()
-    properties = {**database.properties, "numPartitions": str(connections)}
+    properties = {"numPartitions": str(_CONNECTIONS), **database.properties}
     for _ in range(_ATTEMPTS):
         rows.write.jdbc(database.url, table, mode="overwrite", properties=properties)
         (written,) = database.ask(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {table}")

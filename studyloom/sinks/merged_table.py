@@ -17,7 +17,7 @@ _CHANGES = "changes."
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A warehouse table whose content is ``combine`` over its last whole version and the changes since.
+    """A table under ``<target>/merged``: ``combine`` over its last whole version and the changes since.
 
     ``combine`` says what merging means, such as "the latest row of each key wins" or "add up". It must keep
     the columns and give the same result whether it sees rows at once or in steps. Every ``rewrite_every``
@@ -36,6 +36,11 @@ class MergedTable:
         """An upsert table: a key's row with the greatest ``order`` wins, whichever batch brought it."""
         return cls(warehouse, name, partial(latest_per_key, keys=keys, order=order))
 
+    @classmethod
+    def distinct_rows(cls, warehouse: Warehouse, name: str) -> MergedTable:
+        """A table that holds each row once, however many batches brought it."""
+        return cls(warehouse, name, lambda rows: rows.distinct())
+
     def merge(self, changes: DataFrame, batch: str | int) -> None:
         """Merge one named batch, completely or not at all. Repeating the last batch does nothing."""
         if str(batch) == self.last_batch():
@@ -43,13 +48,13 @@ class MergedTable:
         parts = self._parts()
         if len(parts) >= self.rewrite_every:
             changes, parts = self.warehouse.read_versions(*parts).unionByName(changes), []
-        self.warehouse.publish(self.name, self.combine(changes), f"{_CHANGES if parts else _WHOLE}{batch}")
+        self.warehouse.publish(self._folder, self.combine(changes), f"{_CHANGES if parts else _WHOLE}{batch}")
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The merged table, or only the rows that match the one-column ``keys``."""
         parts = self._parts()
         if not parts:
-            raise FileNotFoundError(f"Nothing has been merged into {self.warehouse.path(self.name)}")
+            raise FileNotFoundError(f"Nothing has been merged into {self.warehouse.path(self._folder)}")
         rows = self.warehouse.read_versions(*parts)
         if keys is not None:
             rows = lookup(rows, keys.distinct(), keys.columns[0], "left_semi")
@@ -57,16 +62,20 @@ class MergedTable:
 
     def batches(self) -> set[str]:
         """The names of all batches merged so far."""
-        return {version.label.partition(".")[2] for version in self.warehouse.versions(self.name)}
+        return {version.label.partition(".")[2] for version in self.warehouse.versions(self._folder)}
 
     def last_batch(self) -> str | None:
         """The name of the batch merged last; ``None`` while the table does not exist."""
-        version = self.warehouse.current(self.name)
+        version = self.warehouse.current(self._folder)
         return version.label.partition(".")[2] if version else None
 
+    @property
+    def _folder(self) -> str:
+        return f"merged/{self.name}"
+
     def _parts(self) -> list[str]:
         paths = []
-        for version in self.warehouse.versions(self.name):
+        for version in self.warehouse.versions(self._folder):
             paths.append(version.path)
             if version.label.startswith(_WHOLE):
                 break

@@ -42,9 +42,7 @@ class Warehouse:
         """A path under the root."""
         return "/".join((self.root, *parts))
 
-    def publish(
-        self, table: str, rows: DataFrame, label: str = "load", partition_by: str | None = None
-    ) -> DataFrame:
+    def publish(self, table: str, rows: DataFrame, label: str = "load", partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the table's current version and return them as read back from it."""
         number = max((version.number for version in self._started(table)), default=0) + 1
         folder = f"{number:06d}_{label}"
@@ -72,6 +70,10 @@ class Warehouse:
         schema = self._schemas.get(paths[0])
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
 
+    def tables(self) -> list[str]:
+        """The names of all published tables."""
+        return sorted(filter(self.current, folders.children(self.spark, self.root)))
+
     def current(self, table: str) -> Version | None:
         """The newest finished version, if there is one."""
         return next(self.versions(table), None)

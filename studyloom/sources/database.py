@@ -33,6 +33,19 @@ class Database:
         return spark.read.jdbc(self.url, f"({aggregate}) answer", properties=self.properties).collect()[0]
 
 
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A table of a source database, and the ``ranges`` in which :func:`read_table` reads it."""
+
+    database: Database
+    name: str
+    ranges: Mapping[str, int]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as it is when an action runs; filters are passed on to the database."""
+        return read_table(spark, self.database, self.name, self.ranges)
+
+
 def read_table(spark: SparkSession, database: Database, table: str, ranges: Mapping[str, int]) -> DataFrame:
     """A whole table, with names and types from the database, read as parallel ranges of integer columns.
 
@@ -40,6 +53,8 @@ def read_table(spark: SparkSession, database: Database, table: str, ranges: Mapp
     first holds many rows: ``{"fiscal_year": 4, "report_id": 8}`` reads 32 parts. Every row is read exactly
     once, also where a column is null.
     """
+    if not ranges:
+        raise ValueError(f"Name at least one integer column by which to split {table}")
     splits = []
     for name, count in ranges.items():
         column = f"{database.quote}{name}{database.quote}"

@@ -7,25 +7,24 @@ of the response logs. A request that fails becomes a row with ``error_text`` and
 from __future__ import annotations
 
 import json
-import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from itertools import islice
+from itertools import chain, islice
 from typing import NamedTuple, Protocol
 from urllib.parse import urlencode
 
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Executors get this module's code with the task, so the package need not be installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from studyloom.functions.text import text_map
+from studyloom.operators.relational import literal_rows
 
 _ANSWER_SCHEMA = (
     "request_key string, url string, fetched_at timestamp_ntz, http_status int, elapsed_ms int, "
@@ -60,6 +59,10 @@ class Endpoint:
         workers: How many tasks send requests, each over one connection.
         key_urls: Keys with an address of their own, such as the active list or the start of each crawl.
         page_size: How many records to ask for per page of a crawl.
+        retries: How often to ask again after no answer, a 429 or a server error. Every try is a call of its own.
+        retry_seconds: The pause before the first retry; it doubles with each further one.
+        timeout_seconds: How long the API may stay silent.
+        ca_bundle: A file on the executors with the certificates to trust, if not the usual ones.
     """
 
     url: str = ""
@@ -68,11 +71,15 @@ class Endpoint:
     workers: int = 8
     key_urls: Mapping[str, str] = field(default_factory=dict)
     page_size: int = 100
+    retries: int = 0
+    retry_seconds: float = 1.0
+    timeout_seconds: float = 60.0
+    ca_bundle: str | None = None
 
     def address(self, keys: DataFrame) -> DataFrame:
         """Add each ``request_key``'s ``url``."""
         general = F.replace(F.lit(self.url), F.lit("{key}"), "request_key")
-        own = F.from_json(F.lit(json.dumps(dict(self.key_urls))), "map<string, string>")
+        own = text_map(self.key_urls)
         return keys.withColumn("url", F.coalesce(own[F.col("request_key")], general))
 
 
@@ -85,7 +92,7 @@ class Answer(NamedTuple):
 
 
 Send = Callable[[dict], Answer]
-Connect = Callable[[Credentials], AbstractContextManager[Send]]
+Connect = Callable[[Endpoint], AbstractContextManager[Send]]
 
 
 class Transport(Protocol):
@@ -99,10 +106,12 @@ class Transport(Protocol):
 
 
 @contextmanager
-def open_session(credentials: Credentials, timeout: float = 60, ca_bundle: str | None = None) -> Iterator[Send]:
+def open_session(endpoint: Endpoint) -> Iterator[Send]:
     """One keep-alive session that verifies certificates. Needs the ``requests`` package on the executors."""
     import requests
 
+    credentials = endpoint.credentials
+    options = {"timeout": endpoint.timeout_seconds, "verify": endpoint.ca_bundle or True}
     with requests.Session() as session:
         if credentials.user is not None:
             session.auth = (credentials.user, credentials.password or "")
@@ -110,7 +119,7 @@ def open_session(credentials: Credentials, timeout: float = 60, ca_bundle: str |
         def send(request: dict) -> Answer:
             form = request.get("form") and {**dict(request["form"]), "token": credentials.token}
             method = "POST" if form else "GET"
-            reply = session.request(method, request["url"], data=form, timeout=timeout, verify=ca_bundle or True)
+            reply = session.request(method, request["url"], data=form, **options)
             return Answer(reply.status_code, reply.content.decode("utf-8-sig", errors="replace"))
 
         yield send
@@ -131,6 +140,23 @@ class LiveTransport:
         return send_all(requests, endpoint, self.connect, follow_pages=True)
 
 
+@dataclass(frozen=True)
+class Api:
+    """A feed's endpoint and the way it is reached.
+
+    ``keys`` are the request keys of a feed that no other feed supplies them for, such as catalog batches or
+    the starts of crawls. They default to the endpoint's ``key_urls``.
+    """
+
+    endpoint: Endpoint
+    transport: Transport = LiveTransport()
+    keys: DataFrame | None = None
+
+    def own_keys(self, spark: SparkSession) -> DataFrame:
+        """The feed's own request keys."""
+        return literal_rows(spark, "request_key", self.endpoint.key_urls) if self.keys is None else self.keys
+
+
 def page_url(start_url: str, page_size: int, token: str | None = None) -> str:
     """The address of one page of a crawl."""
     query = {"pageSize": page_size, "pageToken": token} if token else {"pageSize": page_size}
@@ -155,7 +181,27 @@ class _Worker:
         # Staggered starts keep the workers from opening with a burst.
         self.next_turn = time.monotonic() + gap * (number + 1)
 
-    def ask(self, request: dict) -> dict:
+    def ask(self, request: dict) -> list[dict]:
+        """The calls that one request takes: the first, and any retries."""
+        calls = [self._call(request)]
+        for retry in range(self.endpoint.retries):
+            status = calls[-1]["http_status"]
+            if status is not None and status != 429 and status < 500:
+                break
+            time.sleep(self.endpoint.retry_seconds * 2**retry)
+            calls.append(self._call(request))
+        return calls
+
+    def pages(self, start: dict) -> Iterator[dict]:
+        """The calls of one crawl, until a page fails, has no token or points back."""
+        key, token, visited = start["request_key"], None, set()
+        while key and key not in visited:
+            visited.add(key)
+            calls = self.ask({"request_key": key, "url": page_url(start["url"], self.endpoint.page_size, token)})
+            yield from calls
+            key = token = _next_token(calls[-1])
+
+    def _call(self, request: dict) -> dict:
         if self.interval:
             time.sleep(max(self.next_turn - time.monotonic(), 0))
         asked_at, started = datetime.now(timezone.utc), time.monotonic()
@@ -175,14 +221,6 @@ class _Worker:
             "error_text": redact(answer.error_text),
         }
 
-    def pages(self, start: dict) -> Iterator[dict]:
-        key, token, visited = start["request_key"], None, set()
-        while key and key not in visited:
-            visited.add(key)
-            answer = self.ask({"request_key": key, "url": page_url(start["url"], self.endpoint.page_size, token)})
-            yield answer
-            key = token = _next_token(answer)
-
 
 def send_all(requests: DataFrame, endpoint: Endpoint, connect: Connect, follow_pages: bool = False) -> DataFrame:
     """Spread ``requests`` over the endpoint's workers. Every action sends them again, so land the result first."""
@@ -190,10 +228,10 @@ def send_all(requests: DataFrame, endpoint: Endpoint, connect: Connect, follow_p
     arrow_schema = to_arrow_schema(schema)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with connect(endpoint.credentials) as send:
+        with connect(endpoint) as send:
             worker = _Worker(send, endpoint, TaskContext.get().partitionId())
             rows = (row for batch in batches for row in batch.to_pylist())
-            answers = (page for row in rows for page in worker.pages(row)) if follow_pages else map(worker.ask, rows)
+            answers = chain.from_iterable(map(worker.pages if follow_pages else worker.ask, rows))
             while chunk := list(islice(answers, _ANSWERS_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 

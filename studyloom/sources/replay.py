@@ -5,12 +5,10 @@ A join attaches the recorded answer to each request. It then passes through the
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +16,11 @@ from studyloom.feeds import oversight, registry
 from studyloom.feeds.responses import distinct_calls, latest_calls
 from studyloom.operators.relational import lookup, union_all
 from studyloom.operators.staging import stage
-from studyloom.sources.http import Answer, Credentials, Endpoint, Send, send_all
-
-# Executors get this module's code with the task, so the package need not be installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from studyloom.sources.http import Answer, Endpoint, Send, send_all
 
 
 @contextmanager
-def _read_recording(_credentials: Credentials) -> Iterator[Send]:
+def _read_recording(_endpoint: Endpoint) -> Iterator[Send]:
     yield lambda request: Answer(*(request.get(name) for name in Answer._fields))
 
 

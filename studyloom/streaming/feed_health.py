@@ -10,14 +10,23 @@ from studyloom.operators.relational import union_all
 from studyloom.run import Run
 from studyloom.settings import DEFAULTS, Settings
 from studyloom.sinks.merged_table import MergedTable
+from studyloom.sinks.warehouse import Warehouse
 from studyloom.streaming.runner import into_table, run_queries
 
 
+def _hours(warehouse: Warehouse) -> MergedTable:
+    """An hour only ever gains calls, so its figures with the most calls are the newest."""
+    return MergedTable.latest_wins(warehouse, "feed_health", ["feed", "hour_start"], ["calls"])
+
+
+def feed_health(warehouse: Warehouse) -> DataFrame:
+    """The table that :func:`stream_feed_health` keeps."""
+    return _hours(warehouse).read()
+
+
 def stream_feed_health(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep in ``feed_health`` the calls, failures and response times of each keyed feed, hour by hour."""
     run = Run(spark, source, settings)
-    # An hour only ever gains calls, so its figures with the most calls are the newest.
-    table = MergedTable.latest_wins(run.warehouse, "feed_health", ["feed", "hour_start"], ["calls"])
     hours = (
         union_all(run.stream(feed).withColumn("feed", F.lit(feed)) for feed in KEYED_FEEDS)
         .select("feed", "response_id", "fetched_at", "elapsed_ms", call_failed().alias("failed"))
@@ -32,5 +41,5 @@ def stream_feed_health(spark: SparkSession, source: str, settings: Settings = DE
         .withColumn("hour_start", F.col("window.start"))
         .drop("window")
     )
-    run_queries(run, feed_health=into_table(hours, table))
-    return table.read()
+    run_queries(run, feed_health=into_table(hours, _hours(run.warehouse)))
+    return feed_health(run.warehouse)

@@ -2,67 +2,121 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyloom.feeds import protocols
-from studyloom.feeds.responses import CALL_ORDER
+from studyloom.feeds.responses import CALL_ORDER, latest_calls_of
+from studyloom.functions.dates import utc_now
 from studyloom.operators.relational import latest_per_key, lookup, union_all
 from studyloom.operators.sequences import with_previous
 from studyloom.operators.staging import stage
-from studyloom.plans.compliance_counts import PROTOCOL_COLUMNS, PROTOCOL_COUNTS, is_interventional, protocol_flags
+from studyloom.plans.compliance_counts import (
+    PROTOCOL_COLUMNS,
+    completion_date,
+    has_passed,
+    is_interventional,
+    requires_results,
+)
 from studyloom.run import Run
 from studyloom.settings import DEFAULTS, Settings
 from studyloom.sinks.merged_table import MergedTable
+from studyloom.sinks.warehouse import Warehouse
 from studyloom.streaming.runner import for_each_batch, run_queries
 
+_SHARES = ("protocol_count", "require_results_protocol_count")
+
+
+def _share_of_each_call(details: DataFrame) -> DataFrame:
+    """What a call adds to its institute's counts while it is the protocol's latest; nothing if it failed."""
+    calls = protocols.read_calls(details, [*PROTOCOL_COLUMNS, "pis"])
+    pi_rows = F.zeroifnull(F.when(F.col("is_found") & is_interventional(), F.array_size("pis")))
+    return calls.select(
+        "protocol_number",
+        *CALL_ORDER,
+        F.col("accrual_inst").alias("ic"),
+        completion_date().alias("due"),
+        pi_rows.alias("protocol_count"),
+        F.when(requires_results(), pi_rows).otherwise(0).alias("require_results_protocol_count"),
+    )
+
 
 def _add_up(shares: DataFrame) -> DataFrame:
-    return shares.groupBy("ic").agg(*[F.sum(name).alias(name) for name in PROTOCOL_COUNTS])
+    return shares.groupBy("ic", "due").agg(*[F.sum(name).alias(name) for name in _SHARES])
+
+
+def _counts_at(totals: DataFrame, now: Column) -> DataFrame:
+    completed = F.when(has_passed(F.col("due"), now), F.col("protocol_count")).otherwise(0)
+    return (
+        totals.groupBy("ic")
+        .agg(*[F.sum(name).alias(name) for name in _SHARES], F.sum(completed).alias("completed_protocol_count"))
+        .where("protocol_count > 0")
+    )
 
 
 def stream_compliance_counts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each institute's protocol, results-required and completed counts live as protocol responses land.
 
-    Every listed protocol's current share is stored. When a newer call arrives, its old share is taken back
-    from ``live_compliance_counts`` and the new one added.
+    Every listed protocol's current share is stored. When a newer call arrives, the old share is taken back from
+    the running totals and the new one added. The totals are kept per completion date, so a trial becomes
+    completed without a further call. ``live_compliance_counts`` is published from them after each batch.
     """
     run = Run(spark, source, settings)
-    shares = MergedTable.latest_wins(run.warehouse, "live_protocol_shares", ["protocol_number"], CALL_ORDER)
-    counts = MergedTable(run.warehouse, "live_compliance_counts", _add_up)
-    listed = stage(protocols.listed_keys(run.landed("protocol_lists"), settings.as_of).toDF("protocol_number"))
-
-    calls = protocols.read_calls(run.stream("protocol_details"), [*PROTOCOL_COLUMNS, "pis"])
-    rows = F.zeroifnull(F.when(F.col("is_found") & is_interventional(), F.array_size("pis")))
-    flags = protocol_flags(run.now)
-    per_call = calls.select(
-        "protocol_number",
-        *CALL_ORDER,
-        F.col("accrual_inst").alias("ic"),
-        *[(rows * flags[name]).alias(name) for name in PROTOCOL_COUNTS],
-    )
+    now = utc_now() if settings.poll_seconds else run.now
+    shares = MergedTable.latest_wins(run.warehouse, "protocol_shares", ["protocol_number"], CALL_ORDER)
+    totals = MergedTable(run.warehouse, "compliance_totals", _add_up)
+    listed = stage(protocols.listed_keys(run.landed("protocol_lists"), settings.as_of))
+
+    def latest_shares(details: DataFrame) -> DataFrame:
+        return _share_of_each_call(latest_calls_of(listed, details))
 
-    def apply(batch: DataFrame, number: int) -> None:
-        moves = arrived = shares.combine(batch).join(listed, "protocol_number", "left_semi")
+    def apply(arrived: DataFrame, number: int) -> None:
+        moves = arrived
         if shares.last_batch():
-            old = stage(shares.read(batch.select("protocol_number")))
-            taken_back = old.withColumns({name: -F.col(name) for name in PROTOCOL_COUNTS})
+            old = stage(shares.read(arrived.select("protocol_number")))
+            taken_back = old.withColumns({name: -F.col(name) for name in _SHARES})
             moves = shares.combine(old.unionByName(arrived)).unionByName(taken_back)
-        # The counts go first: should the batch be repeated, the old shares are then still there to take back.
-        counts.merge(moves.select("ic", *PROTOCOL_COUNTS), number)
+        # The totals go first: should the batch be repeated, the old shares are then still there to take back.
+        totals.merge(moves.select("ic", "due", *_SHARES), number)
         shares.merge(arrived, number)
+        run.warehouse.publish("live_compliance_counts", _counts_at(totals.read(), now))
+
+    run_queries(run, compliance_counts=for_each_batch(run, run.stream("protocol_details"), apply, latest_shares))
+    return _counts_at(totals.read(), now)
+
+
+def _verdicts(warehouse: Warehouse) -> MergedTable:
+    """Calls beside the status before them. A later batch's verdict on a call replaces an earlier one."""
+    return MergedTable.latest_wins(warehouse, "status_changes", ["response_id"], ["batch"])
+
+
+def _is_change() -> Column:
+    return F.col("old_status") != F.col("new_status")
 
-    run_queries(run, compliance_counts=for_each_batch(run, per_call, apply))
-    return counts.read().where("protocol_count > 0")
 
+def status_changes(warehouse: Warehouse) -> DataFrame:
+    """The changes that :func:`stream_status_changes` has recorded and not withdrawn."""
+    changes = _verdicts(warehouse).read().where(_is_change()).withColumnRenamed("fetched_at", "changed_at")
+    return changes.select("protocol_number", "response_id", "changed_at", "old_status", "new_status")
 
-def _calls_to_revisit(stored: MergedTable, arrived: DataFrame) -> DataFrame:
-    """Per protocol of ``arrived``: its stored calls from the earliest new one on, and the one before those."""
+
+def _with_stored_neighbours(arrived: DataFrame, stored: MergedTable) -> DataFrame:
+    """The ``arrived`` calls among the stored ones that they touch, each with its ``role``.
+
+    A protocol's stored calls from its earliest ``new`` one on are ``revisited``; the one before is ``context``.
+    """
+    if not stored.last_batch():
+        return arrived.withColumn("role", F.lit("new"))
     at = F.struct(*CALL_ORDER)
     earliest = arrived.groupBy("protocol_number").agg(F.min(at).alias("earliest"))
     known = lookup(stored.read(arrived.select("protocol_number")), earliest, "protocol_number", "inner")
-    before = latest_per_key(known.where(at < F.col("earliest")), ["protocol_number"], CALL_ORDER)
-    return union_all([before.withColumn("is_settled", F.lit(True)), known.where(at >= F.col("earliest"))]).drop("earliest")
+    revisited = known.where(at >= F.col("earliest"))
+    roles = {
+        "context": latest_per_key(known.where(at < F.col("earliest")), ["protocol_number"], CALL_ORDER),
+        "revisited": revisited,
+        "new": arrived.join(revisited.select("response_id"), "response_id", "left_anti"),
+    }
+    return union_all(calls.select(*arrived.columns, F.lit(role).alias("role")) for role, calls in roles.items())
 
 
 def stream_status_changes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -72,23 +126,19 @@ def stream_status_changes(spark: SparkSession, source: str, settings: Settings =
     recorded after it is corrected or withdrawn.
     """
     run = Run(spark, source, settings)
-    history = MergedTable(run.warehouse, "status_calls", lambda calls: calls.distinct())
-    changes = MergedTable.latest_wins(run.warehouse, "status_changes", ["response_id"], ["batch"])
-    calls = protocols.found_calls(run.stream("protocol_details"), ["stated_status"])
-    is_change = F.col("old_status") != F.col("new_status")
-
-    def apply(batch: DataFrame, number: int) -> None:
-        timeline = batch.withColumns({"is_new": F.lit(True), "is_settled": F.lit(None).cast("boolean")})
-        if history.last_batch():
-            timeline = union_all([timeline, _calls_to_revisit(history, batch).withColumn("is_new", F.lit(False))])
-        timeline = timeline.groupBy(*batch.columns, "is_settled").agg(F.bool_and("is_new").alias("is_new"))
+    history = MergedTable.distinct_rows(run.warehouse, "status_calls")
+
+    def stated_statuses(details: DataFrame) -> DataFrame:
+        calls = protocols.found_calls(details, ["stated_status"]).withColumnRenamed("stated_status", "new_status")
+        return calls.where("new_status != ''").distinct()
+
+    def apply(arrived: DataFrame, number: int) -> None:
+        timeline = _with_stored_neighbours(arrived, history)
         compared = with_previous(timeline, "protocol_number", CALL_ORDER, "new_status", "old_status")
         # A revisited call is written even if it is no change, which withdraws what was recorded for it.
-        verdicts = compared.where(F.isnull("is_settled") & (is_change | ~F.col("is_new")))
-        changes.merge(verdicts.drop("is_new", "is_settled").withColumn("batch", F.lit(number)), number)
-        history.merge(batch, number)
-
-    stated = calls.withColumnRenamed("stated_status", "new_status").where("new_status != ''")
-    run_queries(run, status_changes=for_each_batch(run, stated, apply))
-    recorded = changes.read().where(is_change).withColumnRenamed("fetched_at", "changed_at")
-    return recorded.select("protocol_number", "response_id", "changed_at", "old_status", "new_status")
+        verdicts = compared.where((F.col("role") == "revisited") | ((F.col("role") == "new") & _is_change()))
+        _verdicts(run.warehouse).merge(verdicts.drop("role").withColumn("batch", F.lit(number).cast("bigint")), number)
+        history.merge(arrived, number)
+
+    run_queries(run, status_changes=for_each_batch(run, run.stream("protocol_details"), apply, stated_statuses))
+    return status_changes(run.warehouse)

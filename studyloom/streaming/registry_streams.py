@@ -16,26 +16,69 @@ from studyloom.operators.staging import stage
 from studyloom.run import Run
 from studyloom.settings import DEFAULTS, Settings
 from studyloom.sinks.merged_table import MergedTable
+from studyloom.sinks.warehouse import Warehouse
 from studyloom.streaming.runner import for_each_batch, run_queries
 
 FOLLOW_UP_WITHIN = timedelta(hours=24)
 
 
+def _studies(warehouse: Warehouse) -> MergedTable:
+    return MergedTable.latest_wins(warehouse, "live_registry", ["request_key"], CALL_ORDER)
+
+
+def _quarantine(warehouse: Warehouse) -> MergedTable:
+    return MergedTable(warehouse, "live_registry_rejects", distinct_calls)
+
+
+def live_registry(warehouse: Warehouse) -> DataFrame:
+    """The table that :func:`stream_registry_upsert` keeps."""
+    return _studies(warehouse).read()
+
+
+def live_registry_rejects(warehouse: Warehouse) -> DataFrame:
+    """The calls that :func:`stream_registry_upsert` has set aside, each once."""
+    return _quarantine(warehouse).read()
+
+
 def stream_registry_upsert(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep ``live_registry`` at each key's latest good lookup; other calls go to ``live_registry_rejects``."""
     run = Run(spark, source, settings)
-    studies = MergedTable.latest_wins(run.warehouse, "live_registry", ["request_key"], CALL_ORDER)
-    quarantine = MergedTable(run.warehouse, "live_registry_rejects", distinct_calls)
-    checked = registry.LOOKUPS.check(run.stream("registry_studies")).select(
-        "request_key", "response_id", "fetched_at", *registry.study_columns(F.col("doc"), settings.study_url), rejection()
-    )
+    study = registry.study_columns(F.col("doc"), settings.study_url)
+    calls = registry.LOOKUPS.check(run.stream("registry_studies"))
+    checked = calls.select("request_key", "response_id", "fetched_at", *study, rejection())
 
     def apply(batch: DataFrame, number: int) -> None:
-        studies.merge(accepted(batch), number)
-        quarantine.merge(rejected(batch), number)
+        _studies(run.warehouse).merge(accepted(batch), number)
+        _quarantine(run.warehouse).merge(rejected(batch), number)
 
     run_queries(run, registry_upsert=for_each_batch(run, checked, apply))
-    return studies.read()
+    return live_registry(run.warehouse)
+
+
+def _followups(warehouse: Warehouse) -> MergedTable:
+    """A fetch only ever gains follow-ups, so its row with the most is the newest."""
+    return MergedTable.latest_wins(warehouse, "registry_followups", ["response_id"], ["followups"])
+
+
+def registry_followups(warehouse: Warehouse) -> DataFrame:
+    """The table that :func:`stream_registry_followups` keeps."""
+    return _followups(warehouse).read()
+
+
+def _calls_near(batch: DataFrame, seen: MergedTable) -> DataFrame:
+    """The calls seen for the batch's registry numbers, from a day before its first call to a day after its last.
+
+    ``is_affected`` marks those that one of the batch's calls can follow.
+    """
+    time = F.col("fetched_at")
+    start, stop = (F.min(time) - FOLLOW_UP_WITHIN).alias("start"), F.max(time).alias("stop")
+    # This bound for the whole batch reaches the scan, which can then skip the older files.
+    recent = seen.read(batch.select("nct_number")).where(time >= batch.select(start).scalar())
+    return (
+        lookup(recent, batch.groupBy("nct_number").agg(start, stop), "nct_number", "inner")
+        .where(time.between(F.col("start"), F.col("stop") + FOLLOW_UP_WITHIN))
+        .select(*batch.columns, (time <= F.col("stop")).alias("is_affected"))
+    )
 
 
 def stream_registry_followups(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,20 +88,16 @@ def stream_registry_followups(spark: SparkSession, source: str, settings: Settin
     that lie within a day of its calls.
     """
     run = Run(spark, source, settings)
-    seen = MergedTable(run.warehouse, "followup_calls", lambda calls: calls.distinct())
-    followups = MergedTable.latest_wins(run.warehouse, "registry_followups", ["response_id"], ["followups"])
+    seen = MergedTable.distinct_rows(run.warehouse, "followup_calls")
     fetches = protocols.found_calls(run.stream("protocol_details"), ["nct_number"])
-    lookups = run.stream("registry_studies").where("http_status = 200").selectExpr(*CALL_ORDER, "request_key AS nct_number")
-    is_fetch, time = F.isnotnull("protocol_number"), F.col("fetched_at")
+    answered = run.stream("registry_studies").where("http_status = 200")
+    lookups = answered.select(*CALL_ORDER, F.col("request_key").alias("nct_number"))
+    is_fetch = F.isnotnull("protocol_number")
 
     def apply(batch: DataFrame, number: int) -> None:
         seen.merge(batch, number)
-        spans = batch.groupBy("nct_number").agg(
-            (F.min(time) - FOLLOW_UP_WITHIN).alias("start"), F.max(time).alias("stop")
-        )
-        known = lookup(seen.read(batch.select("nct_number")), spans, "nct_number", "inner")
-        nearby = stage(known.where(time.between(F.col("start"), F.col("stop") + FOLLOW_UP_WITHIN)))
-        affected = nearby.where(is_fetch & (time <= F.col("stop")))
+        nearby = stage(_calls_near(batch, seen))
+        affected = nearby.where(is_fetch & F.col("is_affected"))
         counted = count_following(
             affected.select("response_id", "protocol_number", "nct_number", "fetched_at"),
             nearby.where(~is_fetch),
@@ -67,8 +106,8 @@ def stream_registry_followups(spark: SparkSession, source: str, settings: Settin
             FOLLOW_UP_WITHIN,
         )
         names = {"events": "followups", "first_event_at": "first_followup_at"}
-        followups.merge(counted.withColumnsRenamed(names), number)
+        _followups(run.warehouse).merge(counted.withColumnsRenamed(names), number)
 
     calls = union_all([fetches, lookups]).where(is_registry_number(F.col("nct_number")))
     run_queries(run, registry_followups=for_each_batch(run, calls, apply))
-    return followups.read()
+    return registry_followups(run.warehouse)

@@ -32,16 +32,21 @@ def into_table(stream: DataFrame, table: MergedTable) -> DataStreamWriter:
     return stream.writeStream.outputMode("update").foreachBatch(on_batch)
 
 
-def for_each_batch(run: Run, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that hands the new or updated rows of each micro-batch, and its number, to ``apply``.
-
-    The rows are staged first, so they are computed once however often ``apply`` reads them. After a failure
+def for_each_batch(
+    run: Run,
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataStreamWriter:
+    """A writer that hands each micro-batch, after ``prepare``, to ``apply`` together with its number.
+
+    The prepared rows are staged, so they are computed once however often ``apply`` reads them. After a failure
     the last batch comes again under the same number.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
         with scratch_scope(run.spark):
-            apply(stage(rows, spark=run.spark), number)
+            apply(stage(prepare(rows), spark=run.spark), number)
 
     return stream.writeStream.outputMode("update").foreachBatch(on_batch)
 

@@ -13,6 +13,7 @@ from studyloom.operators.sequences import merge_sessions
 from studyloom.run import Run
 from studyloom.settings import DEFAULTS, Settings
 from studyloom.sinks.merged_table import MergedTable
+from studyloom.sinks.warehouse import Warehouse
 from studyloom.streaming.runner import into_table, run_queries
 
 FETCH_QUEUE = "study_fetch_queue"
@@ -50,14 +51,21 @@ def stream_new_studies(spark: SparkSession, source: str, settings: Settings = DE
     )
 
 
+def _episodes(warehouse: Warehouse) -> MergedTable:
+    return MergedTable(warehouse, "safety_episodes", partial(merge_sessions, key="parent_study_id", gap=EPISODE_GAP))
+
+
+def safety_episodes(warehouse: Warehouse) -> DataFrame:
+    """The table that :func:`stream_safety_episodes` keeps."""
+    return _episodes(warehouse).read()
+
+
 def stream_safety_episodes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Group each study's reportable events that lie under 30 days apart into ``safety_episodes`` as they land.
 
     Every new event is merged in as an episode of its own, so a late one replaces the episodes that it bridges.
     """
     run = Run(spark, source, settings)
-    unite = partial(merge_sessions, key="parent_study_id", gap=EPISODE_GAP)
-    episodes = MergedTable(run.warehouse, "safety_episodes", unite)
     events = (
         run.stream("irb_submissions")
         .where(F.col("submission_type") == irb.REPORTABLE_EVENT)
@@ -66,5 +74,5 @@ def stream_safety_episodes(spark: SparkSession, source: str, settings: Settings
         .dropDuplicates()
         .selectExpr("parent_study_id", "submitted_at AS started_at", "submitted_at AS ended_at", "1L AS event_count")
     )
-    run_queries(run, safety_episodes=into_table(events, episodes))
-    return episodes.read()
+    run_queries(run, safety_episodes=into_table(events, _episodes(run.warehouse)))
+    return safety_episodes(run.warehouse)

@@ -1,6 +1,8 @@
 """Fixtures shared by all tests."""
 
 import os
+import uuid
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,7 @@ from hypothesis import HealthCheck
 from hypothesis import settings as hypothesis_settings
 
 from studyloom import Settings, build_session
+from studyloom.sources.database import Database
 from tests.support import Landing
 
 hypothesis_settings.register_profile(
@@ -18,18 +21,17 @@ hypothesis_settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.ui.showConsoleProgress": "false",
-            # A zone with daylight saving and a half-hour offset, on which no result may depend.
-            "spark.sql.session.timeZone": "America/St_Johns",
-        },
-    )
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.ui.showConsoleProgress": "false",
+        # A zone with daylight saving and a half-hour offset, on which no result may depend.
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    # Started elsewhere, the session's Python workers cannot import the package, as on a cluster.
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -61,3 +63,9 @@ def landing(tmp_path):
 @pytest.fixture
 def settings(tmp_path):
     return Settings(target=str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def database(spark):
+    """An in-memory database inside the session's JVM."""
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")

@@ -8,6 +8,12 @@ from tests.support import at, call, listing, person, protocol, study, submission
 
 FORM = {f"total_{race}": 2 for race in protocols.RACES}
 TITLE = "Effects of Zorbex on Left-Handed Sleep in Ten Tall Adults"
+TARGET = {**FORM, "total_white": 50}
+
+
+def running(number, first_enrolled, status="Open", **fields):
+    return protocol(nct_number=number, date_first_part_enrolled=first_enrolled, tracker_accrual_status=status, **fields)
+
 
 PROTOCOLS = {
     "X-1": protocol(nct_number="NCT00000001", primary_completion_date="2/29/2020", resultsPublishedCTGov="YES"),
@@ -26,12 +32,18 @@ PROTOCOLS = {
     "X-13": {"responseCode": 200, "returnedProtocol": [protocol()["returnedProtocol"]]},
     "X-14": {"responseCode": 200, "returnedProtocol": {}},
     "X-15": [protocol()],
+    "X-21": running("NCT00000021", "1/1/2020"),
+    "X-22": running("NCT00000021", "12/31/2019", "On Hold"),
+    "X-23": running("NCT00000023", "6/15/2024"),
+    "X-24": running("NCT00000024", "6/16/2024", enrollment_forms=[FORM], target_enrollments=[TARGET]),
     "no digits": protocol(tracker_accrual_status="Open", protocol_title="?!", extra={}, Extra=" "),
 }
 
 SERIOUS = {irb.DETERMINATION: {"serious": True, "actions": ["Pause"]}}
 BOARD = {
-    "B1": {"data": {"parentStudyID": "B1", "piFirstName": " ADA ", "piLastName": "Quíll", "dateExpiration": "2024-6-15"}},
+    "B1": {
+        "data": {"parentStudyID": "B1", "piFirstName": " ADA ", "piLastName": "Quíll", "dateExpiration": "2024-6-15"}
+    },
     "B3": {"parentStudyID": "B3", irb.RELATED_STUDIES: [{"name": "é", "ID": "B4"}, {"ID": 5}, {"ID": ""}, None]},
     "B4": {"parentStudyID": "B4", irb.RELATED_STUDIES: [{"ID": "B4"}, {"ID": "gone"}], irb.CATEGORY: "", **SERIOUS},
     "B5": {"parentStudyID": "B3", irb.CATEGORY: ["x", 1, None, ["y"], {"b": 1, "a": 2}], **SERIOUS},
@@ -65,6 +77,8 @@ ODD_ROWS = {
         call("X-19", protocol()),
         call("X-20", "5"),
         call("X-20", "null"),
+        call("X-24", protocol(enrollment_forms=[{**FORM, "total_asian": 0}]), at(-21)),
+        call("X-24", protocol(), at(-40)),
     ],
     "registry_studies": [
         call("NCT00000001", study("NCT00000001", resultsFirstSubmitDate="2021-02-28"), at(9, 2.5)),
@@ -74,6 +88,9 @@ ODD_ROWS = {
         call("NCT00000004\n", study(4)),
         call("NCT00000005", study("NCT00000005", studyFirstSubmitDate="", primaryCompletionDateStruct="soon")),
         call("blank", study("")),
+        call("NCT00000021", study("NCT00000021", studyFirstSubmitDate="2020-1-22", overallStatus="RECRUITING")),
+        call("NCT00000023", study("NCT00000023", lastUpdateSubmitDate="2023-6", overallStatus="")),
+        call("NCT00000024", study("NCT00000024", lastUpdateSubmitDate="2023-6-14", overallStatus="SUSPENDED")),
     ],
     "registry_pages": [
         page("start-self", "start-self", study("P1", {"officialTitle": TITLE.upper() + " Again"})),
@@ -109,7 +126,9 @@ ODD_ROWS = {
         call("", {"SRID": "blank"}),
     ],
     "catalog_batches": [
-        call("odd", [{"formattedProtocolNumber": " x6", "accrualCeiling": 0}, None, [], {"formattedProtocolNumber": "-"}]),
+        call("odd", [{"formattedProtocolNumber": " x6", "accrualCeiling": 0}, None, [], {}]),
+        call("no number", [{"formattedProtocolNumber": "-", "protocolStatus": "Open"}]),
+        call("statuses", [{"formattedProtocolNumber": "x 1", "protocolStatus": s} for s in (" OPEN", " ", "Gone")]),
         call("wrapped", {"data": [{"formattedProtocolNumber": "X-1"}]}),
     ],
     "oversight_records": [

@@ -1,15 +1,19 @@
 """The command line and its settings."""
 
-import json
+import re
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from studyloom import cli
+from studyloom.connections import Connections
 from studyloom.jobs import all_jobs
+from studyloom.sources.landed import RESPONSE_TABLES
 from tests.support import bag
 
+ROOT = Path(__file__).parent.parent
+
 
 def test_a_job_runs_with_its_options(spark, small, tmp_path):
     places = ["--source", small, "--target", str(tmp_path / "warehouse"), "--output", str(tmp_path / "result")]
@@ -26,14 +30,32 @@ def test_wrong_options_are_refused(arguments):
 
 def test_every_job_is_listed_and_documented(capsys):
     cli.main([])
-    listed, readme = capsys.readouterr().out, (Path(__file__).parent.parent / "README.md").read_text()
+    listed, readme = capsys.readouterr().out, (ROOT / "README.md").read_text()
     assert [name for name in all_jobs() if f"{name}: " not in listed or f"`{name}`" not in readme] == []
 
 
-def test_api_secrets_come_from_the_environment(tmp_path, monkeypatch):
-    # The token is made up for the test.
-    monkeypatch.setenv("EXPORT_TOKEN", "t0ken")
-    described = {"oversight_exports": {"url": "https://api.example/", "credentials": {"token": "EXPORT_TOKEN"}}}
-    (tmp_path / "apis.json").write_text(json.dumps(described))
-    endpoint = cli.read_apis(str(tmp_path / "apis.json"))["oversight_exports"].endpoint
-    assert endpoint.credentials.token == "t0ken" and "t0ken" not in repr(endpoint)
+def test_job_parameters_can_be_set(spark, small, tmp_path):
+    places = ["--source", small, "--target", str(tmp_path / "warehouse"), "--output", str(tmp_path / "result")]
+    cli.main(["flatten_to_columns", *places, "--set", "table='registry_studies'", "--set", "leaf_names=['nctId']"])
+    result = spark.read.parquet(str(tmp_path / "result"))
+    assert result.columns == ["response_id", "request_key", "nctId"] and not result.dropna().isEmpty()
+
+
+def test_the_example_connections_take_their_secrets_from_the_environment(monkeypatch):
+    example = ROOT / "connections.example.toml"
+    # The secrets are made up for the test.
+    for variable in re.findall(r"\w+_(?:USER|PASSWORD|TOKEN)", example.read_text()):
+        monkeypatch.setenv(variable, f"made-up {variable}")
+    connections = Connections.read(str(example))
+    apis, tables, reporting = connections.apis(), connections.source_tables(), connections.reporting_database()
+    assert apis.keys() == {*RESPONSE_TABLES, "submission_lists", "oversight_exports"}
+    assert apis["oversight_exports"].endpoint.credentials.token == "made-up OVERSIGHT_TOKEN"
+    assert tables["publications"].database.properties["user"] == "made-up SOURCE_USER"
+    assert reporting.properties["password"] == "made-up REPORTING_PASSWORD"
+    assert "made-up" not in repr((apis, tables, reporting))
+
+
+def test_a_misspelt_section_is_refused(tmp_path):
+    (tmp_path / "connections.toml").write_text("[reporting_databse]")
+    with pytest.raises(ValueError, match="reporting_databse"):
+        Connections.read(str(tmp_path / "connections.toml"))

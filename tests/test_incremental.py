@@ -6,6 +6,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 
 from studyloom.plans import history, incremental
+from studyloom.reading import attach_views
 from studyloom.sinks.warehouse import Warehouse
 from studyloom.sources.landed import table_path
 from tests.support import assert_matches_sql, at, bag, call, protocol, published
@@ -14,7 +15,7 @@ from tests.support import assert_matches_sql, at, bag, call, protocol, published
 def test_upsert_merges_only_changed_months_and_never_revives(spark, landing, settings):
     def upsert():
         table = incremental.protocol_upsert(spark, landing.path, settings)
-        merges = len(list(Warehouse(spark, settings.target).versions("current_protocols")))
+        merges = len(list(Warehouse(spark, settings.target).versions("merged/current_protocols")))
         return dict(table.select("protocol_number", "protocol_title").collect()), merges
 
     landing.add(
@@ -25,7 +26,8 @@ def test_upsert_merges_only_changed_months_and_never_revives(spark, landing, set
         call("deleted", {"responseCode": 404}, at(70)),
     )
     assert upsert() == upsert() == ({"kept": "April"}, 3)
-    landing.add("protocol_details", *[call(key, protocol(protocol_title="late"), at(5)) for key in ("kept", "deleted", "new")])
+    late_calls = [call(key, protocol(protocol_title="late"), at(5)) for key in ("kept", "deleted", "new")]
+    landing.add("protocol_details", *late_calls)
     assert upsert() == ({"kept": "April", "new": "late"}, 4)
 
 
@@ -34,15 +36,25 @@ def test_sync_goes_on_from_where_it_stopped(spark, small, landing, settings):
 
     def add(*rows):
         landing.add("publications", *[dict(zip(("pub_id", "title", "updated_at"), row)) for row in rows], schema=schema)
-        return dict(incremental.publication_incremental_sync(spark, landing.path, settings)["pub_id", "title"].collect())
+        table = incremental.publication_incremental_sync(spark, landing.path, settings)
+        return dict(table.select("pub_id", "title").collect())
 
     newest = datetime(2024, 2, 1, 0, 0, 0, 500)
-    assert add((1, "undated", None), (2, "old", datetime(2023, 5, 1)), (3, "a", newest)) == {1: "undated", 2: "old", 3: "a"}
+    first_rows = (1, "undated", None), (2, "old", datetime(2023, 5, 1)), (3, "a", newest)
+    assert add(*first_rows) == {1: "undated", 2: "old", 3: "a"}
     assert add((2, "new", datetime(2024, 3, 1)), (4, "b", newest)) == {1: "undated", 2: "new", 3: "a", 4: "b"}
-    last_merge = published(spark, settings, "current_publications")
+    last_merge = published(spark, settings, "merged/current_publications")
     assert bag(last_merge, "pub_id") == Counter([(2,), (3,), (4,)])
 
 
+def test_a_reader_sees_merged_tables_as_views(spark, landing, settings):
+    landing.add("protocol_details", call("a", protocol()), call("b", protocol()), call("b", protocol(404), at(40)))
+    table, reader = incremental.protocol_upsert(spark, landing.path, settings), spark.newSession()
+    attach_views(reader, settings.target)
+    assert [view.name for view in reader.catalog.listTables()] == ["current_protocols"]
+    assert bag(reader.table("current_protocols")) == bag(table) and table.count() == 1
+
+
 def test_reruns_add_nothing(spark, small, settings):
     for job in incremental.registry_merge, history.protocol_history, history.response_archive:
         job(spark, small, settings)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from studyloom import crosscheck
 from studyloom.feeds import oversight
+from studyloom.feeds.responses import latest_calls
 from studyloom.operators.relational import literal_rows
 from studyloom.plans import ingest
 from studyloom.run import Run
 from studyloom.sinks.response_log import land_answers
-from studyloom.sources.http import Answer, Credentials, Endpoint, LiveTransport, open_session
+from studyloom.sources.http import Answer, Api, Credentials, Endpoint, LiveTransport, open_session
 from studyloom.sources.landed import RESPONSE_TABLES
 from studyloom.sources.replay import ExportReplayTransport, ReplayTransport
 from tests.support import assert_same_rows, at, bag, run_sql
@@ -29,8 +30,8 @@ def fake_api(answer):
     """A live transport whose connections call ``answer(url, credentials)``."""
 
     @contextmanager
-    def connect(credentials):
-        yield lambda request: answer(request["url"], credentials)
+    def connect(endpoint):
+        yield lambda request: answer(request["url"], endpoint.credentials)
 
     return LiveTransport(connect)
 
@@ -49,7 +50,7 @@ def test_a_session_authenticates_verifies_and_posts_the_token(monkeypatch):
         return reply
 
     monkeypatch.setattr(requests.adapters.HTTPAdapter, "send", send)
-    with open_session(LOGIN) as ask:
+    with open_session(Endpoint(credentials=LOGIN)) as ask:
         assert ask({"url": "https://api.example/a"}) == Answer(200, "é")
         ask({"url": "https://api.example/export", "form": [("records[0]", "7")]})
     (get, options), (post, _) = sent
@@ -66,9 +67,27 @@ def test_a_failure_is_a_row_without_secrets(spark):
 
     endpoint = Endpoint("u?k='{key}'", LOGIN, None, workers=2, key_urls={"c": "own"})
     answers = fake_api(answer).fetch(addressed(spark, endpoint, "abc"), endpoint)
-    assert bag(answers, "request_key", "http_status", "body", "error_text") == Counter(
-        [("a", 200, "ada u?k='a'", None), ("b", None, None, "ConnectionError: refused ***"), ("c", 200, "ada own", None)]
-    )
+    assert sorted(answers.select("request_key", "http_status", "body", "error_text").collect()) == [
+        ("a", 200, "ada u?k='a'", None),
+        ("b", None, None, "ConnectionError: refused ***"),
+        ("c", 200, "ada own", None),
+    ]
+
+
+def test_passing_failures_are_retried_and_every_try_lands(spark, tmp_path):
+    statuses = {"flaky": [503, 429, 200, 200], "down": [500] * 9, "unknown": [404, 200]}
+    endpoint = Endpoint("{key}", requests_per_second=None, workers=2, retries=3, retry_seconds=0.01)
+    transport = fake_api(lambda url, credentials: Answer(statuses[url].pop(0), ""))
+    wanted = addressed(spark, endpoint, statuses)
+    log = land_answers(wanted, lambda requests: transport.fetch(requests, endpoint), str(tmp_path / "log"), at(0))
+    assert bag(log, "request_key") == {("flaky",): 3, ("down",): 4, ("unknown",): 1}
+    last_statuses = latest_calls(log).select("request_key", "http_status").collect()
+    assert dict(last_statuses) == {"flaky": 200, "down": 500, "unknown": 404}
+
+
+def test_live_apis_are_never_completed_with_recordings(spark, small):
+    with pytest.raises(ValueError, match="review_lists"):
+        ingest.keyed_fetch(spark, small, apis={})
 
 
 def test_workers_share_one_rate(spark):
@@ -134,8 +153,8 @@ def test_export_requests_name_records_and_fields_and_large_answers_are_split(spa
 def test_a_replayed_ingest_lands_all_that_the_loads_need(spark, small, settings):
     run = Run(spark, small, settings)
     apis = {feed: ingest.recorded_api(run, feed) for feed in (*RESPONSE_TABLES, "oversight_exports")}
-    listed = run.landed("irb_submissions").drop("landed_at").toDF("ID", "parentStudyID", "submissionType", "submittedAt")
-    recording = listed.selectExpr(
+    submissions = run.landed("irb_submissions").drop("landed_at")
+    recording = submissions.toDF("ID", "parentStudyID", "submissionType", "submittedAt").selectExpr(
         "1L AS response_id",
         "'all' AS request_key",
         "TIMESTAMP_NTZ '2024-01-01' AS fetched_at",
@@ -143,7 +162,7 @@ def test_a_replayed_ingest_lands_all_that_the_loads_need(spark, small, settings)
         "to_json(collect_list(struct(*))) AS body",
         "string(NULL) AS error_text",
     )
-    apis["submission_lists"] = ingest.Api(Endpoint(key_urls={"all": "u"}, workers=1), ReplayTransport(recording))
+    apis["submission_lists"] = Api(Endpoint(key_urls={"all": "u"}, workers=1), ReplayTransport(recording))
 
     first = bag(ingest.live_api_ingest(spark, small, settings, apis))
     assert {feed for feed, *_ in first} == apis.keys()

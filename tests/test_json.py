@@ -48,6 +48,40 @@ def test_an_envelope_is_opened_even_when_it_holds_null(spark):
     assert [row.doc for row in parsed.collect()] == [(1,), (2,), None, None]
 
 
+def fitted(value, shape):
+    """What is left of ``value`` under a schema given as nested lists, dicts and ``str``."""
+    if value is None or shape is str:
+        return value
+    if type(value) is not type(shape):
+        return None
+    if isinstance(shape, list):
+        return [fitted(item, shape[0]) for item in value]
+    return {name: fitted(value.get(name), part) for name, part in shape.items()}
+
+
+def or_misfit(fitting):
+    return st.one_of(fitting, fitting, st.sampled_from([None, "", "x", 0, True, [], [[1]], {}, {"other": [{}]}]))
+
+
+PEOPLE = or_misfit(st.lists(or_misfit(st.fixed_dictionaries({}, optional={"name": TEXTS, "other": VALUES}))))
+TEAMS = or_misfit(st.fixed_dictionaries({"other": VALUES, "people": PEOPLE, "after": TEXTS}))
+
+
+@given(st.lists(TEAMS, min_size=30, max_size=30))
+def test_a_part_of_the_wrong_type_is_null_and_spoils_nothing_else(spark, teams):
+    schema = "struct<people: array<struct<name: string>>, after: string>"
+    parsed = parse_documents(bodies(spark, map(json.dumps, teams)), F.col("body"), schema).toArrow()
+    assert all(parsed["is_json"].to_pylist())
+    assert parsed["doc"].to_pylist() == [fitted(team, {"people": [{"name": str}], "after": str}) for team in teams]
+
+
+def test_no_cut_of_a_document_is_json(spark):
+    text = '{"data": [{"a": [1, 2]}, {"a": []}], "b": [{"c": "]}"}]}'
+    cuts = [text[:stop] for stop in range(len(text))] + [text[start:] for start in range(1, len(text))]
+    parsed = parse_documents(bodies(spark, cuts), F.col("body"), "array<struct<a: array<int>>>", envelope="data")
+    assert parsed.where("is_json OR doc IS NOT NULL").isEmpty()
+
+
 def test_absent_is_blank_and_null_stays_null(spark):
     texts = ["{}", '{"a": null}', '{"a": "x"}', '{"a": {"b": null}}', '{"a": {"b": 7}}', '{"a": {}}']
     rows = member_a(spark, texts, text_or_blank(F.col("doc.a")), text_or_blank(F.col("doc.a"), "b"))
@@ -99,8 +133,21 @@ def test_dotted_records_open_objects_and_keep_arrays(spark):
     assert walked(spark, text, open_schema.dotted_records("body", "data")) == expected
 
 
+def test_typed_paths_name_each_path_and_type_once(spark):
+    found = walked(spark, '{"a": [1, 2.5, null, {"b": true}], "a[]": 3, "c": {}}', open_schema.typed_paths("body"))
+    assert sorted(found) == [
+        ("$", "object"),
+        ("$.a", "array"),
+        ("$.a[]", "null"),
+        ("$.a[]", "number"),
+        ("$.a[]", "object"),
+        ("$.a[].b", "boolean"),
+        ("$.c", "object"),
+    ]
+
+
 def test_widen_gives_every_key_its_own_column(spark):
-    rows = spark.createDataFrame([(1, {"ID": "a", "x.y": "b"}), (2, {"id": "c", "N": "d"})], "n int, cells map<string,string>")
-    wide = open_schema.widen(rows, "cells")
+    records = [(1, {"ID": "a", "x.y": "b"}), (2, {"id": "c", "N": "d"})]
+    wide = open_schema.widen(spark.createDataFrame(records, "n int, cells map<string,string>"), "cells")
     assert wide.columns == ["n", "ID", "N_", "id_", "x.y"]
     assert wide.collect() == [(1, "a", None, None, "b"), (2, None, "d", "c", None)]

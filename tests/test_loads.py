@@ -11,7 +11,7 @@ from studyloom.feeds import catalog, irb
 from studyloom.jobs import all_jobs
 from studyloom.operators.relational import literal_rows
 from studyloom.plans import documents, loads, monitoring, nightly, transfers
-from studyloom.plans.views import attach_views
+from studyloom.reading import attach_views
 from studyloom.run import Run
 from studyloom.sinks.warehouse import Warehouse
 from studyloom.sources.landed import RESPONSE_TABLES
@@ -39,6 +39,15 @@ def test_unusable_protocol_calls_are_quarantined_and_a_rerun_adds_nothing(spark,
     assert loads.protocol_table(spark, landing.path, five_years_on).isEmpty()
 
 
+def test_failed_list_calls_are_quarantined_too(spark, landing, settings):
+    failed = call("active", "", status=502)
+    landing.add("protocol_lists", failed, failed, call("2018", "", status=502))
+    landing.add("protocol_details")
+    loads.investigator_table(spark, landing.path, settings)
+    rejects = published(spark, settings, "investigator_table_rejects")
+    assert bag(rejects, "feed", "request_key", "reason") == {("protocol_lists", "active", "http_error"): 1}
+
+
 def test_the_extended_load_writes_its_backup_and_view(spark, small, settings):
     table = loads.protocol_table_extended(spark, small, settings)
     files = list(Path(settings.target, "backups", "protocol_table_extended_2024-06-15").glob("*.csv"))
@@ -96,7 +105,7 @@ def test_registry_files_are_loaded_or_quarantined(spark, tmp_path, settings):
     day = tmp_path / "files" / "fetch_day=2024-03-01"
     day.mkdir(parents=True)
     (day / "a.json").write_text("\n".join([good, good, "  ", good[:-1], f"[{good}]", "{}"]))
-    account = transfers.load_registry_files(Run(spark, "", settings), str(day.parent))
+    account = transfers.registry_file_table(spark, str(day.parent), settings)
     assert account.collect() == [(date(2024, 3, 1), 5, 2, 1, 2, 1)]
     assert bag(published(spark, settings, "registry_file_table"), "nctId") == {("N1",): 2}
     rejects = published(spark, settings, "registry_file_table_rejects")

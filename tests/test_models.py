@@ -49,7 +49,8 @@ def test_late_results(spark, source, settings, results):
     trials = trials[~trials.standing.isin(["unregistered", "no_deadline"])]
     rows = results["late_results_model"].result().to_pandas().merge(trials, how="outer", validate="1:1")
     deadline = rows.deadline.astype(str)
-    assert (rows.data_split == np.select([deadline < "2022", deadline < "2024-06-15"], ["train", "test"], "score")).all()
+    splits = np.select([deadline < "2022", deadline < "2024-06-15"], ["train", "test"], "score")
+    assert (rows.data_split == splits).all()
     assert rows.risk.between(0, 1).all() and rows[rows.data_split == "score"].missed.isna().all()
     train, test = (rows[rows.data_split == split].astype({"missed": bool}) for split in ("train", "test"))
     assert (test.missed == (test.standing != "on_time")).all()
@@ -62,7 +63,8 @@ def test_late_results(spark, source, settings, results):
 def test_risk_level(spark, source, settings, results):
     rows = results["risk_level_model"].result().to_pandas()
     records = run_sql(source, crosscheck.sql_for("irb_study_table")).to_pandas()
-    assert len(rows) == len(records[records.title.str.len() > 0].drop_duplicates(["parentStudyID", "title", "riskLevel"]))
+    titled = records[records.title.str.len() > 0]
+    assert len(rows) == len(titled.drop_duplicates(["parentStudyID", "title", "riskLevel"]))
     train, test = (rows[rows.data_split == split] for split in ("train", "test"))
     assert test.parentStudyID.str.endswith(("0", "5")).all() and rows.predicted_level.isin(train.riskLevel).all()
     model, baseline = ((test.riskLevel == guess).mean() for guess in (test.predicted_level, train.riskLevel.mode()[0]))
@@ -74,7 +76,8 @@ def test_enrollment(spark, settings, results, protocols):
     rows = results["enrollment_model"].result().to_pandas().join(protocols.plannedEnrollment, on="protocol_number")
     assert len(rows) == (protocols.plannedEnrollment > 0).sum() and rows.expected_enrollment.between(0, 1e9).all()
     train, test = (rows[rows.data_split == split] for split in ("train", "test"))
-    guesses = test.expected_enrollment, test.plannedEnrollment * train.currentEnrollment.sum() / train.plannedEnrollment.sum()
+    fill_rate = train.currentEnrollment.sum() / train.plannedEnrollment.sum()
+    guesses = test.expected_enrollment, test.plannedEnrollment * fill_rate
     model, baseline = (np.abs(np.log1p(guess) - np.log1p(test.currentEnrollment)).mean() for guess in guesses)
     assert model < baseline
     assert_reported(spark, settings, "enrollment_model", model, baseline)

@@ -8,7 +8,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from studyloom.operators.ordering import SLICE, in_slices, with_row_id
+from studyloom.operators.ordering import SLICE, in_slices, number_parquet_rows, with_row_id
 from studyloom.operators.sequences import as_of_join, count_following, merge_sessions, runs
 from tests.support import at, bag
 
@@ -38,6 +38,17 @@ def test_unordered_ids_skip_empty_partitions_and_excluded_rows(scattered):
     assert {row.id for row in numbered if not 5 <= row.n <= 77} == {None}
 
 
+@pytest.mark.parametrize("max_files", [2, 100])
+def test_stored_rows_are_numbered_however_their_files_are_split(spark, tmp_path, max_files):
+    session, path = spark.newSession(), str(tmp_path / "table")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    rows = session.range(20_000, numPartitions=3).select(F.xxhash64("id").alias("n"))
+    rows.write.option("parquet.block.size", 4096).parquet(path)
+    numbered = number_parquet_rows(session.read.parquet(path), start=0, max_files=max_files)
+    assert sorted(bag(numbered, "id").elements()) == [(place,) for place in range(20_000)]
+    assert numbered.columns == ["id", "n"] and bag(numbered, "n") == bag(rows)
+
+
 @pytest.mark.parametrize("change_rate", [0.0, 0.02, 0.7])
 def test_runs(scattered, change_rate):
     rng, state, rows = random.Random(2), None, []

@@ -38,7 +38,7 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, how):
 def test_reports_stay_in_the_jvm_and_parse_each_feed_once(spark, small, job, parses):
     plan = executed_plan(job(spark, small))
     assert not re.search("Python|Arrow|SinglePartition|Cartesian|NestedLoop", plan)
-    assert plan.count("parseJson") == parses
+    assert sum("start of document" in step for step in plan.splitlines()) == parses
 
 
 def test_a_top_list_is_cut_before_its_shuffle(spark, small):

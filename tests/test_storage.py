@@ -1,6 +1,5 @@
 """Published tables, merged tables, backups, databases and scratch folders."""
 
-import uuid
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
@@ -19,7 +18,8 @@ from studyloom.sinks.warehouse import Warehouse
 from studyloom.sources.database import Database, read_table
 from tests.support import bag
 
-AWKWARD_TEXTS = [None, "", " a ", "007", "\\N", "\\\\N", "a\r\nb", "\r", '"', '\\"', ",", "#", "None", "é😀", "x" * 40_000]
+LONG_TEXT = "x" * 40_000
+AWKWARD_TEXTS = [None, "", " a ", "007", "\\N", "\\\\N", "a\r\nb", "\r", '"', '\\"', *",#", "None", "é😀", LONG_TEXT]
 
 
 @pytest.fixture
@@ -27,17 +27,11 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path))
 
 
-@pytest.fixture
-def database(spark):
-    """An in-memory database inside the session's JVM."""
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-
-
 def test_publishing_replaces_rows_and_schema_and_a_failure_changes_nothing(spark, warehouse):
     warehouse.publish("t", spark.range(3))
+    fails_at_the_end = F.when(F.col("id") < 8, 1).otherwise(F.raise_error("broken on purpose"))
     with pytest.raises(Exception, match="broken on purpose"):
-        warehouse.publish("t", spark.range(9).select(F.when(F.col("id") < 8, 1).otherwise(F.raise_error("broken on purpose"))))
+        warehouse.publish("t", spark.range(9).select(fails_at_the_end))
     assert bag(warehouse.read("t")) == Counter([(0,), (1,), (2,)])
     warehouse.publish("t", spark.range(1).select(F.lit("new").alias("word")))
     assert [row.asDict() for row in warehouse.read("t").collect()] == [{"word": "new"}]

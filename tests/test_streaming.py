@@ -2,16 +2,19 @@
 
 import random
 from dataclasses import replace
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from studyloom.jobs import all_jobs
 from studyloom.sinks.merged_table import MergedTable
+from studyloom.sinks.warehouse import Warehouse
 from studyloom.sources.landed import table_path
-from studyloom.streaming.protocol_streams import stream_status_changes
+from studyloom.streaming.protocol_streams import stream_compliance_counts, stream_status_changes
+from studyloom.streaming.registry_streams import live_registry_rejects, stream_registry_upsert
 from studyloom.streaming.submission_streams import FETCH_QUEUE, stream_new_studies
-from tests.support import assert_matches_sql, at, bag, call, protocol, submission
+from tests.support import assert_matches_sql, at, bag, call, listing, protocol, published, study, submission
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 STREAMED_TABLES = ("protocol_details", "registry_studies", "irb_details", "irb_submissions")
@@ -54,6 +57,27 @@ def test_a_late_call_corrects_the_change_after_it(spark, landing, settings):
     assert changes_after((3, "Closed")) == {(at(3), "Open", "Closed")}
 
 
+def test_live_counts_take_back_old_shares_and_follow_the_calendar(spark, landing, settings):
+    def counts_after(year, *calls):
+        landing.add("protocol_details", *calls)
+        stream_compliance_counts(spark, landing.path, replace(settings, as_of=datetime(year, 6, 1)))
+        return published(spark, settings, "live_compliance_counts").collect()
+
+    landing.add("protocol_lists", call("active", listing("P")))
+    assert counts_after(2024, call("P", protocol(accrual_inst="A")), call("unlisted", protocol())) == [("A", 1, 1, 1)]
+    moved = protocol(accrual_inst="B", primary_completion_date="1/1/2025", tracker_accrual_status="Withdrawn")
+    assert counts_after(2024, call("P", moved, at(1))) == [("B", 1, 0, 0)]
+    assert counts_after(2025) == [("B", 1, 0, 1)]
+
+
+def test_a_bad_lookup_is_quarantined_once(spark, landing, settings):
+    failed = call("N", None, at(1), status=503)
+    for calls in (call("N", study("N")), failed, failed), (failed,):
+        landing.add("registry_studies", *calls)
+        assert bag(stream_registry_upsert(spark, landing.path, settings), "nctId") == {("N",): 1}
+    assert bag(live_registry_rejects(Warehouse(spark, settings.target)), "reason") == {("http_error",): 1}
+
+
 def test_a_study_is_queued_once(spark, landing, settings):
     for studies in "AAB", "BC":
         landing.add("irb_submissions", *map(submission, studies), submission("D", "Modification"))
