@@ -70,19 +70,24 @@ def study_keys(submissions: DataFrame) -> DataFrame:
     return distinct_keys(initial_submissions(submissions), "parent_study_id")
 
 
-def _field(name: str) -> Column:
+def _field(name: str, json_as_text: bool) -> Column:
     value = F.col(f"doc.{name}")
-    if name in JSON_FIELDS:
-        return compact_json(value, "json_text", f"$.{ENVELOPE}.{name}", f"$.{name}").alias(name)
-    return as_written(value).alias(name)
+    if name not in JSON_FIELDS:
+        return as_written(value)
+    return compact_json(value, "json_text", f"$.{ENVELOPE}.{name}", f"$.{name}") if json_as_text else value
 
 
-def check_studies(submissions: DataFrame, details: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """One checked row per study, with its ids and ``fields``. The ids come from the answer and may repeat."""
+def check_studies(
+    submissions: DataFrame, details: DataFrame, fields: Sequence[str] = FIELDS, json_as_text: bool = True
+) -> DataFrame:
+    """One checked row per study, with its ids and ``fields``. The ids come from the answer and may repeat.
+
+    The fields that can hold any JSON are compact text, or without ``json_as_text`` variants.
+    """
     calls = detail_feed(fields).check(answers_to(study_keys(submissions), details))
     study_id = F.col("doc.parentStudyID").cast("string")
     ids = study_id.alias("parentStudyID"), digits_only(study_id).alias("simplifiedParentStudyID")
-    return calls.select(*ids, *map(_field, fields), rejection())
+    return calls.select(*ids, *[_field(name, json_as_text).alias(name) for name in fields], rejection())
 
 
 def with_typed_category(studies: DataFrame) -> DataFrame:
@@ -96,12 +101,12 @@ def with_text_category(stored: DataFrame) -> DataFrame:
 
 
 def is_serious() -> Column:
-    """Whether the board's determination is an object that says ``"serious": true``."""
-    return F.to_json(F.try_variant_get(F.try_parse_json(DETERMINATION), "$.serious", "variant")).eqNullSafe("true")
+    """Whether the board's determination, a variant, is an object that says ``"serious": true``."""
+    return F.to_json(F.try_variant_get(DETERMINATION, "$.serious", "variant")).eqNullSafe("true")
 
 
 def related_ids() -> Column:
-    """The non-empty string ids among a record's related studies."""
-    entries = F.try_variant_get(F.try_parse_json(RELATED_STUDIES), "$", "array<struct<ID: variant>>")
+    """The non-empty string ids in the variant of a record's related studies."""
+    entries = F.try_variant_get(RELATED_STUDIES, "$", "array<struct<ID: variant>>")
     ids = F.filter(F.transform(entries["ID"], string_only), lambda study_id: study_id != "")
     return F.coalesce(ids, F.array())

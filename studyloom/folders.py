@@ -11,6 +11,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+# The writer option that makes Spark mark a folder once all its files are in place.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -25,6 +28,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write with :data:`MARK_SUCCESS` into this folder came to its end."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names directly under a folder; none if the folder does not exist."""
     files, location = _open(spark, path)

@@ -14,6 +14,7 @@ from studyloom.operators.staging import stage, stage_and_count
 
 _CLIMBS_PER_PASS = 2
 _THIN_DEGREE = 4
+_LONGEST_SHORTCUT = 1 << 24
 _ITERATIONS_PER_STAGE = 4
 
 
@@ -61,32 +62,41 @@ def _group_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` that undirected ``links`` connect to a source: the fewest ``hops`` and that ``source``.
 
-    Ties go to the least source. Distances spread until none improves. Each pass also adds shortcuts of twice
-    the previous length through thin nodes, which speeds up long chains and does not affect the result.
+    Ties go to the least source. Routes spread until none improves. Each pass also adds shortcuts of twice the
+    previous length through thin nodes, so a chain takes a logarithmic number of passes; densely linked parts
+    take one per hop. Shortcuts never change the result.
     """
     steps = _undirected(links).where("src != dst")
-    both_ways = steps.union(steps.select("dst", "src")).withColumn("length", F.lit(1))
-    edges = shortcuts = stage(both_ways)
+    edges, size = stage_and_count(steps.union(steps.select("dst", "src")).withColumn("length", F.lit(1)))
     origin = F.col(sources.columns[0])
     best = sources.select(origin.alias("node"), _route(F.lit(0), origin)).distinct()
-    growing = True
+    offers = _offers(best, edges)
+    shortcuts, length, can_double = edges, 1, True
     while True:
-        best, improved = stage_and_count(_relax(best.select("node", "route"), edges), F.col("improved"))
+        routes, improved = stage_and_count(_take_better(best, offers), F.col("improved"))
+        best = routes.drop("improved")
         if not improved:
             return best.select("node", "route.*")
-        if growing:
-            shortcuts, growing = stage_and_count(_doubled(shortcuts))
-            edges = edges.unionByName(shortcuts)
+        offers = _offers(routes.where("improved"), edges)
+        # Shortcuts could circle a ring for ever, but no route is longer than the number of links.
+        if can_double and length < min(size // 2, _LONGEST_SHORTCUT):
+            shortcuts, can_double = stage_and_count(_doubled(shortcuts))
+            offers = offers.union(_offers(best, shortcuts))
+            edges, length = edges.unionByName(shortcuts), 2 * length
 
 
 def _route(hops: Column, source: Column) -> Column:
     return F.struct(hops.alias("hops"), source.alias("source")).alias("route")
 
 
-def _relax(best: DataFrame, edges: DataFrame) -> DataFrame:
-    offers = lookup(edges, best.withColumnRenamed("node", "src"), "src", "inner").select(
-        F.col("dst").alias("node"), _route(F.col("route.hops") + F.col("length"), F.col("route.source"))
-    )
+def _offers(routes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The routes, each extended by every edge that leaves its node."""
+    extended = _route(F.col("route.hops") + F.col("length"), F.col("route.source"))
+    leaving = lookup(edges, routes.withColumnRenamed("node", "src"), "src", "inner")
+    return leaving.select(F.col("dst").alias("node"), extended)
+
+
+def _take_better(best: DataFrame, offers: DataFrame) -> DataFrame:
     return (
         union_all([best.withColumn("known", F.col("route")), offers])
         .groupBy("node")

@@ -45,6 +45,7 @@ def _count_in_earlier_slices(counted: DataFrame) -> Column:
     """For a row of any slice, how many rows of ``counted`` lie in the slices before it."""
     per_slice = dict(counted.groupBy(SLICE).count().collect())
     sizes = [per_slice.get(number, 0) for number in range(max(per_slice, default=-1) + 1)]
+    # As JSON, a literal of any length reaches the JVM in one call.
     offsets = F.from_json(F.lit(json.dumps([0, *accumulate(sizes)])), "array<bigint>")
     return F.get(offsets, F.least(SLICE, F.lit(len(sizes))))
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyloom.feeds.responses import ENVELOPE, Feed, distinct_calls, latest_calls
-from studyloom.functions.json_values import string_only
 from studyloom.operators import open_schema
 from studyloom.operators.staging import stage
 from studyloom.run import Run
@@ -96,6 +95,10 @@ def payload_schema_drift(spark: SparkSession, source: str, settings: Settings =
     )
 
 
+def _members_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("members")).otherwise(0))
+
+
 def payload_field_profile(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How often each field of the latest protocol documents is absent, null, blank or filled."""
     any_protocol = Feed("struct<responseCode: string, returnedProtocol: map<string, variant>>")
@@ -103,26 +106,29 @@ def payload_field_profile(spark: SparkSession, source: str, settings: Settings =
         any_protocol.parse(latest_calls(Run(spark, source, settings).landed("protocol_details")))
         .where("doc.responseCode = '200' AND doc.returnedProtocol IS NOT NULL")
         .select(F.posexplode_outer("doc.returnedProtocol").alias("place", "field_name", "value"))
+        .withColumn("json", F.to_json("value"))
+    )
+    json, blanks = F.col("json"), ('""', "[]", "{}")
+    is_string = json.startswith('"')
+    # Only strings and empty values have to be told apart. Each document has one row at place 0 or without one.
+    values = members.groupBy("field_name", F.when(is_string | json.isin("null", *blanks), json).alias("json")).agg(
+        F.count("*").alias("members"), F.count_if(F.zeroifnull("place") == 0).alias("documents")
     )
-    value, state = F.col("value"), F.col("state")
-    states = F.when(F.is_variant_null(value), "null").when(F.to_json(value).isin('""', "[]", "{}"), "blank")
-    # Every document has exactly one row at place 0 or null, which is how the documents are counted.
-    tallies = members.groupBy(
-        "field_name", states.otherwise("filled").alias("state"), string_only(value).alias("text")
-    ).agg(F.count("*").alias("members"), F.count_if(F.zeroifnull("place") == 0).alias("documents"))
-    counts = {
-        f"{name}_count": F.sum(F.when(state == name, F.col("members")).otherwise(0))
-        for name in ("null", "blank", "filled")
-    }
     fields = stage(
-        tallies.groupBy("field_name").agg(
-            *[count.alias(name) for name, count in counts.items()],
-            F.count_if(F.col("text") != "").alias("distinct_strings"),
-            F.sum("members").alias("present"),
+        values.groupBy("field_name").agg(
             F.sum("documents").alias("documents"),
+            F.sum("members").alias("present"),
+            _members_where(json == "null").alias("null_count"),
+            _members_where(json.isin(*blanks)).alias("blank_count"),
+            F.count_if(is_string & (json != '""')).alias("distinct_strings"),
         )
     )
-    documents = fields.select(F.sum("documents")).scalar()
+    present, nulls, blank = F.col("present"), F.col("null_count"), F.col("blank_count")
     return fields.where("field_name IS NOT NULL").select(
-        "field_name", (documents - F.col("present")).alias("absent_count"), *counts, "distinct_strings"
+        "field_name",
+        (fields.select(F.sum("documents")).scalar() - present).alias("absent_count"),
+        nulls,
+        blank,
+        (present - nulls - blank).alias("filled_count"),
+        "distinct_strings",
     )

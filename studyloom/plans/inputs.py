@@ -7,6 +7,7 @@ when the run's settings say ``reuse_published``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from studyloom.feeds import catalog, irb, oversight, protocols, registry, reviews
 from studyloom.feeds.responses import accepted
@@ -40,10 +41,12 @@ def registry_rows(run: Run, loaded_protocols: DataFrame) -> DataFrame:
 
 
 def irb_rows(run: Run, *fields: str) -> DataFrame:
-    """The ids and ``fields`` of the ethics board's study table, with JSON columns as text."""
+    """The ids and ``fields`` of the ethics board's study table, with JSON fields as variants."""
     if run.settings.reuse_published:
-        return irb.with_text_category(run.warehouse.read("irb_study_table"))
-    return accepted(irb.check_studies(run.landed("irb_submissions"), run.landed("irb_details"), fields))
+        table = irb.with_text_category(run.warehouse.read("irb_study_table"))
+        return table.withColumns({name: F.parse_json(name) for name in irb.JSON_FIELDS})
+    submissions, details = run.landed("irb_submissions"), run.landed("irb_details")
+    return accepted(irb.check_studies(submissions, details, fields, json_as_text=False))
 
 
 def review_rows(run: Run, *fields: str) -> DataFrame:

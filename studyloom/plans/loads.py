@@ -109,6 +109,17 @@ def load_registry(run: Run, responses: DataFrame | None = None) -> DataFrame:
     return replace_table(run, "registry_table", _stamped(rows, run.now))
 
 
+def load_registry_pages(run: Run) -> DataFrame:
+    """Publish the bulk registry table, and the crawls that ended early."""
+    crawls = registry.Crawls.follow(run.landed("registry_pages"), run.settings.study_url)
+    (rows, unusable), _ = run.side_by_side(
+        lambda: _number_and_split(crawls.check_studies(), "row_id", start=0),
+        lambda: run.warehouse.publish("unfinished_crawls", crawls.outcomes().where("outcome != 'complete'")),
+    )
+    _quarantine(run, "registry_bulk_table", registry_pages=unusable)
+    return replace_table(run, "registry_bulk_table", _stamped(rows, load_time_text(run.now)))
+
+
 def load_irb_studies(run: Run) -> DataFrame:
     """Publish the ethics board's study table, with the event category stored as a variant."""
     rows, bad_records = _number_and_split(irb.check_studies(run.landed("irb_submissions"), run.landed("irb_details")))
@@ -116,6 +127,31 @@ def load_irb_studies(run: Run) -> DataFrame:
     return replace_table(run, "irb_study_table", irb.with_typed_category(_stamped(rows, run.now)))
 
 
+def load_reviews(run: Run) -> DataFrame:
+    """Publish the review table, with a column for every field that any review has."""
+    checked = reviews.check_reviews(run.landed("irb_submissions"), run.landed("review_lists"), other_fields=True)
+    rows, bad_lists = _number_and_split(checked, "row_id", start=0)
+    _quarantine(run, "review_table", review_lists=bad_lists)
+    return replace_table(run, "review_table", widen(rows, "other_fields"))
+
+
+def load_review_details(run: Run) -> DataFrame:
+    """Publish the review detail table."""
+    listed = stage(reviews.check_reviews(run.landed("irb_submissions"), run.landed("review_lists"), ["ID"]))
+    details = stage(reviews.check_details(accepted(listed), run.landed("review_details")))
+    _quarantine(run, "review_detail_table", review_lists=rejected(listed), review_details=rejected(details))
+    rows = reviews.detail_per_review(accepted(listed), details)
+    return replace_table(run, "review_detail_table", with_row_id(rows, "row_id", start=0))
+
+
+def load_catalog(run: Run) -> DataFrame:
+    """Publish the protocol catalog table, unless one of its fields is missing from all records."""
+    records, bad_batches = _number_and_split(catalog.check_records(run.landed("catalog_batches")))
+    _quarantine(run, "protocol_catalog_table", catalog_batches=bad_batches)
+    catalog.require_all_fields(records)
+    return replace_table(run, "protocol_catalog_table", _stamped(records.drop("members"), run.now))
+
+
 def load_oversight(
     run: Run, allow_list: DataFrame | None = None, fields: Sequence[str] = oversight.FIELDS
 ) -> DataFrame:
@@ -183,14 +219,7 @@ def registry_bulk_table(spark: SparkSession, source: str, settings: Settings = D
 
     Crawls that ended early are published as ``unfinished_crawls``.
     """
-    run, table = Run(spark, source, settings), "registry_bulk_table"
-    crawls = registry.Crawls.follow(run.landed("registry_pages"), settings.study_url)
-    (rows, unusable), _ = run.side_by_side(
-        lambda: _number_and_split(crawls.check_studies(), "row_id", start=0),
-        lambda: run.warehouse.publish("unfinished_crawls", crawls.outcomes().where("outcome != 'complete'")),
-    )
-    _quarantine(run, table, registry_pages=unusable)
-    return replace_table(run, table, _stamped(rows, load_time_text(run.now)))
+    return load_registry_pages(Run(spark, source, settings))
 
 
 def irb_study_table(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -203,11 +232,7 @@ def review_table(spark: SparkSession, source: str, settings: Settings = DEFAULTS
 
     The fifteen usual fields are returned. The published table also has a column for every other field seen.
     """
-    run = Run(spark, source, settings)
-    checked = reviews.check_reviews(run.landed("irb_submissions"), run.landed("review_lists"), other_fields=True)
-    rows, bad_lists = _number_and_split(checked, "row_id", start=0)
-    _quarantine(run, "review_table", review_lists=bad_lists)
-    return replace_table(run, "review_table", widen(rows, "other_fields")).select("row_id", *reviews.FIELDS)
+    return load_reviews(Run(spark, source, settings)).select("row_id", *reviews.FIELDS)
 
 
 def review_detail_table(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -215,12 +240,7 @@ def review_detail_table(spark: SparkSession, source: str, settings: Settings = D
 
     A review whose detail call failed is quarantined here and stays in the review table.
     """
-    run, table = Run(spark, source, settings), "review_detail_table"
-    listed = stage(reviews.check_reviews(run.landed("irb_submissions"), run.landed("review_lists"), ["ID"]))
-    details = stage(reviews.check_details(accepted(listed), run.landed("review_details")))
-    _quarantine(run, table, review_lists=rejected(listed), review_details=rejected(details))
-    rows = reviews.detail_per_review(accepted(listed), details)
-    return replace_table(run, table, with_row_id(rows, "row_id", start=0))
+    return load_review_details(Run(spark, source, settings))
 
 
 def protocol_catalog_table(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -228,11 +248,7 @@ def protocol_catalog_table(spark: SparkSession, source: str, settings: Settings
 
     If one of the fields has vanished from all records the load fails and the published table stays.
     """
-    run, table = Run(spark, source, settings), "protocol_catalog_table"
-    records, bad_batches = _number_and_split(catalog.check_records(run.landed("catalog_batches")))
-    _quarantine(run, table, catalog_batches=bad_batches)
-    catalog.require_all_fields(records)
-    return replace_table(run, table, _stamped(records.drop("members"), run.now))
+    return load_catalog(Run(spark, source, settings))
 
 
 def oversight_table(

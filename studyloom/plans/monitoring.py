@@ -71,18 +71,15 @@ def refetch_worklist(spark: SparkSession, source: str, settings: Settings = DEFA
     }
     responses = run.landed_together(*wanted).drop("elapsed_ms", "error_text")
     call_counts = responses.groupBy(key).agg(F.count_distinct("response_id").alias("calls"))
-    latest = ANY_JSON.parse(latest_per_key(responses, key, CALL_ORDER)).join(call_counts, key)
-    may_pass = source_unavailable() | ((F.col("http_status") == 200) & ~F.col("is_json"))
-    worklist = (
-        union_all(keys.withColumn("feed", F.lit(feed)) for feed, keys in wanted.items())
-        .join(latest, key, "left")
-        .where(may_pass)
-        .select(
-            *key,
-            F.when(F.isnull("calls"), "never_asked").otherwise("failed").alias("reason"),
-            F.zeroifnull("calls").alias("calls"),
-            F.col("fetched_at").alias("last_fetched_at"),
-        )
+    asked = latest_per_key(responses, key, CALL_ORDER).hint("merge").join(call_counts, key)
+    keys = union_all(keys.withColumn("feed", F.lit(feed)) for feed, keys in wanted.items())
+    latest = ANY_JSON.parse(keys.join(asked.hint("merge"), key, "left"))
+    is_garbled = (F.col("http_status") == 200) & ~F.col("is_json")
+    worklist = latest.where(source_unavailable() | is_garbled).select(
+        *key,
+        F.when(F.isnull("calls"), "never_asked").otherwise("failed").alias("reason"),
+        F.zeroifnull("calls").alias("calls"),
+        F.col("fetched_at").alias("last_fetched_at"),
     )
     return run.warehouse.publish("refetch_worklist", worklist)
 

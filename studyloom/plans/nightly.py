@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -19,22 +19,32 @@ from studyloom.sinks.warehouse import Warehouse
 
 JOURNAL = "load_journal"
 
-LOADS = {
-    "protocol_table": loads.load_protocols,
-    "investigator_table": loads.load_investigators_from_protocols,
-    "registry_table": loads.load_registry,
-    "irb_study_table": loads.load_irb_studies,
-    "oversight_table": loads.load_oversight,
-    "publication_table": loads.load_publications,
-    "report_table": loads.load_reports,
-}
-
-# Tables in loading order. The investigator and registry tables are made from the published protocol table;
-# nothing in one group depends on another group.
-_GROUPS = (
-    ("protocol_table", "investigator_table", "registry_table"),
-    ("irb_study_table",),
-    ("oversight_table", "publication_table", "report_table"),
+# The loads by feed, in order: the investigator and registry tables are made from the published protocol table.
+# No feed depends on another.
+_FEEDS = (
+    {
+        "protocol_table": loads.load_protocols,
+        "investigator_table": loads.load_investigators_from_protocols,
+        "registry_table": loads.load_registry,
+        "protocol_table_extended": loads.load_extended_protocols,
+    },
+    {"irb_study_table": loads.load_irb_studies},
+    {"oversight_table": loads.load_oversight},
+    {"publication_table": loads.load_publications, "report_table": loads.load_reports},
+    {"review_table": loads.load_reviews, "review_detail_table": loads.load_review_details},
+    {"registry_bulk_table": loads.load_registry_pages},
+    {"protocol_catalog_table": loads.load_catalog},
+)
+LOADS = {table: load for feed in _FEEDS for table, load in feed.items()}
+
+MAIN_TABLES = (
+    "protocol_table",
+    "investigator_table",
+    "registry_table",
+    "irb_study_table",
+    "oversight_table",
+    "publication_table",
+    "report_table",
 )
 
 
@@ -75,7 +85,7 @@ class Attempt:
         return int(number) if load == f"load{self.load_no}" else None
 
 
-def load_tables(run: Run, tables: Collection[str] = tuple(LOADS), one_by_one: bool = False) -> dict[str, int]:
+def load_tables(run: Run, tables: Collection[str] = MAIN_TABLES, one_by_one: bool = False) -> dict[str, int]:
     """Load ``tables`` at one time, skipping those that a broken start finished. Returns who wrote each.
 
     Feeds load side by side, and a failure in one lets the others finish. ``one_by_one`` stops at the first.
@@ -89,12 +99,12 @@ def load_tables(run: Run, tables: Collection[str] = tuple(LOADS), one_by_one: bo
     finished = [table for table in tables if attempt.writer_of(warehouse, table)]
     publish_views(run, finished)
 
-    def load_in_order(group: Sequence[str]) -> None:
-        for table in group:
+    def load_in_order(feed: Mapping[str, Callable[[Run], DataFrame]]) -> None:
+        for table, load in feed.items():
             if table in tables and table not in finished:
-                LOADS[table](run)
+                load(run)
 
-    run.side_by_side(*[partial(load_in_order, group) for group in ([tuple(LOADS)] if one_by_one else _GROUPS)])
+    run.side_by_side(*[partial(load_in_order, feed) for feed in ([LOADS] if one_by_one else _FEEDS)])
 
     rejects = [
         warehouse.read(loads.rejects_table(table)).select(F.lit(table).alias("table_name"), "*")
@@ -107,22 +117,27 @@ def load_tables(run: Run, tables: Collection[str] = tuple(LOADS), one_by_one: bo
     return {table: attempt.writer_of(warehouse, table) for table in tables}
 
 
+def _measure(name: str, table: DataFrame) -> DataFrame:
+    """A published table's size, range of row ids and load time, if it holds one as a timestamp."""
+    row_id = table.columns[0]
+    is_stamped = ("TimeStamp", "timestamp_ntz") in table.dtypes
+    return table.select(
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        F.min(row_id).alias("min_id"),
+        F.max(row_id).alias("max_id"),
+        (F.max("TimeStamp") if is_stamped else F.lit(None).cast("timestamp_ntz")).alias("TimeStamp"),
+    )
+
+
 def full_load(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS, tables: Collection[str] = tuple(LOADS)
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, tables: Collection[str] = MAIN_TABLES
 ) -> DataFrame:
     """Load the protocol, registry, ethics board, oversight and publication feeds and report what was published.
 
-    All tables carry the same time, their rejected calls go to ``rejected_responses``, and the reporting views
-    are recreated. After a failure, run it again on the same target: it goes on where it stopped.
+    ``tables`` can name any of the twelve. All carry the same time, their rejected calls go to
+    ``rejected_responses``, and the reporting views are recreated. After a failure, run it again on the same
+    target: it goes on where it stopped.
     """
     run = Run(spark, source, settings)
-    return union_all(
-        run.warehouse.read(table).select(
-            F.lit(table).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.min("id").alias("min_id"),
-            F.max("id").alias("max_id"),
-            F.max("TimeStamp").alias("TimeStamp"),
-        )
-        for table in load_tables(run, tables)
-    )
+    return union_all(_measure(table, run.warehouse.read(table)) for table in load_tables(run, tables))

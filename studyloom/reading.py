@@ -14,7 +14,7 @@ from studyloom.sinks.warehouse import Warehouse
 from studyloom.streaming.feed_health import feed_health
 from studyloom.streaming.protocol_streams import status_changes
 from studyloom.streaming.registry_streams import live_registry, live_registry_rejects, registry_followups
-from studyloom.streaming.submission_streams import safety_episodes
+from studyloom.streaming.submission_streams import safety_episodes, study_fetch_queue
 
 # Each reads the merged table that it is named after.
 _MERGED_TABLES = (
@@ -27,6 +27,7 @@ _MERGED_TABLES = (
     status_changes,
     feed_health,
     safety_episodes,
+    study_fetch_queue,
 )
 
 

@@ -10,6 +10,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Bodies compress tenfold and are costly to parse, so even a small shuffle is worth spreading over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streams accept rows however late they are, so their state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

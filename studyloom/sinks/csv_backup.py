@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from studyloom import folders
+
 _FORMAT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which is then lost next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": r"\N",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
@@ -34,13 +38,15 @@ def write_backup(rows: DataFrame, folder: str, table: str, day: date) -> None:
     Null is written as ``\N``. A text that looks like that marker gets one more backslash.
     """
     writer = _rewrite_texts(rows, r"\A\\+N\z", r"\\$0").write.mode("overwrite")
-    writer.options(**_FORMAT, quoteAll=True, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer.options(**_FORMAT, **folders.MARK_SUCCESS, quoteAll=True, maxRecordsPerFile=_ROWS_PER_FILE)
     writer.csv(backup_path(folder, table, day))
 
 
 def restore_backup(spark: SparkSession, folder: str, table: str, day: date, schema: StructType) -> DataFrame:
-    """Read a backup with its declared schema. A header that differs or a malformed row is an error."""
+    """Read a backup with its declared schema. An unfinished one, another header or a malformed row is an error."""
     path = backup_path(folder, table, day)
+    if not folders.is_finished(spark, path):
+        raise FileNotFoundError(f"There is no finished backup at {path}")
     reader = spark.read.options(**_FORMAT, multiLine=True, mode="FAILFAST", enforceSchema=False)
     header = reader.csv(path).columns
     if header != schema.names:

@@ -56,7 +56,7 @@ class Warehouse:
     def write_version(self, table: str, writer: DataFrameWriter, path: str) -> None:
         """Write one version's files, and the success marker after them."""
         _log.info("Publishing %s to %s", table, path)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        writer.options(**folders.MARK_SUCCESS).parquet(path)
 
     def read(self, table: str) -> DataFrame:
         """The table's current version."""
@@ -81,7 +81,7 @@ class Warehouse:
     def versions(self, table: str) -> Iterator[Version]:
         """The finished versions, newest first."""
         for version in sorted(self._started(table), reverse=True):
-            if folders.exists(self.spark, f"{version.path}/_SUCCESS"):
+            if folders.is_finished(self.spark, version.path):
                 yield version
 
     def _started(self, table: str) -> list[Version]:

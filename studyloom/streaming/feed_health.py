@@ -11,35 +11,37 @@ from studyloom.run import Run
 from studyloom.settings import DEFAULTS, Settings
 from studyloom.sinks.merged_table import MergedTable
 from studyloom.sinks.warehouse import Warehouse
-from studyloom.streaming.runner import into_table, run_queries
+from studyloom.streaming.runner import first_arrivals, into_table, run_queries
+
+
+def _add_up(figures: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("calls", "failures", "timed_calls", "total_ms")]
+    return figures.groupBy("feed", "hour_start").agg(*sums, F.max("max_elapsed_ms").alias("max_elapsed_ms"))
 
 
 def _hours(warehouse: Warehouse) -> MergedTable:
-    """An hour only ever gains calls, so its figures with the most calls are the newest."""
-    return MergedTable.latest_wins(warehouse, "feed_health", ["feed", "hour_start"], ["calls"])
+    return MergedTable(warehouse, "feed_health", _add_up)
 
 
 def feed_health(warehouse: Warehouse) -> DataFrame:
     """The table that :func:`stream_feed_health` keeps."""
-    return _hours(warehouse).read()
+    mean = F.try_divide("total_ms", "timed_calls").alias("mean_elapsed_ms")
+    return _hours(warehouse).read().select("feed", "hour_start", "calls", "failures", mean, "max_elapsed_ms")
 
 
 def stream_feed_health(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep in ``feed_health`` the calls, failures and response times of each keyed feed, hour by hour."""
     run = Run(spark, source, settings)
-    hours = (
-        union_all(run.stream(feed).withColumn("feed", F.lit(feed)) for feed in KEYED_FEEDS)
-        .select("feed", "response_id", "fetched_at", "elapsed_ms", call_failed().alias("failed"))
-        .dropDuplicates(["feed", "response_id"])
-        .groupBy("feed", F.window("fetched_at", "1 hour"))
-        .agg(
-            F.count("*").alias("calls"),
-            F.count_if("failed").alias("failures"),
-            F.avg("elapsed_ms").alias("mean_elapsed_ms"),
-            F.max("elapsed_ms").alias("max_elapsed_ms"),
-        )
-        .withColumn("hour_start", F.col("window.start"))
-        .drop("window")
+    responses = union_all(run.stream(feed).withColumn("feed", F.lit(feed)) for feed in KEYED_FEEDS)
+    calls = responses.select("feed", "response_id", "fetched_at", "http_status", "elapsed_ms")
+    figures = first_arrivals(calls).select(
+        "feed",
+        F.window("fetched_at", "1 hour")["start"].alias("hour_start"),
+        F.lit(1).alias("calls"),
+        call_failed().cast("int").alias("failures"),
+        F.isnotnull("elapsed_ms").cast("int").alias("timed_calls"),
+        F.col("elapsed_ms").alias("total_ms"),
+        F.col("elapsed_ms").alias("max_elapsed_ms"),
     )
-    run_queries(run, feed_health=into_table(hours, _hours(run.warehouse)))
+    run_queries(run, feed_health=into_table(figures, _hours(run.warehouse)))
     return feed_health(run.warehouse)

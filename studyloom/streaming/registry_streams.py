@@ -72,8 +72,9 @@ def _calls_near(batch: DataFrame, seen: MergedTable) -> DataFrame:
     """
     time = F.col("fetched_at")
     start, stop = (F.min(time) - FOLLOW_UP_WITHIN).alias("start"), F.max(time).alias("stop")
-    # This bound for the whole batch reaches the scan, which can then skip the older files.
-    recent = seen.read(batch.select("nct_number")).where(time >= batch.select(start).scalar())
+    # The scan can skip older files by a date, though not by a timestamp without a zone.
+    first_day = batch.select(start.cast("date")).scalar()
+    recent = seen.read(batch.select("nct_number")).where(F.col("fetch_day") >= first_day)
     return (
         lookup(recent, batch.groupBy("nct_number").agg(start, stop), "nct_number", "inner")
         .where(time.between(F.col("start"), F.col("stop") + FOLLOW_UP_WITHIN))
@@ -95,7 +96,7 @@ def stream_registry_followups(spark: SparkSession, source: str, settings: Settin
     is_fetch = F.isnotnull("protocol_number")
 
     def apply(batch: DataFrame, number: int) -> None:
-        seen.merge(batch, number)
+        seen.merge(batch.withColumn("fetch_day", F.col("fetched_at").cast("date")), number)
         nearby = stage(_calls_near(batch, seen))
         affected = nearby.where(is_fetch & F.col("is_affected"))
         counted = count_following(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from studyloom.folders import scratch_scope
@@ -19,6 +20,17 @@ from studyloom.sinks.merged_table import MergedTable
 _CHECK_SECONDS = 5
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task; an aggregate shrinks them before the shuffle.
+    """
+    batch_time = F.col("_batch_time")
+    is_first = (F.min(batch_time) == F.max(batch_time)).alias("_is_first")
+    arrivals = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns).agg(is_first)
+    return arrivals.where("_is_first").drop("_is_first")
+
+
 def into_table(stream: DataFrame, table: MergedTable) -> DataStreamWriter:
     """A writer that merges the new or updated rows of each micro-batch into ``table``, exactly once."""
 

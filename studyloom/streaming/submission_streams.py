@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyloom.feeds import irb
+from studyloom.functions.dates import utc_now
 from studyloom.operators.sequences import merge_sessions
 from studyloom.run import Run
 from studyloom.settings import DEFAULTS, Settings
 from studyloom.sinks.merged_table import MergedTable
 from studyloom.sinks.warehouse import Warehouse
-from studyloom.streaming.runner import into_table, run_queries
+from studyloom.streaming.runner import first_arrivals, into_table, run_queries
 
-FETCH_QUEUE = "study_fetch_queue"
 EPISODE_GAP = timedelta(days=30)
 
 
@@ -26,6 +26,15 @@ def _earliest_times(submissions: DataFrame) -> DataFrame:
     )
 
 
+def _queue(warehouse: Warehouse) -> MergedTable:
+    return MergedTable(warehouse, "study_fetch_queue", combine=lambda studies: studies)
+
+
+def study_fetch_queue(warehouse: Warehouse) -> DataFrame:
+    """The studies that :func:`stream_new_studies` has queued, as ``request_key`` and the time ``queued_at``."""
+    return _queue(warehouse).read()
+
+
 def stream_new_studies(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append each study to ``study_fetch_queue`` exactly once, as soon as an initial submission of it lands.
 
@@ -34,10 +43,10 @@ def stream_new_studies(spark: SparkSession, source: str, settings: Settings = DE
     run = Run(spark, source, settings)
     table = MergedTable(run.warehouse, "initial_submissions", _earliest_times)
     initial = irb.initial_submissions(run.stream("irb_submissions")).drop("submission_type")
-    queue = initial.select(F.col("parent_study_id").alias("request_key")).dropDuplicates()
+    new_studies = first_arrivals(initial.select(F.col("parent_study_id").alias("request_key")))
     run_queries(
         run,
-        study_fetch_queue=queue.writeStream.format("parquet").option("path", run.warehouse.path(FETCH_QUEUE)),
+        study_fetch_queue=into_table(new_studies.withColumn("queued_at", utc_now()), _queue(run.warehouse)),
         initial_submissions=into_table(initial, table),
     )
     return (
@@ -66,13 +75,14 @@ def stream_safety_episodes(spark: SparkSession, source: str, settings: Settings
     Every new event is merged in as an episode of its own, so a late one replaces the episodes that it bridges.
     """
     run = Run(spark, source, settings)
-    events = (
+    events = first_arrivals(
         run.stream("irb_submissions")
         .where(F.col("submission_type") == irb.REPORTABLE_EVENT)
         .where("parent_study_id != '' AND submitted_at IS NOT NULL")
         .select("submission_id", "parent_study_id", "submitted_at")
-        .dropDuplicates()
-        .selectExpr("parent_study_id", "submitted_at AS started_at", "submitted_at AS ended_at", "1L AS event_count")
     )
-    run_queries(run, safety_episodes=into_table(events, _episodes(run.warehouse)))
+    single_episodes = events.selectExpr(
+        "parent_study_id", "submitted_at AS started_at", "submitted_at AS ended_at", "1L AS event_count"
+    )
+    run_queries(run, safety_episodes=into_table(single_episodes, _episodes(run.warehouse)))
     return safety_episodes(run.warehouse)

@@ -44,16 +44,24 @@ def test_connected_components(scattered, links):
     assert bag(connected_components(scattered.createDataFrame(links, "a int, b int"))) == expected
 
 
-def test_nearest_source(scattered, links):
-    sources = [0, 1001, 1002, 2000, 2002, 3001, 3050, 9999]
+def assert_nearest_sources(spark, links, sources):
     offers = defaultdict(list)
     for source in sources:
         for node, hops in distances(links, source).items():
             offers[node].append((hops, source))
-    found = nearest_source(scattered.createDataFrame(links, "a int, b int"), scattered.createDataFrame(sources, "int"))
+    found = nearest_source(spark.createDataFrame(links, "a int, b int"), spark.createDataFrame(sources, "int"))
     assert bag(found) == Counter((node, *min(routes)) for node, routes in offers.items())
 
 
+def test_nearest_source(scattered, links):
+    assert_nearest_sources(scattered, links, [0, 1001, 1002, 2000, 2002, 3001, 3050, 9999])
+
+
+def test_nearest_source_outlasts_its_shortcuts(spark):
+    dense_band = [(node, node + step) for node in range(30) for step in (1, 2, 3)]
+    assert_nearest_sources(spark, [*dense_band, *pairwise([100, 101, 102, 100])], [0])
+
+
 def test_team_pagerank_equals_the_matrix_form(spark):
     rng, size = random.Random(2), 30
     members = [(node, team, rng.random() < 0.4) for team in range(25) for node in rng.sample(range(size), team % 5)]

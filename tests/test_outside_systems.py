@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 
-from studyloom.feeds import irb
+from studyloom.feeds import irb, reviews
 from studyloom.plans import loads, nightly
 from studyloom.run import Run
 from studyloom.sinks.database import replace_table
@@ -24,11 +24,17 @@ def test_a_full_load_from_database_to_database(spark, small, landing, settings,
             landing.add(table, *rows.to_pylist(), schema=rows.schema)
     sources = {table: DatabaseTable(database, table, ranges) for table, ranges in in_database.items()}
 
-    nightly.full_load(spark, landing.path, replace(settings, source_tables=sources, reporting_database=database))
+    connected = replace(settings, source_tables=sources, reporting_database=database)
+    report = nightly.full_load(spark, landing.path, connected, tables=nightly.LOADS)
 
-    for name in *nightly.LOADS, "compliance_summary", "last_updated_time":
+    def copy_of(name):
         copy = spark.read.jdbc(database.url, name, properties=database.properties)
-        assert_matches_sql(name, small, copy.drop(f"{irb.CATEGORY}_text").toArrow())
+        return copy.select("row_id", *reviews.FIELDS) if name == "review_table" else copy.drop(f"{irb.CATEGORY}_text")
+
+    for name in *nightly.LOADS, "compliance_summary", "last_updated_time":
+        assert_matches_sql(name, small, copy_of(name).toArrow())
+    sizes = {name: copy_of(name).count() for name in nightly.LOADS}
+    assert dict(report.select("table_name", "row_count").collect()) == sizes
 
 
 def test_catalog_names_follow_the_newest_load_in_any_session(spark, small, settings):

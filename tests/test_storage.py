@@ -6,6 +6,8 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -67,6 +69,20 @@ def test_backup_round_trip_and_rerun(spark, tmp_path):
         restore_backup(spark, str(tmp_path), "t", second_day, rows.select("id", "at", "b", "a", "n").schema)
 
 
+@given(st.lists(st.none() | st.text() | st.text('\\N",\r\n\x00\ufeff\x85 #', max_size=5), min_size=40, max_size=40))
+def test_any_text_survives_a_backup(spark, tmp_path, texts):
+    rows = spark.createDataFrame(list(zip(texts, reversed(texts))), "a string, b string").coalesce(1)
+    write_backup(rows, str(tmp_path), "t", date(2024, 6, 15))
+    assert bag(restore_backup(spark, str(tmp_path), "t", date(2024, 6, 15), rows.schema)) == bag(rows)
+
+
+def test_an_unfinished_backup_is_not_restored(spark, tmp_path):
+    (tmp_path / "t_2024-06-15").mkdir()
+    (tmp_path / "t_2024-06-15" / "part-0.csv").write_text("id\n1\n")
+    with pytest.raises(FileNotFoundError):
+        restore_backup(spark, str(tmp_path), "t", date(2024, 6, 15), spark.range(1).schema)
+
+
 @pytest.mark.parametrize("ranges", [{"Year": 1}, {"Year": 50}, {"Year": 3, "id": 2}])
 def test_database_round_trip(spark, database, ranges):
     years = [None, -5, 2020, 2020, 2021, 9999]

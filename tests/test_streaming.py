@@ -13,7 +13,7 @@ from studyloom.sinks.warehouse import Warehouse
 from studyloom.sources.landed import table_path
 from studyloom.streaming.protocol_streams import stream_compliance_counts, stream_status_changes
 from studyloom.streaming.registry_streams import live_registry_rejects, stream_registry_upsert
-from studyloom.streaming.submission_streams import FETCH_QUEUE, stream_new_studies
+from studyloom.streaming.submission_streams import stream_new_studies, study_fetch_queue
 from tests.support import assert_matches_sql, at, bag, call, listing, protocol, published, study, submission
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
@@ -82,4 +82,5 @@ def test_a_study_is_queued_once(spark, landing, settings):
     for studies in "AAB", "BC":
         landing.add("irb_submissions", *map(submission, studies), submission("D", "Modification"))
         stream_new_studies(spark, landing.path, settings)
-    assert bag(spark.read.parquet(f"{settings.target}/{FETCH_QUEUE}")) == {("A",): 1, ("B",): 1, ("C",): 1}
+    queue = study_fetch_queue(Warehouse(spark, settings.target))
+    assert bag(queue, "request_key") == {("A",): 1, ("B",): 1, ("C",): 1}
