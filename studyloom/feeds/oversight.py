@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from studyloom.feeds.responses import Feed, distinct_keys, object_of
 from studyloom.functions.text import text_map
 from studyloom.operators.ordering import with_row_id
-from studyloom.operators.relational import lookup
+from studyloom.operators.relational import salted_lookup
 
 RECORD_ID = "protocol_number"
 RECORDS_PER_REQUEST = 51
@@ -47,7 +47,7 @@ EXPORT_SETTINGS = {
 def allowed_records(records: DataFrame, allow_list: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """The ``fields`` of every row whose record id is on the one-column ``allow_list``, matched exactly."""
     allowed = distinct_keys(allow_list, allow_list.columns[0]).toDF(RECORD_ID)
-    return lookup(records, allowed, RECORD_ID, "left_semi").select(*fields)
+    return salted_lookup(records, allowed, RECORD_ID, "left_semi").select(*fields)
 
 
 def export_requests(

@@ -20,7 +20,7 @@ from studyloom.feeds.responses import (
 )
 from studyloom.functions.json_values import as_written
 from studyloom.operators.open_schema import dotted_records
-from studyloom.operators.relational import lookup
+from studyloom.operators.relational import salted_lookup
 
 # The state that removes a review, and the usual fields of reviews and their details in the source system.
 DISCARDED = "Discarded"
@@ -99,4 +99,4 @@ def check_details(reviews: DataFrame, details: DataFrame, fields: Sequence[str]
 
 def detail_per_review(reviews: DataFrame, checked_details: DataFrame) -> DataFrame:
     """The detail of every review row whose call succeeded."""
-    return lookup(reviews.select("ID"), accepted(checked_details), "ID", "inner").drop("ID")
+    return salted_lookup(reviews.select("ID"), accepted(checked_details), "ID").drop("ID")

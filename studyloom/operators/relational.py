@@ -31,6 +31,26 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return joined.drop("_key_hash")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """As :func:`lookup`, for stored ``rows`` so alike that a hot key compresses too well for Spark to notice it.
+
+    The keys are counted first. One that would fill more than half a shuffle partition is split over several,
+    and its rows of ``table`` go to each. Fewer than two keys per partition can be that large, which bounds
+    the broadcast.
+    """
+    half_partitions = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.col("count") / max(rows.count(), 1)
+    sizes = rows.groupBy(key).count().select(key, F.ceil(share * half_partitions).alias("_salts"))
+    hot_keys, salts = F.broadcast(sizes.where("_salts > 1")), F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot_keys, key, "left").withColumn("_salt", salt).drop("_salts")
+
+    spread = salted(rows, F.pmod(F.spark_partition_id(), salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [key, "_salt"], how).drop("_salt")
+
+
 def union_all(batches: Iterable[DataFrame]) -> DataFrame:
     """All rows of all batches, matched by column name; a column that a batch lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyloom.functions.identifiers import funding_project, report_number, without_separators
-from studyloom.operators.relational import lookup, union_all
+from studyloom.operators.relational import lookup, salted_lookup, union_all
 from studyloom.plans import inputs
 from studyloom.run import Run
 from studyloom.settings import DEFAULTS, Settings
@@ -19,7 +19,7 @@ def protocol_publications(spark: SparkSession, source: str, settings: Settings =
         "report_id", "fiscal_year", funding_project(report_number("rpid")).alias("project")
     )
     papers = (
-        lookup(run.landed("publications"), reports, "report_id", "inner")
+        salted_lookup(run.landed("publications"), reports, "report_id")
         .groupBy("project", "pub_id")
         .agg(F.max("published_on").alias("published_on"))
     )
@@ -45,7 +45,7 @@ def institute_research_output(spark: SparkSession, source: str, settings: Settin
     reports = run.landed("project_reports").select("report_id", *groups, "total_cost")
     publications = run.landed("publications")
     citations = publications.groupBy("pub_id").agg(F.max("citations").alias("citations"))
-    claims = lookup(publications, reports, "report_id", "inner").select(*groups, "pub_id").distinct()
+    claims = salted_lookup(publications, reports, "report_id").select(*groups, "pub_id").distinct()
     return (
         union_all([reports, lookup(claims, citations, "pub_id")])
         .groupBy(*groups)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from studyloom.feeds import oversight, registry
 from studyloom.feeds.responses import distinct_calls, latest_calls
-from studyloom.operators.relational import lookup, union_all
+from studyloom.operators.relational import lookup, salted_lookup, union_all
 from studyloom.operators.staging import stage
 from studyloom.sources.http import Answer, Endpoint, Send, send_all
 
@@ -66,7 +66,7 @@ class ExportReplayTransport:
         asked = named.where(F.col("entry").startswith("records["))
         record = F.to_json(F.struct(*self.fields), {"ignoreNullFields": "false"})
         rows = stage(
-            lookup(self.records, asked, oversight.RECORD_ID, "inner").select(
+            salted_lookup(self.records, asked, oversight.RECORD_ID).select(
                 "request_key", record.alias("record"), F.monotonically_increasing_id().alias("serial")
             )
         )

@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from studyloom.operators.relational import lookup
+from studyloom.operators.relational import lookup, salted_lookup
 from studyloom.plans import enrollment, ethics, investigators, linking, research
+from tests.support import bag
 
 
 def executed_plan(rows):
@@ -25,6 +26,16 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, how):
     assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max(F.struct("*"))))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_salting_spreads_a_mass_of_copies_and_changes_no_row(scattered, how):
+    numbers = scattered.range(9000, numPartitions=12)
+    rows = numbers.select(F.when(F.col("id") % 3 == 0, 1).when(F.col("id") > 2, F.col("id")).alias("key"))
+    table = scattered.range(8000).toDF("key").withColumn("value", F.explode(F.lit(["a", "b"])))
+    joined = salted_lookup(rows, table, "key", how)
+    assert bag(joined) == bag(rows.join(table, "key", how))
+    assert max(bag(joined, F.spark_partition_id()).values()) < 0.25 * joined.count()
+
+
 @pytest.mark.parametrize(
     "job, parses",
     [
