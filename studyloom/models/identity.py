@@ -24,6 +24,9 @@ _BASE_LETTERS = {
     **{"ø": "o", "đ": "d", "ł": "l"},
 }
 
+# An e-mail address that goes with more names than this is not one person's.
+_SPELLINGS_PER_ADDRESS = 10
+
 
 def investigator_identity_resolution(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Assign every spelling of a name in every source to a person, known by their commonest full name.
@@ -36,7 +39,7 @@ def investigator_identity_resolution(spark: SparkSession, source: str, settings:
     run = Run(spark, source, settings)
     spellings = stage(_spellings(run))
     is_full = F.length("given") > 1
-    names = stage(_names(spellings.where(is_full)))
+    names = stage(_without_shared_addresses(_names(spellings.where(is_full))))
     links = _likely_same(run, _candidate_pairs(names))
     members = names.join(connected_components(links).withColumnRenamed("node", "name"), "name", "left")
     members = members.withColumn("component", F.coalesce("component", "name"))
@@ -131,6 +134,13 @@ def _names(spellings: DataFrame) -> DataFrame:
     )
 
 
+def _without_shared_addresses(names: DataFrame) -> DataFrame:
+    """Forget the address of an office or a placeholder, which says nothing about who is who."""
+    users = names.groupBy("email").agg(F.count("*").alias("users"))
+    personal = F.when(F.col("users") <= _SPELLINGS_PER_ADDRESS, F.col("email"))
+    return lookup(names, users, "email").withColumn("email", personal).select(*names.columns)
+
+
 def _candidate_pairs(names: DataFrame) -> DataFrame:
     """The pairs of names worth comparing, as structs ``rare`` and ``common``.
 

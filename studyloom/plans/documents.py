@@ -102,11 +102,12 @@ def _members_where(condition: Column) -> Column:
 def payload_field_profile(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How often each field of the latest protocol documents is absent, null, blank or filled."""
     any_protocol = Feed("struct<responseCode: string, returnedProtocol: map<string, variant>>")
+    protocol = F.col("doc.returnedProtocol")
     members = (
         any_protocol.parse(latest_calls(Run(spark, source, settings).landed("protocol_details")))
         .where("doc.responseCode = '200' AND doc.returnedProtocol IS NOT NULL")
-        .select(F.posexplode_outer("doc.returnedProtocol").alias("place", "field_name", "value"))
-        .withColumn("json", F.to_json("value"))
+        .select("doc", F.posexplode_outer(F.array_distinct(F.map_keys(protocol))).alias("place", "field_name"))
+        .withColumn("json", F.to_json(protocol[F.col("field_name")]))
     )
     json, blanks = F.col("json"), ('""', "[]", "{}")
     is_string = json.startswith('"')

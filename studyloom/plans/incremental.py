@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -118,7 +119,7 @@ def sync_changed_rows(table: MergedTable, source: DataFrame, before: datetime |
     if before:
         changed = changed.where(updated.isNull() | (updated < moment(before)))
     reached = before or changed.select(F.max(updated)).first()[0] or read_to
-    table.merge(changed, f"{reached.date()}T{reached:%H%M%S}.sync{len(table.batches()) + 1}")
+    table.merge(changed, f"{reached.date()}T{reached:%H%M%S}.{uuid.uuid4().hex[:8]}")
 
 
 def _publications(warehouse: Warehouse) -> MergedTable:

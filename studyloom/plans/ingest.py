@@ -14,6 +14,7 @@ from studyloom.feeds import irb, oversight, protocols, registry, reviews
 from studyloom.feeds.responses import accepted, call_failed, distinct_calls, distinct_keys, rejected
 from studyloom.operators.relational import literal_rows, union_all
 from studyloom.operators.staging import stage
+from studyloom.plans.monitoring import keys_to_refetch
 from studyloom.run import Run
 from studyloom.settings import DEFAULTS, Settings
 from studyloom.sinks.response_log import land_answers
@@ -23,6 +24,8 @@ from studyloom.sources.replay import ExportReplayTransport, ReplayTransport
 
 LANDING_FOLDER = "landing"
 
+_LOOKUP_FEEDS = ("protocol_details", "registry_studies", "irb_details", "review_lists", "review_details")
+
 # The addresses that replayed calls are logged under. Nothing is sent to them.
 _REPLAY_URLS = {"review_lists": "https://reviews.example/list?study='{key}'"}
 
@@ -43,6 +46,8 @@ def recorded_api(run: Run, feed: str, endpoint: Endpoint | None = None) -> Api:
 def _apis_for(run: Run, apis: Mapping[str, Api] | None, *feeds: str) -> Mapping[str, Api]:
     """The caller's APIs, which must cover ``feeds``, or without any the recordings of those feeds."""
     if apis is None:
+        if str(run.source).rstrip("/") == run.warehouse.path(LANDING_FOLDER):
+            raise ValueError("A replay would land old answers as new ones in its own recording; name another target")
         return {feed: recorded_api(run, feed) for feed in feeds}
     if missing := set(feeds) - apis.keys():
         raise ValueError(f"No API is given for {', '.join(sorted(missing))}")
@@ -58,7 +63,8 @@ def pull(run: Run, feed: str, api: Api, keys: DataFrame) -> DataFrame:
     ask = api.transport.crawl if feed == "registry_pages" else api.transport.fetch
     path = _landing_path(run, feed)
     since = min(run.settings.as_of, datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None))
-    return land_answers(api.endpoint.address(keys), lambda requests: ask(requests, api.endpoint), path, since)
+    addressed = keys if "url" in keys.columns else api.endpoint.address(keys)
+    return land_answers(addressed, lambda requests: ask(requests, api.endpoint), path, since)
 
 
 def protocol_key_discovery(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -187,7 +193,43 @@ def live_api_ingest(
     apis = _apis_for(run, apis, *landed.RESPONSE_TABLES, "oversight_exports")
     chains = _pull_protocol_feeds, _pull_board_feeds, _pull_whole_feeds
     pulled = run.side_by_side(*[partial(chain, run, apis) for chain in chains])
-    calls = union_all(rows.withColumn("feed", F.lit(feed)) for chain in pulled for feed, rows in chain.items())
+    return _tally({feed: calls for chain in pulled for feed, calls in chain.items()})
+
+
+def _resumed_crawls(run: Run, endpoint: Endpoint) -> DataFrame:
+    """A request for each page at which a crawl broke off, with the address of that crawl."""
+    stops = (
+        registry.Crawls.follow(run.landed("registry_pages"))
+        .outcomes()
+        .where(F.col("outcome").isin("missing", "failed"))
+        .groupBy("stop_token")
+        .agg(F.min("crawl").alias("request_key"))
+    )
+    page_token = F.nullif("stop_token", "request_key").alias("page_token")
+    return endpoint.address(stops).select(F.col("stop_token").alias("request_key"), "url", page_token)
+
+
+def repair_ingest(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, apis: Mapping[str, Api] | None = None
+) -> DataFrame:
+    """After an outage, ask again only for missing and failed answers, and resume the crawls that broke off.
+
+    The answers land in ``<target>/landing`` and are counted per feed. Keys that they reveal, such as the registry
+    number of a recovered protocol, are asked for by the next repair. Without ``apis`` the recording is replayed.
+    """
+    run = Run(spark, source, settings)
+    apis = _apis_for(run, apis, *_LOOKUP_FEEDS, "registry_pages")
+    worklist, crawls = run.side_by_side(
+        lambda: stage(keys_to_refetch(run)), lambda: _resumed_crawls(run, apis["registry_pages"].endpoint)
+    )
+    keys = {feed: worklist.where(F.col("feed") == feed).select("request_key") for feed in _LOOKUP_FEEDS}
+    keys["registry_pages"] = crawls
+    pulled = run.side_by_side(*[partial(pull, run, feed, apis[feed], keys[feed]) for feed in keys])
+    return _tally(dict(zip(keys, pulled)))
+
+
+def _tally(calls_by_feed: Mapping[str, DataFrame]) -> DataFrame:
+    calls = union_all(calls.withColumn("feed", F.lit(feed)) for feed, calls in calls_by_feed.items())
     return calls.groupBy("feed").agg(
         F.count_distinct("request_key").alias("keys"),
         F.count("*").alias("calls"),

@@ -60,10 +60,16 @@ def response_rejects(spark: SparkSession, source: str, settings: Settings = DEFA
 
 def refetch_worklist(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the keys to ask for again: those never asked, and those whose latest failure may pass."""
-    run, key = Run(spark, source, settings), ["feed", "request_key"]
+    run = Run(spark, source, settings)
+    return run.warehouse.publish("refetch_worklist", keys_to_refetch(run))
+
+
+def keys_to_refetch(run: Run) -> DataFrame:
+    """The rows of :func:`refetch_worklist`."""
+    key = ["feed", "request_key"]
     studies = irb.study_keys(run.landed("irb_submissions"))
     wanted = {
-        "protocol_details": protocols.listed_keys(run.landed("protocol_lists"), settings.as_of),
+        "protocol_details": protocols.listed_keys(run.landed("protocol_lists"), run.settings.as_of),
         "registry_studies": registry.lookup_keys(inputs.protocol_rows(run, "nct_number")),
         "irb_details": studies,
         "review_lists": studies,
@@ -75,13 +81,12 @@ def refetch_worklist(spark: SparkSession, source: str, settings: Settings = DEFA
     keys = union_all(keys.withColumn("feed", F.lit(feed)) for feed, keys in wanted.items())
     latest = ANY_JSON.parse(keys.join(asked.hint("merge"), key, "left"))
     is_garbled = (F.col("http_status") == 200) & ~F.col("is_json")
-    worklist = latest.where(source_unavailable() | is_garbled).select(
+    return latest.where(source_unavailable() | is_garbled).select(
         *key,
         F.when(F.isnull("calls"), "never_asked").otherwise("failed").alias("reason"),
         F.zeroifnull("calls").alias("calls"),
         F.col("fetched_at").alias("last_fetched_at"),
     )
-    return run.warehouse.publish("refetch_worklist", worklist)
 
 
 def feed_counts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

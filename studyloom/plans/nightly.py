@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,9 @@ from studyloom.sinks.warehouse import Warehouse
 
 JOURNAL = "load_journal"
 
+# A later start is the next night's load, which must not skip the tables that the broken one finished.
+RESUME_WITHIN = timedelta(hours=12)
+
 # The loads by feed, in order: the investigator and registry tables are made from the published protocol table.
 # No feed depends on another.
 _FEEDS = (
@@ -58,12 +61,13 @@ class Attempt:
 
     @classmethod
     def begin(cls, warehouse: Warehouse, as_of: datetime) -> Attempt:
-        """Continue the unfinished load, at its own time, or else begin a new one at ``as_of``."""
+        """Continue a recent unfinished load, at its own time, or else begin a new one at ``as_of``."""
         attempt = cls(1, 1, as_of)
         if warehouse.current(JOURNAL):
             (last,) = warehouse.read(JOURNAL).collect()
             resumed = cls(last.load_no, last.attempt + 1, datetime.fromisoformat(last.as_of))
-            attempt = cls(last.load_no + 1, 1, as_of) if last.state == "finished" else resumed
+            can_resume = last.state != "finished" and abs(as_of - resumed.as_of) <= RESUME_WITHIN
+            attempt = resumed if can_resume else cls(last.load_no + 1, 1, as_of)
         attempt.record(warehouse, "started")
         return attempt
 
@@ -137,7 +141,7 @@ def full_load(
 
     ``tables`` can name any of the twelve. All carry the same time, their rejected calls go to
     ``rejected_responses``, and the reporting views are recreated. After a failure, run it again on the same
-    target: it goes on where it stopped.
+    target within twelve hours: it goes on where it stopped.
     """
     run = Run(spark, source, settings)
     return union_all(_measure(table, run.warehouse.read(table)) for table in load_tables(run, tables))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import TypeVar
 
@@ -25,16 +25,20 @@ T = TypeVar("T")
 
 @dataclass
 class Run:
-    """A session, a landing zone and settings. ``label`` marks the table versions that the run's loads write."""
+    """A session, a landing zone and settings.
+
+    ``label`` marks the table versions that the run's loads write. The ``warehouse`` is the settings' target.
+    """
 
     spark: SparkSession
     source: str
     settings: Settings = DEFAULTS
     label: str = "load"
-    warehouse: Warehouse = field(init=False)
+    warehouse: Warehouse | None = None
 
     def __post_init__(self) -> None:
-        self.warehouse = Warehouse(self.spark, self.settings.target or new_scratch_folder(self.spark, "warehouse"))
+        if self.warehouse is None:
+            self.warehouse = Warehouse(self.spark, self.settings.target or new_scratch_folder(self.spark, "warehouse"))
 
     @property
     def now(self) -> Column:
@@ -48,9 +52,7 @@ class Run:
 
     def at(self, as_of: datetime, label: str = "load") -> Run:
         """A run on the same landing zone and warehouse at another time."""
-        other = replace(self, settings=replace(self.settings, as_of=as_of), label=label)
-        other.warehouse = self.warehouse
-        return other
+        return replace(self, settings=replace(self.settings, as_of=as_of), label=label)
 
     def landed(self, table: str) -> DataFrame:
         """A raw table, from its source database if the settings name one and else from the landing zone."""

@@ -1,7 +1,8 @@
 """Sending requests from the executors, authenticated and at a set overall rate.
 
-Requests are rows: ``request_key``, ``url`` and, for a form post, a ``form`` map. Answers are rows in the layout
-of the response logs. A request that fails becomes a row with ``error_text`` and stops nothing.
+Requests are rows: ``request_key``, ``url``, a ``form`` map for a form post, and a ``page_token`` for a crawl that
+is resumed. Answers are rows in the layout of the response logs. A request that fails becomes a row with
+``error_text`` and stops nothing.
 """
 
 from __future__ import annotations
@@ -194,7 +195,7 @@ class _Worker:
 
     def pages(self, start: dict) -> Iterator[dict]:
         """The calls of one crawl, until a page fails, has no token or points back."""
-        key, token, visited = start["request_key"], None, set()
+        key, token, visited = start["request_key"], start.get("page_token"), set()
         while key and key not in visited:
             visited.add(key)
             calls = self.ask({"request_key": key, "url": page_url(start["url"], self.endpoint.page_size, token)})

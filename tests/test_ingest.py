@@ -11,17 +11,17 @@ import pytest
 import requests
 from pyspark.sql import functions as F
 
-from studyloom import crosscheck
+from studyloom import Settings, crosscheck
 from studyloom.feeds import oversight
 from studyloom.feeds.responses import latest_calls
 from studyloom.operators.relational import literal_rows
-from studyloom.plans import ingest
+from studyloom.plans import ingest, monitoring
 from studyloom.run import Run
 from studyloom.sinks.response_log import land_answers
 from studyloom.sources.http import Answer, Api, Credentials, Endpoint, LiveTransport, open_session
 from studyloom.sources.landed import RESPONSE_TABLES
 from studyloom.sources.replay import ExportReplayTransport, ReplayTransport
-from tests.support import assert_same_rows, at, bag, run_sql
+from tests.support import Landing, assert_same_rows, at, bag, call, listing, run_sql
 
 LOGIN = Credentials("ada", "hunter2", "t0ken")
 
@@ -90,6 +90,11 @@ def test_live_apis_are_never_completed_with_recordings(spark, small):
         ingest.keyed_fetch(spark, small, apis={})
 
 
+def test_a_recording_is_not_replayed_into_itself(spark, settings):
+    with pytest.raises(ValueError, match="another target"):
+        ingest.live_api_ingest(spark, f"{settings.target}/landing", settings)
+
+
 def test_workers_share_one_rate(spark):
     endpoint = Endpoint("{key}", requests_per_second=20, workers=4)
     transport = fake_api(lambda url, credentials: Answer(200, str(time.monotonic())))
@@ -178,3 +183,22 @@ def test_a_replayed_ingest_lands_all_that_the_loads_need(spark, small, settings)
     ):
         sql = crosscheck.sql_for(name)
         assert_same_rows(run_sql(f"{settings.target}/landing", sql), run_sql(small, sql))
+
+
+def test_a_repair_asks_for_what_failed_and_resumes_crawls(spark, tmp_path):
+    landing, settings = Landing(tmp_path / ingest.LANDING_FOLDER), Settings(target=str(tmp_path))
+    for table in *RESPONSE_TABLES, "irb_submissions":
+        landing.add(table)
+    landing.add("protocol_lists", call("active", listing("good", "throttled", "gone", "forgotten")))
+    landing.add("protocol_details", call("good", {}), call("throttled", "", status=429), call("gone", "", status=404))
+    landing.add("registry_pages", call("start-a", {"nextPageToken": "a2"}), call("start-b", None, status=None))
+
+    def answer(url, _credentials):
+        return Answer(200, json.dumps({"nextPageToken": "a3" if url.endswith("pageToken=a2") else None}))
+
+    apis = dict.fromkeys(RESPONSE_TABLES, Api(Endpoint("{key}", requests_per_second=None, workers=1), fake_api(answer)))
+    tally = ingest.repair_ingest(spark, landing.path, settings, apis)
+    assert bag(tally, "feed", "calls", "failures") == {("protocol_details", 2, 0): 1, ("registry_pages", 3, 0): 1}
+    assert monitoring.refetch_worklist(spark, landing.path).isEmpty()
+    crawls = monitoring.registry_crawl_audit(spark, landing.path).select("crawl", "outcome", "page_count")
+    assert sorted(crawls.collect()) == [("start-a", "complete", 3), ("start-b", "complete", 1)]

@@ -151,6 +151,12 @@ def test_a_broken_full_load_resumes_at_its_own_time(spark, small, settings, monk
     assert not reader.table("compliance_summary").isEmpty()
 
 
+def test_the_next_night_starts_afresh_after_a_broken_load(spark, small, settings):
+    nightly.Attempt.begin(Warehouse(spark, settings.target), settings.as_of)
+    next_night = replace(settings, as_of=settings.as_of + timedelta(days=1))
+    assert nightly.full_load(spark, small, next_night, tables=["report_table"]).first().TimeStamp == next_night.as_of
+
+
 def test_reports_can_work_from_the_published_tables_alone(spark, small, settings):
     jobs = all_jobs()
     for load in "full_load", "protocol_table_extended", "review_table", "review_detail_table", "protocol_catalog_table":
