@@ -65,6 +65,31 @@ def response_archive(spark: SparkSession, source: str, settings: Settings = DEFA
     return index
 
 
+def _snapshot(run: Run, calls: DataFrame, day: datetime) -> DataFrame:
+    """The protocol table of that day: as published, if it may be reused, or else loaded from ``calls``."""
+    table = f"protocol_snapshot_{day:%Y%m%d}"
+    if run.settings.reuse_published and run.warehouse.current(table):
+        return run.warehouse.read(table)
+    return loads.load_protocols(run, calls, table)
+
+
+def _field_values(protocol_table: DataFrame, name: str) -> DataFrame:
+    """Each protocol's fields as an array of texts, ending with the names of its PIs."""
+    texts = F.array(*[F.col(column).cast("string") for column in protocols.COLUMNS])
+    pi_names = F.array_join(F.sort_array(F.collect_list("piName")), "; ")
+    return protocol_table.groupBy("protocol_number").agg(F.array_append(F.first(texts), pi_names).alias(name))
+
+
+def compare_loads(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per protocol that only one of two protocol tables has, and one per field in which they differ."""
+    both = _field_values(old, "old_value").join(_field_values(new, "new_value"), "protocol_number", "full")
+    fields = F.arrays_zip(F.lit([*protocols.COLUMNS, "piName"]).alias("field_name"), "old_value", "new_value")
+    differences = F.filter(fields, lambda field: ~field["old_value"].eqNullSafe(field["new_value"]))
+    change_type = F.when(F.isnull("old_value"), "added").when(F.isnull("new_value"), "removed").otherwise("changed")
+    changes = both.select("protocol_number", change_type.alias("change_type"), F.inline_outer(differences))
+    return changes.where("change_type != 'changed' OR field_name IS NOT NULL")
+
+
 def protocol_snapshot_diff(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, since: datetime | None = None
 ) -> DataFrame:
@@ -75,18 +100,5 @@ def protocol_snapshot_diff(
     run, as_of = Run(spark, source, settings), settings.as_of
     since = since or (datetime(as_of.year, as_of.month, 1) - timedelta(days=1)).replace(day=1)
     details = run.landed("protocol_details")
-
-    def snapshot(calls: DataFrame, day: datetime, side: str) -> DataFrame:
-        table = loads.load_protocols(run, calls, f"protocol_snapshot_{day:%Y%m%d}")
-        texts = F.expr(f"array({', '.join(f'string({name})' for name in protocols.COLUMNS)})")
-        pi_names = F.array_join(F.sort_array(F.collect_list("piName")), "; ")
-        return table.groupBy("protocol_number").agg(F.array_append(F.first(texts), pi_names).alias(side))
-
-    old = snapshot(details.where(F.col("fetched_at") < moment(since)), since, "old_value")
-    both = old.join(snapshot(details, as_of, "new_value"), "protocol_number", "full")
-    fields = F.arrays_zip(F.lit([*protocols.COLUMNS, "piName"]).alias("field_name"), "old_value", "new_value")
-    differences = F.filter(fields, lambda field: ~field["old_value"].eqNullSafe(field["new_value"]))
-    change_type = F.when(F.isnull("old_value"), "added").when(F.isnull("new_value"), "removed").otherwise("changed")
-    changes = both.select("protocol_number", change_type.alias("change_type"), F.inline_outer(differences))
-    is_unchanged = (F.col("change_type") == "changed") & F.isnull("field_name")
-    return run.warehouse.publish("protocol_changes", changes.where(~is_unchanged))
+    old = _snapshot(run, details.where(F.col("fetched_at") < moment(since)), since)
+    return run.warehouse.publish("protocol_changes", compare_loads(old, _snapshot(run, details, as_of)))

@@ -154,9 +154,9 @@ def _pull_board_feeds(run: Run, apis: Mapping[str, Api]) -> dict[str, DataFrame]
     if api := apis.get("submission_lists"):
         calls["submission_lists"] = pull(run, "submission_lists", api, api.own_keys(run.spark))
         submissions = irb.submission_rows(calls["submission_lists"])
-        _land_rows(run, "irb_submissions", _not_yet_landed(run, submissions), "append")
     else:
         submissions = run.landed("irb_submissions")
+    _land_rows(run, "irb_submissions", _not_yet_landed(run, submissions), "append")
     for feed in ("irb_details", "review_lists"):
         calls[feed] = pull(run, feed, apis[feed], irb.study_keys(submissions))
     review_ids = reviews.detail_keys(accepted(reviews.check_reviews(submissions, calls["review_lists"], ["ID"])))
@@ -185,9 +185,9 @@ def live_api_ingest(
 ) -> DataFrame:
     """Pull the list, keyed, paged and form-posted feeds into ``<target>/landing`` and count each feed's calls.
 
-    That folder is a landing zone for all other jobs. ``apis`` holds an :class:`Api` for each of the eight
-    response logs and for ``oversight_exports``, and optionally for ``submission_lists``, without which the
-    studies are taken from the submissions in ``source``. By default the calls recorded in ``source`` are replayed.
+    That folder then holds every raw table but the two of the source database. ``apis`` has an :class:`Api` for
+    each of the eight response logs and for ``oversight_exports``, and optionally for ``submission_lists``, without
+    which the submissions are taken from ``source``. By default the calls recorded in ``source`` are replayed.
     """
     run = Run(spark, source, settings)
     apis = _apis_for(run, apis, *landed.RESPONSE_TABLES, "oversight_exports")
