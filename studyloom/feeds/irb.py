@@ -100,13 +100,13 @@ def with_text_category(stored: DataFrame) -> DataFrame:
     return stored.withColumn(CATEGORY, F.col(f"{CATEGORY}_text")).drop(f"{CATEGORY}_text")
 
 
-def is_serious() -> Column:
+def is_serious(determination: Column) -> Column:
     """Whether the board's determination, a variant, is an object that says ``"serious": true``."""
-    return F.to_json(F.try_variant_get(DETERMINATION, "$.serious", "variant")).eqNullSafe("true")
+    return F.to_json(F.try_variant_get(determination, "$.serious", "variant")).eqNullSafe("true")
 
 
-def related_ids() -> Column:
-    """The non-empty string ids in the variant of a record's related studies."""
-    entries = F.try_variant_get(RELATED_STUDIES, "$", "array<struct<ID: variant>>")
+def related_ids(related_studies: Column) -> Column:
+    """The non-empty string ids in a record's related studies, a variant."""
+    entries = F.try_variant_get(related_studies, "$", "array<struct<ID: variant>>")
     ids = F.filter(F.transform(entries["ID"], string_only), lambda study_id: study_id != "")
     return F.coalesce(ids, F.array())

@@ -70,9 +70,9 @@ def export_feed(fields: Sequence[str] = FIELDS) -> Feed:
 
 
 def exported_records(answers: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """The records in the answers to an export. Raises if one is unusable, since the export is then incomplete."""
-    parsed = export_feed(fields).parse(answers)
-    unusable = parsed.where("NOT http_status <=> 200 OR doc IS NULL").select("request_key", "http_status")
-    if call := unusable.first():
-        raise ValueError(f"The export is incomplete: no records came for {call.request_key} ({call.http_status})")
-    return parsed.select(F.inline("doc"))
+    """The records in the answers to an export. Raises if a request got no usable answer, even on a retry."""
+    usable = export_feed(fields).usable(answers)
+    unanswered = distinct_keys(answers, "request_key").subtract(distinct_keys(usable, "request_key"))
+    if request := unanswered.first():
+        raise ValueError(f"The export is incomplete: {request.request_key} has no usable answer")
+    return usable.select(F.inline("doc"))

@@ -42,7 +42,11 @@ def _reporting_view(run: Run, name: str) -> DataFrame:
 
 
 def compliance_study_detail(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each interventional protocol's share of every count in the main report."""
+    """Each interventional protocol's share of every count in the main report.
+
+    One row per protocol, with zeros where the main report shows null. The first three counts are of its PI rows and
+    the other five of pairs of PI row and registry row, so the rows of an institute add up to the report's.
+    """
     run = Run(spark, source, settings)
     protocols, registry = inputs.protocol_and_registry_rows(run, *PROTOCOL_COLUMNS, "pis")
     per_pi = {name: flag * F.size("pis") for name, flag in protocol_flags(run.now).items()}
@@ -51,7 +55,11 @@ def compliance_study_detail(spark: SparkSession, source: str, settings: Settings
 
 
 def compliance_rollup(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The main report by institute and phase with subtotals, each protocol once and blank dates unknown."""
+    """The main report by institute and phase with subtotals, each protocol once and blank dates unknown.
+
+    ``grain`` says whether a row is for a ``phase``, an ``institute`` or the ``total``. A protocol counts if at
+    least one of its registry rows qualifies.
+    """
     run = Run(spark, source, settings)
     protocols, registry = inputs.protocol_and_registry_rows(run, *PROTOCOL_COLUMNS, "research_phase")
     flagged = protocols.where(is_interventional()).withColumns(protocol_flags(run.now, blank_is_earliest=False))

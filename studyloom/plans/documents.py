@@ -39,7 +39,10 @@ def _numbered_records(calls: DataFrame, records: Column) -> DataFrame:
 def flatten_leaves(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, table: str = "protocol_details"
 ) -> DataFrame:
-    """Flatten every valid JSON body, to any depth, into leaves named by nearest key and array positions."""
+    """Flatten every valid JSON body, to any depth, into leaves named by nearest key and array positions.
+
+    One row per call and leaf; :func:`studyloom.operators.open_schema.leaves` has the naming rules.
+    """
     calls = distinct_calls(Run(spark, source, settings).landed(table))
     return calls.select("response_id", F.explode(open_schema.leaves("body")).alias("leaf_name", "leaf_value"))
 
@@ -80,7 +83,11 @@ def normalize_records(
 
 
 def payload_schema_drift(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every JSON path and type that each feed has sent, with when it was first and last seen."""
+    """Every JSON path and type that each feed has sent, with when it was first and last seen.
+
+    Paths look like ``$.data[].committee.name``. A field that changed its type has a row for each, so a new or ended
+    row shows a change at the source.
+    """
     responses = Run(spark, source, settings).landed_together(*RESPONSE_TABLES)
     return (
         responses.where("http_status = 200")
@@ -100,7 +107,11 @@ def _members_where(condition: Column) -> Column:
 
 
 def payload_field_profile(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How often each field of the latest protocol documents is absent, null, blank or filled."""
+    """How often each field of the latest protocol documents is absent, null, blank or filled.
+
+    The first three load differently and so move the main report. Blank means ``''``, an empty array or an empty
+    object.
+    """
     any_protocol = Feed("struct<responseCode: string, returnedProtocol: map<string, variant>>")
     protocol = F.col("doc.returnedProtocol")
     members = (

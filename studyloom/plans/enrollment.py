@@ -20,7 +20,11 @@ def _total(values: Column | str) -> Column:
 
 
 def enrollment_progress(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Enrollment against plan per institute and accrual status, over the protocols that state both numbers."""
+    """Enrollment against plan per institute and accrual status, over the protocols that state both numbers.
+
+    ``protocols`` counts all of a group and ``measured`` those with a count and a plan above zero. The sums,
+    ``at_target`` and ``fill_rate`` are over the measured ones.
+    """
     columns = "accrual_inst", "tracker_accrual_status", "currentEnrollment", "plannedEnrollment"
     current, planned = F.col("currentEnrollment"), F.col("plannedEnrollment")
     measured = current.isNotNull() & (planned > 0)
@@ -39,7 +43,11 @@ def enrollment_progress(spark: SparkSession, source: str, settings: Settings = D
 
 
 def enrollment_by_race(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Actual and planned enrollment by race for each institute, from each protocol's first forms."""
+    """Actual and planned enrollment by race for each institute, from each protocol's first forms.
+
+    Seven rows per institute. A missing form or field adds nothing, and nobody plans for ``unknowns``, so that plan
+    is null.
+    """
     totals = (
         inputs.protocol_rows(Run(spark, source, settings), "accrual_inst", "enrollment_form", "target_form")
         .groupBy(F.col("accrual_inst").alias("ic"))
@@ -56,7 +64,11 @@ def _race_totals(race: str) -> Column:
 
 
 def enrollment_reconciliation(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Protocols that enrolled beyond the catalog's ceiling, or whose count differs from the oversight record."""
+    """Protocols that enrolled beyond the catalog's ceiling, or whose count differs from the oversight record.
+
+    Numbers match without spaces, hyphens and letter case. Of several records the greatest figure counts, and a text
+    such as ``~12`` is no figure.
+    """
     run = Run(spark, source, settings)
     ceilings = inputs.catalog_rows(run).select(
         loose_number("formattedProtocolNumber").alias("number"), plain_count(F.col("accrualCeiling")).alias("ceiling")

@@ -43,7 +43,10 @@ def approx_distinct_investigators(spark: SparkSession, source: str, settings: Se
 
 
 def approx_results_delay_quantiles(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Median and tail of the days from primary completion to results in the whole registry, by completion year."""
+    """Median and tail of the days from primary completion to results in the whole registry, by completion year.
+
+    ``observations`` is exact, and each quantile is an observed delay whose rank is off by at most one in 10,000.
+    """
     studies = registry.studies_on_pages(Run(spark, source, settings).landed("registry_pages"), settings.study_url)
     dates = iso_date("primaryCompletionDate").alias("completed"), iso_date("resultsFirstSubmitDate").alias("reported")
     observations = studies.select("nctId", *dates)

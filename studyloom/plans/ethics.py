@@ -1,21 +1,16 @@
-"""Ethics and scientific review: approvals, due dates, submissions and safety reports."""
+"""Ethics and scientific review: approvals, due dates and how long they take."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studyloom.feeds import irb, protocols
+from studyloom.feeds import protocols
 from studyloom.functions.dates import iso_date
 from studyloom.functions.identifiers import study_digits
-from studyloom.functions.json_values import string_only
 from studyloom.functions.text import ascii_lower
-from studyloom.operators.graph import connected_components, nearest_source
-from studyloom.operators.ordering import with_row_id
 from studyloom.operators.relational import lookup, union_all
-from studyloom.operators.sequences import as_of_join
-from studyloom.operators.staging import stage
-from studyloom.plans import inputs, loads
+from studyloom.plans import inputs
 from studyloom.run import Run
 from studyloom.settings import DEFAULTS, Settings
 
@@ -29,7 +24,11 @@ def _open_protocols(run: Run) -> DataFrame:
 
 
 def irb_approval_lapses(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Open protocols whose ethics approval is missing, has expired or expires within 90 days."""
+    """Open protocols whose ethics approval is missing, has expired or expires within 90 days.
+
+    Protocols meet board records by the digits of their numbers, and the latest expiry holds. ``finding`` is
+    ``no_record``, ``no_date``, ``expired`` or ``expiring``.
+    """
     run = Run(spark, source, settings)
     approvals = (
         inputs.irb_rows(run, "dateExpiration")
@@ -69,7 +68,11 @@ def review_coverage_gaps(spark: SparkSession, source: str, settings: Settings =
 
 
 def study_due_calendar(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """One calendar of each study's ethics, scientific review and monitoring due dates; the latest date holds."""
+    """One calendar of each study's ethics, scientific review and monitoring due dates; the latest date holds.
+
+    One row per study and duty. The three systems spell a study's number differently, so it goes by its digits.
+    ``days_left`` is negative once the date has passed.
+    """
     run = Run(spark, source, settings)
 
     def duties(rows: DataFrame, identifier: str, **date_columns: str) -> DataFrame:
@@ -127,100 +130,3 @@ def review_turnaround(spark: SparkSession, source: str, settings: Settings = DEF
         percentile(50).alias("median_days"),
         percentile(90).alias("p90_days"),
     )
-
-
-def ordered_row_ids(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Number all submissions without gaps in business-key order, the same way on every run."""
-    order = "parent_study_id", "submitted_at", "submission_id", "submission_type", "landed_at"
-    return with_row_id(Run(spark, source, settings).landed("irb_submissions"), order=[*map(F.asc_nulls_last, order)])
-
-
-def _distinct_submissions(run: Run) -> DataFrame:
-    return run.landed("irb_submissions").drop("landed_at").distinct()
-
-
-def submission_activity(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each study's ethics submissions by type, with the longest silence between two of them."""
-    named_types = {
-        "initial_studies": irb.INITIAL_STUDY,
-        "modifications": irb.MODIFICATION,
-        "continuing_reviews": irb.CONTINUING_REVIEW,
-        "reportable_events": irb.REPORTABLE_EVENT,
-    }
-    kind = F.col("submission_type")
-    counts = {
-        "submissions": F.count("*"),
-        **{name: F.count_if(kind == value) for name, value in named_types.items()},
-        "other_types": F.count_if(kind.isNull() | ~kind.isin(*named_types.values())),
-    }
-    # One row per study and calendar day keeps the window small for the busiest study too.
-    days = (
-        _distinct_submissions(Run(spark, source, settings))
-        .where("parent_study_id != ''")
-        .groupBy("parent_study_id", F.col("submitted_at").cast("date").alias("day"))
-        .agg(
-            *[count.alias(name) for name, count in counts.items()],
-            F.min("submitted_at").alias("first_at"),
-            F.max("submitted_at").alias("last_at"),
-        )
-    )
-    gap = F.datediff("day", F.lag("day").over(Window.partitionBy("parent_study_id").orderBy("day")))
-    same_day = F.when(F.isnotnull("day") & (F.col("submissions") > 1), 0)
-    return (
-        days.withColumn("gap", F.coalesce(gap, same_day))
-        .groupBy("parent_study_id")
-        .agg(
-            *[F.sum(name).alias(name) for name in counts],
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.max("gap").alias("longest_gap_days"),
-        )
-    )
-
-
-def submission_status_as_of(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each ethics submission, the accrual status that the protocol feed had last reported by then."""
-    run, status = Run(spark, source, settings), "tracker_accrual_status"
-    submissions = _distinct_submissions(run)
-    calls = protocols.found_calls(run.landed("protocol_details"), [status])
-    call = F.struct("response_id", "protocol_number", F.col("fetched_at").alias("known_at"), status)
-    instants = study_digits("protocol_number").alias("digits"), F.col("fetched_at").alias("submitted_at")
-    reports = calls.groupBy(*instants).agg(F.max(call).alias("call"))
-    probes = submissions.withColumn("digits", study_digits("parent_study_id"))
-    return as_of_join(probes, reports, "digits", "submitted_at", "call").select(
-        *submissions.columns, "call.protocol_number", "call.known_at", f"call.{status}"
-    )
-
-
-def reportable_event_counts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Studies with reportable events by category and risk level, read from the published variant column."""
-    run = Run(spark, source, settings)
-    stored = run.warehouse.read("irb_study_table") if settings.reuse_published else loads.load_irb_studies(run)
-    values = F.coalesce(F.try_variant_get(irb.CATEGORY, "$", "array<variant>"), F.array(irb.CATEGORY))
-    return (
-        stored.withColumn("serious", irb.is_serious())
-        .withColumn("category", F.explode(F.transform(values, string_only)))
-        .where("category IS NOT NULL")
-        .groupBy("category", "riskLevel", "parentStudyID")
-        .agg(F.bool_or("serious").alias("serious"))
-        .groupBy("category", "riskLevel")
-        .agg(F.count("*").alias("studies"), F.count_if("serious").alias("serious_studies"))
-    )
-
-
-def related_study_groups(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Groups of studies that safety reports link, directly or through other studies."""
-    itself_and_related = F.explode(F.array_append(irb.related_ids(), F.col("parentStudyID")))
-    records = inputs.irb_rows(Run(spark, source, settings), irb.RELATED_STUDIES)
-    links = records.select("parentStudyID", itself_and_related)
-    return connected_components(links).toDF("study_id", "group_id", "group_size")
-
-
-def serious_event_reach(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every study that safety reports connect to one with a serious finding, and by how many links."""
-    records = inputs.irb_rows(Run(spark, source, settings), irb.RELATED_STUDIES, irb.DETERMINATION)
-    findings = irb.related_ids().alias("related"), irb.is_serious().alias("serious")
-    records = stage(records.select("parentStudyID", *findings))
-    links = records.select("parentStudyID", F.explode("related"))
-    reach = nearest_source(links, records.where("serious").select("parentStudyID"))
-    return reach.toDF("study_id", "hops", "nearest_serious")

@@ -20,7 +20,11 @@ TRACKED_COLUMNS = ("tracker_accrual_status", "primary_completion_date", "nct_num
 
 
 def protocol_history(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish the versions of each protocol's status, completion date and registry number, with their periods."""
+    """Publish the versions of each protocol's status, completion date and registry number, with their periods.
+
+    A version is a run of successful calls that agree in all three; values that come back start a new one.
+    ``valid_to`` is null for the current version.
+    """
     run = Run(spark, source, settings)
     calls = protocols.found_calls(run.landed("protocol_details"), TRACKED_COLUMNS).distinct()
     versions = runs(calls, ["protocol_number"], CALL_ORDER, TRACKED_COLUMNS).selectExpr(

@@ -105,11 +105,12 @@ def registry_merge(spark: SparkSession, source: str, settings: Settings = DEFAUL
     return merged_registry(run.warehouse)
 
 
-def sync_changed_rows(table: MergedTable, source: DataFrame, before: datetime | None = None) -> None:
+def sync_changed_rows(table: MergedTable, source: DataFrame, now: datetime, before: datetime | None = None) -> None:
     """Merge the source rows updated since the last sync, up to ``before`` or else to the newest.
 
     How far the source has been read is the batch's name, so it is stored in the same step as the rows. The
-    last second is read again next time, which is harmless. Rows without a time go with the first sync.
+    last second is read again next time, which is harmless, and a row dated after ``now`` does not move the mark
+    past it. Rows without a time go with the first sync.
     """
     updated, last = F.col("updated_at"), table.last_batch()
     read_to = datetime.fromisoformat(last.partition(".")[0]) if last else datetime.min
@@ -118,7 +119,7 @@ def sync_changed_rows(table: MergedTable, source: DataFrame, before: datetime |
     changed = source.where(updated >= moment(read_to)) if last else source
     if before:
         changed = changed.where(updated.isNull() | (updated < moment(before)))
-    reached = before or changed.select(F.max(updated)).first()[0] or read_to
+    reached = min(before or changed.select(F.max(updated)).first()[0] or read_to, now)
     table.merge(changed, f"{reached.date()}T{reached:%H%M%S}.{uuid.uuid4().hex[:8]}")
 
 
@@ -143,5 +144,5 @@ def publication_incremental_sync(
         cutoffs = [datetime(settings.as_of.year - back, 1, 1) for back in (1, 0)]
     publications = run.landed("publications")
     for before in (*cutoffs, None):
-        sync_changed_rows(_publications(run.warehouse), publications, before)
+        sync_changed_rows(_publications(run.warehouse), publications, settings.as_of, before)
     return current_publications(run.warehouse)

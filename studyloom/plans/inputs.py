@@ -44,7 +44,7 @@ def irb_rows(run: Run, *fields: str) -> DataFrame:
     """The ids and ``fields`` of the ethics board's study table, with JSON fields as variants."""
     if run.settings.reuse_published:
         table = irb.with_text_category(run.warehouse.read("irb_study_table"))
-        return table.withColumns({name: F.parse_json(name) for name in irb.JSON_FIELDS})
+        return table.withColumns({name: F.try_parse_json(name) for name in irb.JSON_FIELDS})
     submissions, details = run.landed("irb_submissions"), run.landed("irb_details")
     return accepted(irb.check_studies(submissions, details, fields, json_as_text=False))
 

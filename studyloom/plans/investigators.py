@@ -16,7 +16,10 @@ from studyloom.settings import DEFAULTS, Settings
 
 
 def top_investigators(spark: SparkSession, source: str, settings: Settings = DEFAULTS, places: int = 10) -> DataFrame:
-    """Each institute's busiest principal investigators, by open protocols and then by enrollment."""
+    """Each institute's busiest principal investigators, by open protocols and then by enrollment.
+
+    A protocol with several PIs counts fully for each. Ties are broken by name, so no ``place`` is shared.
+    """
     columns = "accrual_inst", "tracker_accrual_status", "currentEnrollment", "pis"
     workloads = (
         inputs.protocol_rows(Run(spark, source, settings), *columns)
@@ -40,7 +43,11 @@ def _compared_name(first: Column, last: Column) -> Column:
 
 
 def pi_name_conflicts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Studies whose PI at the ethics board is none of those on the protocol, with the closest name there."""
+    """Studies whose PI at the ethics board is none of those on the protocol, with the closest name there.
+
+    Names are compared without middle names, outer spaces and ASCII case. A small edit ``distance`` suggests a
+    typing error, a large one a change of PI that reached only one system.
+    """
     run = Run(spark, source, settings)
     on_protocol = inputs.protocol_rows(run, "pis").select(
         "protocol_number",
@@ -67,7 +74,10 @@ def pi_name_conflicts(spark: SparkSession, source: str, settings: Settings = DEF
 def investigator_influence(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, iterations: int = 20
 ) -> DataFrame:
-    """How central each investigator is: PageRank where the members of a study team point to its PIs."""
+    """How central each investigator is: PageRank where the members of a study team point to its PIs.
+
+    A person is a distinct full name, and a pair weighs as much as the protocols it shares. The scores add up to 1.
+    """
     teams = team_members(inputs.protocol_rows(Run(spark, source, settings), "team"))
     members = teams.groupBy(F.col("name").alias("node"), F.col("protocol_number").alias("team")).agg(
         F.bool_or("is_pi").alias("leads")

@@ -35,7 +35,11 @@ _CATALOG_NAMES = {
 
 
 def identifier_collisions(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Different raw identifiers that one of the three cleaning rules would merge."""
+    """Different raw identifiers that one of the three cleaning rules would merge.
+
+    Check this before linking feeds on cleaned values. The rules are ``no_hyphens`` for protocol numbers, ``digits``
+    for the board's study ids and ``report`` for report ids.
+    """
     run = Run(spark, source, settings)
     uses = [
         ("no_hyphens", without_hyphens, "protocol_details", "request_key"),
@@ -57,7 +61,11 @@ def identifier_collisions(spark: SparkSession, source: str, settings: Settings =
 
 
 def study_crosswalk(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish each study's identifier in the protocol, ethics, catalog and oversight systems, matched by digits."""
+    """Publish each study's identifier in the protocol, ethics, catalog and oversight systems, matched by digits.
+
+    A system that lacks the study has null. ``ambiguous`` warns that one system has two identifiers with these
+    digits, of which the least is shown.
+    """
     run = Run(spark, source, settings)
     systems = {
         "protocol_number": inputs.protocol_rows(run),
@@ -102,7 +110,11 @@ def catalog_conflicts(spark: SparkSession, source: str, settings: Settings = DEF
 
 
 def study_identity_clusters(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Families of protocol numbers, registry numbers, retired numbers and secondary ids that mean one study."""
+    """Families of protocol numbers, registry numbers, retired numbers and secondary ids that mean one study.
+
+    A protocol is linked with its registry number, and a registry answer with the number asked for and every id that
+    it lists. Hyphens are ignored, and a family is named after its least identifier.
+    """
     run = Run(spark, source, settings)
 
     def links(rows: DataFrame, identifier: Column, others: Column) -> DataFrame:
@@ -127,7 +139,11 @@ def study_identity_clusters(spark: SparkSession, source: str, settings: Settings
 def registry_title_matches(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, threshold: float = 0.8
 ) -> DataFrame:
-    """Registry entries whose title shares most of its words with a protocol that gives no registry number."""
+    """Registry entries whose title shares most of its words with a protocol that gives no registry number.
+
+    ``similarity`` is the number of words in both titles over the number in either. Every pair at or above
+    ``threshold`` is found.
+    """
     run = Run(spark, source, settings)
     unregistered = (
         inputs.protocol_rows(run, "nct_number", "protocol_title")

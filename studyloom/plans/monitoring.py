@@ -59,7 +59,11 @@ def response_rejects(spark: SparkSession, source: str, settings: Settings = DEFA
 
 
 def refetch_worklist(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish the keys to ask for again: those never asked, and those whose latest failure may pass."""
+    """Publish the keys to ask for again: those never asked, and those whose latest failure may pass.
+
+    No answer, a 401, a 429, a server error and a 200 with a garbled body may pass; a 404 does not.
+    ``repair_ingest`` works the list off.
+    """
     run = Run(spark, source, settings)
     return run.warehouse.publish("refetch_worklist", keys_to_refetch(run))
 
@@ -90,7 +94,11 @@ def keys_to_refetch(run: Run) -> DataFrame:
 
 
 def feed_counts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How each feed narrows from raw list entries to distinct keys to loaded records."""
+    """How each feed narrows from raw list entries to distinct keys to loaded records.
+
+    One row each for ``protocols``, ``registry``, ``irb`` and ``reviews``. A drop in ``entries`` points at the list,
+    one in ``loaded_keys`` at the lookups.
+    """
     run = Run(spark, source, settings)
     lists, details, submissions = map(run.landed, ("protocol_lists", "protocol_details", "irb_submissions"))
     listed = stage(protocols.check_protocols(lists, details, settings.as_of, ["nct_number", "pis"]))
@@ -113,7 +121,11 @@ def feed_counts(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
 
 
 def failure_streaks(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each requested key, its runs of consecutive failed calls and when it recovered."""
+    """For each requested key, its runs of consecutive failed calls and when it recovered.
+
+    A call fails if its status is missing or outside 200 to 299. ``recovered_at`` is null while the key is still
+    failing.
+    """
     responses = Run(spark, source, settings).landed_together(*KEYED_FEEDS)
     calls = responses.select("feed", "request_key", *CALL_ORDER, call_failed().alias("failed")).distinct()
     streaks = runs(calls, ["feed", "request_key"], CALL_ORDER, ["failed"]).where("failed")
@@ -149,7 +161,11 @@ def source_outages(spark: SparkSession, source: str, settings: Settings = DEFAUL
 
 
 def registry_crawl_audit(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Which registry crawls finished. The tokens to resume the others from go to ``unfinished_crawls``."""
+    """Which registry crawls finished. The tokens to resume the others from go to ``unfinished_crawls``.
+
+    ``outcome`` is ``complete``, or says why the crawl stopped at ``stop_token``: that page is ``missing``, it
+    ``failed``, or the crawl had been there before (``loop``).
+    """
     run = Run(spark, source, settings)
     outcomes = stage(registry.Crawls.follow(run.landed("registry_pages")).outcomes())
     run.warehouse.publish("unfinished_crawls", outcomes.where("outcome != 'complete'"))
@@ -157,7 +173,11 @@ def registry_crawl_audit(spark: SparkSession, source: str, settings: Settings =
 
 
 def date_text_audit(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the null, blank, full, partial and malformed text dates; the last go to ``malformed_dates``."""
+    """Count the null, blank, full, partial and malformed text dates; the last go to ``malformed_dates``.
+
+    One row per date field of the protocol and registry tables. It matters because the main report reads a blank
+    date as long past and a malformed one as unknown.
+    """
     run = Run(spark, source, settings)
     protocol_rows, registry_rows = inputs.protocol_and_registry_rows(run, *_PROTOCOL_DATES)
     values = stage(

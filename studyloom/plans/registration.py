@@ -19,7 +19,11 @@ from studyloom.settings import DEFAULTS, Settings
 def registration_timeliness(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, grace_days: int = 21
 ) -> DataFrame:
-    """For each trial that has enrolled someone, whether it was registered beforehand or within 21 days."""
+    """For each trial that has enrolled someone, whether it was registered beforehand or within 21 days.
+
+    ``standing`` is ``prospective``, ``in_time`` or ``late``; ``unregistered`` without a registry entry, and
+    ``no_date`` if the entry does not say when it was first submitted.
+    """
     run = Run(spark, source, settings)
     loaded, entries = inputs.protocol_and_registry_rows(run, "accrual_inst", "study_type", "date_first_part_enrolled")
     trials = loaded.withColumns({"ic": F.col("accrual_inst"), "enrolled_on": us_date("date_first_part_enrolled")})
@@ -60,7 +64,11 @@ def registry_update_lapses(spark: SparkSession, source: str, settings: Settings
 
 
 def recruiting_conflicts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Studies that the registry shows as recruiting though they are not open, and the other way round."""
+    """Studies that the registry shows as recruiting though they are not open, and the reverse.
+
+    Patients look for studies in the registry, so either way they are misled. A study whose status is blank or
+    unknown in the protocol system, or whose latest lookup failed, is not compared.
+    """
     run, status = Run(spark, source, settings), F.col("tracker_accrual_status")
     listings = registry.LOOKUPS.usable(latest_calls(run.landed("registry_studies"))).select(
         F.col("request_key").alias("nct_number"), registry.overall_status(F.col("doc")).alias("registry_status")

@@ -13,7 +13,11 @@ from studyloom.settings import DEFAULTS, Settings
 
 
 def protocol_publications(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The yearly reports and papers of each protocol's funding project."""
+    """The yearly reports and papers of each protocol's funding project.
+
+    A project is a funding number without its support year. Protocols that share a project each show its full
+    counts, and a paper that several of its reports claim counts once.
+    """
     run = Run(spark, source, settings)
     reports = run.landed("project_reports").select(
         "report_id", "fiscal_year", funding_project(report_number("rpid")).alias("project")
@@ -40,7 +44,11 @@ def protocol_publications(spark: SparkSession, source: str, settings: Settings =
 
 
 def institute_research_output(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each institute's yearly project cost against its papers and citations; a shared paper counts once."""
+    """Each institute's yearly project cost against its papers and citations; a shared paper counts once.
+
+    A paper belongs to every institute and year with a report that claims it, at the highest citation count that any
+    of its rows gives.
+    """
     run, groups = Run(spark, source, settings), ("institute", "fiscal_year")
     reports = run.landed("project_reports").select("report_id", *groups, "total_cost")
     publications = run.landed("publications")

@@ -56,12 +56,21 @@ def trials_with_deadline(run: Run, *columns: str) -> DataFrame:
 
 
 def results_reporting_status(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each trial that is not withdrawn, whether its results came within a year of primary completion."""
+    """For each trial that is not withdrawn, whether its results came within a year of primary completion.
+
+    ``standing`` is ``unregistered`` or ``no_deadline`` if that cannot be told, ``on_time`` or ``late`` once results
+    were submitted, and else ``overdue`` or ``pending``. ``days_late`` runs to the submission, or to today without
+    one.
+    """
     return trial_standings(Run(spark, source, settings))
 
 
 def results_backlog_by_month(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each institute's due and overdue results at the start of every month of the five reporting years."""
+    """Each institute's due and overdue results at the start of every month of the five reporting years.
+
+    A trial is due once its deadline lies before the month, and overdue until the month after its results came.
+    ``overdue_change`` is against the month before.
+    """
     run = Run(spark, source, settings)
     first_month = day(date(settings.as_of.year - LIST_YEARS + 1, 1, 1))
     months = F.sequence(first_month, run.today, F.expr("INTERVAL 1 MONTH"))
@@ -86,7 +95,10 @@ def results_backlog_by_month(spark: SparkSession, source: str, settings: Setting
 
 
 def results_reminders(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each principal investigator, their trials whose results are overdue or fall due within 90 days."""
+    """For each principal investigator, their trials whose results are overdue or fall due within 90 days.
+
+    One row per name, ready to be mailed: ``protocol_numbers`` lists the trials by deadline, separated by commas.
+    """
     run = Run(spark, source, settings)
     is_overdue = F.col("standing") == "overdue"
     is_due_soon = (F.col("standing") == "pending") & (F.col("deadline") <= F.date_add(run.today, REMINDER_DAYS))
@@ -107,7 +119,11 @@ def results_reminders(spark: SparkSession, source: str, settings: Settings = DEF
 
 
 def results_flag_reconciliation(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Protocols whose own "results published" flag contradicts the registry."""
+    """Protocols whose own "results published" flag contradicts the registry.
+
+    ``issue`` is ``claimed_not_found`` if the flag says yes and the registry has no results date, and
+    ``found_not_claimed`` in the opposite case. Protocols without a registry entry are not compared.
+    """
     run, flag = Run(spark, source, settings), "resultsPublishedCTGov"
     registry = inputs.registry_rows(run, inputs.protocol_rows(run, "nct_number"))
     protocols = inputs.protocol_rows(run, "nct_number", flag, extended=True)
@@ -121,7 +137,11 @@ def results_flag_reconciliation(spark: SparkSession, source: str, settings: Sett
 
 
 def completion_date_mismatches(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Protocols whose primary completion date lies outside the day, month or year that the registry gives."""
+    """Protocols whose primary completion date lies outside the day, month or year that the registry gives.
+
+    ``gap_days`` counts from the nearest day of that period and is negative if the protocol's date is the earlier
+    one.
+    """
     protocols, registry = inputs.protocol_and_registry_rows(Run(spark, source, settings), "primary_completion_date")
     dated = protocols.withColumn("protocol_date", us_date("primary_completion_date"))
     periods = registry.select("nctId", "primaryCompletionDate").toDF("nct_number", "registry_text").distinct()
@@ -136,7 +156,11 @@ def completion_date_mismatches(spark: SparkSession, source: str, settings: Setti
 
 
 def registration_gaps(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Protocols without a clean one-to-one link to the registry, which the main report misses or counts twice."""
+    """Protocols without a clean one-to-one link to the registry, which the main report misses or counts twice.
+
+    ``problem`` is the first that applies: ``no_number``, ``malformed``, ``not_loaded`` (the registry table lacks
+    the number), ``shared`` (with another protocol) or ``repeated`` (in the registry table).
+    """
     protocols, registry = inputs.protocol_and_registry_rows(Run(spark, source, settings), "accrual_inst")
     mentions = union_all([protocols, registry.select(F.col("nctId").alias("nct_number"), "nctId")])
     uses = mentions.groupBy("nct_number").agg(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import closing
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyloom.sources.database import Database
@@ -14,14 +16,30 @@ _CONNECTIONS = 8
 
 
 def replace_table(rows: DataFrame, database: Database, table: str) -> None:
-    """Replace a database table, rows and schema, with batched inserts over parallel connections.
+    """Replace a database table, rows and schema. Variants are written as JSON text.
 
-    Each task commits its own rows, so an executor lost just after a commit makes its retry insert them twice.
-    The row count is therefore checked and the table written again if it is off. ``rows`` is read more than
-    once; pass a stored table. Readers of the database can see the table while it fills. Variants are written
-    as JSON text.
+    The rows go into ``<table>_loading``, which then takes the table's place, so a failed write leaves the old
+    table as it is. With the connector's ``truncate`` option the table is emptied and filled in place instead,
+    which keeps the views and grants that depend on it. ``rows`` is read more than once; pass a stored table.
     """
     rows = rows.withColumns({name: F.to_json(f"`{name}`") for name, kind in rows.dtypes if kind == "variant"})
+    if database.options.get("truncate") == "true":
+        _fill(rows, database, table)
+        return
+    loading = f"{table}_loading"
+    _fill(rows, database, loading)
+    # Not every database has DROP TABLE IF EXISTS, so a first load makes an empty table to drop.
+    rows.limit(0).write.jdbc(database.url, table, mode="ignore", properties=database.properties)
+    rename = "RENAME TABLE {} TO {}" if database.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+    _in_one_transaction(rows.sparkSession, database, f"DROP TABLE {table}", rename.format(loading, table))
+
+
+def _fill(rows: DataFrame, database: Database, table: str) -> None:
+    """Overwrite a table with batched inserts over parallel connections.
+
+    Each task commits its own rows, so an executor lost just after a commit makes its retry insert them twice.
+    The row count is therefore checked and the table written again if it is off.
+    """
     expected = rows.count()
     properties = {"numPartitions": str(_CONNECTIONS), **database.properties}
     for _ in range(_ATTEMPTS):
@@ -30,3 +48,18 @@ def replace_table(rows: DataFrame, database: Database, table: str) -> None:
         if written == expected:
             return
     raise RuntimeError(f"{table} holds {written} rows instead of {expected} after {_ATTEMPTS} attempts")
+
+
+def _in_one_transaction(spark: SparkSession, database: Database, *statements: str) -> None:
+    login = spark._jvm.java.util.Properties()
+    for name, value in database.options.items():
+        login.setProperty(name, value)
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url, login)) as connection:
+        connection.setAutoCommit(False)
+        try:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 @dataclass(frozen=True)
 class Database:
-    """Connection settings. They go to Spark's JDBC connector only and are never stored or printed.
+    """Connection settings. They go to the database only and are never stored or printed.
 
     Attributes:
         url: The JDBC URL.

@@ -30,7 +30,10 @@ def feed_health(warehouse: Warehouse) -> DataFrame:
 
 
 def stream_feed_health(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep in ``feed_health`` the calls, failures and response times of each keyed feed, hour by hour."""
+    """Keep in ``feed_health`` the calls, failures and response times of each keyed feed, hour by hour.
+
+    A call counts once, in the hour in which it was made, however late and however often it lands.
+    """
     run = Run(spark, source, settings)
     responses = union_all(run.stream(feed).withColumn("feed", F.lit(feed)) for feed in KEYED_FEEDS)
     calls = responses.select("feed", "response_id", "fetched_at", "http_status", "elapsed_ms")

@@ -124,6 +124,7 @@ ODD_ROWS = {
         call("R1", {"srSubmittedDate": "2020", "dateApproved": "2020-1", "SRID": 1}),
         call("7", {"data": []}),
         call("", {"SRID": "blank"}),
+        *[call("outage", None, at(50, hour), status) for hour in range(3) for status in (None, 401, 404, 429, 503)],
     ],
     "catalog_batches": [
         call("odd", [{"formattedProtocolNumber": " x6", "accrualCeiling": 0}, None, [], {}]),

@@ -45,6 +45,8 @@ def test_sync_goes_on_from_where_it_stopped(spark, small, landing, settings):
     assert add((2, "new", datetime(2024, 3, 1)), (4, "b", newest)) == {1: "undated", 2: "new", 3: "a", 4: "b"}
     last_merge = published(spark, settings, "merged/current_publications")
     assert bag(last_merge, "pub_id") == Counter([(2,), (3,), (4,)])
+    assert add((5, "misdated", datetime(2999, 1, 1)))[5] == "misdated"
+    assert add((6, "still seen", settings.as_of))[6] == "still seen"
 
 
 def test_a_reader_sees_merged_tables_as_views(spark, landing, settings):

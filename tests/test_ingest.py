@@ -155,6 +155,16 @@ def test_export_requests_name_records_and_fields_and_large_answers_are_split(spa
     assert bag(oversight.exported_records(answers, fields)) == {("a", None): 100, ("c", ""): 1}
 
 
+def test_an_export_counts_a_retry_but_refuses_a_gap(spark, landing):
+    def exported(*calls):
+        landing.add("exports", *calls)
+        return oversight.exported_records(Run(spark, landing.path).landed("exports"), ["pi"])
+
+    assert exported(call("batch-1", "", status=503), call("batch-1", [{"pi": "Quill"}])).collect() == [("Quill",)]
+    with pytest.raises(ValueError, match="batch-2"):
+        exported(call("batch-2", {"error": "no access"}))
+
+
 def test_a_replayed_ingest_lands_all_that_the_loads_need(spark, small, settings):
     run = Run(spark, small, settings)
     apis = {feed: ingest.recorded_api(run, feed) for feed in (*RESPONSE_TABLES, "oversight_exports")}

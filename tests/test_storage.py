@@ -1,6 +1,7 @@
 """Published tables, merged tables, backups, databases and scratch folders."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -100,6 +101,20 @@ def test_database_round_trip(spark, database, ranges):
     assert bag(copy) == bag(rows)
 
 
+def test_a_failed_database_write_leaves_the_old_table(spark, database):
+    replace_table(spark.range(3), database, "t")
+    fails_at_the_end = F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("broken on purpose"))
+    with pytest.raises(Exception, match="broken on purpose"):
+        replace_table(spark.range(9).select(fails_at_the_end.alias("id")), database, "t")
+    assert bag(read_table(spark, database, "t", {"id": 2})) == bag(spark.range(3))
+
+
+def test_truncating_keeps_the_database_table_itself(spark, database):
+    replace_table(spark.createDataFrame([(7, 1), (8, 2)], "id bigint, note int"), database, "t")
+    replace_table(spark.range(1), replace(database, options={"truncate": "true"}), "t")
+    assert read_table(spark, database, "t", {"id": 1}).collect() == [(0, None)]
+
+
 def test_rows_inserted_twice_by_a_retried_task_are_written_again(spark, database, monkeypatch):
     write = DataFrameWriter.jdbc
 
