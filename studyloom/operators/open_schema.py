@@ -75,12 +75,18 @@ def _leaf_records(root: Any) -> list[dict[str, str | None]]:
     return [_leaves(record) for record in records] if isinstance(records, list) else []
 
 
-def _dotted(record: dict, parents: str = "") -> Iterator[tuple[str, Any]]:
-    for key, value in record.items():
-        if isinstance(value, dict):
-            yield from _dotted(value, f"{parents}{key}.")
-        else:
+def _dotted(record: dict) -> Iterator[tuple[str, Any]]:
+    """The members of a record and of all objects in it, under dotted names and in the order of the text."""
+    stack = [("", iter(record.items()))]
+    while stack:
+        parents, members = stack[-1]
+        for key, value in members:
+            if isinstance(value, dict):
+                stack.append((f"{parents}{key}.", iter(value.items())))
+                break
             yield parents + key, value
+        else:
+            stack.pop()
 
 
 def _typed_paths(root: Any) -> list[tuple[str, str]]:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from studyloom.operators.relational import lookup, union_all
 from studyloom.operators.staging import stage
 
+_LONGEST_PAIRED_SET = 50
+
 
 def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs of rows whose ``words`` (sorted, distinct) have a Jaccard ``similarity`` of ``threshold`` or more.
@@ -48,26 +50,37 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each set with its ``size`` and its words ``ranked``. A single word is doubled, so that it forms a pair."""
+    """Each set with its ``size`` and its words ``ranked``."""
     words = sets.select("set", "in_left", "in_right", F.explode("words").alias("word"))
     ranked = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
     return (
         lookup(words, words.groupBy("word").count(), "word", "inner")
         .groupBy("set", "in_left", "in_right")
         .agg(F.count("*").alias("size"), ranked.alias("ranked"))
-        .withColumn("ranked", F.when(F.col("size") == 1, F.concat("ranked", "ranked")).otherwise(F.col("ranked")))
     )
 
 
+def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The words that a set may be the first to share with a similar one, and how many it has ``skipped`` by then.
+
+    They are pairs, ``first`` and ``second``. A long set has too many pairs and a set of one word has none, so
+    those give single words. A set that could match both a short and a long one gives both kinds.
+    """
+    size, skipped = F.col("size"), F.col("skipped")
+    may_skip = (size * (threshold.denominator - threshold.numerator) / threshold.denominator).cast("int")
+    starts = sets.withColumn("skipped", F.explode(F.sequence(F.lit(0), may_skip)))
+    gives_singles = (size == 1) | (size > int(_LONGEST_PAIRED_SET * threshold))
+    earlier_words = F.when(size.between(2, _LONGEST_PAIRED_SET), F.slice("ranked", 1, skipped + 1)).otherwise(F.array())
+    no_word = F.when(gives_singles, F.array(F.lit(None))).otherwise(F.array())
+    opened = starts.withColumn("first", F.explode(F.concat(earlier_words, no_word)))
+    return opened.withColumn("second", F.get("ranked", skipped + F.isnotnull("first").cast("int")))
+
+
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of sets that their first two shared words leave a chance of reaching the threshold."""
+    """The pairs of sets that their first shared words leave a chance of reaching the threshold."""
     top, bottom = threshold.numerator, threshold.denominator
     size, skipped = F.col("size"), F.col("skipped")
-    signatures = (
-        sets.withColumn("skipped", F.explode(F.sequence(F.lit(0), (size * (bottom - top) / bottom).cast("int"))))
-        .withColumn("first", F.explode(F.slice("ranked", 1, skipped + 1)))
-        .withColumn("second", F.get("ranked", skipped + 1))
-    )
+    signatures = _signatures(sets, threshold)
 
     def band(skips: Column) -> Column:
         return F.ceil(F.log2(skips + 1))

@@ -99,11 +99,12 @@ def test_chains_that_are_long_merge_and_loop(scattered):
     assert bag(chains.reached()) == Counter({(node,) for walk in expected.values() for node in walk})
 
 
+@pytest.mark.parametrize("sizes", [[0, 1, 2, 4, 5, 10, 15, 40], [31, 40, 41, 49, 50, 51, 60]], ids=["short", "long"])
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(3, 5)])
-def test_similar_sets_finds_every_pair(spark, threshold):
+def test_similar_sets_finds_every_pair(spark, threshold, sizes):
     rng = random.Random(4)
-    words = [f"w{number}" for number in range(45)]
-    left = [set(rng.sample(words, rng.choice([0, 1, 2, 4, 5, 10, 15, 40]))) for _ in range(150)]
+    words = [f"w{number}" for number in range(max(sizes) + 5)]
+    left = [set(rng.sample(words, rng.choice(sizes))) for _ in range(150)]
     right = [base ^ set(rng.sample(words, rng.randrange(7))) for base in left * 2]
     expected = Counter(
         (i, j, len(a & b) / len(a | b))
