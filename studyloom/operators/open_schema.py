@@ -119,7 +119,10 @@ def _walk(document: Column | str, visit: Callable[[Any], Any], result: T.DataTyp
             except (ValueError, RecursionError):
                 return None
 
-        return pa.array([walk_one(text) if text else None for text in texts.to_pylist()], arrow_type)
+        # A polled study answers with the same body again and again; each is walked once per batch.
+        encoded = texts.dictionary_encode()
+        results = [walk_one(text) for text in encoded.dictionary.to_pylist()]
+        return pa.array(results, arrow_type).take(encoded.indices)
 
     return F.arrow_udf(walk_batch, result)(document)
 

@@ -14,7 +14,7 @@ _LONGEST_PAIRED_SET = 50
 
 
 def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """All pairs of rows whose ``words`` (sorted, distinct) have a Jaccard ``similarity`` of ``threshold`` or more.
+    """The distinct pairs of rows whose ``words`` (a sorted set) have a Jaccard ``similarity`` of ``threshold`` or more.
 
     Equal sets are matched as one. With words ordered from rare to common, similar sets can skip only a few
     words before the second one they share. So sets meet only if they have the same two early words at
@@ -45,7 +45,7 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
     )
     for side in ("left", "right"):
         rows = owners.where(F.col(side).isNotNull()).select(F.col("set").alias(f"{side}_set"), side)
-        matches = lookup(rows, matches, f"{side}_set", "inner")
+        matches = lookup(rows.distinct(), matches, f"{side}_set", "inner")
     return matches.select("left.*", "right.*", "similarity")
 
 

@@ -54,6 +54,7 @@ def protocol_upsert(spark: SparkSession, source: str, settings: Settings = DEFAU
     table = _protocol_states(run.warehouse)
     details, month = run.landed("protocol_details"), F.year("fetched_at") * 100 + F.month("fetched_at")
     merged = table.batches()
+    # One row per calendar month. A batch is named by its month and size, so late calls make it a new one.
     batches = {number: f"{number}-{rows}" for number, rows in details.groupBy(month).count().collect()}
     pending = sorted(number for number, batch in batches.items() if batch not in merged)
 

@@ -151,6 +151,6 @@ def registry_title_matches(
         .select("protocol_number", distinct_words("protocol_title").alias("words"))
     )
     studies = registry.studies_on_pages(run.landed("registry_pages"), settings.study_url)
-    entries = studies.select("nctId", "title").distinct().select("nctId", distinct_words("title").alias("words"))
+    entries = studies.select("nctId", distinct_words("title").alias("words"))
     matches = similar_sets(unregistered, entries, Fraction(str(threshold)))
     return matches.groupBy("protocol_number", "nctId").agg(F.max("similarity").alias("similarity"))

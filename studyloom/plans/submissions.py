@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from studyloom.feeds import irb, protocols
 from studyloom.functions.identifiers import study_digits
 from studyloom.operators.ordering import with_row_id
+from studyloom.operators.relational import union_all
 from studyloom.operators.sequences import as_of_join
 from studyloom.run import Run
 from studyloom.settings import DEFAULTS, Settings
@@ -77,12 +78,14 @@ def submission_status_as_of(spark: SparkSession, source: str, settings: Settings
     long before; the added columns are null if nothing was known yet.
     """
     run, status = Run(spark, source, settings), "tracker_accrual_status"
-    submissions = _distinct_submissions(run)
-    calls = protocols.found_calls(run.landed("protocol_details"), [status])
+    submissions, details = _distinct_submissions(run), run.landed("protocol_details")
     call = F.struct("response_id", "protocol_number", F.col("fetched_at").alias("known_at"), status)
     instants = study_digits("protocol_number").alias("digits"), F.col("fetched_at").alias("submitted_at")
-    reports = calls.groupBy(*instants).agg(F.max(call).alias("call"))
-    probes = submissions.withColumn("digits", study_digits("parent_study_id"))
-    return as_of_join(probes, reports, "digits", "submitted_at", "call").select(
+    reports = protocols.found_calls(details, [status]).groupBy(*instants).agg(F.max(call).alias("call"))
+    # Most submissions are older than the whole feed and need not be sorted in among its calls.
+    is_recent = (F.col("submitted_at") >= details.select(F.min("fetched_at")).scalar()).eqNullSafe(True)
+    probes = submissions.where(is_recent).withColumn("digits", study_digits("parent_study_id"))
+    matched = as_of_join(probes, reports, "digits", "submitted_at", "call").select(
         *submissions.columns, "call.protocol_number", "call.known_at", f"call.{status}"
     )
+    return union_all([matched, submissions.where(~is_recent)])
