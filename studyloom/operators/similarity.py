@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from studyloom.operators.relational import lookup, union_all
 from studyloom.operators.staging import stage
 
+_SIDES = ("left", "right")
 _LONGEST_PAIRED_SET = 50
 
 
@@ -22,31 +23,35 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
     """
     if not Fraction(1, 2) < threshold <= 1:
         raise ValueError("The threshold must lie above 1/2 and at most at 1")
-    owners = stage(
-        union_all(
-            rows.select("words", F.struct(*rows.drop("words").columns).alias(side))
-            for side, rows in (("left", left), ("right", right))
-        ).withColumn("set", F.unhex(F.sha2(F.to_json("words"), 256)))
-    ).where(F.size("words") > 0)
-    sets = stage(
-        owners.groupBy("set").agg(
-            F.first("words").alias("words"),
-            (F.count("left") > 0).alias("in_left"),
-            (F.count("right") > 0).alias("in_right"),
-        )
-    )
-    pairs = _candidates(stage(_rarest_first(sets)), threshold)
-    for side in ("left", "right"):
-        pairs = lookup(pairs, sets.select("set", "words").toDF(f"{side}_set", f"{side}_words"), f"{side}_set")
+    sides = [
+        rows.select("words", F.struct(*rows.drop("words").columns).alias(side))
+        for side, rows in zip(_SIDES, (left, right))
+    ]
+    owners = stage(union_all(sides).withColumn("digest", F.unhex(F.sha2(F.to_json("words"), 256))))
+    sets = stage(_distinct_sets(owners))
+    matches = _verified(_candidates(stage(_rarest_first(sets)), threshold), sets, threshold)
+    for side in _SIDES:
+        rows = owners.where(F.col(side).isNotNull()).select(F.col("digest").alias(f"{side}_digest"), side)
+        matches = lookup(rows.distinct(), matches, f"{side}_digest", "inner")
+    return matches.select("left.*", "right.*", "similarity")
+
+
+def _distinct_sets(owners: DataFrame) -> DataFrame:
+    """Each non-empty set once, with the sides that have it and a number, ``set``, that is cheap to shuffle."""
+    sides = [(F.count(side) > 0).alias(f"in_{side}") for side in _SIDES]
+    sets = owners.where(F.size("words") > 0).groupBy("digest").agg(F.first("words").alias("words"), *sides)
+    return sets.withColumn("set", F.monotonically_increasing_id())
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The digests and exact ``similarity`` of the candidate pairs that reach the threshold."""
+    for side in _SIDES:
+        described = sets.select([F.col(name).alias(f"{side}_{name}") for name in ("set", "digest", "words")])
+        pairs = lookup(pairs, described, f"{side}_set")
     shared = F.size(F.array_intersect("left_words", "right_words"))
     either = F.size("left_words") + F.size("right_words") - shared
-    matches = pairs.where(shared * threshold.denominator >= either * threshold.numerator).select(
-        "left_set", "right_set", (shared / either).alias("similarity")
-    )
-    for side in ("left", "right"):
-        rows = owners.where(F.col(side).isNotNull()).select(F.col("set").alias(f"{side}_set"), side)
-        matches = lookup(rows.distinct(), matches, f"{side}_set", "inner")
-    return matches.select("left.*", "right.*", "similarity")
+    similar = pairs.where(shared * threshold.denominator >= either * threshold.numerator)
+    return similar.select("left_digest", "right_digest", (shared / either).alias("similarity"))
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from datetime import datetime, timezone
 from functools import partial
@@ -24,6 +25,9 @@ from studyloom.sources.replay import ExportReplayTransport, ReplayTransport
 
 LANDING_FOLDER = "landing"
 
+# The answers of a rate-limited API are committed about this often.
+_SECONDS_PER_WAVE = 600
+
 _LOOKUP_FEEDS = ("protocol_details", "registry_studies", "irb_details", "review_lists", "review_details")
 
 # The addresses that replayed calls are logged under. Nothing is sent to them.
@@ -64,7 +68,9 @@ def pull(run: Run, feed: str, api: Api, keys: DataFrame) -> DataFrame:
     path = _landing_path(run, feed)
     since = min(run.settings.as_of, datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None))
     addressed = keys if "url" in keys.columns else api.endpoint.address(keys)
-    return land_answers(addressed, lambda requests: ask(requests, api.endpoint), path, since)
+    rate = api.endpoint.requests_per_second
+    wave_size = math.ceil(rate * _SECONDS_PER_WAVE) if rate else None
+    return land_answers(addressed, lambda requests: ask(requests, api.endpoint), path, since, wave_size)
 
 
 def protocol_key_discovery(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -20,12 +20,12 @@ def land_answers(
     ask: Callable[[DataFrame], DataFrame],
     path: str,
     since: datetime,
-    wave_size: int = 1_000_000,
+    wave_size: int | None = None,
 ) -> DataFrame:
     """Append the answers to ``requests`` to the log at ``path``, and return all its calls from ``since`` on.
 
-    Keys that already have such a call are not asked again. The rest are all asked, in waves of about
-    ``wave_size`` that are committed one by one, so a stopped run loses at most one wave.
+    Keys that already have such a call are not asked again. The rest are all asked: at once, or in waves of
+    about ``wave_size`` that are committed one by one, so that a stopped run loses at most one wave.
     """
     spark = requests.sparkSession
 
@@ -36,7 +36,7 @@ def land_answers(
     if folders.exists(spark, path):
         requests = requests.join(log().where(is_recent).select("request_key").distinct(), "request_key", "left_anti")
     pending, count = stage_and_count(requests)
-    waves = max(math.ceil(count / wave_size), 1)
+    waves = math.ceil(count / wave_size) if count and wave_size else 1
     wave_of_key = F.width_bucket(F.hash("request_key"), F.lit(-(2**31)), F.lit(2**31), waves)
     for wave in range(1, waves + 1):
         last_id = log().select(F.max("response_id")).first()[0] if folders.exists(spark, path) else None

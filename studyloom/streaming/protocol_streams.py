@@ -60,6 +60,7 @@ def stream_compliance_counts(spark: SparkSession, source: str, settings: Setting
     Every listed protocol's current share is stored. When a newer call arrives, the old share is taken back from
     the running totals and the new one added. The totals are kept per completion date, so a trial becomes
     completed without a further call. ``live_compliance_counts`` is published from them after each batch.
+    The protocol lists are read when the job starts.
     """
     run = Run(spark, source, settings)
     now = utc_now() if settings.poll_seconds else run.now

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 
 from studyloom.feeds import irb, reviews
-from studyloom.plans import loads, nightly
+from studyloom.plans import incremental, loads, nightly
 from studyloom.run import Run
 from studyloom.sinks.database import replace_table
 from studyloom.sources.database import DatabaseTable
@@ -37,6 +37,20 @@ def test_a_full_load_from_database_to_database(spark, small, landing, settings,
     assert dict(report.select("table_name", "row_count").collect()) == sizes
 
 
+def test_source_columns_may_be_in_capitals(spark, small, settings, database):
+    sources = {}
+    for table in "publications", "project_reports":
+        rows = Run(spark, small).landed(table)
+        replace_table(rows.toDF(*map(str.upper, rows.columns)), database, table)
+        sources[table] = DatabaseTable(database, table, {"REPORT_ID": 2})
+    connected = replace(settings, source_tables=sources)
+
+    reports = loads.report_table(spark, "no landing zone", connected)
+    assert reports.columns[:5] == ["id", "TimeStamp", "REPORT_ID", "RPID", "RPID_FORMATTED"]
+    synced = incremental.publication_incremental_sync(spark, "no landing zone", connected)
+    assert_matches_sql("publication_incremental_sync", small, synced.toDF(*map(str.lower, synced.columns)).toArrow())
+
+
 def test_catalog_names_follow_the_newest_load_in_any_session(spark, small, settings):
     spark.sql("CREATE SCHEMA studies")
     first = replace(settings, catalog_schema="studies")
