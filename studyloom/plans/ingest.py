@@ -19,6 +19,7 @@ from studyloom.plans.monitoring import keys_to_refetch
 from studyloom.run import Run
 from studyloom.settings import DEFAULTS, Settings
 from studyloom.sinks.response_log import land_answers
+from studyloom.sinks.warehouse import Warehouse
 from studyloom.sources import landed
 from studyloom.sources.http import Api, Endpoint
 from studyloom.sources.replay import ExportReplayTransport, ReplayTransport
@@ -145,7 +146,8 @@ def _pull_protocol_feeds(run: Run, apis: Mapping[str, Api]) -> dict[str, DataFra
     studies = pull(run, "registry_studies", apis["registry_studies"], numbers)
     requests = oversight.export_requests(protocols.active_keys(lists)).select("request_key", "form")
     exports = pull(run, "oversight_exports", apis["oversight_exports"], requests)
-    _land_rows(run, "oversight_records", oversight.exported_records(exports), "overwrite")
+    landing_zone = Warehouse(run.spark, run.warehouse.path(LANDING_FOLDER))
+    landing_zone.publish("oversight_records", oversight.exported_records(exports))
     return {
         "protocol_lists": lists,
         "protocol_details": details,
@@ -162,7 +164,7 @@ def _pull_board_feeds(run: Run, apis: Mapping[str, Api]) -> dict[str, DataFrame]
         submissions = irb.submission_rows(calls["submission_lists"])
     else:
         submissions = run.landed("irb_submissions")
-    _land_rows(run, "irb_submissions", _not_yet_landed(run, submissions), "append")
+    _not_yet_landed(run, submissions).write.mode("append").parquet(_landing_path(run, "irb_submissions"))
     for feed in ("irb_details", "review_lists"):
         calls[feed] = pull(run, feed, apis[feed], irb.study_keys(submissions))
     review_ids = reviews.detail_keys(accepted(reviews.check_reviews(submissions, calls["review_lists"], ["ID"])))
@@ -175,10 +177,6 @@ def _pull_whole_feeds(run: Run, apis: Mapping[str, Api]) -> dict[str, DataFrame]
     return {feed: pull(run, feed, apis[feed], apis[feed].own_keys(run.spark)) for feed in feeds}
 
 
-def _land_rows(run: Run, table: str, rows: DataFrame, mode: str) -> None:
-    rows.write.mode(mode).parquet(_landing_path(run, table))
-
-
 def _not_yet_landed(run: Run, submissions: DataFrame) -> DataFrame:
     if not folders.exists(run.spark, _landing_path(run, "irb_submissions")):
         return submissions

@@ -1,4 +1,8 @@
-"""The landing zone: one Parquet file or folder named ``<table>.parquet`` per raw table."""
+"""The landing zone: one Parquet file or folder named ``<table>.parquet`` per raw table.
+
+A copy of another system's table may instead lie in versions under ``<table>``, as in the warehouse. It can then
+be replaced as a whole while jobs read it.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studyloom.sinks.warehouse import Warehouse
+
 RESPONSE_SCHEMA = (
     "response_id bigint, request_key string, fetched_at timestamp_ntz, http_status int, elapsed_ms int, "
     "body string, error_text string"
@@ -38,8 +44,10 @@ def table_path(folder: str, table: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A landed table. Copies of other systems' tables bring their own schema; the rest have a declared one."""
-    reader = spark.read.schema(_DECLARED[table]) if table in _DECLARED else spark.read
-    return reader.parquet(table_path(folder, table))
+    if table in _DECLARED:
+        return spark.read.schema(_DECLARED[table]).parquet(table_path(folder, table))
+    replaced = Warehouse(spark, folder)
+    return replaced.read(table) if replaced.current(table) else spark.read.parquet(table_path(folder, table))
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:

@@ -5,12 +5,14 @@ import uuid
 from contextlib import chdir
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck
 from hypothesis import settings as hypothesis_settings
 
 from studyloom import Settings, build_session
 from studyloom.sources.database import Database
+from studyloom.sources.landed import TABLES, table_path
 from tests.support import Landing
 
 hypothesis_settings.register_profile(
@@ -69,3 +71,12 @@ def settings(tmp_path):
 def database(spark):
     """An in-memory database inside the session's JVM."""
     return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+
+@pytest.fixture(scope="session")
+def empty(small, tmp_path_factory):
+    """A landing zone with all tables and no rows."""
+    zone = Landing(tmp_path_factory.mktemp("empty"))
+    for table in TABLES:
+        zone.add(table, schema=pq.read_schema(table_path(small, table)))
+    return zone.path

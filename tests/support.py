@@ -87,7 +87,9 @@ class Landing:
         schema = schema or (SUBMISSIONS if table == "irb_submissions" else RESPONSES)
         target = self.folder / f"{table}.parquet"
         target.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(list(rows), schema), target / f"part-{next(_serial)}.parquet")
+        # Written under a name that Spark ignores, so that a running stream never sees half a file.
+        pq.write_table(pa.Table.from_pylist(list(rows), schema), target / "_landing")
+        (target / "_landing").rename(target / f"part-{next(_serial)}.parquet")
 
 
 def published(spark, settings, table):

@@ -1,11 +1,9 @@
 """Every job runs on empty tables and invents no rows."""
 
-import pyarrow.parquet as pq
 import pytest
 
 from studyloom.jobs import all_jobs
-from studyloom.sources.landed import TABLES, table_path
-from tests.support import Landing, start_jobs
+from tests.support import start_jobs
 
 JOBS = all_jobs()
 
@@ -14,12 +12,9 @@ FIXED_ROWS = {"full_load": 7, "feed_counts": 4, "date_text_audit": 7, "live_api_
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, small, tmp_path_factory):
-    landing = Landing(tmp_path_factory.mktemp("empty"))
-    for table in TABLES:
-        landing.add(table, schema=pq.read_schema(table_path(small, table)))
+def results(request, spark, empty):
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    yield from start_jobs(spark, {name: JOBS[name] for name in selected}, landing.path)
+    yield from start_jobs(spark, {name: JOBS[name] for name in selected}, empty)
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -15,13 +15,13 @@ from studyloom import Settings, crosscheck
 from studyloom.feeds import oversight
 from studyloom.feeds.responses import latest_calls
 from studyloom.operators.relational import literal_rows
-from studyloom.plans import ingest, monitoring
+from studyloom.plans import ingest, loads, monitoring
 from studyloom.run import Run
 from studyloom.sinks.response_log import land_answers
 from studyloom.sources.http import Answer, Api, Credentials, Endpoint, LiveTransport, open_session
 from studyloom.sources.landed import RESPONSE_TABLES
 from studyloom.sources.replay import ExportReplayTransport, ReplayTransport
-from tests.support import Landing, assert_same_rows, at, bag, call, listing, run_sql
+from tests.support import Landing, assert_matches_sql, assert_same_rows, at, bag, call, listing, run_sql
 
 LOGIN = Credentials("ada", "hunter2", "t0ken")
 
@@ -188,11 +188,11 @@ def test_a_replayed_ingest_lands_all_that_the_loads_need(spark, small, settings)
         "irb_study_table",
         "review_detail_table",
         "protocol_catalog_table",
-        "oversight_table",
         "submission_activity",
     ):
         sql = crosscheck.sql_for(name)
         assert_same_rows(run_sql(f"{settings.target}/landing", sql), run_sql(small, sql))
+    assert_matches_sql("oversight_table", small, loads.oversight_table(spark, f"{settings.target}/landing").toArrow())
 
 
 def test_a_repair_asks_for_what_failed_and_resumes_crawls(spark, tmp_path):

@@ -1,6 +1,8 @@
 """Streams give the batch answer whatever the order of arrival, across stops and a crash."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
 
@@ -70,6 +72,30 @@ def test_live_counts_take_back_old_shares_and_follow_the_calendar(spark, landing
     assert counts_after(2025) == [("B", 1, 0, 1)]
 
 
+def test_a_polling_stream_takes_up_files_that_land_while_it_runs(spark, landing, settings):
+    session, warehouse = spark.newSession(), Warehouse(spark, settings.target)
+
+    def counts_once_landed(number):
+        before, deadline = warehouse.current("live_compliance_counts"), time.monotonic() + 300
+        landing.add("protocol_details", call(number, protocol()))
+        while warehouse.current("live_compliance_counts") == before:
+            assert not job.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+        return warehouse.read("live_compliance_counts").collect()
+
+    landing.add("protocol_lists", call("active", listing("P", "Q")))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_compliance_counts, session, landing.path, replace(settings, poll_seconds=1))
+        try:
+            assert counts_once_landed("P") == [("A", 1, 1, 1)]
+            assert counts_once_landed("Q") == [("A", 2, 2, 2)]
+        finally:
+            for query in session.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert job.result().collect() == [("A", 2, 2, 2)]
+
+
 def test_a_bad_lookup_is_quarantined_once(spark, landing, settings):
     failed = call("N", None, at(1), status=503)
     for calls in (call("N", study("N")), failed, failed), (failed,):
