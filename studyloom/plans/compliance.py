@@ -38,7 +38,8 @@ def _reporting_view(run: Run, name: str) -> DataFrame:
     else:
         loads.load_protocols(run)
         loads.load_registry(run)
-    return run.spark.table(name)
+    # Not by name: another job in the same session may have pointed that at its own warehouse.
+    return VIEWS[name].over(run.warehouse, run.now)
 
 
 def compliance_study_detail(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -21,6 +21,10 @@ class View(NamedTuple):
     tables: tuple[str, ...]
     build: Callable[..., DataFrame]
 
+    def over(self, warehouse: Warehouse, now: Column) -> DataFrame:
+        """The view over the current versions of its tables."""
+        return self.build(*map(warehouse.read, self.tables), now)
+
 
 def _last_load_time(registry: DataFrame, _now: Column) -> DataFrame:
     return registry.select(F.max("TimeStamp").alias("TimeStamp")).dropna()
@@ -43,7 +47,7 @@ def refresh_views(warehouse: Warehouse, changed: Collection[str], now: Column) -
     Returns the reporting views among them.
     """
     reports = {
-        name: view.build(*map(warehouse.read, view.tables), now)
+        name: view.over(warehouse, now)
         for name, view in VIEWS.items()
         if set(changed) & set(view.tables) and all(map(warehouse.current, view.tables))
     }
