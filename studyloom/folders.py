@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address that Spark means by a path, with its scheme."""
+    files, location = _open(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a write with :data:`MARK_SUCCESS` into this folder came to its end."""
     return exists(spark, f"{path}/_SUCCESS")
