@@ -85,7 +85,9 @@ def _body() -> Column:
 def _chunks(bodies: DataFrame, size: int) -> DataFrame:
     """Each row once per ``chunk`` of its ``body``, with the chunk's ``offset``. An empty body is one chunk."""
     offsets = F.sequence(F.lit(0), F.greatest(F.length("body") - 1, F.lit(0)), F.lit(size))
-    cut = F.transform(offsets, lambda at: F.struct(at.alias("offset"), F.substring("body", at + 1, size).alias("chunk")))
+    cut = F.transform(
+        offsets, lambda at: F.struct(at.alias("offset"), F.substring("body", at + 1, size).alias("chunk"))
+    )
     return bodies.select("*", F.inline_outer(cut)).drop("body")
 
 
@@ -95,7 +97,7 @@ def _term_function(polynomial: Polynomial) -> Callable[..., Column]:
 
     @F.arrow_udf("long")
     def term(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        powers = np.fromiter(accumulate(repeat(base, size), lambda power, by: power * by % modulus, initial=1), np.int64)
+        powers = np.fromiter(accumulate(repeat(base, size), lambda low, by: low * by % modulus, initial=1), np.int64)
         # In two halves, the sums of products stay exact in 64 bits.
         halves = np.stack([powers >> 32, powers & 0xFFFFFFFF])
 
@@ -105,7 +107,8 @@ def _term_function(polynomial: Polynomial) -> Callable[..., Column]:
 
         for chunks, offsets in batches:
             pairs = zip(chunks, offsets.to_pylist())
-            yield pa.array([shifted_hash(chunk.as_py(), at) if chunk.is_valid else None for chunk, at in pairs], "int64")
+            terms = [shifted_hash(chunk.as_py(), offset) if chunk.is_valid else None for chunk, offset in pairs]
+            yield pa.array(terms, pa.int64())
 
     return term
 

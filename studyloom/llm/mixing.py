@@ -74,7 +74,8 @@ def _copies() -> Column:
 
 def _sized(docs: DataFrame) -> DataFrame:
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
-    return stage(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), _source_key(), _ticket(), size))
+    named = F.col("doc_id").cast("long"), F.col("source").cast("string")
+    return stage(docs.select(*named, _source_key(), _ticket(), size))
 
 
 def _rates(sized: DataFrame, mixture: Mixture) -> tuple[DataFrame, int]:

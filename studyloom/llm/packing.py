@@ -23,7 +23,9 @@ from studyloom.operators.staging import stage
 _SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "first_sequence", "slot_offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0, pad_id: int = 0) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0, pad_id: int = 0
+) -> DataFrame:
     """The training sequences of ``docs``: :func:`cut_documents`, :func:`place_pieces` and :func:`assemble` in turn."""
     return assemble(place_pieces(cut_documents(docs, tokenizer, capacity, end_id), capacity), capacity, pad_id)
 
@@ -66,7 +68,8 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     slots in the order of a hash of the row, which mixes the corpus and does not depend on its partitioning.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    rows = stage(pieces.select(F.col("length").cast("long"), F.xxhash64("*").alias("tie"), F.struct("*").alias("piece")))
+    order = F.col("length").cast("long"), F.xxhash64("*").alias("tie")
+    rows = stage(pieces.select(*order, F.struct("*").alias("piece")))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(fitting).count().collect())
     if None in histogram:

@@ -11,15 +11,27 @@ from pyspark.sql import functions as F
 
 from studyloom.folders import new_scratch_folder
 from studyloom.llm.exact_dedup import exact_duplicates
+from studyloom.llm.license_scan import scan_licenses, standard_rules
 from studyloom.llm.mixing import Mixture, plan_mix
 from studyloom.llm.packing import cut_documents, place_pieces
+from studyloom.llm.quality import judge_quality
+from studyloom.llm.rows import attach
 from studyloom.llm.simhash import near_duplicates
 from studyloom.llm.token_store import read_token_store, write_token_store
 from studyloom.llm.tokenizing import ID_TYPE, tokenizer_file
+from studyloom.llm.toxicity import score_toxicity, train_toxicity
+from studyloom.llm.url_filter import judge_urls, rule_table
 from studyloom.sources.landed import table_path
 
 MIXTURE = Mixture(weights=(1, 2, 3), max_repeats=3)
 SEQUENCE_TOKENS = 1024
+BASE_PHRASES = ("gnu general public license", "apache license", "cc by", "mit license")
+URL_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
 
 
 def read_corpus_table(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -27,18 +39,57 @@ def read_corpus_table(spark: SparkSession, folder: str, table: str = "documents"
     return spark.read.parquet(table_path(str(folder), table))
 
 
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document has one of the :data:`BASE_PHRASES`, and their labels beside those of the whole scan."""
+    rules = standard_rules()
+    base_rules = [number for number, rule in enumerate(rules) if rule.pattern in BASE_PHRASES]
+    scanned = scan_licenses(read_corpus_table(spark, folder), rules)
+    return scanned.withColumn("base", F.filter("detections", lambda found: found["rule"].isin(base_rules))).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.start) AS first_word",
+        "array_max(base.start) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(sort_array(array_union(base.label, labels)), ',') AS labels",
+        "score",
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of exact copies, whether it stays, and the SHA-256 of its text without white space."""
     groups = exact_duplicates(read_corpus_table(spark, folder), summarise=lambda body: F.unhex(F.sha2(body, 256)))
     return groups.withColumn("text_sha256", F.lower(F.hex("summary"))).drop("summary")
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main statistics, whether it fails the base rules, and whether it is kept."""
+    statistics = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    verdicts = judge_quality(read_corpus_table(spark, folder))
+    return verdicts.select("doc_id", *statistics, "base_failed", "kept", "distance")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of the corpus's own size takes from each document if sources weigh 1, 2, 3 in turn."""
     plan = plan_mix(read_corpus_table(spark, folder), MIXTURE)
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that saw neither the text nor the label of the fifth that is ``held_out``.
+
+    The other documents with a toxic label are the confirmed examples. Clean labels serve only to estimate the prior.
+    """
+    docs = read_corpus_table(spark, folder).select("doc_id", "text")
+    held_out = F.expr("coalesce(crc32(string(doc_id)) % 5 = 0, false)")
+    labels = read_corpus_table(spark, folder, "labels").where(~held_out)
+    labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    n_toxic, prior = labels.agg(F.count_if(F.col("toxic") == 1), F.avg("toxic")).first()
+    confirmed = attach(docs, labels.where("toxic = 1").select("doc_id"), n_toxic, "doc_id", "left_semi")
+    model = train_toxicity(confirmed, docs.where(~held_out), prior or 0.0)
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents as a token store and read each one's place, length and checksum back from it."""
     store = new_scratch_folder(spark, "tokens")
@@ -54,6 +105,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the :data:`URL_RULES` allow or block each page. Pages that no rule fits are allowed."""
+    return judge_urls(read_corpus_table(spark, folder, "pages"), rule_table(spark, URL_RULES))
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum in place of its ids."""
     pieces = cut_documents(docs, tokenizer_file(), SEQUENCE_TOKENS, end_id=0)

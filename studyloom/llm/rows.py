@@ -33,14 +33,16 @@ def attach(rows: DataFrame, table: DataFrame, table_rows: int, key: str, how: st
     return lookup(rows, table, key, how)
 
 
-def bounded_sample(rows: DataFrame, most: int, total: int | None = None) -> DataFrame:
+def bounded_sample(rows: DataFrame, most: int, total: int | None = None, *columns: Column) -> DataFrame:
     """All rows, or the ``most`` with the lowest hash if there are more, for fitting a model.
 
-    ``total`` is the number of rows, if known. With it each task passes on only its share.
+    ``total`` is the number of rows, if known; by it each task passes on only its share. ``columns`` are computed in
+    those tasks and returned in place of the rows' own.
     """
     draw = unit_hash(*rows.columns)
     share = (1.2 * most + 100) / max(rows.count() if total is None else total, 1)
-    return rows.where(draw < share).withColumn("_draw", draw).orderBy("_draw").limit(most).drop("_draw")
+    drawn = rows.where(draw < share).select(*(columns or rows.columns), draw.alias("_draw"))
+    return drawn.orderBy("_draw").limit(most).drop("_draw")
 
 
 def drop_rows(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:

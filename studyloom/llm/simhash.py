@@ -38,7 +38,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     return members.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, segments: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, segments: int = 2
+) -> DataFrame:
     """Of each component of :func:`near_duplicates`, the one row with the smallest ``doc_id``, with all its columns."""
     return keep_leaders(docs, _members(docs, shingle_words, max_distance, segments))
 
