@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,11 +22,6 @@ def decodable_text(column: str = "text") -> Column:
     return F.make_valid_utf8(whole_text(column))
 
 
-def lower_ascii(text: Column) -> Column:
-    """The text with A to Z, and no other letters, in lower case."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
 def split_words(text: Column, separators: str = WHITE_SPACE) -> Column:
     """The runs of characters between separators."""
     return F.array_remove(F.split(text, separators), "")

@@ -14,7 +14,8 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.llm.expressions import constant, let, lower_ascii, split_words, whole_text
+from studyloom.functions.text import ascii_lower
+from studyloom.llm.expressions import constant, let, split_words, whole_text
 
 NON_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -70,7 +71,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     keywords = constant(sorted({keyword for rule in rules for keyword in rule.keywords}), "array<string>")
     table = constant([_compiled(number, rule) for number, rule in enumerate(rules)], _RULE_TYPE)
 
-    words = docs.select("doc_id", split_words(lower_ascii(whole_text()), NON_WORD).alias("words"))
+    words = docs.select("doc_id", split_words(ascii_lower(whole_text()), NON_WORD).alias("words"))
     gated = let(F.array_intersect("words", keywords), lambda found: _worth_trying(table, found))
     detections = let(gated, lambda tried: F.when(tried.isNotNull(), _resolved(_detect(F.col("words"), tried))))
     scanned = words.select(

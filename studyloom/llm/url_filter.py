@@ -12,8 +12,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studyloom.functions.text import ascii_lower
 from studyloom.llm.bloom_cascade import Cascade
-from studyloom.llm.expressions import constant, lower_ascii, whole_text
+from studyloom.llm.expressions import constant, whole_text
 from studyloom.operators.staging import stage
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -41,7 +42,7 @@ def judge_urls(
     costs nothing. Other columns are ignored, and an empty table gives no rows. A cascade, which is sent to all tasks,
     takes a few bytes per rule; a list of more than ``rules_per_cascade`` is applied in several passes.
     """
-    host, path = lower_ascii(whole_text("host")), whole_text("path")
+    host, path = ascii_lower(whole_text("host")), whole_text("path")
     rules = rules.select("verdict", host.alias("host"), path.alias("path")).where("host != ''")
     malformed = ~F.coalesce(F.col("verdict").isin("allow", "block"), F.lit(False)) | ~F.col("path").rlike(r"^(/|\z)")
     depth = F.size(F.split("host", r"\."))
@@ -53,7 +54,7 @@ def judge_urls(
 
     urls = pages.select(
         "page_id",
-        lower_ascii(F.regexp_extract(whole_text("url"), _HOST_AND_PATH, 1)).alias("host"),
+        ascii_lower(F.regexp_extract(whole_text("url"), _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(whole_text("url"), _HOST_AND_PATH, 2).alias("path"),
     )
     candidates = _candidates(depths, path_lengths)
