@@ -12,7 +12,8 @@ REPEATS = [(5, "a b", "en"), (5, "a b", "de"), (5, "ab"), (None, "a b"), (5, "c"
 
 def test_chunks_combine_to_the_fingerprint_of_the_whole_text(spark):
     texts, polynomial = ["", "é", "abcdefg", "abcdefgh", "\x00" * 9, prose(1)], Polynomial(chunk_bytes=7)
-    found = {row.key.doc_id: row.fingerprint for row in fingerprints(frame(spark, [*enumerate(texts)]), polynomial).collect()}
+    prints = fingerprints(frame(spark, list(enumerate(texts))), polynomial)
+    found = dict(prints.select("key.doc_id", "fingerprint").collect())
     for number, text in enumerate(texts):
         body = "".join(words_of(text)).encode()
         value = sum(byte * polynomial.base**place for place, byte in enumerate(body)) % polynomial.modulus

@@ -35,8 +35,8 @@ def test_the_longest_rule_wins(spark, rules_per_cascade):
     urls = [(draw.choice([None, 1, number]), host(), path()) for number in range(300)]
 
     def judged(page_id, at, under):
-        fits = [(len(h + p), len(h), v, h + p) for v, h, p in rules if f".{at}".endswith(f".{h}") and under.startswith(p)]
-        *_, verdict, rule = max(fits, default=("unlisted", None))
+        fits = [(v, h, p) for v, h, p in rules if f".{at}".endswith(f".{h}") and under.startswith(p)]
+        *_, verdict, rule = max(((len(h + p), len(h), v, h + p) for v, h, p in fits), default=("unlisted", None))
         return page_id, at, under, rule, verdict
 
     pages = frame(spark, [(page_id, f"http://{at.upper()}{under}?q") for page_id, at, under in urls], PAGES)
