@@ -108,17 +108,18 @@ def _principal_investigators(investigators: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(investigators, lambda person: person["r"] == "PI"), _name))
 
 
+def _first_count(forms: Column, race: str) -> Column:
+    """A count on the first form by position, as the system does not say which is the latest; null if no integer."""
+    return F.get(forms, 0)[f"total_{race}"].try_cast("bigint")
+
+
 def _first_form(forms: Column) -> Column:
-    """The first form by position; the system does not say which is the latest."""
-    return F.get(forms, 0)
+    counts = [_first_count(forms, race).alias(f"total_{race}") for race in RACES]
+    return F.when(F.get(forms, 0).isNotNull(), F.struct(*counts))
 
 
 def _first_form_total(races: Sequence[str]) -> Callable[[Column], Column]:
-    def total(forms: Column) -> Column:
-        form = _first_form(forms)
-        return reduce(add, [form[f"total_{race}"] for race in races])
-
-    return total
+    return lambda forms: reduce(add, [_first_count(forms, race) for race in races])
 
 
 class _Reading(NamedTuple):
@@ -129,7 +130,8 @@ class _Reading(NamedTuple):
     derive: Callable[[Column], Column]
 
 
-_FORM = object_of(**{f"total_{race}": "bigint" for race in RACES})
+# Counts are read as text, because Spark would turn true or 1.9 into the integer 1.
+_FORM = object_of(*(f"total_{race}" for race in RACES))
 _FORMS = f"array<{_FORM}>"
 _ROLES = "array<struct<r: string>>"
 _NAMES = "array<struct<r: string, n: struct<fn: string, mn: string, ln: string>>>"

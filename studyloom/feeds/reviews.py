@@ -66,23 +66,38 @@ def detail_feed(fields: Sequence[str] = ()) -> Feed:
     return Feed(object_of(*fields), envelope=ENVELOPE, exact_numbers=bool(fields))
 
 
-def check_reviews(
-    submissions: DataFrame, lists: DataFrame, fields: Sequence[str] = FIELDS, other_fields: bool = False
-) -> DataFrame:
-    """One checked row with ``fields`` per review that is not discarded, for studies with an initial submission.
+def _is_kept(review: Column) -> Column:
+    return review.isNotNull() & ~review["state"].eqNullSafe(DISCARDED)
 
-    ``other_fields`` adds a map of that name with everything else that the review holds.
+
+def _kept_reviews(calls: DataFrame, fields: Sequence[str], **more: Column) -> DataFrame:
+    """The checked reviews of parsed ``calls``. ``more`` are arrays with a further column's value for each review."""
+    zipped = F.arrays_zip(F.col("doc").alias("usual"), *[values.alias(name) for name, values in more.items()])
+    reviews = explode_accepted(calls.select(zipped.alias("reviews"), rejection()), "reviews", "review")
+    usual = F.col("review.usual")
+    columns = [*(as_written(usual[name]).alias(name) for name in fields), *(f"review.{name}" for name in more)]
+    return reviews.where(_is_kept(usual) | F.isnotnull("rejection")).select(*columns, "rejection")
+
+
+def check_reviews(submissions: DataFrame, lists: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """One checked row with ``fields`` per review that is not discarded, for studies with an initial submission."""
+    return _kept_reviews(list_feed(fields).check(answers_to(irb.study_keys(submissions), lists)), fields)
+
+
+def check_whole_reviews(submissions: DataFrame, lists: DataFrame) -> DataFrame:
+    """As :func:`check_reviews`, plus the map ``other_fields`` of everything else that a review holds, if anything.
+
+    Only the bodies of accepted calls in which a kept review has other fields are sent to Python.
     """
-    calls = list_feed(fields).check(answers_to(irb.study_keys(submissions), lists))
-    parts = [F.col("doc").alias("usual")]
-    columns = [as_written(F.col(f"review.usual.{name}")).alias(name) for name in fields]
-    if other_fields:
-        parts.append(dotted_records("body", ENVELOPE, without=fields).alias("other_fields"))
-        columns.append(F.col("review.other_fields"))
-    listed = calls.select(F.arrays_zip(*parts).alias("reviews"), rejection())
-    is_kept = F.isnotnull("review.usual") & ~F.col("review.usual.state").eqNullSafe(DISCARDED)
-    reviews = explode_accepted(listed, "reviews", "review").where(is_kept | F.isnotnull("rejection"))
-    return reviews.select(*columns, "rejection")
+    every_member = Feed("array<map<string, string>>", envelope=ENVELOPE, exact_numbers=True)
+    calls = every_member.check(answers_to(irb.study_keys(submissions), lists))
+
+    def has_others(review: Column) -> Column:
+        return _is_kept(review) & F.exists(F.map_keys(review), lambda name: ~name.isin(*FIELDS))
+
+    unusual_body = F.when(F.isnull("reason") & F.exists("doc", has_others), F.col("body"))
+    others = F.coalesce(dotted_records(unusual_body, ENVELOPE, without=FIELDS), F.array())
+    return _kept_reviews(calls, FIELDS, other_fields=others)
 
 
 def detail_keys(reviews: DataFrame) -> DataFrame:

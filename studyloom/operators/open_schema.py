@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import repeat
+from json.scanner import py_make_scanner
 from types import NoneType
 from typing import Any
 
@@ -19,8 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-MAX_COLUMNS = 10_000
-
 _CELLS = T.MapType(T.StringType(), T.StringType())
 _TYPED_PATH = T.StructType().add("json_path", T.StringType()).add("json_type", T.StringType())
 _ESCAPE = re.compile(r"\\\\|\\ud[89ab]\w\w\\ud[c-f]\w\w|(?P<lone>\\ud[89a-f][0-9a-f]{2})", re.IGNORECASE)
@@ -50,18 +50,26 @@ def _text(value: Any) -> str | None:
 
 
 def _leaves(root: Any) -> dict[str, str | None]:
-    """Leaves by name, in the order of the text. Each open object or array is an iterator on the stack."""
+    """Leaves by name, in the order of the text.
+
+    The stack holds each open object or array: its items, the key it stands under if it is an array, and how much
+    of ``positions`` comes from the arrays around it.
+    """
     found: dict[str, str | None] = {}
-    stack = [iter([("", "", root)])]
+    stack, positions = [(iter([("", root)]), None, 0)], ""
     while stack:
-        for key, positions, value in stack[-1]:
+        items, array_key, inherited = stack[-1]
+        positions = outer = positions[len(positions) - inherited :]
+        for key, value in items:
+            if array_key is not None:
+                key, positions = array_key, f"_{key}{outer}"
             if isinstance(value, str):
                 found[key + positions] = value
             elif isinstance(value, dict):
-                stack.append(zip(value, repeat(positions), value.values()))
+                stack.append((iter(value.items()), None, len(positions)))
                 break
             elif isinstance(value, list):
-                stack.append(iter([(key, f"_{place}{positions}", item) for place, item in enumerate(value, 1)]))
+                stack.append((enumerate(value, 1), key, len(positions)))
                 break
             else:
                 found[key + positions] = _text(value)
@@ -77,12 +85,14 @@ def _leaf_records(root: Any) -> list[dict[str, str | None]]:
 
 def _dotted(record: dict) -> Iterator[tuple[str, Any]]:
     """The members of a record and of all objects in it, under dotted names and in the order of the text."""
-    stack = [("", iter(record.items()))]
+    stack, parents = [(iter(record.items()), 0)], ""
     while stack:
-        parents, members = stack[-1]
+        members, length = stack[-1]
+        parents = parents[:length]
         for key, value in members:
             if isinstance(value, dict):
-                stack.append((f"{parents}{key}.", iter(value.items())))
+                parents += f"{key}."
+                stack.append((iter(value.items()), len(parents)))
                 break
             yield parents + key, value
         else:
@@ -103,12 +113,29 @@ def _typed_paths(root: Any) -> list[tuple[str, str]]:
     return list({(parent + step, _JSON_TYPES[kind]) for parent, step, kind in found})
 
 
+def _decoder() -> json.JSONDecoder:
+    return json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
+
+
+def _visit_deep(text: str, visit: Callable[[Any], Any]) -> Any:
+    """Visit a document too deep for the C decoder. Its twin in Python keeps its calls on the heap."""
+    decoder, usual_limit = _decoder(), sys.getrecursionlimit()
+    decoder.scan_once = py_make_scanner(decoder)
+    sys.setrecursionlimit(usual_limit + 2 * (text.count("{") + text.count("[")))
+    try:
+        return visit(decoder.decode(text))
+    except ValueError:
+        return None
+    finally:
+        sys.setrecursionlimit(usual_limit)
+
+
 def _walk(document: Column | str, visit: Callable[[Any], Any], result: T.DataType) -> Column:
     """Apply ``visit`` to each decoded document; text that is not one whole JSON value gives null."""
     arrow_type = to_arrow_type(result)
 
     def walk_batch(texts: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
+        decoder = _decoder()
 
         def walk_one(text: str) -> Any:
             if "\\ud" in text or "\\uD" in text:
@@ -116,8 +143,10 @@ def _walk(document: Column | str, visit: Callable[[Any], Any], result: T.DataTyp
                 text = _ESCAPE.sub(lambda escape: "?" if escape["lone"] else escape[0], text)
             try:
                 return visit(decoder.decode(text))
-            except (ValueError, RecursionError):
+            except ValueError:
                 return None
+            except RecursionError:
+                return _visit_deep(text, visit)
 
         # A polled study answers with the same body again and again; each is walked once per batch.
         encoded = texts.dictionary_encode()
@@ -142,8 +171,7 @@ def chosen_leaves(document: Column | str, names: Sequence[str]) -> Column:
     def pick(root: Any) -> list[tuple]:
         return [tuple(map(_leaves(root).get, names))]
 
-    row = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    return _walk(document, pick, T.ArrayType(row))
+    return _walk(document, pick, T.ArrayType(_texts(names)))
 
 
 def leaf_records(document: Column | str) -> Column:
@@ -178,11 +206,18 @@ def typed_paths(document: Column | str) -> Column:
 
 def widen(rows: DataFrame, cells: str) -> DataFrame:
     """Replace the map column ``cells`` by one column per key seen in any row. Reads ``rows`` twice."""
-    keys = rows.select(F.explode(F.map_keys(cells))).distinct().take(MAX_COLUMNS + 1)
-    if len(keys) > MAX_COLUMNS:
-        raise ValueError(f"More than {MAX_COLUMNS} different fields; keep these records as long rows")
-    names = _column_names(sorted(key for (key,) in keys), taken=rows.columns)
-    return rows.select("*", *[F.col(cells)[key].alias(name) for key, name in names.items()]).drop(cells)
+    keys = rows.select(F.explode(F.map_keys(cells)).alias("key")).distinct().toArrow()["key"].to_pylist()
+    names = _column_names(sorted(keys), taken=rows.columns)
+    if not names:
+        return rows.drop(cells)
+    # Looking up every column in every row's map would be quadratic; read as JSON, each cell is placed once.
+    unused_name = "_" * (1 + max(map(len, names)))
+    record = F.from_json(F.to_json(cells), _texts(names), {"columnNameOfCorruptRecord": unused_name})
+    return rows.select("*", F.inline_outer(F.array(record.cast(_texts(names.values()))))).drop(cells)
+
+
+def _texts(names: Iterable[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
 
 def _column_names(keys: Iterable[str], taken: Iterable[str]) -> dict[str, str]:

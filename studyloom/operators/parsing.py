@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 _START, _END = "start of document", "end of document"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
+# Spark builds a variant by recursion, so a deeper value could overflow a task's stack and fail the whole job.
+MAX_DEPTH_WITH_VARIANTS = 2500
+_ANY_SIZE = str(2**31 - 1)
+
 
 def parse_documents(rows: DataFrame, text: Column, schema: str, envelope: str | None = None) -> DataFrame:
     """Add ``is_json``, whether ``text`` is one whole JSON value, and ``doc``, that value read as ``schema``.
@@ -15,12 +19,18 @@ def parse_documents(rows: DataFrame, text: Column, schema: str, envelope: str |
     Unknown members are ignored, and a part that does not fit its declared type is null while the rest is
     kept. Declare a member as ``variant`` to tell absent from null. With ``envelope``, an object that has
     that member stands for the member's value, even if that is null.
+
+    Spark's limit on nesting is lifted where it can be. What remains: :data:`MAX_DEPTH_WITH_VARIANTS` levels if the
+    schema has a variant, and 1,000 if a declared part does not fit or is itself that deep. Beyond them
+    ``is_json`` is false.
     """
     # A repeated member name is valid JSON, but Spark refuses it unless told otherwise.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     value = _sole_value(text, schema)
     if envelope:
-        is_wrapped = F.array_contains(F.json_object_keys(text), envelope)
+        # Spark cannot list the keys of a very deep object, so there the member's name is looked for in the text.
+        names_envelope = text.rlike(rf'(?s)\A\s*\{{.*"{envelope}"\s*:')
+        is_wrapped = F.coalesce(F.array_contains(F.json_object_keys(text), envelope), names_envelope)
         value = F.when(is_wrapped, _sole_value(text, f"struct<`{envelope}`: {schema}>")[envelope]).otherwise(value)
     # Filters do not move through a generator, so the optimizer cannot copy the parse into each of them.
     parsed = rows.select("*", F.posexplode_outer(value).alias("_place", "doc"))
@@ -36,7 +46,9 @@ def _sole_value(text: Column, schema: str) -> Column:
     """
     framed = F.concat(F.lit(f'{{"frame":{{"{_START}":['), text, F.lit(f'],"{_END}":[]}}}}'))
     layout = f"struct<frame: map<string, array<{schema}>>, misfit: string>"
-    fitting = F.filter(F.array(F.from_json(framed, layout, _STRICT)), lambda read: read["misfit"].isNull())
+    depth = str(MAX_DEPTH_WITH_VARIANTS) if "variant" in schema else _ANY_SIZE
+    options = {**_STRICT, "maxNestingDepth": depth, "maxNumLen": _ANY_SIZE, "maxStringLen": _ANY_SIZE}
+    fitting = F.filter(F.array(F.from_json(framed, layout, options)), lambda read: read["misfit"].isNull())
     read = F.coalesce(F.get(fitting, 0), F.try_variant_get(F.try_parse_json(framed), "$", layout))
 
     def is_intact(frame: Column) -> Column:

@@ -73,13 +73,16 @@ def normalize_records(
 ) -> DataFrame:
     """Open records with differing fields into dotted column names.
 
-    Returns one row per cell, and publishes the records with every column seen as ``<table>_normalized``.
+    Returns one row per cell. These are published first, as ``<table>_cells``, and then the records with every
+    column seen as ``<table>_normalized``.
     """
     run = Run(spark, source, settings)
     calls = distinct_calls(run.landed(table).where("http_status = 200"))
     records = stage(_numbered_records(calls, open_schema.dotted_records("body", ENVELOPE)))
+    cells = records.select("response_id", "record_no", F.explode("cells").alias("column_name", "cell"))
+    cells = run.warehouse.publish(f"{table}_cells", cells)
     run.warehouse.publish(f"{table}_normalized", open_schema.widen(records, "cells"))
-    return records.select("response_id", "record_no", F.explode("cells").alias("column_name", "cell"))
+    return cells
 
 
 def payload_schema_drift(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

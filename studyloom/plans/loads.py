@@ -26,6 +26,7 @@ from studyloom.sinks import database
 from studyloom.sinks.csv_backup import write_backup
 
 BACKUP_FOLDER = "backups"
+SUBMISSION_TABLE = "submission_list_table"
 
 
 def rejects_table(table: str) -> str:
@@ -46,7 +47,7 @@ def replace_table(run: Run, table: str, rows: DataFrame) -> DataFrame:
     return published
 
 
-def _quarantine(run: Run, table: str, **feeds: DataFrame) -> None:
+def quarantine(run: Run, table: str, **feeds: DataFrame) -> None:
     """Publish the rejected calls of the ``feeds`` that a table is loaded from."""
     calls = union_all(calls.select(F.lit(feed).alias("feed"), "*") for feed, calls in feeds.items())
     run.warehouse.publish(rejects_table(table), calls, run.label)
@@ -58,7 +59,8 @@ def _number_and_split(checked: DataFrame, name: str = "id", start: int = 1) -> t
     return accepted(numbered), rejected(numbered)
 
 
-def _stamped(numbered: DataFrame, time: Column) -> DataFrame:
+def stamped(numbered: DataFrame, time: Column) -> DataFrame:
+    """Put ``TimeStamp`` after the row id."""
     row_id, *others = (f"`{name}`" for name in numbered.columns)
     return numbered.withColumn("TimeStamp", time).selectExpr(row_id, "`TimeStamp`", *others)
 
@@ -70,8 +72,8 @@ def _protocol_rows(
     checked = protocols.check_protocols(lists, details, as_of, [*columns, "pis"], trust_http)
     rows, bad_details = _number_and_split(protocols.one_row_per_pi(checked, columns))
     bad_lists = distinct_calls(rejected(protocols.check_lists(lists, as_of)))
-    _quarantine(run, table, protocol_lists=bad_lists, protocol_details=bad_details)
-    return _stamped(rows, run.now)
+    quarantine(run, table, protocol_lists=bad_lists, protocol_details=bad_details)
+    return stamped(rows, run.now)
 
 
 def load_protocols(run: Run, details: DataFrame | None = None, table: str = "protocol_table") -> DataFrame:
@@ -105,8 +107,8 @@ def load_registry(run: Run, responses: DataFrame | None = None) -> DataFrame:
     responses = run.landed("registry_studies") if responses is None else responses
     checked = registry.check_lookups(run.warehouse.read("protocol_table"), responses, run.settings.study_url)
     rows, bad_lookups = _number_and_split(checked)
-    _quarantine(run, "registry_table", registry_studies=bad_lookups)
-    return replace_table(run, "registry_table", _stamped(rows, run.now))
+    quarantine(run, "registry_table", registry_studies=bad_lookups)
+    return replace_table(run, "registry_table", stamped(rows, run.now))
 
 
 def load_registry_pages(run: Run) -> DataFrame:
@@ -116,30 +118,44 @@ def load_registry_pages(run: Run) -> DataFrame:
         lambda: _number_and_split(crawls.check_studies(), "row_id", start=0),
         lambda: run.warehouse.publish("unfinished_crawls", crawls.outcomes().where("outcome != 'complete'")),
     )
-    _quarantine(run, "registry_bulk_table", registry_pages=unusable)
-    return replace_table(run, "registry_bulk_table", _stamped(rows, load_time_text(run.now)))
+    quarantine(run, "registry_bulk_table", registry_pages=unusable)
+    return replace_table(run, "registry_bulk_table", stamped(rows, load_time_text(run.now)))
+
+
+def _submissions(run: Run) -> DataFrame:
+    """The board's submissions: those loaded from its raw lists if the settings reuse them, else the landed ones."""
+    if run.settings.reuse_published and run.warehouse.current(SUBMISSION_TABLE):
+        return run.warehouse.read(SUBMISSION_TABLE)
+    return run.landed("irb_submissions")
 
 
 def load_irb_studies(run: Run) -> DataFrame:
     """Publish the ethics board's study table, with the event category stored as a variant."""
-    rows, bad_records = _number_and_split(irb.check_studies(run.landed("irb_submissions"), run.landed("irb_details")))
-    _quarantine(run, "irb_study_table", irb_details=bad_records)
-    return replace_table(run, "irb_study_table", irb.with_typed_category(_stamped(rows, run.now)))
+    rows, bad_records = _number_and_split(irb.check_studies(_submissions(run), run.landed("irb_details")))
+    quarantine(run, "irb_study_table", irb_details=bad_records)
+    return replace_table(run, "irb_study_table", irb.with_typed_category(stamped(rows, run.now)))
 
 
 def load_reviews(run: Run) -> DataFrame:
-    """Publish the review table, with a column for every field that any review has."""
-    checked = reviews.check_reviews(run.landed("irb_submissions"), run.landed("review_lists"), other_fields=True)
+    """Publish the review table, with a column for every field that any review has.
+
+    ``review_records`` is published first. It has the same rows with all unusual fields in one map, so it is there
+    however many columns those make.
+    """
+    checked = reviews.check_whole_reviews(_submissions(run), run.landed("review_lists"))
     rows, bad_lists = _number_and_split(checked, "row_id", start=0)
-    _quarantine(run, "review_table", review_lists=bad_lists)
-    return replace_table(run, "review_table", widen(rows, "other_fields"))
+    records, _ = run.side_by_side(
+        lambda: run.warehouse.publish("review_records", rows, run.label),
+        lambda: quarantine(run, "review_table", review_lists=bad_lists),
+    )
+    return replace_table(run, "review_table", widen(records, "other_fields"))
 
 
 def load_review_details(run: Run) -> DataFrame:
     """Publish the review detail table."""
-    listed = stage(reviews.check_reviews(run.landed("irb_submissions"), run.landed("review_lists"), ["ID"]))
+    listed = stage(reviews.check_reviews(_submissions(run), run.landed("review_lists"), ["ID"]))
     details = stage(reviews.check_details(accepted(listed), run.landed("review_details")))
-    _quarantine(run, "review_detail_table", review_lists=rejected(listed), review_details=rejected(details))
+    quarantine(run, "review_detail_table", review_lists=rejected(listed), review_details=rejected(details))
     rows = reviews.detail_per_review(accepted(listed), details)
     return replace_table(run, "review_detail_table", with_row_id(rows, "row_id", start=0))
 
@@ -147,9 +163,9 @@ def load_review_details(run: Run) -> DataFrame:
 def load_catalog(run: Run) -> DataFrame:
     """Publish the protocol catalog table, unless one of its fields is missing from all records."""
     records, bad_batches = _number_and_split(catalog.check_records(run.landed("catalog_batches")))
-    _quarantine(run, "protocol_catalog_table", catalog_batches=bad_batches)
+    quarantine(run, "protocol_catalog_table", catalog_batches=bad_batches)
     catalog.require_all_fields(records)
-    return replace_table(run, "protocol_catalog_table", _stamped(records.drop("members"), run.now))
+    return replace_table(run, "protocol_catalog_table", stamped(records.drop("members"), run.now))
 
 
 def load_oversight(
@@ -159,13 +175,13 @@ def load_oversight(
     if allow_list is None:
         allow_list = protocols.active_keys(run.landed("protocol_lists"))
     rows = oversight.allowed_records(run.landed("oversight_records"), allow_list, fields)
-    return replace_table(run, "oversight_table", _stamped(with_row_id(rows), run.now))
+    return replace_table(run, "oversight_table", stamped(with_row_id(rows), run.now))
 
 
 def _stamped_copy(run: Run, table: str) -> DataFrame:
     """A source table with an id from 0 and the run's time. A database is read only once, into a staged copy."""
     number = with_row_id if table in run.settings.source_tables else number_parquet_rows
-    return _stamped(number(run.landed(table), start=0), run.now)
+    return stamped(number(run.landed(table), start=0), run.now)
 
 
 def load_publications(run: Run) -> DataFrame:

@@ -2,9 +2,13 @@
 
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from studyloom.feeds import irb
+from studyloom.operators.parsing import MAX_DEPTH_WITH_VARIANTS, parse_documents
 from studyloom.plans import documents, linking, loads
-from tests.support import call, listing, person, protocol, published, study, submission
+from tests.support import bag, call, listing, person, protocol, published, study, submission
 
 
 def test_a_very_long_title_matches_on_all_its_words(spark, landing):
@@ -40,3 +44,32 @@ def test_deep_nesting_is_opened_to_the_bottom(spark, landing, settings):
     assert dict(leaves.select("leaf_name", "leaf_value").collect()) == {"ID_1": "R", "a_1": "bottom"}
     loads.review_table(spark, landing.path, settings)
     assert published(spark, settings, "review_table").first()[".".join("a" * depth)] == "bottom"
+
+
+@pytest.mark.parametrize("opening, closing, name", [('{"a":', "}", "a"), ("[", "]", "_1" * 30_000)], ids="{[")
+def test_leaves_are_found_at_any_depth(spark, landing, opening, closing, name):
+    # The second body is cut off, which is made up for the test.
+    landing.add("protocol_details", call("P", opening * 30_000 + "7" + closing * 30_000), call("Q", opening * 30_000))
+    assert bag(documents.flatten_leaves(spark, landing.path), "leaf_name", "leaf_value") == {(name, "7"): 1}
+
+
+def test_how_deep_a_document_with_a_declared_schema_may_be(spark):
+    def read(depth, schema, member="unused"):
+        body = f'{{"data": {{"{member}": {"[" * depth}{"]" * depth}, "a": "x"}}}}'
+        row = parse_documents(spark.createDataFrame([(body,)], ["body"]), F.col("body"), schema, "data")
+        return tuple(row.select("is_json", "doc.a").first())
+
+    with_variant = "struct<a: string, v: variant>"
+    assert read(30_000, "struct<a: string>") == (True, "x")
+    assert read(MAX_DEPTH_WITH_VARIANTS - 10, with_variant) == (True, "x")
+    assert read(MAX_DEPTH_WITH_VARIANTS - 10, with_variant, member="v") == (True, "x")
+    assert read(MAX_DEPTH_WITH_VARIANTS, with_variant) == (False, None)
+
+
+def test_one_very_wide_review_does_not_block_the_load(spark, landing, settings):
+    wide = {"ID": "wide", "n": {f"k{number}": number for number in range(10_001)}}
+    landing.add("irb_submissions", submission("S"))
+    landing.add("review_lists", call("S", [wide, {"ID": "usual"}]))
+    assert bag(loads.review_table(spark, landing.path, settings), "ID") == {("wide",): 1, ("usual",): 1}
+    assert bag(published(spark, settings, "review_table"), "`n.k10000`") == {("10000",): 1, (None,): 1}
+    assert len(published(spark, settings, "review_records").where("ID = 'wide'").first().other_fields) == 10_001

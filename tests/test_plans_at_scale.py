@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from studyloom.feeds import reviews
 from studyloom.operators.relational import lookup, salted_lookup
 from studyloom.plans import enrollment, ethics, investigators, linking, research
+from studyloom.run import Run
 from tests.support import bag
 
 
@@ -58,3 +60,10 @@ def test_a_top_list_is_cut_before_its_shuffle(spark, small):
 
 def test_bodies_are_not_read_when_only_keys_are_needed(spark, small):
     assert "body" not in executed_plan(linking.identifier_collisions(spark, small))
+
+
+def test_only_accepted_reviews_with_other_fields_go_to_python(spark, small):
+    run = Run(spark, small)
+    plan = executed_plan(reviews.check_whole_reviews(run.landed("irb_submissions"), run.landed("review_lists")))
+    (python_step,) = [step for step in plan.splitlines() if "ArrowEvalPython" in step]
+    assert re.search(r"walk_batch\(CASE WHEN .*exists\(.*map_keys.* THEN body#\d+ END\)", python_step)
