@@ -24,39 +24,41 @@ _BASE_LETTERS = {
     **{"ø": "o", "đ": "d", "ł": "l"},
 }
 
-# An e-mail address that goes with more names than this is not one person's.
-_SPELLINGS_PER_ADDRESS = 10
-
 
 def investigator_identity_resolution(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Assign every spelling of a name in every source to a person, known by their commonest full name.
 
-    Spellings that differ only in case, accents, punctuation or middle names are one name. For names that are
-    close to each other, a logistic regression decides; it learns from the pairs whose e-mail addresses
-    settle the question. An author's surname and initial join a person only if no other person fits.
+    Spellings that differ only in case, accents, punctuation or middle names have one name. For names that are
+    close to each other, a logistic regression decides; it learns from the pairs whose e-mail addresses settle the
+    question, trusting an address less the more it is shared. Namesakes with different addresses or middle initials
+    are different people. A spelling with neither, or with only an initial, joins a person if no other fits.
     ``matched_by`` says which applied, and the result is published as ``investigator_identities``.
     """
     run = Run(spark, source, settings)
     spellings = stage(_spellings(run))
     is_full = F.length("given") > 1
-    names = stage(_without_shared_addresses(_names(spellings.where(is_full))))
+    addresses = _address_use(spellings.where(is_full))
+    names = stage(lookup(_names(spellings.where(is_full)), addresses, "email"))
     links = _likely_same(run, _candidate_pairs(names))
     members = names.join(connected_components(links).withColumnRenamed("node", "name"), "name", "left")
     members = members.withColumn("component", F.coalesce("component", "name"))
-    people = members.groupBy("component").agg(F.max_by("name", F.struct("mentions", "name")).alias("person"))
-    named = stage(lookup(members, people, "component").select("name", "person", _abbreviation().alias("short")))
-    fitting = named.groupBy(F.col("short").alias("name")).agg(
-        F.min("person").alias("person"), (F.min("person") != F.max("person")).alias("ambiguous")
+    usual = members.groupBy("component").agg(F.max_by("name", F.struct("mentions", "name")).alias("usual_name"))
+    usual_names = lookup(members, usual, "component").select("name", "usual_name")
+    named = stage(lookup(lookup(spellings.where(is_full), usual_names, "name"), addresses, "email"))
+    resolved = stage(_namesakes_apart(named))
+
+    several = (F.min("person") != F.max("person")) | F.bool_or("ambiguous")
+    fitting = resolved.groupBy(_abbreviation().alias("name")).agg(
+        F.min("person").alias("person"), several.alias("ambiguous")
     )
-
     matched_by = (
         F.when(F.isnull("person"), "unmatched")
         .when(F.col("ambiguous"), "ambiguous")
         .when(~is_full, "initial")
-        .when(F.col("person") == F.col("name"), "same_name")
+        .when(F.col("usual_name") == F.col("name"), "same_name")
         .otherwise("near_name")
     )
-    identities = lookup(spellings, union_all([named, fitting]), "name").select(
+    identities = union_all([resolved, lookup(spellings.where(~is_full), fitting, "name")]).select(
         "source",
         "spelling",
         "mentions",
@@ -66,6 +68,29 @@ def investigator_identity_resolution(spark: SparkSession, source: str, settings:
     return run.warehouse.publish("investigator_identities", identities)
 
 
+def _namesakes_apart(named: DataFrame) -> DataFrame:
+    """Add ``person`` and ``ambiguous`` to spellings with a ``usual_name``.
+
+    A name is one person's unless its spellings conflict in address or middle initial. Then each goes by its own
+    address, else by the only address that its initial is seen with, else by that initial. An address that is mostly
+    used under other names tells no namesakes apart.
+    """
+
+    def conflict(column: str) -> Column:
+        return (F.min(column) != F.max(column)).eqNullSafe(True)
+
+    own_address = F.when(F.col("trust") >= 0.5, F.col("email"))
+    marked = named.withColumns({"address": own_address, "initialled": F.concat("usual_name", F.lit(" "), "middle")})
+    names = marked.groupBy("usual_name").agg((conflict("address") | conflict("middle")).alias("is_shared"))
+    initials = marked.groupBy("initialled").agg(F.min("address").alias("implied"), conflict("address").alias("unclear"))
+    known = lookup(lookup(marked, names, "usual_name"), initials, "initialled")
+    mark = F.coalesce("address", F.when(~F.col("unclear"), F.coalesce("implied", "middle")))
+    namesake = F.when(F.col("is_shared"), F.concat("usual_name", F.lit(" ("), mark, F.lit(")")))
+    return known.withColumns(
+        {"person": F.coalesce(namesake, "usual_name"), "ambiguous": F.col("is_shared") & mark.isNull()}
+    )
+
+
 def _abbreviation() -> Column:
     return F.concat_ws(", ", "family", F.substring("given", 1, 1))
 
@@ -134,11 +159,13 @@ def _names(spellings: DataFrame) -> DataFrame:
     )
 
 
-def _without_shared_addresses(names: DataFrame) -> DataFrame:
-    """Forget the address of an office or a placeholder, which says nothing about who is who."""
-    users = names.groupBy("email").agg(F.count("*").alias("users"))
-    personal = F.when(F.col("users") <= _SPELLINGS_PER_ADDRESS, F.col("email"))
-    return lookup(names, users, "email").withColumn("email", personal).select(*names.columns)
+def _address_use(spellings: DataFrame) -> DataFrame:
+    """Each address's ``trust``: the share of its mentions that go with its commonest name.
+
+    That is near 1 for a person's own address, and near 0 for an office's or a placeholder.
+    """
+    uses = spellings.where("email IS NOT NULL").groupBy("email", "name").agg(F.sum("mentions").alias("mentions"))
+    return uses.groupBy("email").agg((F.max("mentions") / F.sum("mentions")).alias("trust"))
 
 
 def _candidate_pairs(names: DataFrame) -> DataFrame:
@@ -148,7 +175,7 @@ def _candidate_pairs(names: DataFrame) -> DataFrame:
     alphabetical neighbours among the names with the same given or family name.
     """
     name = F.col("name")
-    details = F.struct("mentions", *names.drop("mentions").columns).alias("one")
+    details = F.struct("mentions", "name", *names.drop("mentions", "name").columns).alias("one")
 
     def without_letter(place: Column) -> Column:
         return F.xxhash64(F.concat(F.left(name, place), F.substr(name, place + 2)))
@@ -182,6 +209,7 @@ def _likely_same(run: Run, pairs: DataFrame) -> DataFrame:
             F.col("common.name").alias("partner"),
             F.array(*[signal.cast("double") for signal in signals]).alias("signals"),
             (F.col("rare.email") == F.col("common.email")).cast("double").alias("label"),
+            F.least("rare.trust", "common.trust").alias("trust"),
             (is_one_slip & (F.col("rare.mentions") * 2 <= F.col("common.mentions"))).cast("double").alias("rule"),
             (F.crc32(F.col("common.name").cast("binary")) < 2**32 // 5).alias("held_out"),
         )
@@ -192,9 +220,11 @@ def _likely_same(run: Run, pairs: DataFrame) -> DataFrame:
     training = pairs.where("label IS NOT NULL AND NOT held_out")
     if training.select("label").distinct().count() == 2:
         name = "investigator_identity_model"
-        pairs = fit_and_reload(run, name, LogisticRegression(regParam=1e-4, tol=1e-4), training).transform(pairs)
+        regression = LogisticRegression(regParam=1e-4, tol=1e-4, weightCol="trust")
+        pairs = fit_and_reload(run, name, regression, training).transform(pairs)
         chance = vector_to_array(F.col("probability"))[1]
         accuracies = [F.avg((guess == F.col("label")).cast("int")) for guess in (F.col("prediction"), rule)]
         publish_quality(run, name, pairs.where("label IS NOT NULL AND held_out"), "pair_accuracy", *accuracies)
-    likely = pairs.select("name", "partner", F.coalesce("label", chance).alias("chance")).where("chance > 0.5")
+    by_address = F.col("trust") * F.col("label") + (1 - F.col("trust")) * chance
+    likely = pairs.select("name", "partner", F.coalesce(by_address, chance).alias("chance")).where("chance > 0.5")
     return latest_per_key(likely, ["name"], ["chance", "partner"]).drop("chance")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +15,13 @@ from studyloom.plans import inputs
 from studyloom.run import Run
 from studyloom.settings import DEFAULTS, Settings
 
-# Words in fewer titles than this share, such as compound codes, would only be memorised.
-_LEAST_WORD_SHARE = 0.005
-
-# Every title gets this word, so that the vocabulary is never empty.
-_EVERY_TITLE = "*"
+_HASHED_WORDS = 1 << 16
 
 
 def risk_level_model(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Suggest a risk level for every titled study, by naive Bayes over the words of those that have one.
+    """Suggest a risk level for every titled study, by logistic regression on the words of those that have one.
 
+    Every word counts. The penalty is on unscaled weights, so a rare word such as a compound code gets little.
     The test accuracy is published beside that of always answering the commonest level.
     """
     run, name = Run(spark, source, settings), "risk_level_model"
@@ -38,13 +35,13 @@ def risk_level_model(spark: SparkSession, source: str, settings: Settings = DEFA
 
     steps = [
         StringIndexer(inputCol="riskLevel", outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="features", minDF=_LEAST_WORD_SHARE),
-        NaiveBayes(),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS),
+        LogisticRegression(regParam=0.005, standardization=False, maxIter=40, tol=1e-4),
     ]
-    worded = studies.withColumn("words", F.array_append(distinct_words("title"), _EVERY_TITLE))
-    levels, vocabulary, classifier = fit_and_reload(run, name, Pipeline(stages=steps), worded.where(is_training)).stages
+    worded = studies.withColumn("words", distinct_words("title"))
+    levels, hashing, classifier = fit_and_reload(run, name, Pipeline(stages=steps), worded.where(is_training)).stages
     naming = IndexToString(inputCol="prediction", outputCol="predicted_level", labels=levels.labels)
-    predicted = naming.transform(classifier.transform(vocabulary.transform(worded)))
+    predicted = naming.transform(classifier.transform(hashing.transform(worded)))
     scored = stage(predicted.select(*studies.columns, "predicted_level"))
 
     guesses = F.col("predicted_level"), F.lit(levels.labels[0])

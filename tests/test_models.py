@@ -1,5 +1,6 @@
 """Models beat their baselines on held-out rows, measured here apart from the jobs' own reports."""
 
+import shutil
 from collections import defaultdict
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 
 from studyloom import Settings, crosscheck
 from studyloom.jobs import all_jobs
-from tests.support import published, run_sql, start_jobs
+from tests.support import call, listing, person, protocol, published, run_sql, start_jobs
 
 MODELS = {name: job for name, job in all_jobs().items() if job.__module__.startswith("studyloom.models")}
 
@@ -100,9 +101,34 @@ def test_spellings_with_one_address_are_one_person(spark, source, settings, resu
     for record in run_sql(source, crosscheck.sql_for("irb_study_table")).to_pylist():
         if record["piEmail"] and record["piFirstName"] and record["piLastName"]:
             given = " ".join(filter(None, (record["piFirstName"], record["piMiddleName"])))
-            person = person_of[f"{record['piLastName']}, {given}"]
-            people[record["piEmail"]].add(person)
-            addresses[person].add(record["piEmail"])
+            found = person_of[f"{record['piLastName']}, {given}"]
+            people[record["piEmail"]].add(found)
+            addresses[found].add(record["piEmail"])
     assert np.mean([len(found) == 1 for found in (*people.values(), *addresses.values())]) > 0.995
     held_out = published(spark, settings, "investigator_identity_model_quality").first()
     assert held_out.test_rows > 100 and held_out.model > 0.99
+
+
+def test_namesakes_stay_apart_and_a_shared_address_joins_nobody(spark, empty, landing):
+    # All names and addresses are made up for the test.
+    namesakes = [("John", "Alan", "Smith", "alan@a.example"), ("John", "Zed", "Smith", "zed@a.example")]
+    office = [(first, "", "Quill", "office@a.example") for first in ("Ada", "Bertram", "Cordelia", "Dmitri")]
+    fields = "piFirstName", "piMiddleName", "piLastName", "piEmail"
+    shutil.copytree(empty, landing.folder)
+    records = [dict(zip(fields, values), parentStudyID="S") for values in namesakes + office]
+    landing.add("irb_details", *[call(str(number), record) for number, record in enumerate(records)])
+    team = [person("John", "Smith", middle="A."), person("John", "Smith")]
+    landing.add("protocol_details", call("P", protocol(investigators=team)))
+    rows = {row.spelling: row for row in MODELS["investigator_identity_resolution"](spark, landing.path).collect()}
+    assert rows["Smith, John A."].person == rows["Smith, John Alan"].person != rows["Smith, John Zed"].person
+    assert rows["Smith, John"].matched_by == "ambiguous"
+    assert len({row.person for spelling, row in rows.items() if spelling.startswith("Quill")}) == 4
+
+
+def test_a_rare_short_word_can_name_a_topic(spark, landing):
+    titles = {**{str(number): "Sleep Apnea" for number in range(20)}, "rare": "Pilot of B7"}
+    landing.add("protocol_lists", call("active", listing(*titles)))
+    landing.add("protocol_details", *[call(number, protocol(protocol_title=title)) for number, title in titles.items()])
+    landing.add("registry_pages")
+    topics = MODELS["study_topics"](spark, landing.path, topics=2).select("top_words", "protocols")
+    assert dict(topics.collect()) == {"apnea, sleep": 20, "b7": 1}
