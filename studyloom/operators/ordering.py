@@ -10,7 +10,6 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +21,6 @@ PLACE = "_place"
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _PLACE_MASK = (1 << 33) - 1
 
-# The most file names, each with one number, that are collected and broadcast.
-_MAX_FILES = 200_000
-
 
 def _freeze(rows: DataFrame) -> DataFrame:
     """Record each row's partition and place in it. Staging keeps both fixed if an executor is lost."""
@@ -41,9 +37,9 @@ def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return _freeze(tagged.repartitionByRange(*order, "_origin").sortWithinPartitions(*order).drop("_origin"))
 
 
-def _count_in_earlier_slices(counted: DataFrame) -> Column:
-    """For a row of any slice, how many rows of ``counted`` lie in the slices before it."""
-    per_slice = dict(counted.groupBy(SLICE).count().collect())
+def _count_in_earlier_slices(counted: DataFrame, weight: str | None = None) -> Column:
+    """For a row of any slice, how many rows of ``counted``, each ``weight`` times, lie in the slices before it."""
+    per_slice = dict(counted.groupBy(SLICE).agg(F.sum(weight or F.lit(1))).collect())
     sizes = [per_slice.get(number, 0) for number in range(max(per_slice, default=-1) + 1)]
     # As JSON, a literal of any length reaches the JVM in one call.
     offsets = F.from_json(F.lit(json.dumps([0, *accumulate(sizes)])), "array<bigint>")
@@ -72,20 +68,18 @@ def with_row_id(
     return placed.select(F.when(numbered, row_id).alias(name), "*").drop(SLICE, PLACE)
 
 
-def number_parquet_rows(table: DataFrame, name: str = "id", start: int = 1, max_files: int = _MAX_FILES) -> DataFrame:
+def number_parquet_rows(table: DataFrame, name: str = "id", start: int = 1) -> DataFrame:
     """As :func:`with_row_id` for a whole, unfiltered Parquet table, but without staging a copy of it.
 
     A row's id is its place in its file plus the rows of the files before, which are counted without reading
-    any column. A table of more than ``max_files`` files is staged after all.
+    any column. Spark broadcasts those offsets if their stored size allows.
     """
-    placed = table.selectExpr("*", "_metadata.file_path AS _file", f"_metadata.row_index AS {PLACE}")
-    files = placed.groupBy("_file").count().limit(max_files + 1).toArrow().sort_by("_file")
-    if files.num_rows > max_files:
-        return with_row_id(table, name, start)
-    earlier_rows = pc.subtract(pc.cumulative_sum(files["count"]), files["count"])
-    offsets = table.sparkSession.createDataFrame(files.select(["_file"]).append_column("_offset", earlier_rows))
-    row_id = F.col("_offset") + F.col(PLACE) + start
-    return placed.join(F.broadcast(offsets), "_file").select(row_id.alias(name), "*").drop("_file", "_offset", PLACE)
+    placed = table.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
+    files = _freeze(placed.groupBy("_file").count())
+    earlier_in_slice = F.sum("count").over(Window.partitionBy(SLICE).orderBy(PLACE)) - F.col("count")
+    offsets = files.select("_file", (_count_in_earlier_slices(files, "count") + earlier_in_slice).alias("_offset"))
+    row_id = F.col("_offset") + F.col("_row") + start
+    return placed.join(offsets, "_file").select(row_id.alias(name), "*").drop("_file", "_offset", "_row")
 
 
 def with_running_count(rows: DataFrame, order: Sequence[Column | str], counted: Column, name: str) -> DataFrame:

@@ -38,13 +38,14 @@ def test_unordered_ids_skip_empty_partitions_and_excluded_rows(scattered):
     assert {row.id for row in numbered if not 5 <= row.n <= 77} == {None}
 
 
-@pytest.mark.parametrize("max_files", [2, 100])
-def test_stored_rows_are_numbered_however_their_files_are_split(spark, tmp_path, max_files):
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_stored_rows_are_numbered_however_their_files_are_split(spark, tmp_path, coalesce):
     session, path = spark.newSession(), str(tmp_path / "table")
     session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
     rows = session.range(20_000, numPartitions=3).select(F.xxhash64("id").alias("n"))
     rows.write.option("parquet.block.size", 4096).parquet(path)
-    numbered = number_parquet_rows(session.read.parquet(path), start=0, max_files=max_files)
+    numbered = number_parquet_rows(session.read.parquet(path), start=0)
     assert sorted(bag(numbered, "id").elements()) == [(place,) for place in range(20_000)]
     assert numbered.columns == ["id", "n"] and bag(numbered, "n") == bag(rows)
 
