@@ -7,7 +7,7 @@ import inspect
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -42,7 +42,7 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
 
 def _settings(args: argparse.Namespace, connections: Connections) -> Settings:
     return Settings(
-        as_of=args.as_of or datetime.now(timezone.utc),
+        as_of=args.as_of,
         target=args.target,
         study_url=args.study_url,
         reuse_published=args.reuse_published,

@@ -8,6 +8,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -50,7 +52,7 @@ def children(spark: SparkSession, path: str) -> list[str]:
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session that names none falls back to a temporary folder.
+    Only a single-machine session that names none falls back to a temporary folder, removed when Python exits.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -58,8 +60,12 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="studyloom-"))
-    return context.getCheckpointDir()
+    return Path(_own_folder().name).as_uri()
+
+
+@cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="studyloom-", ignore_cleanup_errors=True)
 
 
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -33,7 +33,7 @@ def late_results_model(spark: SparkSession, source: str, settings: Settings = DE
     """
     run, name = Run(spark, source, settings), "late_results_model"
     deadline, is_past = F.col("deadline"), F.col("deadline") < run.today
-    data_split = F.when(deadline < day(date(settings.as_of.year - 2, 1, 1)), "train").when(is_past, "test")
+    data_split = F.when(deadline < day(date(run.settings.as_of.year - 2, 1, 1)), "train").when(is_past, "test")
     trials = stage(
         trials_with_deadline(run, *_CATEGORIES, "plannedEnrollment")
         .withColumn("data_split", data_split.otherwise("score"))

@@ -101,12 +101,13 @@ def feed_counts(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
     """
     run = Run(spark, source, settings)
     lists, details, submissions = map(run.landed, ("protocol_lists", "protocol_details", "irb_submissions"))
-    listed = stage(protocols.check_protocols(lists, details, settings.as_of, ["nct_number", "pis"]))
+    as_of = run.settings.as_of
+    listed = stage(protocols.check_protocols(lists, details, as_of, ["nct_number", "pis"]))
     protocol_rows = accepted(listed).select("nct_number", F.explode("pis"))
     review_ids = stage(inputs.review_rows(run, "ID"))
     lookups = registry.check_lookups(protocol_rows, run.landed("registry_studies"), settings.study_url)
     entries_and_keys = {
-        "protocols": (protocols.list_entries(distinct_calls(lists), protocols.list_names(settings.as_of)), listed),
+        "protocols": (protocols.list_entries(distinct_calls(lists), protocols.list_names(as_of)), listed),
         "registry": (protocol_rows, lookups),
         "irb": (submissions, irb.check_studies(submissions, run.landed("irb_details"), fields=())),
         "reviews": (review_ids, reviews.check_details(review_ids, run.landed("review_details"), fields=())),

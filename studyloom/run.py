@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import TypeVar
 
@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studyloom import clock
 from studyloom.folders import new_scratch_folder
 from studyloom.functions.dates import day, moment
 from studyloom.operators.relational import union_all
@@ -28,6 +29,7 @@ class Run:
     """A session, a landing zone and settings.
 
     ``label`` marks the table versions that the run's loads write. The ``warehouse`` is the settings' target.
+    ``given`` holds raw tables that take the place of the landed ones.
     """
 
     spark: SparkSession
@@ -35,8 +37,11 @@ class Run:
     settings: Settings = DEFAULTS
     label: str = "load"
     warehouse: Warehouse | None = None
+    given: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
+        if self.settings.as_of is None:
+            self.settings = replace(self.settings, as_of=clock.now())
         if self.warehouse is None:
             self.warehouse = Warehouse(self.spark, self.settings.target or new_scratch_folder(self.spark, "warehouse"))
 
@@ -54,8 +59,14 @@ class Run:
         """A run on the same landing zone and warehouse at another time."""
         return replace(self, settings=replace(self.settings, as_of=as_of), label=label)
 
+    def reading(self, **tables: DataFrame) -> Run:
+        """The same run with other rows for some raw tables."""
+        return replace(self, given={**self.given, **tables})
+
     def landed(self, table: str) -> DataFrame:
         """A raw table, from its source database if the settings name one and else from the landing zone."""
+        if table in self.given:
+            return self.given[table]
         if table in self.settings.source_tables:
             return self.settings.source_tables[table].read(self.spark)
         return landed.read_table(self.spark, str(self.source), table)

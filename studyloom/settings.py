@@ -15,8 +15,7 @@ class Settings:
 
     Attributes:
         as_of: The run's time, kept as naive UTC in whole seconds. It stamps every loaded table and is "now"
-            in every report. The default is fixed so that a call without settings is repeatable; the command
-            line passes the current time.
+            in every report. Without one, a run takes the time at which it starts.
         target: Folder for published tables and stream checkpoints. Without one, each run writes to a new
             folder under ``spark.checkpoint.dir``.
         study_url: The text that precedes a registry number in ``clinicalTrialLink``.
@@ -31,7 +30,7 @@ class Settings:
         catalog_schema: A schema of Spark's catalog in which loaded tables and reporting views get lasting names.
     """
 
-    as_of: datetime = datetime(2024, 6, 15, 12)
+    as_of: datetime | None = None
     target: str | None = None
     study_url: str = "https://registry.example/study/"
     reuse_published: bool = False
@@ -42,8 +41,9 @@ class Settings:
     catalog_schema: str | None = None
 
     def __post_init__(self) -> None:
-        moment = self.as_of.astimezone(timezone.utc) if self.as_of.tzinfo else self.as_of
-        object.__setattr__(self, "as_of", moment.replace(microsecond=0, tzinfo=None))
+        if self.as_of:
+            moment = self.as_of.astimezone(timezone.utc) if self.as_of.tzinfo else self.as_of
+            object.__setattr__(self, "as_of", moment.replace(microsecond=0, tzinfo=None))
         if self.reuse_published and not self.target:
             raise ValueError("reuse_published needs the target that holds the published tables")
 

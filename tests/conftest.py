@@ -10,10 +10,10 @@ import pytest
 from hypothesis import HealthCheck
 from hypothesis import settings as hypothesis_settings
 
-from studyloom import Settings, build_session
+from studyloom import Settings, build_session, clock
 from studyloom.sources.database import Database
 from studyloom.sources.landed import TABLES, table_path
-from tests.support import Landing
+from tests.support import AS_OF, Landing
 
 hypothesis_settings.register_profile(
     "spark", deadline=None, max_examples=8, derandomize=True, suppress_health_check=list(HealthCheck)
@@ -21,6 +21,11 @@ hypothesis_settings.register_profile(
 hypothesis_settings.load_profile("spark")
 
 
+@pytest.fixture(scope="session", autouse=True)
+def pinned_clock():
+    clock.pin(AS_OF)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     conf = {
@@ -49,6 +54,8 @@ def scattered(spark):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -64,7 +71,7 @@ def landing(tmp_path):
 
 @pytest.fixture
 def settings(tmp_path):
-    return Settings(target=str(tmp_path / "warehouse"))
+    return Settings(AS_OF, target=str(tmp_path / "warehouse"))
 
 
 @pytest.fixture

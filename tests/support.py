@@ -11,9 +11,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from studyloom import crosscheck
+from studyloom.jobs import all_jobs
 from studyloom.sinks.warehouse import Warehouse
 from studyloom.sources.landed import TABLES, table_path
 
+# The time at which the test tables were taken.
+AS_OF = datetime(2024, 6, 15, 12)
+
 RESPONSES = pa.schema(
     {
         "response_id": pa.int64(),
@@ -132,6 +136,11 @@ def assert_matches_sql(name, source, actual):
         assert sorted(actual[column].to_pylist()) == list(range(start, start + actual.num_rows))
 
 
+def offline_jobs():
+    """The jobs that need nothing but a landing zone."""
+    return {name: job for name, job in all_jobs().items() if name != "record_export_batches"}
+
+
 def start_jobs(spark, jobs, *arguments):
     """Run jobs a few at a time, each in its own session. Yields their future Arrow results by name."""
 
