@@ -65,59 +65,85 @@ def protocol_upsert(spark: SparkSession, source: str, settings: Settings = DEFAU
     return _without_deleted(table.read() if table.last_batch() else changes)
 
 
-def _newest_entries(entries: DataFrame, **counts: Column) -> DataFrame:
-    """Each study's newest entry, with the aggregates in ``counts``."""
+def _newest_entries(entries: DataFrame) -> DataFrame:
+    """Each study's newest entry, with the sum of its ``candidates``."""
     is_keyed = F.col("origin") == "keyed"
     newness = F.struct("updated_on", "fetched_at", is_keyed, "response_id", "place")
-    newest = F.max_by(F.struct(*entries.drop("nctId", *counts).columns), newness).alias("entry")
-    studies = entries.groupBy("nctId").agg(newest, *[count.alias(name) for name, count in counts.items()])
-    return studies.select("nctId", "entry.*", *counts)
+    newest = F.max_by(F.struct(*entries.drop("nctId", "candidates").columns), newness).alias("entry")
+    studies = entries.groupBy("nctId").agg(newest, F.sum("candidates").alias("candidates"))
+    return studies.select("nctId", "entry.*", "candidates")
 
 
 def _registry_entries(warehouse: Warehouse) -> MergedTable:
-    def combine(entries: DataFrame) -> DataFrame:
-        return _newest_entries(entries, from_bulk=F.max("from_bulk"), from_keyed=F.max("from_keyed"))
-
-    return MergedTable(warehouse, "merged_registry", combine)
+    return MergedTable(warehouse, "merged_registry", "nctId", _newest_entries)
 
 
 def merged_registry(warehouse: Warehouse) -> DataFrame:
     """The table that :func:`registry_merge` keeps."""
-    entries = _registry_entries(warehouse).read().withColumn("candidates", F.col("from_bulk") + F.col("from_keyed"))
-    return entries.drop("updated_on", "response_id", "place", "from_bulk", "from_keyed")
+    return _registry_entries(warehouse).read().drop("updated_on", "response_id", "place")
+
+
+def merge_new_calls(table: MergedTable, feed: str, calls: DataFrame, changes: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge the ``changes`` of those ``calls`` that the table has not had yet; with none, write nothing.
+
+    Their numbers are recorded first, under the batch's name, and count only once that batch is in the table.
+    """
+    warehouse, ledger, batches = table.warehouse, f"merged/{table.name}/calls_of_{feed}", table.batches()
+    new = calls.select("response_id").distinct()
+    if recorded := [version.path for version in warehouse.versions(ledger) if version.label in batches]:
+        new = stage(new.join(warehouse.read_versions(*recorded), "response_id", "left_anti"))
+        (first,) = new.select(F.min("response_id")).first()
+        if first is None:
+            return
+        # Calls are numbered as they land, so this lets the scan skip the bodies in older files.
+        calls = calls.where(F.col("response_id") >= first).join(new, "response_id", "left_semi")
+    batch = f"{feed}.{uuid.uuid4().hex}"
+    warehouse.publish(ledger, new, batch)
+    table.merge(changes(distinct_calls(calls)), batch)
 
 
 def registry_merge(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the bulk crawl as ``merged_registry``, merge the keyed lookups in, and keep each study's newest entry.
 
-    Candidates are counted per origin, so merging an origin again changes nothing.
+    Every call is merged once, so a rerun parses only what has landed since.
     """
     run = Run(spark, source, settings)
-    bulk = registry.studies_on_pages(distinct_calls(run.landed("registry_pages")), settings.study_url)
-    keyed = registry.LOOKUPS.usable(distinct_calls(run.landed("registry_studies"))).select(
-        "response_id", "fetched_at", F.lit(0).alias("place"), *registry.study_columns(F.col("doc"), settings.study_url)
-    )
-    study = bulk.drop(*CALL_ORDER, "place").columns
-    updated_on = iso_date("lastUpdateSubmitDate").alias("updated_on")
-    counts = {f"from_{origin}": F.count_if(F.col("origin") == origin) for origin in ("bulk", "keyed")}
-    for origin, candidates in ("bulk", bulk), ("keyed", keyed):
-        entries = candidates.select(*study, F.lit(origin).alias("origin"), *CALL_ORDER, "place", updated_on)
-        _registry_entries(run.warehouse).merge(_newest_entries(entries, **counts), origin)
+
+    def bulk(calls: DataFrame) -> DataFrame:
+        return _as_entries(registry.studies_on_pages(calls, settings.study_url), "bulk")
+
+    def keyed(calls: DataFrame) -> DataFrame:
+        study = registry.study_columns(F.col("doc"), settings.study_url)
+        return _as_entries(registry.LOOKUPS.usable(calls).select(*CALL_ORDER, F.lit(0).alias("place"), *study), "keyed")
+
+    for feed, entries in ("registry_pages", bulk), ("registry_studies", keyed):
+        merge_new_calls(_registry_entries(run.warehouse), feed, run.landed(feed), entries)
     return merged_registry(run.warehouse)
 
 
+def _as_entries(studies: DataFrame, origin: str) -> DataFrame:
+    return studies.select(
+        *studies.drop(*CALL_ORDER, "place").columns,
+        F.lit(origin).alias("origin"),
+        *CALL_ORDER,
+        "place",
+        iso_date("lastUpdateSubmitDate").alias("updated_on"),
+        F.lit(1).cast("bigint").alias("candidates"),
+    )
+
+
 def sync_changed_rows(table: MergedTable, source: DataFrame, now: datetime, before: datetime | None = None) -> None:
     """Merge the source rows updated since the last sync, up to ``before`` or else to the newest.
 
     How far the source has been read is the batch's name, so it is stored in the same step as the rows. The
     last second is read again next time, which is harmless, and a row dated after ``now`` does not move the mark
-    past it. Rows without a time go with the first sync.
+    past it. Rows without a time may be new at any time, so every sync merges them.
     """
     updated, last = F.col("updated_at"), table.last_batch()
     read_to = datetime.fromisoformat(last.partition(".")[0]) if last else datetime.min
     if last and before and before <= read_to:
         return
-    changed = source.where(updated >= moment(read_to)) if last else source
+    changed = source.where(updated.isNull() | (updated >= moment(read_to))) if last else source
     if before:
         changed = changed.where(updated.isNull() | (updated < moment(before)))
     reached = min(before or changed.select(F.max(updated)).first()[0] or read_to, now)
@@ -142,8 +168,8 @@ def publication_incremental_sync(
     """
     run = Run(spark, source, settings)
     if cutoffs is None:
-        cutoffs = [datetime(settings.as_of.year - back, 1, 1) for back in (1, 0)]
+        cutoffs = [datetime(run.settings.as_of.year - back, 1, 1) for back in (1, 0)]
     publications = run.landed("publications")
     for before in (*cutoffs, None):
-        sync_changed_rows(_publications(run.warehouse), publications, settings.as_of, before)
+        sync_changed_rows(_publications(run.warehouse), publications, run.settings.as_of, before)
     return current_publications(run.warehouse)

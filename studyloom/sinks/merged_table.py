@@ -1,82 +1,126 @@
-"""Tables that take batches of changes, at a cost that follows the batch and not the table."""
+"""Tables that take batches of changes, stored as Parquet that is partitioned by a hash of their key."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from studyloom.operators.relational import latest_per_key, lookup
 from studyloom.sinks.warehouse import Warehouse
 
-_WHOLE = "whole."
-_CHANGES = "changes."
+_PART = re.compile(r"part=(whole|changes)-(\d+)")
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table under ``<target>/merged``: ``combine`` over its last whole version and the changes since.
+    """A table under ``<target>/merged``. A bucket's rows are ``combine`` over its last whole part and later changes.
 
-    ``combine`` says what merging means, such as "the latest row of each key wins" or "add up". It must keep
-    the columns and give the same result whether it sees rows at once or in steps. Every ``rewrite_every``
-    batches the table is written whole again, which bounds the work of a read.
+    ``combine`` says what merging means, such as "the latest row of each key wins" or "add up". It must keep the
+    columns, give the same result whether it sees rows at once or in steps, and combine only rows of equal ``key``.
+
+    A batch writes to the buckets of its keys and reads none, except that a bucket which has gathered
+    ``rewrite_every`` parts is written whole. A lookup reads only the buckets of its keys. Their number is fixed with
+    the first batch: ``buckets``, or else the session's shuffle partitions.
     """
 
     warehouse: Warehouse
     name: str
+    key: str
     combine: Callable[[DataFrame], DataFrame]
     rewrite_every: int = 16
+    buckets: int | None = None
 
     @classmethod
     def latest_wins(
         cls, warehouse: Warehouse, name: str, keys: Sequence[str], order: Sequence[Column | str]
     ) -> MergedTable:
         """An upsert table: a key's row with the greatest ``order`` wins, whichever batch brought it."""
-        return cls(warehouse, name, partial(latest_per_key, keys=keys, order=order))
+        return cls(warehouse, name, keys[0], partial(latest_per_key, keys=keys, order=order))
 
     @classmethod
-    def distinct_rows(cls, warehouse: Warehouse, name: str) -> MergedTable:
+    def distinct_rows(cls, warehouse: Warehouse, name: str, key: str) -> MergedTable:
         """A table that holds each row once, however many batches brought it."""
-        return cls(warehouse, name, lambda rows: rows.distinct())
+        return cls(warehouse, name, key, lambda rows: rows.distinct())
 
     def merge(self, changes: DataFrame, batch: str | int) -> None:
         """Merge one named batch, completely or not at all. Repeating the last batch does nothing."""
         if str(batch) == self.last_batch():
             return
-        parts = self._parts()
-        if len(parts) >= self.rewrite_every:
-            changes, parts = self.warehouse.read_versions(*parts).unionByName(changes), []
-        self.warehouse.publish(self._folder, self.combine(changes), f"{_CHANGES if parts else _WHOLE}{batch}")
+        spark = self.warehouse.spark
+        if not self.warehouse.current(self._layout):
+            no_rows = spark.range(0).select(F.lit(None).cast(self.combine(changes).schema.toNullable()).alias("row"))
+            buckets = self.buckets or spark.conf.get("spark.sql.shuffle.partitions")
+            self.warehouse.publish(self._layout, no_rows.select("row.*"), label=str(buckets))
+        due = {bucket: parts for bucket, parts in self._parts().items() if len(parts) >= self.rewrite_every}
+        rows = self.combine(self._stored(due.values()).unionByName(changes) if due else changes)
+        kind = F.when(self._bucket.isin(list(due)), "whole").otherwise("changes")
+        parted = rows.withColumn("part", F.concat_ws("-", kind, self._bucket)).hint("rebalance", "part")
+        self.warehouse.publish(self._folder, parted, str(batch), partition_by="part")
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The merged table, or only the rows that match the one-column ``keys``."""
-        parts = self._parts()
-        if not parts:
+        """The merged table, or only the rows whose key is in the one-column ``keys``."""
+        if not self.last_batch():
             raise FileNotFoundError(f"Nothing has been merged into {self.warehouse.path(self._folder)}")
-        rows = self.warehouse.read_versions(*parts)
+        parts = self._parts()
         if keys is not None:
-            rows = lookup(rows, keys.distinct(), keys.columns[0], "left_semi")
-        return rows if len(parts) == 1 else self.combine(rows)
+            keys = keys.toDF(self.key)
+            parts = {bucket: parts[bucket] for (bucket,) in keys.select(self._bucket).distinct().collect()}
+        rows = self._stored(parts.values())
+        if keys is not None:
+            rows = lookup(rows, keys.distinct(), self.key, "left_semi")
+        return self.combine(rows) if any(len(paths) > 1 for paths in parts.values()) else rows
 
     def batches(self) -> set[str]:
         """The names of all batches merged so far."""
-        return {version.label.partition(".")[2] for version in self.warehouse.versions(self._folder)}
+        return {version.label for version in self.warehouse.versions(self._folder)}
 
     def last_batch(self) -> str | None:
         """The name of the batch merged last; ``None`` while the table does not exist."""
         version = self.warehouse.current(self._folder)
-        return version.label.partition(".")[2] if version else None
+        return version.label if version else None
+
+    def superseded_parts(self) -> set[str]:
+        """The folders that no later read needs, for a retention job to expire."""
+        versions = self.warehouse.versions(self._folder)
+        written = {f"{version.path}/{name}" for version in versions for name in self.warehouse.partitions(version)}
+        return written.difference(*self._parts().values())
 
     @property
     def _folder(self) -> str:
         return f"merged/{self.name}"
 
-    def _parts(self) -> list[str]:
-        paths = []
+    @property
+    def _layout(self) -> str:
+        """An empty table with the columns, whose label is the number of buckets."""
+        return f"{self._folder}/layout"
+
+    @cached_property
+    def _schema(self) -> StructType:
+        return self.warehouse.read(self._layout).schema
+
+    @cached_property
+    def _bucket(self) -> Column:
+        buckets = int(self.warehouse.current(self._layout).label)
+        return F.pmod(F.xxhash64(F.col(self.key).cast("string")), F.lit(buckets))
+
+    def _parts(self) -> dict[int, list[str]]:
+        """Each bucket's folders, from the newest back to the last whole one."""
+        parts, complete = defaultdict(list), set()
         for version in self.warehouse.versions(self._folder):
-            paths.append(version.path)
-            if version.label.startswith(_WHOLE):
-                break
-        return paths
+            for match in map(_PART.fullmatch, self.warehouse.partitions(version)):
+                if (bucket := int(match[2])) not in complete:
+                    parts[bucket].append(f"{version.path}/{match[0]}")
+                    if match[1] == "whole":
+                        complete.add(bucket)
+        return parts
+
+    def _stored(self, parts: Iterable[list[str]]) -> DataFrame:
+        return self.warehouse.spark.read.schema(self._schema).parquet(*chain.from_iterable(parts))

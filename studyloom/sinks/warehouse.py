@@ -37,6 +37,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._schemas: dict[str, StructType] = {}
+        self._contents: dict[str, list[str]] = {}
 
     def path(self, *parts: str) -> str:
         """A path under the root."""
@@ -81,9 +82,15 @@ class Warehouse:
     def versions(self, table: str) -> Iterator[Version]:
         """The finished versions, newest first."""
         for version in sorted(self._started(table), reverse=True):
-            if folders.is_finished(self.spark, version.path):
+            if version.path in self._contents or folders.is_finished(self.spark, version.path):
                 yield version
 
+    def partitions(self, version: Version) -> list[str]:
+        """The partition folders of a finished version. They never change, so they are listed once."""
+        if version.path not in self._contents:
+            self._contents[version.path] = [name for name in folders.children(self.spark, version.path) if "=" in name]
+        return self._contents[version.path]
+
     def _started(self, table: str) -> list[Version]:
         matches = map(_VERSION_FOLDER.fullmatch, folders.children(self.spark, self.path(table)))
         return [Version(int(match[1]), match[2], self.path(table, match[0])) for match in matches if match]

@@ -20,7 +20,7 @@ def _add_up(figures: DataFrame) -> DataFrame:
 
 
 def _hours(warehouse: Warehouse) -> MergedTable:
-    return MergedTable(warehouse, "feed_health", _add_up)
+    return MergedTable(warehouse, "feed_health", "hour_start", _add_up)
 
 
 def feed_health(warehouse: Warehouse) -> DataFrame:

@@ -65,8 +65,8 @@ def stream_compliance_counts(spark: SparkSession, source: str, settings: Setting
     run = Run(spark, source, settings)
     now = utc_now() if settings.poll_seconds else run.now
     shares = MergedTable.latest_wins(run.warehouse, "protocol_shares", ["protocol_number"], CALL_ORDER)
-    totals = MergedTable(run.warehouse, "compliance_totals", _add_up)
-    listed = stage(protocols.listed_keys(run.landed("protocol_lists"), settings.as_of))
+    totals = MergedTable(run.warehouse, "compliance_totals", "ic", _add_up, buckets=1)
+    listed = stage(protocols.listed_keys(run.landed("protocol_lists"), run.settings.as_of))
 
     def latest_shares(details: DataFrame) -> DataFrame:
         return _share_of_each_call(latest_calls_of(listed, details))
@@ -127,7 +127,7 @@ def stream_status_changes(spark: SparkSession, source: str, settings: Settings =
     recorded after it is corrected or withdrawn.
     """
     run = Run(spark, source, settings)
-    history = MergedTable.distinct_rows(run.warehouse, "status_calls")
+    history = MergedTable.distinct_rows(run.warehouse, "status_calls", "protocol_number")
 
     def stated_statuses(details: DataFrame) -> DataFrame:
         calls = protocols.found_calls(details, ["stated_status"]).withColumnRenamed("stated_status", "new_status")

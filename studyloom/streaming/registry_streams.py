@@ -27,7 +27,7 @@ def _studies(warehouse: Warehouse) -> MergedTable:
 
 
 def _quarantine(warehouse: Warehouse) -> MergedTable:
-    return MergedTable(warehouse, "live_registry_rejects", distinct_calls)
+    return MergedTable(warehouse, "live_registry_rejects", "response_id", distinct_calls)
 
 
 def live_registry(warehouse: Warehouse) -> DataFrame:
@@ -89,7 +89,7 @@ def stream_registry_followups(spark: SparkSession, source: str, settings: Settin
     that lie within a day of its calls.
     """
     run = Run(spark, source, settings)
-    seen = MergedTable.distinct_rows(run.warehouse, "followup_calls")
+    seen = MergedTable.distinct_rows(run.warehouse, "followup_calls", "nct_number")
     fetches = protocols.found_calls(run.stream("protocol_details"), ["nct_number"])
     answered = run.stream("registry_studies").where("http_status = 200")
     lookups = answered.select(*CALL_ORDER, F.col("request_key").alias("nct_number"))

@@ -27,7 +27,7 @@ def _earliest_times(submissions: DataFrame) -> DataFrame:
 
 
 def _queue(warehouse: Warehouse) -> MergedTable:
-    return MergedTable(warehouse, "study_fetch_queue", combine=lambda studies: studies)
+    return MergedTable(warehouse, "study_fetch_queue", "request_key", combine=lambda studies: studies)
 
 
 def study_fetch_queue(warehouse: Warehouse) -> DataFrame:
@@ -41,7 +41,7 @@ def stream_new_studies(spark: SparkSession, source: str, settings: Settings = DE
     Returns when each study was first submitted and landed, and how many initial submissions it has.
     """
     run = Run(spark, source, settings)
-    table = MergedTable(run.warehouse, "initial_submissions", _earliest_times)
+    table = MergedTable(run.warehouse, "initial_submissions", "parent_study_id", _earliest_times)
     initial = irb.initial_submissions(run.stream("irb_submissions")).drop("submission_type")
     new_studies = first_arrivals(initial.select(F.col("parent_study_id").alias("request_key")))
     run_queries(
@@ -61,7 +61,8 @@ def stream_new_studies(spark: SparkSession, source: str, settings: Settings = DE
 
 
 def _episodes(warehouse: Warehouse) -> MergedTable:
-    return MergedTable(warehouse, "safety_episodes", partial(merge_sessions, key="parent_study_id", gap=EPISODE_GAP))
+    key = "parent_study_id"
+    return MergedTable(warehouse, "safety_episodes", key, partial(merge_sessions, key=key, gap=EPISODE_GAP))
 
 
 def safety_episodes(warehouse: Warehouse) -> DataFrame:

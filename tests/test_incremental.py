@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -9,7 +10,7 @@ from studyloom.plans import history, incremental
 from studyloom.reading import attach_views
 from studyloom.sinks.warehouse import Warehouse
 from studyloom.sources.landed import table_path
-from tests.support import assert_matches_sql, at, bag, call, protocol, published
+from tests.support import assert_matches_sql, at, bag, call, protocol, published, study
 
 
 def test_upsert_merges_only_changed_months_and_never_revives(spark, landing, settings):
@@ -44,9 +45,10 @@ def test_sync_goes_on_from_where_it_stopped(spark, small, landing, settings):
     assert add(*first_rows) == {1: "undated", 2: "old", 3: "a"}
     assert add((2, "new", datetime(2024, 3, 1)), (4, "b", newest)) == {1: "undated", 2: "new", 3: "a", 4: "b"}
     last_merge = published(spark, settings, "merged/current_publications")
-    assert bag(last_merge, "pub_id") == Counter([(2,), (3,), (4,)])
+    assert bag(last_merge, "pub_id") == Counter([(1,), (2,), (3,), (4,)])
     assert add((5, "misdated", datetime(2999, 1, 1)))[5] == "misdated"
     assert add((6, "still seen", settings.as_of))[6] == "still seen"
+    assert add((7, "late and undated", None))[7] == "late and undated"
 
 
 def test_a_reader_sees_merged_tables_as_views(spark, landing, settings):
@@ -57,6 +59,20 @@ def test_a_reader_sees_merged_tables_as_views(spark, landing, settings):
     assert bag(reader.table("current_protocols")) == bag(table) and table.count() == 1
 
 
+def test_the_registry_merge_takes_each_call_once_and_else_writes_nothing(spark, landing, settings):
+    def merged():
+        counts = dict(incremental.registry_merge(spark, landing.path, settings).select("nctId", "candidates").collect())
+        return counts, set(Path(settings.target).rglob("*"))
+
+    numbered_early, repeated = call("B", study("B")), call("A", study("A"))
+    landing.add("registry_pages", call("page", {"studies": [study("A"), study("C")]}))
+    landing.add("registry_studies", repeated)
+    assert merged() == merged()
+    landing.add("registry_studies", repeated, numbered_early)
+    assert merged()[0] == {"A": 2, "B": 1, "C": 1}
+    assert bag(published(spark, settings, "merged/merged_registry"), "nctId") == {("B",): 1}
+
+
 def test_reruns_add_nothing(spark, small, settings):
     for job in incremental.registry_merge, history.protocol_history, history.response_archive:
         job(spark, small, settings)
