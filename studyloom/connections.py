@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Any
 
-from studyloom.sources.database import Database, DatabaseTable
+from studyloom.sources.database import Database, DatabaseTable, DatabaseView
 from studyloom.sources.http import Api, Credentials, Endpoint
 
 _SECTIONS = {"apis", "source_database", "reporting_database"}
@@ -57,6 +57,10 @@ def _endpoint(secrets: Mapping[str, str] | None = None, **fields: Any) -> Endpoi
 
 
 def _database(
-    secrets: Mapping[str, str] | None = None, options: Mapping[str, str] | None = None, **fields: Any
+    secrets: Mapping[str, str] | None = None,
+    options: Mapping[str, str] | None = None,
+    views: Mapping[str, Mapping[str, Any]] | None = None,
+    **fields: Any,
 ) -> Database:
-    return Database(options={**(options or {}), **_from_environment(secrets)}, **fields)
+    defined = {name: DatabaseView(**view) for name, view in (views or {}).items()}
+    return Database(options={**(options or {}), **_from_environment(secrets)}, views=defined, **fields)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 _US_DATE = r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
 _ISO_DATE = r"\A(?!0000)\d{4}(-\d{1,2}){0,2}\z"
+_ISO_TIME = r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
+
+UTC_NOW_SQL = "TIMESTAMP_NTZ '1970-01-01' + unix_micros(current_timestamp()) * INTERVAL '0.000001' SECOND"
 
 
 def moment(value: datetime) -> Column:
@@ -18,7 +21,7 @@ def moment(value: datetime) -> Column:
 
 def utc_now() -> Column:
     """The time at which a query runs, as a ``timestamp_ntz`` that holds UTC."""
-    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    return F.expr(UTC_NOW_SQL)
 
 
 def day(value: date) -> Column:
@@ -37,6 +40,24 @@ def iso_date(text: Column | str) -> Column:
     return F.when(F.rlike(text, F.lit(_ISO_DATE)), F.try_to_date(text))
 
 
+def us_date_sql(text: str) -> str:
+    """:func:`us_date` as SQL, for the definition of a view."""
+    return f"if({text} RLIKE r'{_US_DATE}', try_cast(regexp_replace({text}, r'{_US_DATE}', '$3-$1-$2') AS DATE), NULL)"
+
+
+def iso_date_sql(text: str) -> str:
+    """:func:`iso_date` as SQL, for the definition of a view."""
+    return f"if({text} RLIKE r'{_ISO_DATE}', try_to_date({text}), NULL)"
+
+
+def iso_time_in_utc(text: Column) -> Column:
+    """Exactly ``yyyy-MM-ddTHH:mm:ss`` with ``Z``, an offset or neither (UTC), in UTC; anything else gives null."""
+    local = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
+    hours, minutes = (F.substring(text, start, 2).try_cast("int") for start in (21, 24))
+    ahead = F.zeroifnull(60 * hours + minutes) * F.when(F.substring(text, 20, 1) == "-", -1).otherwise(1)
+    return F.timestamp_add("MINUTE", -ahead, local)
+
+
 def iso_parts(text: Column | str) -> Column:
     """How many of year, month and day an ISO date spells out."""
     return F.regexp_count(text, F.lit("-")) + 1

@@ -59,3 +59,15 @@ def union_all(batches: Iterable[DataFrame]) -> DataFrame:
 def literal_rows(spark: SparkSession, column: str, texts: Iterable[str]) -> DataFrame:
     """A few texts from the code or the settings as a one-column DataFrame, built without Python workers."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(texts)).cast("array<string>")).alias(column))
+
+
+def with_tables(query: str, **sources: str) -> str:
+    """SQL for a ``query`` in which each keyword names the table or view that is its value."""
+    return "WITH " + ", ".join(f"{name} AS (SELECT * FROM {source})" for name, source in sources.items()) + f"\n{query}"
+
+
+def query_over(query: str, **tables: DataFrame) -> DataFrame:
+    """The result of a SQL ``query`` in which each keyword names the DataFrame that is its value."""
+    literal = query.replace("{", "{{").replace("}", "}}")
+    spark = next(iter(tables.values())).sparkSession
+    return spark.sql(with_tables(literal, **{name: f"{{{name}}}" for name in tables}), **tables)

@@ -10,7 +10,7 @@ from studyloom.plans.compliance_counts import (
     COUNTS,
     PROTOCOL_COLUMNS,
     is_interventional,
-    protocol_flags,
+    with_protocol_counts,
     with_registry_counts,
 )
 from studyloom.plans.views import VIEWS, publish_views
@@ -24,20 +24,25 @@ def compliance_summary(spark: SparkSession, source: str, settings: Settings = DE
     Loads the protocol and registry tables and returns the view over them, evaluated at the run's time. A
     protocol counts once per principal investigator.
     """
-    return _reporting_view(Run(spark, source, settings), "compliance_summary")
+    run = Run(spark, source, settings)
+    return _reporting_view(run, "compliance_summary", reload=not settings.reuse_published)
 
 
 def last_updated_time(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """When the published registry table was loaded, read from the table itself; no row if it is empty."""
-    return _reporting_view(Run(spark, source, settings), "last_updated_time")
+    """When the published registry table was loaded, read from the table itself; no row if it is empty.
 
+    Asking changes nothing: only a warehouse without that table is loaded first.
+    """
+    return _reporting_view(Run(spark, source, settings), "last_updated_time", reload=False)
 
-def _reporting_view(run: Run, name: str) -> DataFrame:
-    if run.settings.reuse_published:
-        publish_views(run, VIEWS[name].tables)
+
+def _reporting_view(run: Run, name: str, reload: bool) -> DataFrame:
+    if reload or not (run.settings.reuse_published or all(map(run.warehouse.current, VIEWS[name].tables))):
+        for table, load in ("protocol_table", loads.load_protocols), ("registry_table", loads.load_registry):
+            if reload or not run.warehouse.current(table):
+                load(run)
     else:
-        loads.load_protocols(run)
-        loads.load_registry(run)
+        publish_views(run, VIEWS[name].tables)
     # Not by name: another job in the same session may have pointed that at its own warehouse.
     return VIEWS[name].over(run.warehouse, run.now)
 
@@ -50,8 +55,8 @@ def compliance_study_detail(spark: SparkSession, source: str, settings: Settings
     """
     run = Run(spark, source, settings)
     protocols, registry = inputs.protocol_and_registry_rows(run, *PROTOCOL_COLUMNS, "pis")
-    per_pi = {name: flag * F.size("pis") for name, flag in protocol_flags(run.now).items()}
-    shares = with_registry_counts(protocols.where(is_interventional()).withColumns(per_pi), registry)
+    counted = with_protocol_counts(protocols.where(is_interventional()), run.now, times=F.size("pis"))
+    shares = with_registry_counts(counted, registry)
     return shares.select("protocol_number", F.col("accrual_inst").alias("ic"), "registry_rows", *COUNTS)
 
 
@@ -63,8 +68,8 @@ def compliance_rollup(spark: SparkSession, source: str, settings: Settings = DEF
     """
     run = Run(spark, source, settings)
     protocols, registry = inputs.protocol_and_registry_rows(run, *PROTOCOL_COLUMNS, "research_phase")
-    flagged = protocols.where(is_interventional()).withColumns(protocol_flags(run.now, blank_is_earliest=False))
-    shares = with_registry_counts(flagged, registry, blank_is_earliest=False).withColumnRenamed("accrual_inst", "ic")
+    counted = with_protocol_counts(protocols.where(is_interventional()), run.now, F.lit(1), blank_is_earliest=False)
+    shares = with_registry_counts(counted, registry, blank_is_earliest=False).withColumnRenamed("accrual_inst", "ic")
     grain = F.when(F.grouping("ic") == 1, "total").when(F.grouping("research_phase") == 1, "institute")
     return (
         shares.rollup("ic", "research_phase")

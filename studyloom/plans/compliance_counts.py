@@ -17,18 +17,19 @@ and, once *due* has passed, for each of its registry rows towards
 - ``results_submit_in_time_count``: if *first* or *last* is before *rdue*.
 
 None reads the date on which results were submitted; ``results_reporting_status`` does.
+
+The conditions are SQL text, so that one definition serves the jobs and the view that is stored in the catalog.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyloom.functions.dates import a_year_after, day, iso_date, us_date
-from studyloom.operators.relational import lookup
+from studyloom.functions.dates import iso_date_sql, us_date_sql
+from studyloom.operators.relational import lookup, query_over
 
 PROTOCOL_COUNTS = ("protocol_count", "require_results_protocol_count", "completed_protocol_count")
 REGISTRY_COUNTS = (
@@ -41,24 +42,37 @@ REGISTRY_COUNTS = (
 COUNTS = (*PROTOCOL_COUNTS, *REGISTRY_COUNTS)
 PROTOCOL_COLUMNS = ("accrual_inst", "study_type", "tracker_accrual_status", "primary_completion_date")
 
+_IS_INTERVENTIONAL = "study_type <=> 'Interventional'"
+_REQUIRES_RESULTS = "NOT tracker_accrual_status <=> 'Withdrawn'"
+
+# Pairs of protocol row and registry row are counted by multiplying the two sides, never by listing them.
+_PAIRS = {
+    name: f"{'recent' if name == 'within_one_year_count' else 'completed_protocol_count'} * zeroifnull({name})"
+    for name in REGISTRY_COUNTS
+}
+
 
 def is_interventional() -> Column:
     """Whether a protocol is a trial."""
-    return F.col("study_type").eqNullSafe("Interventional")
+    return F.expr(_IS_INTERVENTIONAL)
 
 
 def requires_results() -> Column:
     """Whether a trial must report results; an unknown status does not excuse it."""
-    return ~F.col("tracker_accrual_status").eqNullSafe("Withdrawn")
+    return F.expr(_REQUIRES_RESULTS)
+
+
+def _date(name: str, parse: Callable[[str], str], blank_is_earliest: bool) -> str:
+    return f"if({name} = '', DATE '0001-01-01', {parse(name)})" if blank_is_earliest else parse(name)
 
 
-def _date(name: str, parse: Callable[[str], Column], blank_is_earliest: bool) -> Column:
-    return F.when(F.col(name) == "", day(date.min)).otherwise(parse(name)) if blank_is_earliest else parse(name)
+def _due(blank_is_earliest: bool) -> str:
+    return _date("primary_completion_date", us_date_sql, blank_is_earliest)
 
 
-def completion_date(blank_is_earliest: bool = True) -> Column:
+def completion_date() -> Column:
     """A protocol's primary completion date as the report reads it."""
-    return _date("primary_completion_date", us_date, blank_is_earliest)
+    return F.expr(_due(blank_is_earliest=True))
 
 
 def has_passed(due: Column, now: Column) -> Column:
@@ -66,62 +80,73 @@ def has_passed(due: Column, now: Column) -> Column:
     return now > due.cast("timestamp_ntz")
 
 
-def _one_if(condition: Column) -> Column:
-    return condition.eqNullSafe(True).cast("bigint")
+def _flags() -> dict[str, str]:
+    done = "now > CAST(due AS TIMESTAMP_NTZ)"
+    conditions = "true", _REQUIRES_RESULTS, done, f"{done} AND now < CAST(add_months(due, 12) AS TIMESTAMP_NTZ)"
+    return {name: f"if({condition}, 1L, 0L)" for name, condition in zip((*PROTOCOL_COUNTS, "recent"), conditions)}
 
 
-def protocol_flags(now: Column, blank_is_earliest: bool = True) -> dict[str, Column]:
-    """0 or 1 for the three counts that need no registry, and for ``recent``: completed under a year ago."""
-    due = completion_date(blank_is_earliest)
-    done = has_passed(due, now)
-    conditions = F.lit(True), requires_results(), done, done & (now < a_year_after(due).cast("timestamp_ntz"))
-    return dict(zip((*PROTOCOL_COUNTS, "recent"), map(_one_if, conditions)))
+def with_protocol_counts(trials: DataFrame, now: Column, times: Column, blank_is_earliest: bool = True) -> DataFrame:
+    """Add the three counts that need no registry, and ``recent`` (completed under a year ago), each 0 or ``times``."""
+    dated = trials.withColumns({"due": F.expr(_due(blank_is_earliest)), "now": now})
+    return dated.withColumns({name: F.expr(flag) * times for name, flag in _flags().items()}).drop("due", "now")
 
 
-def _registry_totals(registry: DataFrame, blank_is_earliest: bool) -> DataFrame:
-    """Per registry number, its rows and how many of them meet each condition."""
-    texts = {"first": "firstSubmitDate", "last": "lastUpdateSubmitDate", "rdue": "primaryCompletionDate"}
-    dated = registry.withColumns({name: _date(text, iso_date, blank_is_earliest) for name, text in texts.items()})
-    first_text, last_text, deadline = F.col(texts["first"]), F.col(texts["last"]), a_year_after("rdue")
+def _registry_totals(blank_is_earliest: bool) -> str:
+    """Per number of ``registry_table``, its rows and how many of them meet each condition."""
+    texts = {"first_day": "firstSubmitDate", "last_day": "lastUpdateSubmitDate", "rdue": "primaryCompletionDate"}
+    dates = (f"{_date(text, iso_date_sql, blank_is_earliest)} AS {name}" for name, text in texts.items())
     conditions = (
-        F.greatest("first", "last") > deadline,
-        F.col("first") > deadline,
-        (first_text == "") & (last_text == ""),
-        (first_text != "") | (last_text != ""),
-        F.least("first", "last") < F.col("rdue"),
+        "greatest(first_day, last_day) > add_months(rdue, 12)",
+        "first_day > add_months(rdue, 12)",
+        "firstSubmitDate = '' AND lastUpdateSubmitDate = ''",
+        "firstSubmitDate != '' OR lastUpdateSubmitDate != ''",
+        "least(first_day, last_day) < rdue",
     )
-    return dated.groupBy(F.col("nctId").alias("nct_number")).agg(
-        F.count("*").alias("registry_rows"),
-        *[F.count_if(condition).alias(name) for name, condition in zip(REGISTRY_COUNTS, conditions)],
-    )
-
+    counts = (f"count_if({condition}) AS {name}" for name, condition in zip(REGISTRY_COUNTS, conditions))
+    return f"""
+        SELECT nctId AS nct_number, count(*) AS registry_rows, {", ".join(counts)}
+        FROM (SELECT *, {", ".join(dates)} FROM registry_table)
+        GROUP BY nctId
+    """
 
-def with_registry_counts(flagged: DataFrame, registry: DataFrame, blank_is_earliest: bool = True) -> DataFrame:
-    """Add ``registry_rows`` and the five registry counts to rows that hold (sums of) :func:`protocol_flags`.
 
-    Pairs of protocol row and registry row are counted by multiplying the two sides, never by listing them.
-    """
-    eligible = {**dict.fromkeys(REGISTRY_COUNTS, "completed_protocol_count"), "within_one_year_count": "recent"}
-    pairs = {name: F.col(rows) * F.zeroifnull(name) for name, rows in eligible.items()}
-    matched = lookup(flagged, _registry_totals(registry, blank_is_earliest), "nct_number")
+def with_registry_counts(counted: DataFrame, registry: DataFrame, blank_is_earliest: bool = True) -> DataFrame:
+    """Add ``registry_rows`` and the five registry counts to the result of :func:`with_protocol_counts`."""
+    matched = lookup(counted, query_over(_registry_totals(blank_is_earliest), registry_table=registry), "nct_number")
+    pairs = {name: F.expr(product) for name, product in _PAIRS.items()}
     return matched.withColumns({"registry_rows": F.zeroifnull("registry_rows"), **pairs})
 
 
-def summarize(protocol_table: DataFrame, registry: DataFrame, now: Column, blank_is_earliest: bool = True) -> DataFrame:
-    """The compliance report: one row per institute, ascending, counting each row of ``protocol_table``.
+def summary_query(blank_is_earliest: bool = True) -> str:
+    """The report over ``protocol_table``, ``registry_table`` and ``report_clock``, whose one row holds ``now``.
 
-    A blank date is the earliest possible day, or with ``blank_is_earliest=False`` unknown. Except for
-    ``protocol_count``, a count shows as null when it is zero or the institute is null.
+    It has one row per institute, ascending, and counts each row of the protocol table. A blank date is the earliest
+    possible day, or with ``blank_is_earliest=False`` unknown. Except for ``protocol_count``, a count shows as null
+    when it is zero or the institute is null.
     """
-    flags = protocol_flags(now, blank_is_earliest)
-    per_number = (
-        protocol_table.where(is_interventional())
-        .groupBy(F.col("accrual_inst").alias("ic"), "nct_number")
-        .agg(*[F.sum(flag).alias(name) for name, flag in flags.items()])
-    )
-    totals = with_registry_counts(per_number, registry, blank_is_earliest).groupBy("ic")
-    has_institute = F.isnotnull("ic")
-    return totals.agg(
-        F.sum("protocol_count").alias("protocol_count"),
-        *[F.when(has_institute, F.nullifzero(F.sum(name))).alias(name) for name in COUNTS[1:]],
-    ).orderBy(F.asc_nulls_last("ic"))
+    flags = (f"sum({flag}) AS {name}" for name, flag in _flags().items())
+    totals = (f"if(ic IS NULL, NULL, nullifzero(sum({_PAIRS.get(name, name)}))) AS {name}" for name in COUNTS[1:])
+    return f"""
+        SELECT ic, sum(protocol_count) AS protocol_count, {", ".join(totals)}
+        FROM (
+            SELECT accrual_inst AS ic, nct_number, {", ".join(flags)}
+            FROM (SELECT *, {_due(blank_is_earliest)} AS due, (SELECT now FROM report_clock) AS now FROM protocol_table)
+            WHERE {_IS_INTERVENTIONAL}
+            GROUP BY accrual_inst, nct_number
+        ) AS trials
+        LEFT JOIN ({_registry_totals(blank_is_earliest)}) AS entries USING (nct_number)
+        GROUP BY ic
+        ORDER BY ic NULLS LAST
+    """
+
+
+def clock_at(spark: SparkSession, now: Column) -> DataFrame:
+    """A ``report_clock`` that shows ``now``."""
+    return spark.sql("SELECT 1").select(now.alias("now"))
+
+
+def summarize(protocol_table: DataFrame, registry: DataFrame, now: Column, blank_is_earliest: bool = True) -> DataFrame:
+    """The result of :func:`summary_query` for the given tables and time."""
+    tables = {"protocol_table": protocol_table, "registry_table": registry}
+    return query_over(summary_query(blank_is_earliest), **tables, report_clock=clock_at(registry.sparkSession, now))

@@ -2,42 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
+from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from studyloom.feeds import protocols
-from studyloom.plans.compliance_counts import summarize
+from studyloom.functions.dates import UTC_NOW_SQL
+from studyloom.operators.relational import query_over, with_tables
+from studyloom.operators.staging import stage
+from studyloom.plans.compliance_counts import clock_at, summary_query
 from studyloom.run import Run
 from studyloom.sinks.database import replace_table
 from studyloom.sinks.warehouse import Warehouse
 
 
 class View(NamedTuple):
-    """A reporting view. ``build`` gets the ``tables`` it reads, then the current time."""
+    """A reporting view: a SQL ``query`` over its ``tables`` and ``report_clock``, whose one row holds ``now``."""
 
     tables: tuple[str, ...]
-    build: Callable[..., DataFrame]
+    query: str
 
     def over(self, warehouse: Warehouse, now: Column) -> DataFrame:
         """The view over the current versions of its tables."""
-        return self.build(*map(warehouse.read, self.tables), now)
+        tables = {table: warehouse.read(table) for table in self.tables}
+        return query_over(self.query, **tables, report_clock=clock_at(warehouse.spark, now))
 
-
-def _last_load_time(registry: DataFrame, _now: Column) -> DataFrame:
-    return registry.select(F.max("TimeStamp").alias("TimeStamp")).dropna()
-
-
-def _results_fields(extended: DataFrame, _now: Column) -> DataFrame:
-    return extended.select("protocol_number", "nct_number", *protocols.RESULTS_COLUMNS).distinct()
+    def definition(self, schema: str) -> str:
+        """The view as SQL over the lasting names in a catalog schema."""
+        return with_tables(self.query, **{name: f"{schema}.{name}" for name in (*self.tables, "report_clock")})
 
 
 VIEWS = {
-    "compliance_summary": View(("protocol_table", "registry_table"), summarize),
-    "last_updated_time": View(("registry_table",), _last_load_time),
-    "protocol_results_fields": View(("protocol_table_extended",), _results_fields),
+    "compliance_summary": View(("protocol_table", "registry_table"), summary_query()),
+    "last_updated_time": View(
+        ("registry_table",), "SELECT max(`TimeStamp`) AS `TimeStamp` FROM registry_table HAVING count(*) > 0"
+    ),
+    "protocol_results_fields": View(
+        ("protocol_table_extended",),
+        f"SELECT DISTINCT protocol_number, nct_number, {', '.join(protocols.RESULTS_COLUMNS)} "
+        "FROM protocol_table_extended",
+    ),
 }
 
 
@@ -59,16 +65,24 @@ def refresh_views(warehouse: Warehouse, changed: Collection[str], now: Column) -
 def publish_views(run: Run, changed: Collection[str]) -> None:
     """Show the ``changed`` tables' new versions in the session, the catalog and the reporting database.
 
-    Outside the session a reporting view is a table of its rows at the run's time, replaced with every load.
+    In the catalog a reporting view is a stored query, which reads the clock whenever it is read. The reporting
+    database gets a table of its rows at the run's time, unless it defines a view of that name itself.
     """
     warehouse, schema, database = run.warehouse, run.settings.catalog_schema, run.settings.reporting_database
     reports = refresh_views(warehouse, changed, run.now)
-    if schema or database:
-        reports = {name: warehouse.publish(name, rows, run.label) for name, rows in reports.items()}
     if database:
-        for name, rows in reports.items():
-            replace_table(rows, database, name)
+        for name in reports.keys() - database.views.keys():
+            replace_table(stage(reports[name]), database, name)
     if schema:
-        for name in (*changed, *reports):
-            path = warehouse.current(name).path.replace("`", "``")
-            run.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM parquet.`{path}`")
+        for table in changed:
+            path = warehouse.current(table).path.replace("`", "``")
+            run.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{table} AS SELECT * FROM parquet.`{path}`")
+        for name in reports:
+            run.spark.sql(f"CREATE VIEW IF NOT EXISTS {schema}.report_clock AS SELECT {UTC_NOW_SQL} AS now")
+            run.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {VIEWS[name].definition(schema)}")
+
+
+def set_report_clock(spark: SparkSession, schema: str, pinned: datetime | None) -> None:
+    """Pin the time, in UTC, that a catalog schema's reports read for all their readers; ``None`` lets it run again."""
+    now = f"TIMESTAMP_NTZ '{pinned.isoformat(sep=' ')}'" if pinned else UTC_NOW_SQL
+    spark.sql(f"CREATE OR REPLACE VIEW {schema}.report_clock AS SELECT {now} AS now")

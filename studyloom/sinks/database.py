@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Collection, Iterator
+from contextlib import closing, contextmanager
+from threading import Lock
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,24 +17,53 @@ _ATTEMPTS = 3
 # How many tasks write at once, unless the database's options set numPartitions.
 _CONNECTIONS = 8
 
+# Tables that load side by side may share a view, so they are swapped in one at a time.
+_swapping = Lock()
+
 
 def replace_table(rows: DataFrame, database: Database, table: str) -> None:
     """Replace a database table, rows and schema. Variants are written as JSON text.
 
-    The rows go into ``<table>_loading``, which then takes the table's place, so a failed write leaves the old
-    table as it is. With the connector's ``truncate`` option the table is emptied and filled in place instead,
-    which keeps the views and grants that depend on it. ``rows`` is read more than once; pass a stored table.
+    The rows go into ``<table>_loading``, so a failed write leaves the old table as it is. One transaction then drops
+    the database's ``views`` that depend on the table, swaps it, and creates them again. With the connector's
+    ``truncate`` option the table is emptied and filled in place instead, which keeps grants and undeclared views but
+    shows readers a half-filled table. ``rows`` is read more than once; pass a stored table.
     """
     rows = rows.withColumns({name: F.to_json(f"`{name}`") for name, kind in rows.dtypes if kind == "variant"})
     if database.options.get("truncate") == "true":
         _fill(rows, database, table)
         return
-    loading = f"{table}_loading"
-    _fill(rows, database, loading)
-    # Not every database has DROP TABLE IF EXISTS, so a first load makes an empty table to drop.
-    rows.limit(0).write.jdbc(database.url, table, mode="ignore", properties=database.properties)
+    _fill(rows, database, f"{table}_loading")
+    with _swapping, _transaction(rows.sparkSession, database) as connection:
+        for statement in _swap_statements(database, table, _existing_names(connection)):
+            connection.createStatement().execute(statement)
+
+
+def _swap_statements(database: Database, table: str, existing: Collection[str]) -> Iterator[str]:
+    """Drop from the outermost view inwards, rename, and create every dependent view whose sources all exist."""
+    dependent: list[str] = []
+    for name, view in database.views.items():
+        if {table, *dependent}.intersection(view.reads):
+            dependent.append(name)
+    yield from (f"DROP VIEW {name}" for name in reversed(dependent) if name.lower() in existing)
+    if table.lower() in existing:
+        yield f"DROP TABLE {table}"
     rename = "RENAME TABLE {} TO {}" if database.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
-    _in_one_transaction(rows.sparkSession, database, f"DROP TABLE {table}", rename.format(loading, table))
+    yield rename.format(f"{table}_loading", table)
+    present = {*existing, table.lower()}
+    for name in dependent:
+        if present.issuperset(map(str.lower, database.views[name].reads)):
+            present.add(name.lower())
+            yield f"CREATE VIEW {name} AS {database.views[name].query}"
+
+
+def _existing_names(connection: JavaObject) -> set[str]:
+    """The tables and views of the connection's schema, in lower case."""
+    names = set()
+    with closing(connection.getMetaData().getTables(connection.getCatalog(), connection.getSchema(), "%", None)) as row:
+        while row.next():
+            names.add(row.getString("TABLE_NAME").lower())
+    return names
 
 
 def _fill(rows: DataFrame, database: Database, table: str) -> None:
@@ -50,15 +82,15 @@ def _fill(rows: DataFrame, database: Database, table: str) -> None:
     raise RuntimeError(f"{table} holds {written} rows instead of {expected} after {_ATTEMPTS} attempts")
 
 
-def _in_one_transaction(spark: SparkSession, database: Database, *statements: str) -> None:
+@contextmanager
+def _transaction(spark: SparkSession, database: Database) -> Iterator[JavaObject]:
     login = spark._jvm.java.util.Properties()
     for name, value in database.options.items():
         login.setProperty(name, value)
     with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url, login)) as connection:
         connection.setAutoCommit(False)
         try:
-            for statement in statements:
-                connection.createStatement().execute(statement)
+            yield connection
             connection.commit()
         except Exception:
             connection.rollback()

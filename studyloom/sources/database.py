@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise, product
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 
+@dataclass(frozen=True)
+class DatabaseView:
+    """A view's ``query``, in the database's own SQL, and the tables and views that it ``reads``."""
+
+    query: str
+    reads: Collection[str]
+
+
 @dataclass(frozen=True)
 class Database:
     """Connection settings. They go to the database only and are never stored or printed.
@@ -17,11 +25,13 @@ class Database:
         url: The JDBC URL.
         options: Connector options such as ``user``, ``password`` or ``fetchsize``.
         quote: The character that this database puts on both sides of a column name.
+        views: The views to keep over the tables that loads replace, each after those it reads.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     quote: str = '"'
+    views: Mapping[str, DatabaseView] = field(default_factory=dict)
 
     @property
     def properties(self) -> dict[str, str]:

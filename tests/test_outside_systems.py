@@ -1,12 +1,13 @@
 """A full load that reads from a relational database and publishes to one, and to Spark's catalog."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 
 from studyloom.feeds import irb, reviews
 from studyloom.plans import incremental, loads, nightly
+from studyloom.plans.views import set_report_clock
 from studyloom.run import Run
 from studyloom.sinks.database import replace_table
 from studyloom.sources.database import DatabaseTable
@@ -61,4 +62,10 @@ def test_catalog_names_follow_the_newest_load_in_any_session(spark, small, setti
         assert reader.table("studies.last_updated_time").collect() == [(load.as_of,)]
         assert reader.table("studies.registry_table").first().TimeStamp == load.as_of
     assert_matches_sql("protocol_table", small, reader.table("studies.protocol_table").toArrow())
+    (now,) = reader.table("studies.report_clock").first()
+    assert abs(now.replace(tzinfo=timezone.utc) - datetime.now(timezone.utc)) < timedelta(minutes=5)
+    completed = "SELECT sum(completed_protocol_count) FROM studies.compliance_summary"
+    by_now = reader.sql(completed).first()
+    set_report_clock(spark, "studies", first.as_of)
+    assert reader.sql(completed).first() < by_now
     assert_matches_sql("compliance_summary", small, reader.table("studies.compliance_summary").toArrow())

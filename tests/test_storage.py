@@ -18,7 +18,7 @@ from studyloom.sinks.csv_backup import restore_backup, write_backup
 from studyloom.sinks.database import replace_table
 from studyloom.sinks.merged_table import MergedTable
 from studyloom.sinks.warehouse import Warehouse
-from studyloom.sources.database import Database, read_table
+from studyloom.sources.database import Database, DatabaseView, read_table
 from tests.support import bag
 
 LONG_TEXT = "x" * 40_000
@@ -45,8 +45,12 @@ def test_an_unpublished_table_cannot_be_read(warehouse):
         warehouse.read("t")
 
 
+def add_up(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+
 def test_merged_table_counts_each_batch_once_across_rewrites(spark, warehouse):
-    table = MergedTable(warehouse, "sums", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), rewrite_every=3)
+    table = MergedTable(warehouse, "sums", "id", add_up, rewrite_every=3, buckets=1)
     for batch in 0, 1, 1, 2, 3, 3, 4:
         table.merge(spark.range(batch + 1).withColumn("n", F.lit(1)), batch)
     assert dict(table.read().collect()) == {0: 5, 1: 4, 2: 3, 3: 2, 4: 1}
@@ -54,6 +58,18 @@ def test_merged_table_counts_each_batch_once_across_rewrites(spark, warehouse):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_a_batch_of_one_key_reads_and_rewrites_one_bucket(spark, warehouse):
+    MergedTable(warehouse, "sums", "id", add_up, buckets=5).merge(spark.range(100).withColumn("n", F.lit(1)), "all")
+    reopened = MergedTable(Warehouse(spark, warehouse.root), "sums", "id", add_up, rewrite_every=3)
+    at_first, one_key = set(reopened.read().inputFiles()), spark.range(7, 8)
+    for batch in range(4):
+        reopened.merge(one_key.withColumn("n", F.lit(1)), batch)
+    assert dict(reopened.read().collect()) == dict.fromkeys(range(100), 1) | {7: 5}
+    assert (len(at_first), len(at_first & set(reopened.read().inputFiles()))) == (5, 4)
+    assert len({Path(file).parent.name.split("-")[1] for file in reopened.read(one_key).inputFiles()}) == 1
+    assert len(reopened.superseded_parts()) == 3
+
+
 def test_backup_round_trip_and_rerun(spark, tmp_path):
     rows = spark.createDataFrame(
         [(place, datetime(2024, 3, 10, 2, 30, 0, 5), text, text, None) for place, text in enumerate(AWKWARD_TEXTS)],
@@ -109,6 +125,21 @@ def test_a_failed_database_write_leaves_the_old_table(spark, database):
     assert bag(read_table(spark, database, "t", {"id": 2})) == bag(spark.range(3))
 
 
+def test_a_table_gets_a_new_schema_under_its_views(spark, database):
+    views = {
+        "inner_view": DatabaseView("SELECT * FROM t", ["t"]),
+        "outer_view": DatabaseView('SELECT * FROM inner_view WHERE "id" IN (SELECT "id" FROM u)', ["inner_view", "u"]),
+    }
+    database = replace(database, views=views)
+    replace_table(spark.range(9), database, "t")
+    replace_table(spark.range(1, 5), database, "u")
+    replace_table(spark.range(2).withColumn("added", F.lit(7)), database, "t")
+    assert read_table(spark, database, "outer_view", {"id": 1}).collect() == [(1, 7)]
+    with pytest.raises(Exception, match="'id'"):
+        replace_table(spark.range(2).toDF("breaks_the_view"), database, "t")
+    assert read_table(spark, database, "outer_view", {"id": 1}).collect() == [(1, 7)]
+
+
 def test_truncating_keeps_the_database_table_itself(spark, database):
     replace_table(spark.createDataFrame([(7, 1), (8, 2)], "id bigint, note int"), database, "t")
     replace_table(spark.range(1), replace(database, options={"truncate": "true"}), "t")
