@@ -95,21 +95,19 @@ def enrollment_reconciliation(spark: SparkSession, source: str, settings: Settin
 def accrual_forecast(spark: SparkSession, source: str, settings: Settings = DEFAULTS, min_days: int = 30) -> DataFrame:
     """How fast each open protocol below its target is enrolling, and when it would reach the target at that pace.
 
-    The pace is taken between the first and the last call that gave a count, if they lie ``min_days`` apart.
-    A protocol that gained nobody in that time is ``stalled`` and has no ``days_to_target``.
+    The protocols are those of the protocol table. The pace is taken between the first and the last call that gave a
+    count, if they lie ``min_days`` apart. One that gained nobody in that time is ``stalled`` and has no
+    ``days_to_target``.
     """
-    columns = "accrual_inst", "tracker_accrual_status", "currentEnrollment", "plannedEnrollment"
-    calls = found_calls(Run(spark, source, settings).landed("protocol_details"), columns)
+    run = Run(spark, source, settings)
+    loaded = inputs.protocol_rows(run, "accrual_inst", "tracker_accrual_status", "plannedEnrollment")
+    calls = found_calls(run.landed("protocol_details"), ["currentEnrollment"])
     count = F.when(F.isnotnull("currentEnrollment"), F.struct(*CALL_ORDER, "currentEnrollment"))
-    spans = calls.groupBy("protocol_number").agg(
-        F.min(count).alias("first"),
-        F.max(count).alias("last"),
-        F.max_by(F.struct(*columns), F.struct(*CALL_ORDER)).alias("now"),
-    )
+    spans = calls.groupBy("protocol_number").agg(F.min(count).alias("first"), F.max(count).alias("last"))
     enrolled, planned, gained, days = F.col("enrolled"), F.col("planned"), F.col("gained"), F.col("days_observed")
     return (
-        spans.select("*", "now.*")
-        .where(is_open())
+        loaded.where(is_open())
+        .join(spans, "protocol_number")
         .select(
             "protocol_number",
             F.col("accrual_inst").alias("ic"),

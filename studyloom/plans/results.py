@@ -27,26 +27,30 @@ def _first_results(registry: DataFrame) -> DataFrame:
     )
 
 
-def trial_standings(run: Run, *columns: str) -> DataFrame:
-    """The rows of :func:`results_reporting_status`, with further protocol ``columns``."""
-    protocols, registry = inputs.protocol_and_registry_rows(run, *PROTOCOL_COLUMNS, *columns)
-    trials = protocols.where(is_interventional() & requires_results())
+def with_standing(protocols: DataFrame, registry: DataFrame, today: Column) -> DataFrame:
+    """Add each protocol's ``registry_rows``, ``deadline``, ``results_date`` and the ``standing`` of a trial like it."""
     deadline, results = F.col("deadline"), F.col("results_date")
     standing = (
         F.when(F.isnull("registry_rows"), "unregistered")
         .when(deadline.isNull(), "no_deadline")
         .when(results <= deadline, "on_time")
         .when(results > deadline, "late")
-        .when(deadline < run.today, "overdue")
+        .when(deadline < today, "overdue")
         .otherwise("pending")
     )
-    days_late = F.when(F.col("standing").isin("late", "overdue"), F.datediff(F.coalesce(results, run.today), deadline))
-    return (
-        lookup(trials, _first_results(registry), "nct_number")
-        .withColumns({"ic": F.col("accrual_inst"), "deadline": a_year_after(us_date("primary_completion_date"))})
-        .withColumn("standing", standing)
-        .withColumn("days_late", days_late)
-        .select("protocol_number", "ic", "nct_number", "deadline", "results_date", "standing", "days_late", *columns)
+    matched = lookup(protocols, _first_results(registry), "nct_number")
+    dated = matched.withColumn("deadline", a_year_after(us_date("primary_completion_date")))
+    return dated.withColumn("standing", standing)
+
+
+def trial_standings(run: Run, *columns: str) -> DataFrame:
+    """The rows of :func:`results_reporting_status`, with further protocol ``columns``."""
+    protocols, registry = inputs.protocol_and_registry_rows(run, *PROTOCOL_COLUMNS, *columns)
+    trials = with_standing(protocols.where(is_interventional() & requires_results()), registry, run.today)
+    delay = F.datediff(F.coalesce("results_date", run.today), "deadline")
+    days_late = F.when(F.col("standing").isin("late", "overdue"), delay)
+    return trials.withColumns({"ic": F.col("accrual_inst"), "days_late": days_late}).select(
+        "protocol_number", "ic", "nct_number", "deadline", "results_date", "standing", "days_late", *columns
     )
 
 
@@ -72,7 +76,7 @@ def results_backlog_by_month(spark: SparkSession, source: str, settings: Setting
     ``overdue_change`` is against the month before.
     """
     run = Run(spark, source, settings)
-    first_month = day(date(settings.as_of.year - LIST_YEARS + 1, 1, 1))
+    first_month = day(date(run.settings.as_of.year - LIST_YEARS + 1, 1, 1))
     months = F.sequence(first_month, run.today, F.expr("INTERVAL 1 MONTH"))
     # Trials are counted per pair of months before the calendar is applied; all earlier months act alike.
     due_in, reported_in = (
@@ -98,11 +102,14 @@ def results_reminders(spark: SparkSession, source: str, settings: Settings = DEF
     """For each principal investigator, their trials whose results are overdue or fall due within 90 days.
 
     One row per name, ready to be mailed: ``protocol_numbers`` lists the trials by deadline, separated by commas.
+    That text grows with a name's trials, so one row per name and trial is published as ``results_reminder_items``.
     """
     run = Run(spark, source, settings)
     is_overdue = F.col("standing") == "overdue"
     is_due_soon = (F.col("standing") == "pending") & (F.col("deadline") <= F.date_add(run.today, REMINDER_DAYS))
-    trials = trial_standings(run, "pis").where(is_overdue | is_due_soon).select("*", F.inline("pis"))
+    trials = trial_standings(run, "pis").where(is_overdue | is_due_soon)
+    items = trials.select(F.inline("pis"), "protocol_number", "deadline", "standing")
+    trials = run.warehouse.publish("results_reminder_items", items)
     # Numbers are sorted and joined per deadline first, so a person's row is put together from one text per day.
     per_day = trials.groupBy(*NAME_PARTS, "deadline").agg(
         F.count_if(is_overdue).alias("overdue"),

@@ -2,15 +2,16 @@
 
 from collections import Counter
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
 
-from studyloom.feeds import catalog, irb
+from studyloom import clock
+from studyloom.feeds import catalog, irb, protocols
 from studyloom.jobs import all_jobs
 from studyloom.operators.relational import literal_rows
-from studyloom.plans import documents, loads, monitoring, nightly, transfers
+from studyloom.plans import compliance, documents, enrollment, loads, monitoring, nightly, transfers
 from studyloom.reading import attach_views
 from studyloom.run import Run
 from studyloom.sinks.warehouse import Warehouse
@@ -172,3 +173,39 @@ def test_reports_can_work_from_the_published_tables_alone(spark, small, settings
     ):
         result = jobs[report](spark, "no landing zone", replace(settings, reuse_published=True))
         assert_matches_sql(report, small, result.toArrow())
+
+
+def test_a_plain_call_is_stamped_with_the_current_time(spark, small, monkeypatch):
+    monkeypatch.setattr(clock, "_pinned", None)
+    stamp = loads.report_table(spark, small).first().TimeStamp
+    assert abs(stamp.replace(tzinfo=timezone.utc) - datetime.now(timezone.utc)) < timedelta(minutes=5)
+
+
+def test_asking_for_the_last_load_changes_nothing(spark, small, settings):
+    first = compliance.last_updated_time(spark, small, settings).collect()
+    files, later = set(Path(settings.target).rglob("*")), replace(settings, as_of=settings.as_of + timedelta(days=1))
+    assert compliance.last_updated_time(spark, small, later).collect() == first == [(settings.as_of,)]
+    assert set(Path(settings.target).rglob("*")) == files
+
+
+def forms(asian):
+    return [{f"total_{race}": 0 for race in protocols.RACES} | {"total_asian": asian}]
+
+
+def test_a_total_that_is_no_integer_is_null(spark, landing):
+    totals = {"whole": 3, "fraction": 1.9, "boolean": True, "list": [1]}
+    landing.add("protocol_lists", call("active", listing(*totals)))
+    landing.add("protocol_details", *[call(key, protocol(enrollment_forms=forms(n))) for key, n in totals.items()])
+    loaded = loads.protocol_table(spark, landing.path).select("protocol_number", "currentEnrollment")
+    assert dict(loaded.collect()) == dict.fromkeys(totals) | {"whole": 3}
+
+
+def test_the_forecast_covers_only_loaded_protocols(spark, landing):
+    def enrolling(count):
+        return protocol(tracker_accrual_status="Open", enrollment_forms=forms(count), target_enrollments=forms(100))
+
+    landing.add("protocol_lists", call("active", listing("listed", "gone")))
+    history = [call(key, enrolling(day), at(day)) for key in ("listed", "unlisted", "gone") for day in (0, 40)]
+    landing.add("protocol_details", *history, call("gone", protocol(404), at(41)))
+    forecast = enrollment.accrual_forecast(spark, landing.path)
+    assert bag(forecast, "protocol_number", "days_to_target") == {("listed", 60): 1}
