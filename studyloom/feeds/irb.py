@@ -7,7 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.feeds.responses import ENVELOPE, Feed, answers_to, distinct_keys, object_of, rejection
+from studyloom.feeds.responses import (
+    CALL_ORDER,
+    ENVELOPE,
+    Feed,
+    answers_to,
+    distinct_calls,
+    distinct_keys,
+    object_of,
+    rejection,
+)
+from studyloom.functions.dates import iso_time_in_utc
 from studyloom.functions.identifiers import digits_only
 from studyloom.functions.json_values import as_written, compact_json, string_only
 
@@ -34,7 +44,8 @@ DETERMINATION = "reportableNewInformation_rniDetermination"
 JSON_FIELDS = (CATEGORY, RELATED_STUDIES, DOCUMENTS, DETERMINATION)
 FIELDS = (*TEXT_FIELDS, *JSON_FIELDS)
 
-SUBMISSION_LISTS = Feed(f"array<{object_of('ID', 'parentStudyID', 'submissionType', 'submittedAt')}>")
+_SUBMISSION = object_of("parentStudyID", "submissionType", "dateSubmitted", ID="variant")
+SUBMISSION_LISTS = Feed(f"array<{_SUBMISSION}>", exact_numbers=True)
 
 
 def detail_feed(fields: Sequence[str] = ()) -> Feed:
@@ -48,16 +59,42 @@ def detail_feed(fields: Sequence[str] = ()) -> Feed:
     )
 
 
-def submission_rows(responses: DataFrame) -> DataFrame:
-    """One row per element of the answered submission lists, in the layout of the landed submissions."""
-    listed = SUBMISSION_LISTS.usable(responses).select("fetched_at", F.inline("doc"))
-    return listed.where("ID IS NOT NULL").select(
-        F.col("ID").alias("submission_id"),
-        F.col("parentStudyID").alias("parent_study_id"),
-        F.col("submissionType").alias("submission_type"),
-        F.col("submittedAt").try_cast("timestamp_ntz").alias("submitted_at"),
-        F.col("fetched_at").alias("landed_at"),
+def _submission(element: Column) -> Column:
+    """An element of a submission list in the layout of the landed submissions; null unless it has a text id."""
+    submission_id = string_only(element["ID"])
+    columns = F.struct(
+        submission_id.alias("submission_id"),
+        as_written(element["parentStudyID"]).alias("parent_study_id"),
+        as_written(element["submissionType"]).alias("submission_type"),
+        iso_time_in_utc(element["dateSubmitted"]).alias("submitted_at"),
+        F.col("fetched_at").cast("date").cast("timestamp_ntz").alias("landed_at"),
     )
+    return F.when(submission_id.isNotNull(), columns).alias("submission")
+
+
+def submission_rows(responses: DataFrame) -> DataFrame:
+    """One row per submission in the answered submission lists."""
+    listed = SUBMISSION_LISTS.usable(responses).select("fetched_at", F.explode("doc").alias("element"))
+    return listed.select(_submission(F.col("element"))).where("submission IS NOT NULL").select("submission.*")
+
+
+def check_submissions(responses: DataFrame) -> DataFrame:
+    """One checked row per element of every usable call, with ``element_no`` and ``submission``, and one per other call.
+
+    A usable call without elements has one row with neither, since it still replaces the answers before it.
+    """
+    calls = SUBMISSION_LISTS.check(distinct_calls(responses))
+    elements = F.when(F.isnull("reason"), F.col("doc"))
+    # Only a call with an element to reject is read a second time, for that element's own text.
+    has_reject = F.exists(elements, lambda element: string_only(element["ID"]).isNull())
+    texts = F.coalesce(F.when(has_reject, F.from_json("body", "array<string>")), F.array())
+    paired = F.arrays_zip(elements.alias("members"), texts.alias("text"))
+    numbered = F.posexplode_outer(paired).alias("place", "element")
+    listed = calls.select("request_key", "http_status", *CALL_ORDER, rejection().alias("bad_call"), numbered)
+    listed = listed.select("*", _submission(F.col("element.members")))
+    no_id = rejection(F.when(F.isnotnull("place") & F.isnull("submission"), "no_id"), F.col("element.text"))
+    reject = F.coalesce("bad_call", no_id).alias("rejection")
+    return listed.select("request_key", *CALL_ORDER, (F.col("place") + 1).alias("element_no"), "submission", reject)
 
 
 def initial_submissions(submissions: DataFrame) -> DataFrame:

@@ -4,10 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.feeds.responses import Feed, distinct_keys, object_of
+from studyloom.feeds.responses import (
+    CALL_ORDER,
+    Feed,
+    distinct_calls,
+    distinct_keys,
+    object_of,
+    rejection,
+    require_answers,
+)
+from studyloom.functions.json_values import as_written, string_only
 from studyloom.functions.text import text_map
 from studyloom.operators.ordering import with_row_id
 from studyloom.operators.relational import salted_lookup
@@ -72,7 +81,36 @@ def export_feed(fields: Sequence[str] = FIELDS) -> Feed:
 def exported_records(answers: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """The records in the answers to an export. Raises if a request got no usable answer, even on a retry."""
     usable = export_feed(fields).usable(answers)
-    unanswered = distinct_keys(answers, "request_key").subtract(distinct_keys(usable, "request_key"))
-    if request := unanswered.first():
-        raise ValueError(f"The export is incomplete: {request.request_key} has no usable answer")
+    require_answers(answers, usable, "oversight export")
     return usable.select(F.inline("doc"))
+
+
+def check_exports(exports: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """One checked row per export call, with the ``records`` that it asked for and the ``forms`` that it got.
+
+    A form has its record's ``number`` and the ``values`` of ``fields``.
+    """
+    members = {**dict.fromkeys(fields, "string"), RECORD_ID: "variant"}
+    calls = Feed(f"array<{object_of(**members)}>", exact_numbers=True).check(distinct_calls(exports))
+
+    def form(element: Column) -> Column:
+        values = F.struct(*[as_written(element[name].cast("string")).alias(name) for name in fields])
+        return F.struct(string_only(element[RECORD_ID]).alias("number"), values.alias("values"))
+
+    return calls.select(*CALL_ORDER, "records", F.transform("doc", form).alias("forms"), rejection())
+
+
+def last_answers(checked: DataFrame, allow_list: DataFrame) -> DataFrame:
+    """For each allowed ``number``: the ``response_id`` of the last usable call that asked for it, if any, and
+    whether that answer is ``stale`` because a later call failed."""
+    call = F.struct(*CALL_ORDER)
+    asked = checked.select(F.explode("records").alias("number"), *CALL_ORDER, F.isnull("rejection").alias("usable"))
+    latest = asked.groupBy("number").agg(F.max(F.when(F.col("usable"), call)).alias("good"), F.max(call).alias("last"))
+    allowed = distinct_keys(allow_list, allow_list.columns[0]).toDF("number")
+    return allowed.join(latest, "number", "left").selectExpr("number", "good.response_id", "last > good AS stale")
+
+
+def current_forms(checked: DataFrame, answers: DataFrame) -> DataFrame:
+    """The forms of each number in the call that :func:`last_answers` names for it."""
+    forms = checked.select("response_id", F.inline("forms"))
+    return forms.join(answers, ["response_id", "number"]).select("values.*", "response_id", "stale")

@@ -64,6 +64,10 @@ class Feed:
         return self.parse(responses.where("http_status = 200")).where(self.has_shape(F.col("doc")))
 
 
+class IncompleteFeed(ValueError):
+    """A feed that counts only as a whole has a request without a usable answer."""
+
+
 ANY_JSON = Feed("struct<>")
 
 
@@ -88,6 +92,12 @@ def distinct_keys(rows: DataFrame, column: Column | str) -> DataFrame:
     return rows.select(column).toDF("request_key").where("request_key IS NOT NULL").distinct()
 
 
+def require_answers(keys: DataFrame, usable: DataFrame, what: str) -> None:
+    """Raise :class:`IncompleteFeed` unless each ``request_key`` of ``keys`` has one of the ``usable`` calls."""
+    if missing := distinct_keys(keys, "request_key").subtract(distinct_keys(usable, "request_key")).first():
+        raise IncompleteFeed(f"Incomplete {what}: {missing.request_key} has no usable answer")
+
+
 def _latest_for_joining(responses: DataFrame) -> DataFrame:
     """These come out of a shuffle by key, so a merge join moves no body again, where a broadcast would."""
     return latest_calls(responses.drop("elapsed_ms", "error_text")).hint("merge")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Mapping
-from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from studyloom import folders
 from studyloom.feeds import irb, oversight, protocols, registry, reviews
-from studyloom.feeds.responses import accepted, call_failed, distinct_calls, distinct_keys, rejected
+from studyloom.feeds.responses import accepted, call_failed, distinct_calls, distinct_keys, rejected, require_answers
 from studyloom.operators.relational import literal_rows, union_all
 from studyloom.operators.staging import stage
+from studyloom.plans import loads
 from studyloom.plans.monitoring import keys_to_refetch
 from studyloom.run import Run
 from studyloom.settings import DEFAULTS, Settings
@@ -22,7 +23,7 @@ from studyloom.sinks.response_log import land_answers
 from studyloom.sinks.warehouse import Warehouse
 from studyloom.sources import landed
 from studyloom.sources.http import Api, Endpoint
-from studyloom.sources.replay import ExportReplayTransport, ReplayTransport
+from studyloom.sources.replay import ReplayTransport
 
 LANDING_FOLDER = "landing"
 
@@ -31,21 +32,27 @@ _SECONDS_PER_WAVE = 600
 
 _LOOKUP_FEEDS = ("protocol_details", "registry_studies", "irb_details", "review_lists", "review_details")
 
+# Feeds that count only as a whole, so that a restart asks again for every key without a usable answer.
+_WHOLE_FEEDS = {
+    "protocol_lists": protocols.LISTS,
+    "submission_lists": irb.SUBMISSION_LISTS,
+    "oversight_exports": oversight.export_feed([oversight.RECORD_ID]),
+}
+
 # The addresses that replayed calls are logged under. Nothing is sent to them.
 _REPLAY_URLS = {"review_lists": "https://reviews.example/list?study='{key}'"}
+_EMPTY_LIST = '{"protocols": []}'
 
 
 def recorded_api(run: Run, feed: str, endpoint: Endpoint | None = None) -> Api:
     """A feed's API as recorded in the run's landing zone. Replays need no rate limit unless ``endpoint`` has one."""
     url = _REPLAY_URLS.get(feed, f"https://api.example/{feed}/{{key}}")
     endpoint = endpoint or Endpoint(url, requests_per_second=None, workers=run.spark.sparkContext.defaultParallelism)
-    if feed == "oversight_exports":
-        return Api(endpoint, ExportReplayTransport(run.landed("oversight_records")))
     recording = run.landed(feed)
     keys = distinct_keys(recording, "request_key")
     if feed == "registry_pages":
         keys = keys.where(F.col("request_key").startswith(registry.CRAWL_START))
-    return Api(endpoint, ReplayTransport(recording, every_call=feed == "protocol_lists"), keys)
+    return Api(endpoint, ReplayTransport(recording, _EMPTY_LIST if feed == "protocol_lists" else None), keys)
 
 
 def _apis_for(run: Run, apis: Mapping[str, Api] | None, *feeds: str) -> Mapping[str, Api]:
@@ -63,15 +70,35 @@ def _landing_path(run: Run, table: str) -> str:
     return landed.table_path(run.warehouse.path(LANDING_FOLDER), table)
 
 
-def pull(run: Run, feed: str, api: Api, keys: DataFrame) -> DataFrame:
-    """Ask for the ``keys`` that this run has not landed yet, and return the run's calls of the feed."""
-    ask = api.transport.crawl if feed == "registry_pages" else api.transport.fetch
-    path = _landing_path(run, feed)
-    since = min(run.settings.as_of, datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None))
+def _landing_zone(run: Run) -> Warehouse:
+    return Warehouse(run.spark, run.warehouse.path(LANDING_FOLDER))
+
+
+def pull(run: Run, feed: str, api: Api, keys: DataFrame, run_name: str = "ingest") -> DataFrame:
+    """Ask for the ``keys`` that the run of this time and name has not settled yet, and return its calls."""
+    ask = partial(api.transport.crawl if feed == "registry_pages" else api.transport.fetch, endpoint=api.endpoint)
     addressed = keys if "url" in keys.columns else api.endpoint.address(keys)
     rate = api.endpoint.requests_per_second
     wave_size = math.ceil(rate * _SECONDS_PER_WAVE) if rate else None
-    return land_answers(addressed, lambda requests: ask(requests, api.endpoint), path, since, wave_size)
+    settling = _WHOLE_FEEDS[feed].usable if feed in _WHOLE_FEEDS else lambda calls: calls
+    return land_answers(addressed, ask, _landing_path(run, feed), run.settings.as_of, wave_size, settling, run_name)
+
+
+def pull_lists(run: Run, api: Api) -> DataFrame:
+    """Ask for the night's protocol lists, and let them replace those of earlier nights, which stay in the log.
+
+    If a list has no usable answer this raises, and the earlier lists remain the current ones.
+    """
+    names = literal_rows(run.spark, "request_key", protocols.list_names(run.settings.as_of))
+    calls = pull(run, "protocol_lists", api, names)
+    require_answers(names, protocols.LISTS.usable(calls), "protocol lists")
+    return _landing_zone(run).publish("protocol_lists", calls)
+
+
+def reload_listed(run: Run, api: Api) -> None:
+    """Replace the protocol and oversight tables by tonight's lists; if one fails, raise and publish nothing."""
+    tonight = run.reading(protocol_lists=pull_lists(run, api))
+    run.side_by_side(partial(loads.load_protocols, tonight), partial(loads.load_oversight, tonight))
 
 
 def protocol_key_discovery(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -80,7 +107,7 @@ def protocol_key_discovery(spark: SparkSession, source: str, settings: Settings
     List calls that failed or are malformed go to ``protocol_keys_rejects``.
     """
     run = Run(spark, source, settings)
-    calls = stage(protocols.check_lists(run.landed("protocol_lists"), settings.as_of))
+    calls = stage(protocols.check_lists(run.landed("protocol_lists"), run.settings.as_of))
     run.warehouse.publish("protocol_keys_rejects", distinct_calls(rejected(calls)))
     year = F.col("list_name").try_cast("int")
     keys = (
@@ -115,11 +142,11 @@ def record_export_batches(
 ) -> DataFrame:
     """Request the oversight export for the active protocols, 51 at a time, and account for each answer.
 
-    Without ``apis`` the requests are answered from the landed oversight records.
+    ``apis`` must have one for ``oversight_exports``: batches shift from night to night, so none can be replayed.
     """
     run, feed = Run(spark, source, settings), "oversight_exports"
     requests = oversight.export_requests(protocols.active_keys(run.landed("protocol_lists")))
-    answers = pull(run, feed, _apis_for(run, apis, feed)[feed], requests.select("request_key", "form"))
+    answers = pull(run, feed, _apis_for(run, apis or {}, feed)[feed], requests)
     returned = (
         oversight.export_feed([oversight.RECORD_ID])
         .usable(answers)
@@ -139,29 +166,28 @@ def record_export_batches(
 def _pull_protocol_feeds(run: Run, apis: Mapping[str, Api]) -> dict[str, DataFrame]:
     """The lists name the protocols, and the protocols name their registry entries."""
     as_of = run.settings.as_of
-    names = literal_rows(run.spark, "request_key", protocols.list_names(as_of))
-    lists = pull(run, "protocol_lists", apis["protocol_lists"], names)
+    lists = pull_lists(run, apis["protocol_lists"])
     details = pull(run, "protocol_details", apis["protocol_details"], protocols.listed_keys(lists, as_of))
     numbers = registry.lookup_keys(protocols.loaded_protocols(lists, details, as_of, ["nct_number"]))
     studies = pull(run, "registry_studies", apis["registry_studies"], numbers)
-    requests = oversight.export_requests(protocols.active_keys(lists)).select("request_key", "form")
-    exports = pull(run, "oversight_exports", apis["oversight_exports"], requests)
-    landing_zone = Warehouse(run.spark, run.warehouse.path(LANDING_FOLDER))
-    landing_zone.publish("oversight_records", oversight.exported_records(exports))
-    return {
-        "protocol_lists": lists,
-        "protocol_details": details,
-        "registry_studies": studies,
-        "oversight_exports": exports,
-    }
+    calls = {"protocol_lists": lists, "protocol_details": details, "registry_studies": studies}
+    if api := apis.get("oversight_exports"):
+        requests = oversight.export_requests(protocols.active_keys(lists))
+        calls["oversight_exports"] = pull(run, "oversight_exports", api, requests)
+        records = oversight.exported_records(calls["oversight_exports"])
+    else:
+        records = run.landed("oversight_records")
+    _landing_zone(run).publish("oversight_records", records)
+    return calls
 
 
 def _pull_board_feeds(run: Run, apis: Mapping[str, Api]) -> dict[str, DataFrame]:
     """The submissions name the studies, and the studies' review lists name the reviews."""
     calls = {}
     if api := apis.get("submission_lists"):
-        calls["submission_lists"] = pull(run, "submission_lists", api, api.own_keys(run.spark))
-        submissions = irb.submission_rows(calls["submission_lists"])
+        pages = calls["submission_lists"] = pull(run, "submission_lists", api, api.own_keys(run.spark))
+        require_answers(pages, irb.SUBMISSION_LISTS.usable(pages), "submission list")
+        submissions = irb.submission_rows(pages)
     else:
         submissions = run.landed("irb_submissions")
     _not_yet_landed(run, submissions).write.mode("append").parquet(_landing_path(run, "irb_submissions"))
@@ -190,11 +216,14 @@ def live_api_ingest(
     """Pull the list, keyed, paged and form-posted feeds into ``<target>/landing`` and count each feed's calls.
 
     That folder then holds every raw table but the two of the source database. ``apis`` has an :class:`Api` for
-    each of the eight response logs and for ``oversight_exports``, and optionally for ``submission_lists``, without
-    which the submissions are taken from ``source``. By default the calls recorded in ``source`` are replayed.
+    each of the eight response logs, and optionally for ``submission_lists`` and ``oversight_exports``, without which
+    those rows are taken from ``source``. By default the calls recorded in ``source`` are replayed.
+
+    Each night's protocol lists and oversight records replace the last. If a list or an export batch has no usable
+    answer, the run fails and leaves them as they were; started again with the same time, it asks for just those.
     """
     run = Run(spark, source, settings)
-    apis = _apis_for(run, apis, *landed.RESPONSE_TABLES, "oversight_exports")
+    apis = _apis_for(run, apis, *landed.RESPONSE_TABLES)
     chains = _pull_protocol_feeds, _pull_board_feeds, _pull_whole_feeds
     pulled = run.side_by_side(*[partial(chain, run, apis) for chain in chains])
     return _tally({feed: calls for chain in pulled for feed, calls in chain.items()})
@@ -228,7 +257,9 @@ def repair_ingest(
     )
     keys = {feed: worklist.where(F.col("feed") == feed).select("request_key") for feed in _LOOKUP_FEEDS}
     keys["registry_pages"] = crawls
-    pulled = run.side_by_side(*[partial(pull, run, feed, apis[feed], keys[feed]) for feed in keys])
+    # Under a name of its own, a repair neither skips nor counts the calls of the night that it repairs.
+    name = f"repair-{uuid.uuid4().hex[:8]}"
+    pulled = run.side_by_side(*[partial(pull, run, feed, apis[feed], keys[feed], name) for feed in keys])
     return _tally(dict(zip(keys, pulled)))
 
 

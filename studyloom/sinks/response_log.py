@@ -1,46 +1,90 @@
-"""Landing answers in a response log, so that no later step or retry asks the API again."""
+"""Landing answers in a response log, so that no later step or retry asks the API again.
+
+A run lands in ``<log>/landing_day=<day>/run=<name>``, one folder per wave. It reads back only its own folder, so its
+cost does not grow with the log's history.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from studyloom import folders
-from studyloom.functions.dates import moment
-from studyloom.operators.staging import stage_and_count
+from studyloom.operators.staging import stage, stage_and_count
 from studyloom.sources.landed import RESPONSE_SCHEMA
 
+_LOGGED = f"{RESPONSE_SCHEMA}, url string, resume struct<url: string, page_token: string>"
+
 
 def land_answers(
     requests: DataFrame,
     ask: Callable[[DataFrame], DataFrame],
     path: str,
-    since: datetime,
+    as_of: datetime,
     wave_size: int | None = None,
+    settling: Callable[[DataFrame], DataFrame] = lambda calls: calls,
+    run_name: str = "ingest",
 ) -> DataFrame:
-    """Append the answers to ``requests`` to the log at ``path``, and return all its calls from ``since`` on.
+    """Add the answers to ``requests`` to the log at ``path``, and return all calls of this run.
 
-    Keys that already have such a call are not asked again. The rest are all asked: at once, or in waves of
-    about ``wave_size`` that are committed one by one, so that a stopped run loses at most one wave.
+    A run is named by ``as_of`` and ``run_name``. When it is started again, it does not ask for the keys that have a
+    call among the ``settling`` ones, by default any. The rest are all asked: at once, or in waves of about
+    ``wave_size`` that are committed one by one, so that a stopped run loses at most one wave. A call that says
+    where to ``resume`` a crawl is followed up in a later wave.
     """
-    spark = requests.sparkSession
+    log = _RunLog(requests.sparkSession, path, f"landing_day={as_of.date()}/run={run_name}-{as_of:%H%M%S}")
+    if folders.exists(log.spark, log.folder):
+        requests = _unless_asked(requests, settling(log.calls()))
+    pending, count = stage_and_count(requests)
+    while True:
+        for wave in _waves(pending, math.ceil(count / wave_size) if wave_size else 1):
+            log.append(ask(wave))
+        if not log.may_resume:
+            return log.calls()
+        paused = log.calls().where("resume IS NOT NULL").selectExpr("resume.page_token AS request_key", "resume.*")
+        pending, count = stage_and_count(_unless_asked(paused, log.calls()).dropDuplicates(["request_key"]))
+        if not count:
+            return log.calls()
 
-    def log() -> DataFrame:
-        return spark.read.schema(f"{RESPONSE_SCHEMA}, url string").parquet(path)
 
-    is_recent = F.col("fetched_at") >= moment(since)
-    if folders.exists(spark, path):
-        requests = requests.join(log().where(is_recent).select("request_key").distinct(), "request_key", "left_anti")
-    pending, count = stage_and_count(requests)
-    waves = math.ceil(count / wave_size) if count and wave_size else 1
-    wave_of_key = F.width_bucket(F.hash("request_key"), F.lit(-(2**31)), F.lit(2**31), waves)
-    for wave in range(1, waves + 1):
-        last_id = log().select(F.max("response_id")).first()[0] if folders.exists(spark, path) else None
-        response_id = F.monotonically_increasing_id() + (last_id or 0) + 1
-        answers = ask(pending.where(wave_of_key == wave))
-        answers.select(response_id.alias("response_id"), "*").write.mode("append").parquet(path)
-    return log().where(is_recent)
+class _RunLog:
+    """One run's part of a log. Call numbers go on from the highest in the whole log, which is looked up once."""
+
+    def __init__(self, spark: SparkSession, path: str, part: str) -> None:
+        self.spark, self.folder = spark, f"{path}/{part}"
+        self.may_resume = folders.exists(spark, self.folder)
+        self._last_id = self._read(path).select(F.max("response_id")).first()[0] if folders.exists(spark, path) else 0
+
+    def calls(self) -> DataFrame:
+        return self._read(self.folder)
+
+    def append(self, answers: DataFrame) -> None:
+        seen, response_id = Observation(), F.monotonically_increasing_id() + (self._last_id or 0) + 1
+        numbered = answers.select(response_id.alias("response_id"), "*")
+        observed = numbered.observe(seen, F.max("response_id").alias("last_id"), F.count("resume").alias("paused"))
+        observed.write.parquet(f"{self.folder}/wave={uuid.uuid4().hex}")
+        self._last_id = seen.get["last_id"] or self._last_id
+        self.may_resume |= seen.get["paused"] > 0
+
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.schema(_LOGGED).parquet(path, recursiveFileLookup=True)
+
+
+def _unless_asked(requests: DataFrame, calls: DataFrame) -> DataFrame:
+    return requests.join(calls.select("request_key").distinct(), "request_key", "left_anti")
+
+
+def _waves(pending: DataFrame, count: int) -> Iterator[DataFrame]:
+    """The requests in ``count`` parts, stored apart so that each wave reads only its own."""
+    if count <= 1:
+        yield pending
+        return
+    numbered = pending.withColumn("wave", F.pmod(F.hash("request_key"), F.lit(count)))
+    stored = stage(numbered.repartition("wave"), partition_by="wave")
+    for wave in range(count):
+        yield stored.where(F.col("wave") == wave).drop("wave")

@@ -1,8 +1,8 @@
 """Sending requests from the executors, authenticated and at a set overall rate.
 
 Requests are rows: ``request_key``, ``url``, a ``form`` map for a form post, and a ``page_token`` for a crawl that
-is resumed. Answers are rows in the layout of the response logs. A request that fails becomes a row with
-``error_text`` and stops nothing.
+is resumed. Answers are rows in the layout of the response logs, with the ``records`` that an export request names. A
+request that fails becomes a row with ``error_text`` and stops nothing.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from studyloom.operators.relational import literal_rows
 
 _ANSWER_SCHEMA = (
     "request_key string, url string, fetched_at timestamp_ntz, http_status int, elapsed_ms int, "
-    "body string, error_text string"
+    "body string, error_text string, records array<string>, resume struct<url: string, page_token: string>"
 )
 _ANSWERS_PER_BATCH = 256
 
@@ -60,6 +60,7 @@ class Endpoint:
         workers: How many tasks send requests, each over one connection.
         key_urls: Keys with an address of their own, such as the active list or the start of each crawl.
         page_size: How many records to ask for per page of a crawl.
+        pages_per_wave: How many pages of a crawl are fetched before they are landed and the crawl goes on.
         retries: How often to ask again after no answer, a 429 or a server error. Every try is a call of its own.
         retry_seconds: The pause before the first retry; it doubles with each further one.
         timeout_seconds: How long the API may stay silent.
@@ -72,6 +73,7 @@ class Endpoint:
     workers: int = 8
     key_urls: Mapping[str, str] = field(default_factory=dict)
     page_size: int = 100
+    pages_per_wave: int = 200
     retries: int = 0
     retry_seconds: float = 1.0
     timeout_seconds: float = 60.0
@@ -103,7 +105,10 @@ class Transport(Protocol):
         """The answers to ``requests``."""
 
     def crawl(self, requests: DataFrame, endpoint: Endpoint) -> DataFrame:
-        """The answers to ``requests`` and to every page that their tokens lead to, keyed by token."""
+        """The answers to ``requests`` and to the pages that their tokens lead to, keyed by token.
+
+        A crawl may pause before its end. Its last call then says where to ``resume``.
+        """
 
 
 @contextmanager
@@ -194,13 +199,15 @@ class _Worker:
         return calls
 
     def pages(self, start: dict) -> Iterator[dict]:
-        """The calls of one crawl, until a page fails, has no token or points back."""
+        """The calls of one crawl, until a page fails, has no token or points back, or the wave is full."""
         key, token, visited = start["request_key"], start.get("page_token"), set()
         while key and key not in visited:
             visited.add(key)
             calls = self.ask({"request_key": key, "url": page_url(start["url"], self.endpoint.page_size, token)})
-            yield from calls
             key = token = _next_token(calls[-1])
+            if token and len(visited) >= self.endpoint.pages_per_wave:
+                calls[-1]["resume"], key = {"url": start["url"], "page_token": token}, None
+            yield from calls
 
     def _call(self, request: dict) -> dict:
         if self.interval:
@@ -220,6 +227,7 @@ class _Worker:
             "elapsed_ms": None if answer.http_status is None else int((time.monotonic() - started) * 1000),
             "body": answer.body if answer.http_status == 200 else redact(answer.body),
             "error_text": redact(answer.error_text),
+            "records": request.get("records"),
         }
 
 

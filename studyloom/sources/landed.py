@@ -1,7 +1,7 @@
 """The landing zone: one Parquet file or folder named ``<table>.parquet`` per raw table.
 
-A copy of another system's table may instead lie in versions under ``<table>``, as in the warehouse. It can then
-be replaced as a whole while jobs read it.
+A table that is replaced as a whole, such as a copy of another system's or one night's protocol lists, may instead
+lie in versions under ``<table>``, as in the warehouse. Jobs then read its current version.
 """
 
 from __future__ import annotations
@@ -32,9 +32,13 @@ RESPONSE_TABLES = (
     "catalog_batches",
 )
 COPIED_TABLES = ("oversight_records", "project_reports", "publications")
-TABLES = (*RESPONSE_TABLES, "irb_submissions", *COPIED_TABLES)
+TABLES = (*RESPONSE_TABLES, "submission_lists", "oversight_exports", "irb_submissions", *COPIED_TABLES)
 
-_DECLARED = {**dict.fromkeys(RESPONSE_TABLES, RESPONSE_SCHEMA), "irb_submissions": SUBMISSION_SCHEMA}
+_DECLARED = {
+    **dict.fromkeys((*RESPONSE_TABLES, "submission_lists"), RESPONSE_SCHEMA),
+    "oversight_exports": f"{RESPONSE_SCHEMA}, records array<string>",
+    "irb_submissions": SUBMISSION_SCHEMA,
+}
 
 
 def table_path(folder: str, table: str) -> str:
@@ -44,10 +48,11 @@ def table_path(folder: str, table: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A landed table. Copies of other systems' tables bring their own schema; the rest have a declared one."""
-    if table in _DECLARED:
-        return spark.read.schema(_DECLARED[table]).parquet(table_path(folder, table))
-    replaced = Warehouse(spark, folder)
-    return replaced.read(table) if replaced.current(table) else spark.read.parquet(table_path(folder, table))
+    version = Warehouse(spark, folder).current(table)
+    reader = spark.read.schema(_DECLARED[table]) if table in _DECLARED else spark.read
+    path = version.path if version else table_path(folder, table)
+    # A log's folders by day and run are not columns of its rows.
+    return reader.parquet(path, recursiveFileLookup=table in _DECLARED)
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -56,4 +61,4 @@ def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch:
     pattern = re.sub(r"parquet\Z", "{parquet}", table_path(folder, table))
     reader = spark.readStream.schema(_DECLARED[table]).option("maxFilesPerTrigger", files_per_batch)
     # By default a stream ignores a file whose time lies a week behind the newest one.
-    return reader.option("maxFileAge", "36500d").parquet(pattern)
+    return reader.option("maxFileAge", "36500d").parquet(pattern, recursiveFileLookup=True)

@@ -1,87 +1,53 @@
-"""Transports that answer from recordings, to rehearse an ingest without a network.
+"""A transport that answers from a recording, to rehearse an ingest without a network.
 
 A join attaches the recorded answer to each request. It then passes through the same workers as a live one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.feeds import oversight, registry
+from studyloom.feeds import registry
 from studyloom.feeds.responses import distinct_calls, latest_calls
-from studyloom.operators.relational import lookup, salted_lookup, union_all
-from studyloom.operators.staging import stage
+from studyloom.operators.relational import lookup, union_all
 from studyloom.sources.http import Answer, Endpoint, Send, send_all
 
 
 @contextmanager
-def _read_recording(_endpoint: Endpoint) -> Iterator[Send]:
+def read_recording(_endpoint: Endpoint) -> Iterator[Send]:
+    """A connection that answers each request with the answer attached to it."""
     yield lambda request: Answer(*(request.get(name) for name in Answer._fields))
 
 
 @dataclass(frozen=True)
 class ReplayTransport:
-    """Answers a key with its latest call in a response log, or with ``every_call`` where those are slices."""
+    """Answers a key with its latest call in a response log.
+
+    For a feed that comes in slices, name the body of an ``empty_slice``. A key is then answered with all its calls
+    and that slice, so that a list of which nothing was recorded is empty.
+    """
 
     recording: DataFrame
-    every_call: bool = False
+    empty_slice: str | None = None
 
     def fetch(self, requests: DataFrame, endpoint: Endpoint) -> DataFrame:
         """The recorded answers, failures included. A key without one fails as ``not recorded``."""
         recording = self.recording.select("request_key", "fetched_at", "response_id", *Answer._fields)
-        if self.every_call:
-            unknown = requests.join(recording.select("request_key").distinct(), "request_key", "left_anti")
-            answered = union_all([lookup(distinct_calls(recording), requests, "request_key", "inner"), unknown])
+        if self.empty_slice:
+            closing = requests.withColumns({"http_status": F.lit(200), "body": F.lit(self.empty_slice)})
+            answered = union_all([lookup(distinct_calls(recording), requests, "request_key", "inner"), closing])
         else:
-            answered = requests.join(latest_calls(recording), "request_key", "left")
-        error = F.when(F.isnull("response_id"), "not recorded").otherwise(F.col("error_text"))
-        return send_all(answered.withColumn("error_text", error), endpoint, _read_recording)
+            error = F.when(F.isnull("response_id"), "not recorded").otherwise(F.col("error_text"))
+            answered = requests.join(latest_calls(recording), "request_key", "left").withColumn("error_text", error)
+        return send_all(answered, endpoint, read_recording)
 
     def crawl(self, requests: DataFrame, endpoint: Endpoint) -> DataFrame:
         """The recorded pages that can be reached from ``requests``."""
         starts = requests.select("request_key")
         reached = registry.Crawls.follow(self.recording, starts=starts).chains.reached()
         return self.fetch(endpoint.address(starts.union(reached).distinct()), endpoint)
-
-
-@dataclass(frozen=True)
-class ExportReplayTransport:
-    """Answers an export request with the rows of ``records`` that its form names, as one JSON array.
-
-    An answer of more than ``rows_per_answer`` rows comes as several arrays under the same key.
-    """
-
-    records: DataFrame
-    fields: Sequence[str] = oversight.FIELDS
-    rows_per_answer: int = 10_000
-
-    def fetch(self, requests: DataFrame, endpoint: Endpoint) -> DataFrame:
-        """The export for each request; an empty array if none of its records exists."""
-        named = requests.select("request_key", F.explode("form").alias("entry", oversight.RECORD_ID))
-        asked = named.where(F.col("entry").startswith("records["))
-        record = F.to_json(F.struct(*self.fields), {"ignoreNullFields": "false"})
-        rows = stage(
-            salted_lookup(self.records, asked, oversight.RECORD_ID).select(
-                "request_key", record.alias("record"), F.monotonically_increasing_id().alias("serial")
-            )
-        )
-        part = F.pmod(F.xxhash64("serial"), F.ceil(F.col("count") / self.rows_per_answer))
-        answers = (
-            lookup(rows, rows.groupBy("request_key").count(), "request_key")
-            .groupBy("request_key", part.alias("part"))
-            .agg(F.array_join(F.sort_array(F.collect_list("record")), ",").alias("listed"))
-        )
-        body = F.concat_ws("", F.lit("["), "listed", F.lit("]"))
-        answered = requests.join(answers, "request_key", "left").select(
-            *requests.columns, F.lit(200).alias("http_status"), body.alias("body")
-        )
-        return send_all(answered, endpoint, _read_recording)
-
-    def crawl(self, requests: DataFrame, endpoint: Endpoint) -> DataFrame:
-        """An export has no further pages."""
-        return self.fetch(requests, endpoint)

@@ -9,6 +9,10 @@ from tests.support import at, call, listing, person, protocol, study, submission
 FORM = {f"total_{race}": 2 for race in protocols.RACES}
 TITLE = "Effects of Zorbex on Left-Handed Sleep in Ten Tall Adults"
 TARGET = {**FORM, "total_white": 50}
+TIMES = [
+    *(f"03-10T02:30:00{zone}" for zone in ("", "Z", "-00:30", "+14:00", "+25:00", "z", ".5", "+0100")),
+    *("02-30T00:00:00", "03-10T24:00:00", "03-10T23:59:60", "03-10", "3-10T02:30:00", "03-10 02:30:00"),
+]
 
 
 def running(number, first_enrolled, status="Open", **fields):
@@ -132,6 +136,20 @@ ODD_ROWS = {
         call("statuses", [{"formattedProtocolNumber": "x 1", "protocolStatus": s} for s in (" OPEN", " ", "Gone")]),
         call("wrapped", {"data": [{"formattedProtocolNumber": "X-1"}]}),
     ],
+    "submission_lists": [
+        call("emptied", [{"ID": "replaced"}]),
+        call("emptied", [], at(1)),
+        call("mixed", [{"ID": ""}, {"ID": 1.50}, {"ID": "n", "parentStudyID": 1.50}, None, "x", [], {}]),
+        call("mixed", "[{}", at(1)),
+        call("times", [{"ID": "t", "dateSubmitted": f"2024-{rest}"} for rest in TIMES], at(9, 23)),
+        call("wrapped", {"data": [{"ID": "w"}]}),
+    ],
+    "oversight_exports": [
+        {**call("e1", [{"protocol_number": "X-1"}, {"protocol_number": "X-2"}]), "records": ["X-1", "X-1", "X-2"]},
+        {**call("e2", [{"protocol_number": "X-3", "pi": 1.50}] * 2 + [None, 3], at(1)), "records": ["X-2", "X-3"]},
+        {**call("e3", '[{"protocol_number": "X-3"}', at(2)), "records": ["X-3", None]},
+        call("e4", [{"protocol_number": "X-1", "pi": "not asked for"}], at(3)),
+    ],
     "oversight_records": [
         {"protocol_number": "X-6", "current_enrollment": "007", "next_imv": "2024"},
         {"protocol_number": "X-6", "current_enrollment": "1234567890", "next_iqc": "2024-13"},

@@ -5,8 +5,10 @@ import time
 from collections import Counter
 from contextlib import contextmanager
 from itertools import pairwise
+from pathlib import Path
 from urllib.parse import parse_qs, urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 import requests
 from pyspark.sql import functions as F
@@ -19,8 +21,8 @@ from studyloom.plans import ingest, loads, monitoring
 from studyloom.run import Run
 from studyloom.sinks.response_log import land_answers
 from studyloom.sources.http import Answer, Api, Credentials, Endpoint, LiveTransport, open_session
-from studyloom.sources.landed import RESPONSE_TABLES
-from studyloom.sources.replay import ExportReplayTransport, ReplayTransport
+from studyloom.sources.landed import RESPONSE_TABLES, table_path
+from studyloom.sources.replay import ReplayTransport
 from tests.support import Landing, assert_matches_sql, assert_same_rows, at, bag, call, listing, run_sql
 
 LOGIN = Credentials("ada", "hunter2", "t0ken")
@@ -36,6 +38,21 @@ def fake_api(answer):
     return LiveTransport(connect)
 
 
+def export_api(source):
+    """A live API that answers an export request with the source's oversight records that its form names."""
+    records = pq.read_table(table_path(source, "oversight_records"), columns=list(oversight.FIELDS)).to_pylist()
+
+    def send(request):
+        asked = {value for name, value in request["form"] if name.startswith("records[")}
+        return Answer(200, json.dumps([record for record in records if record["protocol_number"] in asked]))
+
+    @contextmanager
+    def connect(_endpoint):
+        yield send
+
+    return {"oversight_exports": Api(Endpoint("u", requests_per_second=None, workers=2), LiveTransport(connect))}
+
+
 def addressed(spark, endpoint, keys):
     return endpoint.address(literal_rows(spark, "request_key", keys))
 
@@ -138,7 +155,37 @@ def test_a_restart_asks_only_for_what_has_not_landed(spark, tmp_path):
     assert len(bag(landed, "response_id")) == 30
 
 
-def test_export_requests_name_records_and_fields_and_large_answers_are_split(spark):
+def test_each_wave_reads_only_its_own_keys(spark, tmp_path):
+    endpoint, folders = Endpoint("{key}", requests_per_second=None, workers=1), []
+
+    def ask(requests):
+        assert "PartitionFilters: [isnotnull(wave" in requests._jdf.queryExecution().executedPlan().toString()
+        folders.extend({Path(file).parent for (file,) in bag(requests, F.input_file_name())})
+        return fake_api(lambda url, credentials: Answer(200, "")).fetch(requests, endpoint)
+
+    land_answers(addressed(spark, endpoint, map(str, range(30))), ask, str(tmp_path / "log"), at(0), wave_size=10)
+    assert len(folders) == len(set(folders)) == 3
+
+
+def test_a_broken_crawl_keeps_its_pages_and_goes_on(spark, tmp_path):
+    endpoint = Endpoint("https://api.example/s", requests_per_second=None, workers=1, pages_per_wave=2)
+
+    def crawl(dies_at):
+        def answer(url, _credentials):
+            page = int(parse_qs(urlsplit(url).query).get("pageToken", [0])[0])
+            if page == dies_at:
+                raise RuntimeError("died on purpose")
+            return Answer(200, json.dumps({"nextPageToken": page % 5 + 1}))
+
+        start, log = addressed(spark, endpoint, ["start"]), str(tmp_path / "log")
+        return land_answers(start, lambda requests: fake_api(answer).crawl(requests, endpoint), log, at(0))
+
+    with pytest.raises(Exception, match="died on purpose"):
+        crawl(dies_at=5)
+    assert bag(crawl(dies_at=3), "request_key") == Counter([("start",), *((page,) for page in "12345")])
+
+
+def test_export_requests_name_records_and_fields(spark):
     fields = ["protocol_number", "pi"]
     batches = oversight.export_requests(literal_rows(spark, "n", "edcba"), fields, per_request=2)
     form = batches.where("batch_no = 2").first().form
@@ -148,11 +195,11 @@ def test_export_requests_name_records_and_fields_and_large_answers_are_split(spa
         "records[0]": "c",
         "records[1]": "d",
     }
-    records = spark.createDataFrame([("a", None)] * 100 + [("c", ""), ("z", "x")], "protocol_number string, pi string")
-    endpoint = Endpoint("u", requests_per_second=None, workers=2)
-    answers = ExportReplayTransport(records, fields, 25).fetch(endpoint.address(batches), endpoint)
-    assert sorted(bag(answers, "request_key").values()) == [1, 1, 4]
-    assert bag(oversight.exported_records(answers, fields)) == {("a", None): 100, ("c", ""): 1}
+
+
+def test_export_batches_match_their_sql(spark, small):
+    batches = ingest.record_export_batches(spark, small, apis=export_api(small))
+    assert_matches_sql("record_export_batches", small, batches.toArrow())
 
 
 def test_an_export_counts_a_retry_but_refuses_a_gap(spark, landing):
@@ -167,9 +214,10 @@ def test_an_export_counts_a_retry_but_refuses_a_gap(spark, landing):
 
 def test_a_replayed_ingest_lands_all_that_the_loads_need(spark, small, settings):
     run = Run(spark, small, settings)
-    apis = {feed: ingest.recorded_api(run, feed) for feed in (*RESPONSE_TABLES, "oversight_exports")}
+    apis = {feed: ingest.recorded_api(run, feed) for feed in RESPONSE_TABLES} | export_api(small)
     submissions = run.landed("irb_submissions").drop("landed_at")
-    recording = submissions.toDF("ID", "parentStudyID", "submissionType", "submittedAt").selectExpr(
+    submissions = submissions.withColumn("submitted_at", F.expr("replace(string(submitted_at), ' ', 'T')"))
+    recording = submissions.toDF("ID", "parentStudyID", "submissionType", "dateSubmitted").selectExpr(
         "1L AS response_id",
         "'all' AS request_key",
         "TIMESTAMP_NTZ '2024-01-01' AS fetched_at",
