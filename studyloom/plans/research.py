@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyloom.functions.identifiers import funding_project, report_number, without_separators
@@ -19,15 +19,26 @@ def protocol_publications(spark: SparkSession, source: str, settings: Settings =
     counts, and a paper that several of its reports claim counts once.
     """
     run = Run(spark, source, settings)
-    reports = run.landed("project_reports").select(
-        "report_id", "fiscal_year", funding_project(report_number("rpid")).alias("project")
-    )
+    projects = project_output(run.landed("project_reports"), run.landed("publications"))
+    funded = inputs.protocol_rows(run, "z_number").withColumn("project", own_project())
+    matched = lookup(funded, projects, "project").select("protocol_number", *projects.columns)
+    return matched.fillna(0, ["reports", "papers"])
+
+
+def own_project() -> Column:
+    """The ``project`` that funds a protocol."""
+    return funding_project(without_separators("z_number"))
+
+
+def project_output(reports: DataFrame, publications: DataFrame) -> DataFrame:
+    """Each ``project``'s numbers of reports and papers, and when the last of each came."""
+    reports = reports.select("report_id", "fiscal_year", funding_project(report_number("rpid")).alias("project"))
     papers = (
-        salted_lookup(run.landed("publications"), reports, "report_id")
+        salted_lookup(publications, reports, "report_id")
         .groupBy("project", "pub_id")
         .agg(F.max("published_on").alias("published_on"))
     )
-    projects = (
+    return (
         union_all([reports, papers])
         .groupBy("project")
         .agg(
@@ -37,10 +48,6 @@ def protocol_publications(spark: SparkSession, source: str, settings: Settings =
             F.max("published_on").alias("last_published_on"),
         )
     )
-    own_project = funding_project(without_separators("z_number"))
-    funded = inputs.protocol_rows(run, "z_number").withColumn("project", own_project)
-    matched = lookup(funded, projects, "project").select("protocol_number", *projects.columns)
-    return matched.fillna(0, ["reports", "papers"])
 
 
 def institute_research_output(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

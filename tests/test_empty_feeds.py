@@ -2,13 +2,12 @@
 
 import pytest
 
-from studyloom.jobs import all_jobs
-from tests.support import start_jobs
+from tests.support import offline_jobs, start_jobs
 
-JOBS = all_jobs()
+JOBS = offline_jobs()
 
 # These have a row per table, feed or field whatever the data; the ingest still asks for the protocol lists.
-FIXED_ROWS = {"full_load": 7, "feed_counts": 4, "date_text_audit": 7, "live_api_ingest": 1}
+FIXED_ROWS = {"full_load": 7, "feed_counts": 4, "date_text_audit": 7, "live_api_ingest": 1, "load_quality_gate": 122}
 
 
 @pytest.fixture(scope="module")
