@@ -96,7 +96,8 @@ def hamming_links(distinct: DataFrame, max_distance: int, segments: int = 2, pag
             near = np.bitwise_count((probed ^ matches).view(np.uint64)) <= max_distance
             yield pa.record_batch(list(_spanning_forest(probed[near], matches[near])), ["src", "dst"])
 
-    return others.mapInArrow(verify, "src long, dst long")
+    # A repeated task may span the same links by another forest. Stored, no two attempts can be mixed in a shuffle.
+    return stage(others.mapInArrow(verify, "src long, dst long"))
 
 
 def _cells_around(distinct: DataFrame, segments: int, radius: int) -> DataFrame:
