@@ -5,15 +5,17 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption "
     "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary "
     "table tbody td tfoot th thead tr ul".split()
 )
+_CONTAINER_TAGS = frozenset("article aside body dialog div footer form header main nav section td".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN_TAGS = frozenset(
     "audio canvas iframe noscript object script select style svg template textarea title video".split()
@@ -47,6 +49,7 @@ _HINTS = {
 }
 _HINT_OF_WORD = {word: hint for hint, words in _HINTS.items() for word in words.split()}
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{99,};?")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
 
 _WORD_STEPS = (2, 5, 12, 30)
@@ -64,6 +67,9 @@ FEATURES = (
     "copyright_sign",
     "repeats_title",
     "in_fullest_container",
+    "in_only_container",
+    "with_headline",
+    "apart_from_headline",
     "before_headline",
 )
 _BIT = {name: 1 << place for place, name in enumerate(FEATURES)}
@@ -74,9 +80,12 @@ def feature_mask(names: Iterable[str]) -> int:
     return sum(_BIT[name] for name in set(names))
 
 
-_IN_ARTICLE = feature_mask(["under:article", "under:main"])
+_HEADING = feature_mask(["under:h1", "under:h2", "under:h3"])
 _HEADER = feature_mask(["under:header", "hint:header"])
 
+# Whole layouts are often wrapped in elements with these marks, as in "with-sidebar".
+_ALSO_ON_WRAPPERS = feature_mask(["under:form", "hint:form", "hint:sidebar", "hint:menu", "hint:comments"])
+
 
 @dataclass(frozen=True)
 class Block:
@@ -90,72 +99,141 @@ class Block:
 def leaf_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space collapsed. Broken markup is tolerated."""
     reader = _Reader()
-    # Browsers read a marked section as a comment, whereas the parser raises on those it does not know.
-    reader.feed(html.replace("<![", "<!-["))
-    reader.close()
-    reader.end_run()
-
-    title, runs, plain_text = " ".join("".join(reader.title).split()), reader.runs, Counter()
+    reader.feed(_readable(html))
+    reader.finish()
+    runs, title = reader.runs, " ".join("".join(reader.title).split())
+    if not runs:
+        return []
+
+    _pass_down(reader.elements)
+    headline = _headline(runs, title)
+    story = None if headline is None else _story(runs, headline)
+    if story:
+        for wrapper in story.lineage():
+            wrapper.own &= ~_ALSO_ON_WRAPPERS
+        _pass_down(reader.elements)
+    containers, plain_text = [run.element.container for run in runs], Counter()
     for run in runs:
-        plain_text[run.container] += len(run.text) * (1 - run.link_share)
-    fullest = max(plain_text, key=plain_text.get, default=None)
-    headline = next((place for place, run in enumerate(runs) if run.inherited & _BIT["under:h1"]), 0)
-    marks_article = any(run.inherited & _IN_ARTICLE for run in runs)
+        plain_text[run.element.container] += run.plain_chars
+    fullest = max(plain_text, key=plain_text.get)
+    marks = (_BIT[name] for name in ("under:article", "under:main"))
+    article = next((mark for mark in marks if any(run.element.marks & mark for run in runs)), 0)
 
     def block(place: int, run: _Run) -> Block:
         facts = {
             "bias": True,
             f"words:{bisect_left(_WORD_STEPS, run.text.count(' ') + 1)}": True,
-            f"links:{bisect_left(_LINK_STEPS, run.link_share)}": True,
-            "outside_marked_article": marks_article and not run.inherited & _IN_ARTICLE,
+            f"links:{bisect_left(_LINK_STEPS, 1 - run.plain_chars / len(run.text))}": True,
+            "outside_marked_article": article & ~run.element.marks,
             "ends_sentence": run.text[-1] in ".!?…。\"”",
             "copyright_sign": "©" in run.text,
-            "repeats_title": 3 * len(run.text) >= len(title) and run.text in title,
-            "in_fullest_container": run.container == fullest,
-            "before_headline": place < headline,
+            "repeats_title": _repeats(run.text, title),
+            "in_fullest_container": containers[place] is fullest,
+            "in_only_container": len(plain_text) == 1,
+            "with_headline": story and story.first <= place < story.end,
+            "apart_from_headline": story and not story.first <= place < story.end,
+            "before_headline": story and place < headline,
         }
-        features = run.inherited | feature_mask(name for name, holds in facts.items() if holds)
-        return Block(run.text, features, place > 0 and runs[place - 1].container == run.container)
+        features = run.element.marks | feature_mask(name for name, holds in facts.items() if holds)
+        return Block(run.text, features, place > 0 and containers[place - 1] is containers[place])
 
     return [block(place, run) for place, run in enumerate(runs)]
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
-    """An open element and what its content inherits. ``block`` is the depth of the nearest block-level element."""
+    """An element that holds the runs from ``first`` up to ``end``. ``marks`` are its ``own`` and its ancestors'.
+
+    Its ``container`` is the nearest element that sets blocks apart, and ``block`` is the depth of the nearest
+    block-level one.
+    """
 
     tag: str
-    inherited: int = 0
-    container: int = 0
+    parent: _Element | None = None
+    container: _Element | None = None
+    own: int = 0
+    marks: int = 0
+    first: int = 0
+    end: int = 0
     block: int = 0
     unseen: bool = False
     linked: bool = False
 
+    def lineage(self) -> Iterator[_Element]:
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
 @dataclass(slots=True)
 class _Run:
+    """Text, how much of it is not in links, and the innermost element around all of it."""
+
     text: str
-    link_share: float
-    inherited: int
-    container: int
+    plain_chars: int
+    element: _Element
 
 
-class _Reader(HTMLParser):
-    """Gathers the runs of visible text. It keeps only the open elements, so depth costs no recursion."""
+def _readable(html: str) -> str:
+    """The page without what the standard parser raises or stalls on, read as browsers read it.
+
+    A marked section becomes a comment, an absurdly long number a replacement character, and a last empty comment
+    ends any tag or comment that is left open.
+    """
+    return _ENDLESS_NUMBER.sub("\ufffd", html.replace("<![", "<!-[")) + "<!---->"
+
+
+def _pass_down(elements: list[_Element]) -> None:
+    """Give each element its marks and its container.
+
+    A header inside an article is the article's own. An unmarked wrapper around a single block sets nothing apart.
+    """
+    for element in elements[1:]:
+        own, inherited = element.own, element.parent.marks
+        if own & _HEADER and (inherited & _BIT["under:article"] or own & _BIT["hint:content"]):
+            own = own & ~_HEADER | _BIT["article_header"]
+        sets_apart = element.tag in _CONTAINER_TAGS and (own or element.end - element.first > 1)
+        element.marks, element.container = inherited | own, element if sets_apart else element.parent.container
 
-    _CONTAINERS = frozenset("article aside body dialog div footer form header main nav section td".split())
+
+def _repeats(text: str, title: str) -> bool:
+    return 3 * len(text) >= len(title) and text in title
+
+
+def _headline(runs: list[_Run], title: str) -> int | None:
+    """The place of the first heading that repeats the title, or else of the first ``h1`` outside the page's header."""
+    headings = [(place, run) for place, run in enumerate(runs) if run.element.marks & _HEADING]
+    titled = [place for place, run in headings if _repeats(run.text, title)]
+    chief = [place for place, run in headings if run.element.marks & (_BIT["under:h1"] | _HEADER) == _BIT["under:h1"]]
+    return next(iter(titled + chief), None)
+
+
+def _story(runs: list[_Run], headline: int) -> _Element | None:
+    """The innermost element that holds the headline and, after it, at least as much plain text."""
+    before = [0, *accumulate(run.plain_chars for run in runs)]
+    around = runs[headline].element.lineage()
+    return next((one for one in around if before[one.end] - before[headline + 1] >= len(runs[headline].text)), None)
+
+
+class _Reader(HTMLParser):
+    """Gathers the elements and the runs of visible text, without recursion however deep they nest."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.runs: list[_Run] = []
         self.title: list[str] = []
-        self._open, self._open_tags, self._elements = [_Element("")], Counter(), 0
+        self.elements = [_Element("")]
+        self._open, self._open_tags = self.elements[:], Counter()
         self._parts: list[str] = []
-        self._linked_chars, self._shared = 0, -1
+        self._linked_chars = 0
+        # The innermost element around the run so far, and the innermost that is still open since it began.
+        self._around: _Element | None = None
+        self._still_open: _Element | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS:
-            self.end_run()
+            self._end_run()
             while (nearest := self._open[self._open[-1].block].tag) == "p" or nearest in _ENDS_IMPLICITLY.get(tag, ()):
                 self._close(nearest)
         if tag == "br":
@@ -164,22 +242,23 @@ class _Reader(HTMLParser):
             return
         parent, attributes = self._open[-1], dict(attrs)
         hidden = "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style") or "") is not None
-        self._elements += 1
         self._open_tags[tag] += 1
         self._open.append(
             _Element(
                 tag,
-                inherited=parent.inherited | _own_features(tag, attributes, parent.inherited),
-                container=self._elements if tag in self._CONTAINERS else parent.container,
+                parent,
+                own=_own_marks(tag, attributes),
+                first=len(self.runs),
                 block=len(self._open) if tag in _BLOCK_TAGS or tag in _UNSEEN_TAGS else parent.block,
                 unseen=parent.unseen or hidden or tag in _UNSEEN_TAGS,
                 linked=parent.linked or (tag == "a" and "href" in attributes),
             )
         )
+        self.elements.append(self._open[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
-            self.end_run()
+            self._end_run()
         if self._open_tags[tag]:
             self._close(tag)
 
@@ -190,29 +269,36 @@ class _Reader(HTMLParser):
         elif not element.unseen:
             self._parts.append(data)
             if not data.isspace():
-                self._shared &= element.inherited
+                self._around = self._still_open = self._still_open or element
                 self._linked_chars += len(" ".join(data.split())) if element.linked else 0
 
-    def end_run(self) -> None:
-        """Finish the text since the last block-level tag. It inherits what all its parts have in common."""
+    def finish(self) -> None:
+        """Read what is left and close every open element."""
+        self.close()
+        self._end_run()
+        self._close("")
+
+    def _end_run(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.runs.append(_Run(text, self._linked_chars / len(text), self._shared, self._open[-1].container))
-        self._parts, self._linked_chars, self._shared = [], 0, -1
+            self.runs.append(_Run(text, len(text) - self._linked_chars, self._around))
+        self._parts, self._linked_chars, self._still_open = [], 0, None
 
     def _close(self, tag: str) -> None:
-        closed = None
-        while closed != tag:
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
-
-
-def _own_features(tag: str, attributes: dict[str, str | None], inherited: int) -> int:
-    features = _BIT.get(f"under:{tag}", 0)
-    # The names on these describe the whole layout, as in "has-sidebar", not the element.
+        while True:
+            element = self._open.pop()
+            element.end = len(self.runs)
+            self._open_tags[element.tag] -= 1
+            if element is self._still_open:
+                self._still_open = element.parent
+            if element.tag == tag:
+                return
+
+
+def _own_marks(tag: str, attributes: dict[str, str | None]) -> int:
+    marks = _BIT.get(f"under:{tag}", 0)
+    # The names on these describe the whole layout, not the element.
     if attributes and tag not in ("html", "body", "main"):
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
         hints = (_HINT_OF_WORD.get(word.lower()) for word in _NAME_WORDS.findall(names))
-        features |= feature_mask(f"hint:{hint}" for hint in hints if hint)
-    if features & _HEADER and (inherited & _BIT["under:article"] or features & _BIT["hint:content"]):
-        return features & ~_HEADER | _BIT["article_header"]
-    return features
+        marks |= feature_mask(f"hint:{hint}" for hint in hints if hint)
+    return marks

@@ -34,9 +34,11 @@ def page(seed, paragraphs=None):
         ('<p hidden>a<p style="display: none">b<p>c<noscript><p>d</p></noscript>', ["c"]),
         ("<![weird[ x ]]><p>1 < 2", ["1 < 2"]),
         ("<div>" * 50_000 + "deep", ["deep"]),
+        ("<p>cut off" + '<a href="x" ' * 20_000, ["cut off"]),
+        ("&#" + "9" * 5000 + "; a" + "<!--" * 20_000, ["\ufffd a"]),
         ("", []),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_blocks_hold_the_visible_text(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
