@@ -116,44 +116,25 @@ class Crawls:
         else:
             chosen = starts.toDF("node").withColumn("is_start", F.lit(True))
             nodes = pages.join(chosen, "node", "left").fillna(False, "is_start")
-        return cls(pages, follow_chains(nodes.select("node", "next", "is_start")))
+        counted = nodes.withColumn("page_count", F.col("readable").cast("int"))
+        return cls(pages, follow_chains(counted, ["page_count", "study_count"]))
 
     def outcomes(self) -> DataFrame:
         """One row per crawl: how it ended, at which token, and how many pages and studies it read."""
-        segments = (
-            self.pages.join(self.chains.members, "node")
-            .groupBy("segment")
-            .agg(
-                F.count_if("readable").alias("pages"),
-                F.sum("study_count").alias("studies"),
-                F.max_by(F.struct("node", "readable", "next"), "place").alias("last"),
-            )
-        )
-        # A token without a call is a last leg with no segment behind it.
-        crawls = (
-            lookup(self.chains.routes, segments, "segment")
-            .groupBy(F.col("start").alias("crawl"))
-            .agg(
-                F.sum("pages").alias("page_count"),
-                F.zeroifnull(F.sum("studies")).alias("study_count"),
-                F.max_by(F.struct("segment", "last"), "leg").alias("end"),
-            )
-        )
-        last = F.col("end.last")
-        missing, failed = last.isNull(), ~last["readable"]
-        outcome = F.when(missing, "missing").when(failed, "failed").when(last["next"].isNull(), "complete")
-        stop_token = F.when(missing, F.col("end.segment")).when(failed, last["node"]).otherwise(last["next"])
-        return crawls.select(
-            "crawl",
-            outcome.otherwise("loop").alias("outcome"),
-            stop_token.alias("stop_token"),
+        ends = lookup(self.chains.walks, self.pages.select(F.col("node").alias("stop"), "readable"), "stop")
+        readable = F.col("readable")
+        trouble = F.when(F.col("loops"), "loop").when(readable.isNull(), "missing").when(~readable, "failed")
+        return ends.select(
+            F.col("start").alias("crawl"),
+            trouble.otherwise("complete").alias("outcome"),
+            F.when(trouble.isNotNull(), F.col("stop")).alias("stop_token"),
             "page_count",
             "study_count",
         )
 
     def check_studies(self) -> DataFrame:
         """One checked row per study on a page that a crawl reached, and one per such page that is unreadable."""
-        reached = self.pages.join(self.chains.reached(), "node", "left_semi")
+        reached = self.pages.join(self.chains.reached, "node", "left_semi")
         listed = (
             reached.withColumnsRenamed({"node": "request_key", "rejection": "bad_page"})
             .withColumn("study", F.explode_outer("studies"))

@@ -1,11 +1,13 @@
 """Following ``next`` pointers through chains of any length, which may merge or loop.
 
 Chains are cut into segments at every start and every junction. Nodes find their segment by pointer jumping,
-and walks then move from segment to segment, so a stretch that many walks share is stored only once.
+and segments then jump ahead with their totals. No walk is ever listed, so the work is the same however many of
+them share a stretch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,27 +23,39 @@ class Chains(NamedTuple):
     """Where walks go.
 
     Attributes:
-        members: Each ``node`` with its ``segment`` (named by its first node) and ``place`` in it, from 0.
-        routes: Each ``start`` with every ``segment`` it walks through, once, in the order of ``leg``.
+        reached: Every ``node`` that some walk visits, once.
+        walks: Each ``start`` with the sums of the weights of its nodes and where it comes to a ``stop``: at a node
+            without ``next``, at an unknown one, or, if it ``loops``, at the first that it would visit again.
     """
 
-    members: DataFrame
-    routes: DataFrame
+    reached: DataFrame
+    walks: DataFrame
 
-    def reached(self) -> DataFrame:
-        """Every ``node`` that some walk visits, once."""
-        return lookup(self.members, self.routes.select("segment").distinct(), "segment", "left_semi").select("node")
 
-
-def follow_chains(nodes: DataFrame) -> Chains:
+def follow_chains(nodes: DataFrame, weights: Sequence[str] = ()) -> Chains:
     """Walk from every start until ``next`` is null, unknown or already visited.
 
-    ``nodes`` has one row per ``node``, with ``next`` and ``is_start``. It is read several times.
+    ``nodes`` has one row per ``node``, with ``next``, ``is_start`` and the ``weights``. It is read several times.
     """
-    members = _segments(nodes)
-    exits = members.groupBy("segment").agg(F.max_by("next", "place").alias("onward")).dropna()
-    starts = nodes.where("is_start").select(F.col("node").alias("start"))
-    return Chains(members.drop("next"), _routes(starts, exits))
+    members = _segments(nodes.select("node", "next", "is_start", *weights))
+    last = F.max_by(F.struct("node", "next"), "place")
+    legs = members.groupBy("segment").agg(
+        last["next"].alias("target"),
+        F.coalesce(last["next"], last["node"]).alias("stop"),
+        F.bool_or("is_start").alias("is_start"),
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in weights],
+    )
+    legs = stage(legs.selectExpr("*", "segment AS least_seen", "is_start AS reached", "true AS is_target"))
+    ahead, has_rings = _jump_until_steady(legs, weights)
+
+    walks = ahead.where("target IS NULL").withColumn("loops", F.lit(False))
+    if has_rings:
+        around, _ = _jump_until_steady(_ending_at_rings(legs, ahead.where("target IS NOT NULL"), weights), weights)
+        walks = walks.unionByName(around.withColumn("loops", F.lit(True)))
+    return Chains(
+        lookup(members, ahead.where("reached").select("segment"), "segment", "left_semi").select("node"),
+        walks.where("is_start").select(F.col("segment").alias("start"), "stop", "loops", *weights),
+    )
 
 
 def _segments(nodes: DataFrame) -> DataFrame:
@@ -53,46 +67,66 @@ def _segments(nodes: DataFrame) -> DataFrame:
         F.when(F.count("*") == 1, F.min("node")).alias("only_predecessor")
     )
     is_head = F.col("is_start") | F.col("only_predecessor").isNull()
-    pending, settled = ~F.col("settled"), F.col("settled")
-    state, may_go_on = stage_and_count(
+    settled = F.col("settled")
+    moved, may_go_on = stage_and_count(
         nodes.join(inbound.withColumnRenamed("target", "node"), "node", "left").select(
-            "node",
-            "next",
+            *nodes.columns,
             F.when(is_head, F.col("node")).otherwise(F.col("only_predecessor")).alias("segment"),
             (~is_head).cast("bigint").alias("place"),
             is_head.alias("settled"),
         ),
-        pending,
+        ~settled,
     )
-    jumped = [
-        F.col("further").alias("segment"),
-        (F.col("place") + F.col("distance")).alias("place"),
-        F.col("sees_head").alias("settled"),
-    ]
-    sight = 1
+    # A pass writes only the nodes that were still looking.
+    done, sight = [moved.where(settled)], 1
     while may_go_on:
-        behind = state.drop("next").toDF("segment", "further", "distance", "sees_head")
-        moved = state.where(pending)
+        moved = moved.where(~settled)
+        behind = union_all([*done, moved]).selectExpr(
+            "node AS segment", "segment AS further", "place AS distance", "settled AS sees_head"
+        )
         for _ in range(_JUMPS_PER_PASS):
-            moved = lookup(moved, behind, "segment", "inner").select("node", "next", *jumped)
+            moved = lookup(moved, behind, "segment", "inner").selectExpr(
+                *nodes.columns, "further AS segment", "place + distance AS place", "sees_head AS settled"
+            )
         sight *= _JUMPS_PER_PASS + 1
         # A segment can go on only if one of its nodes lies at the very limit of sight.
-        at_limit = settled & (F.col("place") == sight - 1)
-        state, may_go_on = stage_and_count(state.where(settled).unionByName(moved), at_limit)
-    return state.where(settled).drop("settled")
+        moved, may_go_on = stage_and_count(moved, settled & (F.col("place") == sight - 1))
+        done.append(moved.where(settled))
+    return union_all(done).drop("settled")
+
 
+def _jump_until_steady(legs: DataFrame, weights: Sequence[str]) -> tuple[DataFrame, bool]:
+    """Double every segment's jump until nothing more can be learnt, and say whether any still has a ``target``.
 
-def _routes(starts: DataFrame, exits: DataFrame) -> DataFrame:
-    """Double the length of every walk until none finds a segment that is new to it."""
-    routes = starts.select("start", F.col("start").alias("segment"), F.lit(0).cast("bigint").alias("leg"))
-    jumps, stride = exits, 1
+    Those circle for ever. The ones on a ring itself remain ``is_target`` and share their ``least_seen``.
+    """
     while True:
-        ahead = lookup(routes, jumps, "segment", "inner").select(
-            "start", F.col("onward").alias("segment"), (F.col("leg") + stride).alias("leg")
+        onward = legs.select(F.col("segment").alias("target"), F.struct("*").alias("onward"))
+        arrivals = legs.groupBy(F.col("target").alias("segment")).agg(F.bool_or("reached").alias("by_a_walk"))
+        jumped = lookup(legs.join(arrivals, "segment", "left"), onward, "target")
+        doubled = {
+            "target": F.col("onward.target"),
+            "stop": F.coalesce("onward.stop", "stop"),
+            "least_seen": F.least("least_seen", "onward.least_seen"),
+            "reached": F.col("reached") | F.col("by_a_walk").eqNullSafe(True),
+            "is_target": F.isnotnull("by_a_walk"),
+            **{name: F.col(name) + F.zeroifnull(f"onward.{name}") for name in weights},
+        }
+        facts = "least_seen", "reached", "is_target"
+        learnt = F.struct(F.isnull("target"), *facts) != F.struct(doubled["target"].isNull(), *map(doubled.get, facts))
+        legs, changes = stage_and_count(
+            jumped.withColumns({**doubled, "learnt": learnt}).drop("onward", "by_a_walk"), F.col("learnt")
         )
-        visited = union_all([routes, ahead]).groupBy("start", "segment").agg(F.min("leg").alias("leg"))
-        routes, may_go_on = stage_and_count(visited, F.col("leg") == 2 * stride - 1)
-        if not may_go_on:
-            return routes
-        twice = lookup(jumps, jumps.toDF("onward", "beyond"), "onward", "inner")
-        jumps, stride = stage(twice.select("segment", F.col("beyond").alias("onward"))), 2 * stride
+        under_way = not legs.where("target IS NOT NULL").isEmpty()
+        if not (changes and under_way):
+            return legs.drop("learnt"), under_way
+
+
+def _ending_at_rings(legs: DataFrame, circling: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """The legs of the ``circling`` segments, where entering a ring ends a walk with that whole ring's weights."""
+    ring = F.when(F.col("is_target"), F.col("least_seen")).alias("ring")
+    legs = legs.join(circling.select("segment", ring), "segment")
+    on_ring = legs.where("ring IS NOT NULL")
+    rings = on_ring.groupBy("ring").agg(F.count("*").alias("legs"), *[F.sum(name).alias(name) for name in weights])
+    closed = lookup(on_ring.drop("target", *weights), rings, "ring").withColumn("stop", F.col("segment"))
+    return stage(union_all([legs.where("ring IS NULL"), closed]).drop("ring", "legs"))

@@ -49,5 +49,5 @@ class ReplayTransport:
     def crawl(self, requests: DataFrame, endpoint: Endpoint) -> DataFrame:
         """The recorded pages that can be reached from ``requests``."""
         starts = requests.select("request_key")
-        reached = registry.Crawls.follow(self.recording, starts=starts).chains.reached()
+        reached = registry.Crawls.follow(self.recording, starts=starts).chains.reached
         return self.fetch(endpoint.address(starts.union(reached).distinct()), endpoint)

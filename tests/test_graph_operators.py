@@ -82,21 +82,25 @@ def test_chains_that_are_long_merge_and_loop(scattered):
     rng = random.Random(3)
     following = {node: node + 1 for node in range(300)}
     following |= {node: rng.choice([None, *range(1000, 1070)]) for node in range(1000, 1060)}
-    following |= {2000: 2001, 2001: 2000}
-    starts = {0, 16, 17, *rng.sample(range(1000, 1060), 15)}
+    following |= {2000: 2001, 2001: 2000, 3000: 3000, 3001: 3000}
+    # A long tail into a long ring, both cut into many segments by starts.
+    following |= {node: node + 1 for node in range(4000, 4060)} | {4060: 4025}
+    starts = {0, 16, 17, 3001, *rng.sample(range(1000, 1060), 15), *range(4000, 4060, 3)}
     expected = {}
     for start in starts:
         node, expected[start] = start, []
         while node in following and node not in expected[start]:
             expected[start].append(node)
             node = following[node]
-    nodes = [(node, after, node in starts) for node, after in following.items()]
-    chains = follow_chains(scattered.createDataFrame(nodes, "node int, next int, is_start boolean"))
-    walked = defaultdict(list)
-    for step in chains.routes.join(chains.members, "segment").orderBy("leg", "place").collect():
-        walked[step.start].append(step.node)
-    assert walked == expected
-    assert bag(chains.reached()) == Counter({(node,) for walk in expected.values() for node in walk})
+    nodes = [(node, after, node in starts, 1, node**2) for node, after in following.items()]
+    table = scattered.createDataFrame(nodes, "node int, next int, is_start boolean, one int, square int")
+    chains = follow_chains(table, ["one", "square"])
+    for start, stop, loops, length, squares in (walks := chains.walks.collect()):
+        walk, beyond = expected[start], following[expected[start][-1]]
+        assert (stop, loops) == (walk[-1] if beyond is None else beyond, beyond in walk)
+        assert (length, squares) == (len(walk), sum(node**2 for node in walk))
+    assert sorted(walk.start for walk in walks) == sorted(starts)
+    assert bag(chains.reached) == Counter({(node,) for walk in expected.values() for node in walk})
 
 
 @pytest.mark.parametrize("sizes", [[0, 1, 2, 4, 5, 10, 15, 40], [31, 40, 41, 49, 50, 51, 60]], ids=["short", "long"])
