@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyloom.feeds import protocols, registry
@@ -102,6 +102,13 @@ def merge_new_calls(table: MergedTable, feed: str, calls: DataFrame, changes: Ca
     table.merge(changes(distinct_calls(calls)), batch)
 
 
+def latest_calls_kept(run: Run, feed: str) -> DataFrame:
+    """Each key's latest call, from a table in the warehouse into which only the newly landed calls are merged."""
+    table = MergedTable.latest_wins(run.warehouse, f"latest_{feed}", ["request_key"], CALL_ORDER)
+    merge_new_calls(table, feed, run.landed(feed), changes=lambda calls: calls)
+    return table.read()
+
+
 def registry_merge(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the bulk crawl as ``merged_registry``, merge the keyed lookups in, and keep each study's newest entry.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from studyloom.operators.relational import union_all
 from studyloom.plans import loads
+from studyloom.plans.incremental import latest_calls_kept
 from studyloom.plans.views import publish_views
 from studyloom.run import Run
 from studyloom.settings import DEFAULTS, Settings
@@ -50,6 +51,18 @@ MAIN_TABLES = (
     "report_table",
 )
 
+# The logs of which a table uses only each key's latest call.
+_READS_LATEST_OF = {
+    "protocol_table": ("protocol_details",),
+    "protocol_table_extended": ("protocol_details",),
+    "registry_table": ("registry_studies",),
+    "registry_bulk_table": ("registry_pages",),
+    "irb_study_table": ("irb_details",),
+    "review_table": ("review_lists",),
+    "review_detail_table": ("review_lists", "review_details"),
+    "protocol_catalog_table": ("catalog_batches",),
+}
+
 
 @dataclass(frozen=True)
 class Attempt:
@@ -135,13 +148,24 @@ def _measure(name: str, table: DataFrame) -> DataFrame:
 
 
 def full_load(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS, tables: Collection[str] = MAIN_TABLES
+    spark: SparkSession,
+    source: str,
+    settings: Settings = DEFAULTS,
+    tables: Collection[str] = MAIN_TABLES,
+    keep_latest_calls: bool = False,
 ) -> DataFrame:
     """Load the protocol, registry, ethics board, oversight and publication feeds and report what was published.
 
     ``tables`` can name any of the twelve. All carry the same time, their rejected calls go to
     ``rejected_responses``, and the reporting views are recreated. After a failure, run it again on the same
     target within twelve hours: it goes on where it stopped.
+
+    With ``keep_latest_calls`` the target also holds each key's latest call. A load then reads the bodies that landed
+    since the last one and that table, instead of a log's whole history.
     """
     run = Run(spark, source, settings)
+    feeds = sorted({feed for table in tables for feed in _READS_LATEST_OF.get(table, ())})
+    if keep_latest_calls and feeds:
+        kept = run.side_by_side(*[partial(latest_calls_kept, run, feed) for feed in feeds])
+        run = run.reading(**dict(zip(feeds, kept)))
     return union_all(_measure(table, run.warehouse.read(table)) for table in load_tables(run, tables))

@@ -6,11 +6,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from studyloom.plans import history, incremental
+from studyloom.plans import history, incremental, nightly
 from studyloom.reading import attach_views
 from studyloom.sinks.warehouse import Warehouse
 from studyloom.sources.landed import table_path
-from tests.support import assert_matches_sql, at, bag, call, protocol, published, study
+from tests.support import assert_matches_sql, at, bag, call, listing, protocol, published, study
 
 
 def test_upsert_merges_only_changed_months_and_never_revives(spark, landing, settings):
@@ -73,6 +73,18 @@ def test_the_registry_merge_takes_each_call_once_and_else_writes_nothing(spark,
     assert bag(published(spark, settings, "merged/merged_registry"), "nctId") == {("B",): 1}
 
 
+def test_a_full_load_can_keep_the_latest_calls_instead_of_reading_all_history(spark, landing, settings):
+    def titles_after(*calls):
+        landing.add("protocol_details", *[call(key, protocol(protocol_title=str(day)), at(day)) for key, day in calls])
+        nightly.full_load(spark, landing.path, settings, ["protocol_table"], keep_latest_calls=True)
+        return set(bag(published(spark, settings, "protocol_table"), "protocol_number", "protocol_title"))
+
+    landing.add("protocol_lists", call("active", listing(*"ABC")))
+    assert titles_after(("A", 1), ("A", 2), ("B", 5), ("C", 5)) == {("A", "2"), ("B", "5"), ("C", "5")}
+    assert titles_after(("A", 3), ("B", 4)) == {("A", "3"), ("B", "5"), ("C", "5")}
+    assert set(bag(published(spark, settings, "merged/latest_protocol_details"), "request_key")) == {("A",), ("B",)}
+
+
 def test_reruns_add_nothing(spark, small, settings):
     for job in incremental.registry_merge, history.protocol_history, history.response_archive:
         job(spark, small, settings)
