@@ -5,10 +5,29 @@ from datetime import datetime
 
 import pyarrow as pa
 
+from studyloom import crosscheck
 from studyloom.operators.relational import literal_rows
 from studyloom.plans import gate, loads, raw_lists
 from studyloom.sinks.warehouse import Warehouse
-from tests.support import RESPONSES, SUBMISSIONS, at, bag, call, listing, protocol, published
+from tests.support import RESPONSES, SUBMISSIONS, at, bag, call, listing, protocol, published, run_sql
+
+
+def test_the_checks_count_what_the_sql_of_each_load_gives(spark, small):
+    def filled(table, period):
+        log = gate.GUARDED[table]
+        sql = crosscheck.sql_for(table).replace(f"FROM {log}", f"FROM (SELECT * FROM {log} WHERE {period})")
+        columns = run_sql(small, sql).to_pydict()
+        return {name: sum(v not in (None, "") for v in columns[name]) for name in columns.keys() - {"TimeStamp"}}
+
+    expected = set()
+    for table in gate.GUARDED:
+        old = filled(table, "fetched_at < '2024-06-01'")
+        for candidate, period in ("partial", "fetched_at >= '2024-06-01'"), ("full", "true"):
+            new = filled(table, period)
+            passed = {name: 10 * new[name] >= 9 * old[name] for name in new}
+            expected |= {(candidate, table, c, old[c], new[c], passed[c], all(passed.values())) for c in new}
+            old = new if all(passed.values()) else old
+    assert set(bag(gate.load_quality_gate(spark, small))) == expected
 
 
 def test_a_load_that_lost_a_column_is_held_back(spark, landing, settings):
