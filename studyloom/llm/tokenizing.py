@@ -16,6 +16,7 @@ from studyloom.llm.batches import cut_bytes, flat_bytes
 ID_TYPE = np.dtype("<u4")
 
 _CACHED_WORDS = 500_000
+_LONGEST_CACHED = 32
 _WORDS_PER_CALL = 1000
 
 
@@ -66,6 +67,9 @@ class Encoder:
             ends = np.searchsorted(np.cumsum(state["widths"][ids]), np.cumsum(list(map(len, some))), side="right")
             cache.update(zip(some, cut_bytes(ids, np.append(0, ends)).to_numpy(False)))
         encoded = pa.array(list(map(cache.__getitem__, words)), pa.large_binary())
+        for word in unknown:
+            if len(word) > _LONGEST_CACHED:
+                del cache[word]
         if len(cache) > _CACHED_WORDS:
             # Frequent words are met early, so the newest go.
             for _ in range(len(cache) - _CACHED_WORDS * 3 // 4):
