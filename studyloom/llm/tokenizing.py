@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -28,9 +29,10 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 class Encoder:
     """Encodes texts inside tasks, exactly as the tokenizer does without special tokens, truncation or padding.
 
-    A byte-level BPE tokenizer never joins the end of a word to the white space after it. For such a tokenizer the
-    texts are cut there, each distinct word is encoded once, and every worker remembers the words it has met, which
-    is several times faster. Any other tokenizer gets whole texts. The file is broadcast, so executors need no copy.
+    A byte-level BPE tokenizer never joins the end of a word to the white space or punctuation after it. For such a
+    tokenizer the texts are cut there, each distinct word is encoded once, and every worker remembers the words it has
+    met, which is several times faster. Any other tokenizer gets whole texts. The file is broadcast, so executors need
+    no copy.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -55,26 +57,31 @@ class Encoder:
 
     def _encode_words(self, words: list[bytes]) -> pa.Array:
         """The ids of each word as bytes."""
-        state = self._state()
-        cache = state["cache"]
-        unknown = [word for word in words if word not in cache]
+        cache = self._state()["cache"]
+        encoded = list(map(cache.get, words))
+        unknown = [place for place, ids in enumerate(encoded) if ids is None]
         for first in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[first : first + _WORDS_PER_CALL]
-            sequence = list(map(bytes.decode, some))
-            (found,) = state["tokenizer"].encode_batch_fast([sequence], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, ID_TYPE)
-            # Tokens cover their word byte for byte, so their widths tell where each word's ids end.
-            ends = np.searchsorted(np.cumsum(state["widths"][ids]), np.cumsum(list(map(len, some))), side="right")
-            cache.update(zip(some, cut_bytes(ids, np.append(0, ends)).to_numpy(False)))
-        encoded = pa.array(list(map(cache.__getitem__, words)), pa.large_binary())
-        for word in unknown:
-            if len(word) > _LONGEST_CACHED:
-                del cache[word]
+            places = unknown[first : first + _WORDS_PER_CALL]
+            for place, ids in zip(places, self._encode_unknown([words[place] for place in places])):
+                encoded[place] = ids
+                if len(words[place]) <= _LONGEST_CACHED:
+                    cache[words[place]] = ids
         if len(cache) > _CACHED_WORDS:
             # Frequent words are met early, so the newest go.
             for _ in range(len(cache) - _CACHED_WORDS * 3 // 4):
                 cache.popitem()
-        return encoded
+        return pa.array(encoded, pa.large_binary())
+
+    def _encode_unknown(self, words: list[bytes]) -> list[bytes]:
+        """The same from the tokenizer, in one call. It is quicker with few long strings than with many short ones."""
+        state, strings = self._state(), []
+        for plain, run in groupby(map(bytes.decode, words), lambda word: word[0] == " " and not word[-1].isspace()):
+            strings += ["".join(run)] if plain else run
+        (found,) = state["tokenizer"].encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, ID_TYPE)
+        # Tokens cover their word byte for byte, so their widths tell where each word's ids end.
+        ends = np.searchsorted(np.cumsum(state["widths"][ids]), np.cumsum(list(map(len, words))), side="right")
+        return cut_bytes(ids, np.append(0, ends)).to_numpy(False).tolist()
 
     def _state(self) -> dict:
         state = self._shared.value
@@ -101,16 +108,18 @@ def _keeps_words_apart(definition: dict) -> bool:
         and not (definition.get("normalizer") or splitter.get("add_prefix_space"))
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and all("!" <= character <= "~" for token in added for character in token["content"])
+        and all("." < character <= "~" for token in added for character in token["content"])
     )
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and each space or line feed after a character that is surely not white space."""
+    """The bounds of the texts, each space or line feed after a character that is surely not white space, and each
+    comma or full stop after a small ASCII letter."""
     solid = (data > 0x20) & (data < 0x7F)
     solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     solid[2:] |= (data[:-2] == 0xE0) | ((data[:-2] >= 0xE4) & (data[:-2] <= 0xEF))
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = solid[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    cuts[1:-1] |= (data[:-1] >= ord("a")) & (data[:-1] <= ord("z")) & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     cuts[text_bounds] = True
     return np.flatnonzero(cuts)

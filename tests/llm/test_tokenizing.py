@@ -12,7 +12,7 @@ from studyloom.llm import tokenizing
 from studyloom.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS
 
-PARTS = [*" \n\t\r\x85\xa0\u1680\u2003\u2028\u3000\ufeff\x1fa1.'sé中ก😀", "  ", "'ll", "<|endoftext|>"]
+PARTS = [*" \n\t\r\x85\xa0\u1680\u180e\u2003\u2028\u3000\ufeff\x1fa1.,'sé中ก😀", "  ", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +25,7 @@ def encoded(encoder, texts):
     return [ids[first:end].tolist() for first, end in pairwise(bounds)]
 
 
-@settings(max_examples=300)
+@settings(max_examples=1000)
 @given(st.lists(st.lists(st.sampled_from(PARTS)).map("".join) | st.text()))
 def test_cutting_at_words_changes_no_id(encoder, encode, texts):
     assert encoded(encoder, texts) == [[*encode(text), 7] for text in texts]
