@@ -11,8 +11,6 @@ weights are never negative, so clean text around a toxic passage cannot dilute i
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,19 +18,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
 
 from studyloom.llm.descent import adam, sigmoid
 from studyloom.llm.expressions import decodable_text
 from studyloom.llm.rows import bounded_sample
+from studyloom.llm.word_features import text_features
 from studyloom.operators.staging import stage_and_count
 
-# The number of distinct features, which bounds every array of features that is collected or broadcast.
-FEATURE_SPACE = 1 << 26
-
-_STEM_LETTERS = 5
-_WORDS = re.compile(r"\w+")
-
 
 @dataclass(frozen=True)
 class Training:
@@ -111,15 +103,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def text_features(text: str) -> np.ndarray:
-    """The distinct hashes, ascending, of a text's lower-case words, their stems, and the stems that several share."""
-    words = set(_WORDS.findall(text.lower()))
-    stems = Counter([word[:_STEM_LETTERS] + "-" for word in words if len(word) >= _STEM_LETTERS])
-    words.update(stems, [stem + "-" for stem, forms in stems.items() if forms > 1])
-    hashes = np.sort(np.fromiter(map(xxh32_intdigest, map(str.encode, words)), np.int64) % FEATURE_SPACE)
-    return hashes[np.diff(hashes, prepend=-1) > 0].astype(np.int32)
-
-
 def fit_weights(
     positives: pa.ChunkedArray, unlabelled: pa.ChunkedArray, n_features: int, prior: float, how: Training
 ) -> tuple[np.ndarray, float]:

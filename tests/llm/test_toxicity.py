@@ -1,12 +1,17 @@
 """Learning from confirmed examples alone. The offensive words here are made up for the tests."""
 
 import random
+import re
+from collections import Counter
 from zlib import crc32
 
 import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from studyloom.llm.queries import read_corpus_table, toxicity_scores
 from studyloom.llm.toxicity import Training, fit_weights, score_toxicity, train_toxicity
+from studyloom.llm.word_features import text_features
 from tests.llm.corpus import LONG, frame, prose, write_corpus
 from tests.support import bag
 
@@ -21,6 +26,16 @@ def text_of(number):
 DOCS = [(number, text_of(number)) for number in range(600)]
 
 
+@settings(max_examples=200)
+@given(st.text("aaabÉé中1 ,“😀\x00"))
+def test_features_are_the_words_their_stems_and_the_shared_stems(text):
+    words = set(re.findall(r"\w+", text.lower()))
+    stems = Counter(word[:5] for word in words if len(word) >= 5)
+    features = text_features(text).tolist()
+    assert len(features) == len(words) + len(stems) + sum(forms > 1 for forms in stems.values())
+    assert features == sorted(text_features(" ".join(words)).tolist())
+
+
 def test_unconfirmed_toxic_texts_are_found_from_bounded_samples(spark):
     how = Training(max_positives=25, max_unlabelled=400)
     model = train_toxicity(frame(spark, DOCS[:150:5]), frame(spark, DOCS), prior=0.2, how=how)
