@@ -6,6 +6,9 @@ back whenever the difference turns negative, which only overfitting can cause.
 
 The model is linear in the presence of hashed words and word stems, and is fitted with that paper's sigmoid loss. Its
 weights are never negative, so clean text around a toxic passage cannot dilute it.
+
+All unlabelled text takes part. It is dealt into random shards, one task fits a classifier on each shard and the
+confirmed examples, and the classifiers are averaged.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ class Training:
 
     Attributes:
         max_positives: The most confirmed examples that the weights are fitted on.
-        max_unlabelled: The same for unlabelled texts. How common each feature is, is counted over all of them.
+        texts_per_shard: About how many unlabelled texts each classifier sees, which bounds a task's memory.
         min_evidence: A feature gets a weight if its counts are this much likelier (as a logarithm) for a mark of
             toxic text than for a neutral word.
         penalty: The cost of squared weights, in confirmed examples.
@@ -40,7 +43,7 @@ class Training:
     """
 
     max_positives: int = 20_000
-    max_unlabelled: int = 50_000
+    texts_per_shard: int = 50_000
     min_evidence: float = 4.0
     penalty: float = 0.03
     steps: int = 300
@@ -60,8 +63,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit on confirmed toxic documents and on the corpus they were found in, of which the share ``prior`` is toxic.
 
-    Both have ``doc_id``, which serves only to draw the samples, and ``text``. Null texts are empty and repeated rows
-    each count. Without confirmed examples or unlabelled text, or with a prior of 0, the model scores everything 0.
+    Both have ``doc_id``, which serves only to draw the sample and the shards, and ``text``. Null texts are empty
+    and repeated rows each count. Without confirmed examples or unlabelled text, or with a prior of 0, the model
+    scores everything 0.
     """
     spark, text = positives.sparkSession, decodable_text().alias("text")
     positives, n_positives = stage_and_count(positives.select("doc_id", text))
@@ -80,8 +84,9 @@ def train_toxicity(
 
     cue_lists = _feature_lists(spark, cues).alias("cues")
     toxic = bounded_sample(positives, how.max_positives, n_positives, cue_lists).toArrow()["cues"]
-    mixed = bounded_sample(unlabelled, how.max_unlabelled, n_unlabelled, cue_lists).toArrow()["cues"]
-    weights, bias = fit_weights(toxic, mixed, len(cues), prior, how)
+    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(n_unlabelled / how.texts_per_shard)))
+    sharded = unlabelled.select(shard.alias("shard"), cue_lists).groupBy("shard", "cues").count()
+    weights, bias = _averaged_fit(toxic, sharded, len(cues), prior, how)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
 
 
@@ -104,10 +109,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def fit_weights(
-    positives: pa.ChunkedArray, unlabelled: pa.ChunkedArray, n_features: int, prior: float, how: Training
+    positives: pa.ChunkedArray, unlabelled: pa.Table, n_features: int, prior: float, how: Training
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias with the least non-negative PU risk. An example is a list of feature numbers."""
-    toxic, mixed = _Examples(positives, n_features), _Examples(unlabelled, n_features)
+    """The weights and bias with the least non-negative PU risk.
+
+    An example is a list of feature numbers. ``unlabelled`` has each distinct list as ``cues``, with its ``count``.
+    """
+    toxic = _Examples(positives, np.ones(len(positives)), n_features)
+    mixed = _Examples(unlabelled["cues"], unlabelled["count"].to_numpy(), n_features)
     cost = np.append(np.full(n_features, how.penalty * prior / len(positives)), 0.0)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
@@ -122,18 +131,36 @@ def fit_weights(
 
 
 class _Examples:
-    """A sparse matrix of zeros and ones, with a last column of ones for the bias."""
+    """A sparse matrix of zeros and ones, with a last column of ones for the bias and a count per row."""
 
-    def __init__(self, lists: pa.ChunkedArray, n_features: int) -> None:
+    def __init__(self, lists: pa.ChunkedArray, counts: np.ndarray, n_features: int) -> None:
         lists = lists.combine_chunks()
         self._rows, self._columns = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-        self._n_rows, self._n_features = len(lists), n_features
+        self._shares, self._n_features = counts / counts.sum(), n_features
 
     def mean_score(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         """The examples' mean score, and its slope in each parameter."""
-        scores = sigmoid(np.bincount(self._rows, parameters[self._columns], self._n_rows) + parameters[-1])
-        slopes = scores * (1 - scores) / self._n_rows
-        return scores.mean(), np.append(np.bincount(self._columns, slopes[self._rows], self._n_features), slopes.sum())
+        scores = sigmoid(np.bincount(self._rows, parameters[self._columns], len(self._shares)) + parameters[-1])
+        slopes = scores * (1 - scores) * self._shares
+        per_feature = np.bincount(self._columns, slopes[self._rows], self._n_features)
+        return (scores * self._shares).sum(), np.append(per_feature, slopes.sum())
+
+
+def _averaged_fit(
+    positives: pa.ChunkedArray, sharded: DataFrame, n_features: int, prior: float, how: Training
+) -> tuple[np.ndarray, float]:
+    """The mean of :func:`fit_weights` over all shards."""
+    shared = sharded.sparkSession.sparkContext.broadcast(positives)
+
+    def fit(shard: pa.Table) -> pa.Table:
+        # In a fixed order the sums round alike, so a repeated task finds the same weights.
+        fitted = np.append(*fit_weights(shared.value, shard.sort_by("order"), n_features, prior, how))
+        return pa.table({"place": np.arange(len(fitted)), "value": fitted})
+
+    shards = sharded.withColumn("order", F.xxhash64("cues")).groupBy("shard")
+    fits = shards.applyInArrow(fit, "place long, value double")
+    means = fits.groupBy("place").agg(F.avg("value").alias("value")).toArrow().sort_by("place")["value"].to_numpy()
+    return means[:-1], float(means[-1])
 
 
 def _evidence(in_confirmed: np.ndarray, in_corpus: np.ndarray, confirmed_share: float, prior: float) -> np.ndarray:

@@ -36,8 +36,8 @@ def test_features_are_the_words_their_stems_and_the_shared_stems(text):
     assert features == sorted(text_features(" ".join(words)).tolist())
 
 
-def test_unconfirmed_toxic_texts_are_found_from_bounded_samples(spark):
-    how = Training(max_positives=25, max_unlabelled=400)
+def test_unconfirmed_toxic_texts_are_found_by_averaging_shards(spark):
+    how = Training(max_positives=25, texts_per_shard=250)
     model = train_toxicity(frame(spark, DOCS[:150:5]), frame(spark, DOCS), prior=0.2, how=how)
     unseen = [(number, text_of(number)) for number in range(600, 700)]
     odd = [(1, None), (2, ""), (3, LONG), (5, f"{LONG} GRUBSNORT, “fopdoodle”!"), unseen[0], (None, "x")]
@@ -48,7 +48,7 @@ def test_unconfirmed_toxic_texts_are_found_from_bounded_samples(spark):
 
 def test_the_prior_decides_what_unlabelled_examples_mean():
     positives = pa.chunked_array([[[0]] * 50], pa.list_(pa.int32()))
-    unlabelled = pa.chunked_array([[[0]] * 200 + [[]] * 800], pa.list_(pa.int32()))
+    unlabelled = pa.table({"cues": [[0], []], "count": [200, 800]})
     (weight,), bias = fit_weights(positives, unlabelled, 1, 0.2, Training())
     assert bias < 0 < bias + weight
     (weight,), bias = fit_weights(positives, unlabelled, 1, 0.02, Training())
