@@ -121,7 +121,7 @@ class Crawls:
 
     def outcomes(self) -> DataFrame:
         """One row per crawl: how it ended, at which token, and how many pages and studies it read."""
-        ends = lookup(self.chains.walks, self.pages.select(F.col("node").alias("stop"), "readable"), "stop")
+        ends = lookup(self.chains.walks(), self.pages.select(F.col("node").alias("stop"), "readable"), "stop")
         readable = F.col("readable")
         trouble = F.when(F.col("loops"), "loop").when(readable.isNull(), "missing").when(~readable, "failed")
         return ends.select(
@@ -134,7 +134,7 @@ class Crawls:
 
     def check_studies(self) -> DataFrame:
         """One checked row per study on a page that a crawl reached, and one per such page that is unreadable."""
-        reached = self.pages.join(self.chains.reached, "node", "left_semi")
+        reached = self.pages.join(self.chains.reached(), "node", "left_semi")
         listed = (
             reached.withColumnsRenamed({"node": "request_key", "rejection": "bad_page"})
             .withColumn("study", F.explode_outer("studies"))

@@ -8,9 +8,9 @@ them share a stretch.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from studyloom.operators.relational import lookup, union_all
@@ -19,17 +19,39 @@ from studyloom.operators.staging import stage, stage_and_count
 _JUMPS_PER_PASS = 3
 
 
-class Chains(NamedTuple):
+@dataclass(frozen=True)
+class Chains:
     """Where walks go.
 
     Attributes:
-        reached: Every ``node`` that some walk visits, once.
-        walks: Each ``start`` with the sums of the weights of its nodes and where it comes to a ``stop``: at a node
-            without ``next``, at an unknown one, or, if it ``loops``, at the first that it would visit again.
+        members: Each ``node`` with its ``segment``, which is named by its first node.
+        legs: Each segment with its own sums of the ``weights`` and the ``target`` that it leads to.
+        ahead: The same after jumping as far as there is anything to learn.
+        has_rings: Whether any segment circles for ever.
     """
 
-    reached: DataFrame
-    walks: DataFrame
+    members: DataFrame
+    legs: DataFrame
+    ahead: DataFrame
+    has_rings: bool
+    weights: Sequence[str]
+
+    def reached(self) -> DataFrame:
+        """Every ``node`` that some walk visits, once."""
+        segments = self.ahead.where("reached").select("segment")
+        return lookup(self.members, segments, "segment", "left_semi").select("node")
+
+    def walks(self) -> DataFrame:
+        """Each ``start`` with the sums of the weights of its nodes and where it comes to a ``stop``.
+
+        That is a node without ``next``, an unknown one, or, if the walk ``loops``, the first that it would visit again.
+        """
+        walks = self.ahead.where("target IS NULL").withColumn("loops", F.lit(False))
+        if self.has_rings:
+            opened = _ending_at_rings(self.legs, self.ahead.where("target IS NOT NULL"), self.weights)
+            around, _ = _jump_until_steady(opened, self.weights)
+            walks = walks.unionByName(around.withColumn("loops", F.lit(True)))
+        return walks.where("is_start").select(F.col("segment").alias("start"), "stop", "loops", *self.weights)
 
 
 def follow_chains(nodes: DataFrame, weights: Sequence[str] = ()) -> Chains:
@@ -46,16 +68,7 @@ def follow_chains(nodes: DataFrame, weights: Sequence[str] = ()) -> Chains:
         *[F.zeroifnull(F.sum(name)).alias(name) for name in weights],
     )
     legs = stage(legs.selectExpr("*", "segment AS least_seen", "is_start AS reached", "true AS is_target"))
-    ahead, has_rings = _jump_until_steady(legs, weights)
-
-    walks = ahead.where("target IS NULL").withColumn("loops", F.lit(False))
-    if has_rings:
-        around, _ = _jump_until_steady(_ending_at_rings(legs, ahead.where("target IS NOT NULL"), weights), weights)
-        walks = walks.unionByName(around.withColumn("loops", F.lit(True)))
-    return Chains(
-        lookup(members, ahead.where("reached").select("segment"), "segment", "left_semi").select("node"),
-        walks.where("is_start").select(F.col("segment").alias("start"), "stop", "loops", *weights),
-    )
+    return Chains(members, legs, *_jump_until_steady(legs, weights), weights)
 
 
 def _segments(nodes: DataFrame) -> DataFrame:
@@ -114,10 +127,9 @@ def _jump_until_steady(legs: DataFrame, weights: Sequence[str]) -> tuple[DataFra
         }
         facts = "least_seen", "reached", "is_target"
         learnt = F.struct(F.isnull("target"), *facts) != F.struct(doubled["target"].isNull(), *map(doubled.get, facts))
-        legs, changes = stage_and_count(
-            jumped.withColumns({**doubled, "learnt": learnt}).drop("onward", "by_a_walk"), F.col("learnt")
-        )
-        under_way = not legs.where("target IS NOT NULL").isEmpty()
+        jumped, seen = jumped.withColumns({**doubled, "learnt": learnt}).drop("onward", "by_a_walk"), Observation()
+        legs, changes = stage_and_count(jumped.observe(seen, F.count("target").alias("targets")), F.col("learnt"))
+        under_way = seen.get["targets"] > 0
         if not (changes and under_way):
             return legs.drop("learnt"), under_way
 

@@ -95,12 +95,12 @@ def test_chains_that_are_long_merge_and_loop(scattered):
     nodes = [(node, after, node in starts, 1, node**2) for node, after in following.items()]
     table = scattered.createDataFrame(nodes, "node int, next int, is_start boolean, one int, square int")
     chains = follow_chains(table, ["one", "square"])
-    for start, stop, loops, length, squares in (walks := chains.walks.collect()):
+    for start, stop, loops, length, squares in (walks := chains.walks().collect()):
         walk, beyond = expected[start], following[expected[start][-1]]
         assert (stop, loops) == (walk[-1] if beyond is None else beyond, beyond in walk)
         assert (length, squares) == (len(walk), sum(node**2 for node in walk))
     assert sorted(walk.start for walk in walks) == sorted(starts)
-    assert bag(chains.reached) == Counter({(node,) for walk in expected.values() for node in walk})
+    assert bag(chains.reached()) == Counter({(node,) for walk in expected.values() for node in walk})
 
 
 @pytest.mark.parametrize("sizes", [[0, 1, 2, 4, 5, 10, 15, 40], [31, 40, 41, 49, 50, 51, 60]], ids=["short", "long"])
