@@ -9,7 +9,7 @@ import pytest
 
 from studyloom import Settings, crosscheck
 from studyloom.jobs import all_jobs
-from tests.support import call, listing, person, protocol, published, run_sql, start_jobs
+from tests.support import call, listing, person, protocol, published, run_sql, start_jobs, submission
 
 MODELS = {name: job for name, job in all_jobs().items() if job.__module__.startswith("studyloom.models")}
 
@@ -132,3 +132,11 @@ def test_a_rare_short_word_can_name_a_topic(spark, landing):
     landing.add("registry_pages")
     topics = MODELS["study_topics"](spark, landing.path, topics=2).select("top_words", "protocols")
     assert dict(topics.collect()) == {"apnea, sleep": 20, "b7": 1}
+
+
+def test_a_single_risk_level_is_suggested_even_for_a_title_without_words(spark, landing):
+    records = {"S1": ("Sleep", "Minimal"), "S2": ("Pain", "Minimal"), "S3": ("?", None)}
+    landing.add("irb_submissions", *map(submission, records))
+    bodies = [{"parentStudyID": key, "title": title, "riskLevel": level} for key, (title, level) in records.items()]
+    landing.add("irb_details", *[call(body["parentStudyID"], body) for body in bodies])
+    assert [row.predicted_level for row in MODELS["risk_level_model"](spark, landing.path).collect()] == ["Minimal"] * 3
