@@ -41,8 +41,8 @@ class QualityRules:
         max_repeat_percent: So does a greater share of words inside repeated three-word windows.
         support: The share of each group that its estimate rests on; the rest may be junk without moving it.
         tail: A document is an outlier if a normal distribution has less than this share beyond its distance.
-        min_group: A language and source with fewer documents is judged by its whole language, and a language with
-            fewer by the whole corpus.
+        min_group: A language and source with fewer distinct texts is judged by its whole language, and a language
+            with fewer by the whole corpus.
     """
 
     min_words: int = 50
@@ -57,8 +57,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     Documents that pass the base rules are given their Mahalanobis distance from the minimum covariance determinant
     estimate of their ``lang`` and ``source``; the others have none and are not fitted on. Null, empty and blank texts
-    have no words and fail. Null is a language and a source like any other. Repeated rows each count and get the same
-    verdict, and a group of equal vectors is kept. Other columns are ignored, and an empty table gives no rows.
+    have no words and fail. Null is a language and a source like any other. Copies of a text in one of them, repeated
+    rows included, get the same verdict and count once in the estimate, so no mass of copies can make junk look usual.
+    A group of different texts with equal vectors is kept. Other columns are ignored, and an empty table gives no rows.
     """
     return _verdicts(docs, rules).select("key.doc_id", "*").drop("key")
 
@@ -83,7 +84,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     measured = measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
     vector = [F.expr(f"rint(100 * ({term}) / {floor}D) / 100 AS x{i}") for i, (term, floor) in enumerate(FEATURES)]
 
-    eligible = measured.where("NOT base_failed")
+    eligible = stage(measured.where("NOT base_failed").withColumn("key", F.col("key.content")).distinct())
     judges, n_groups = stage_and_count(_judging_strata(eligible, rules.min_group))
     in_every_stratum = eligible.select(F.explode(F.array("own", "wide", F.lit(_WHOLE_CORPUS))).alias("stratum"), "*")
     fitted_on = attach(in_every_stratum, judges.select("stratum"), n_groups, "stratum", "left_semi")
@@ -100,7 +101,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _judging_strata(eligible: DataFrame, min_group: int) -> DataFrame:
-    """For each group, named by ``own``, the narrowest ``stratum`` around it that has enough documents."""
+    """For each group, named by ``own``, the narrowest ``stratum`` around it that has enough texts."""
     groups = eligible.groupBy("own", "wide").count()
     languages = groups.groupBy("wide").agg(F.sum("count").alias("in_language"))
     narrowest = (

@@ -56,6 +56,15 @@ def test_what_is_usual_in_one_source_is_an_outlier_in_another(spark):
     assert bag(docs, "doc_id") - bag(kept, "doc_id") == rejected
 
 
+def test_a_mass_of_copies_does_not_make_junk_look_usual(spark):
+    # The junk is made up for the test.
+    shouting = prose("junk").upper()
+    clean = [(n, prose(n), "en", "web") for n in range(60)] + [(n, prose(0), "en", "web") for n in range(60, 120)]
+    junk = [(n, shouting, "en", "web" if n < 1060 else "mirror") for n in range(1000, 1080)]
+    rejected = judge_quality(frame(spark, clean + junk), QualityRules(min_group=10)).where("NOT kept")
+    assert bag(rejected, "doc_id") == {(doc_id,): 1 for doc_id, *_ in junk}
+
+
 def test_verdicts_agree_with_quality_labels(spark, data_dir):
     folder = data_dir / "sf0.01"
     judged = quality_verdicts(spark, folder).where("NOT base_failed")
