@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.llm.expressions import WHITE_SPACE, whole_text
-from studyloom.llm.rows import attach, keep_leaders, row_key
+from studyloom.llm.rows import attach, keep_leaders, numbered_copies, row_key
 from studyloom.operators.relational import salted_lookup, union_all
 from studyloom.operators.staging import stage, stage_and_count
 
@@ -42,7 +42,7 @@ def exact_duplicates(
     and an empty table gives no rows. ``summarise`` adds a ``summary`` of the compared bytes, such as a digest,
     without another pass over the texts.
     """
-    members = _members(docs, polynomial, summarise)
+    members = numbered_copies(_members(docs, polynomial, summarise))
     return members.select(
         "key.doc_id",
         F.col("leader.doc_id").alias("keep_id"),
@@ -54,7 +54,7 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame, polynomial: Polynomial = Polynomial()) -> DataFrame:
     """The rows of ``docs`` that :func:`exact_duplicates` keeps, with all their columns, whatever their names."""
-    return keep_leaders(docs, _members(docs, polynomial))
+    return keep_leaders(docs, _members(docs, polynomial), weight="copies")
 
 
 def fingerprints(
@@ -114,13 +114,13 @@ def _term_function(polynomial: Polynomial) -> Callable[..., Column]:
 
 
 def _members(docs: DataFrame, polynomial: Polynomial, summarise: Callable[[Column], Column] | None = None) -> DataFrame:
-    """Each row's ``key``, ``leader`` and ``group_size``, and which ``copy`` of a repeated row it is."""
+    """Each distinct row's ``key``, number of ``copies``, ``leader`` and ``group_size``."""
     prints = stage(fingerprints(docs, polynomial, summarise))
     grouped = union_all(_confirmed_groups(docs, prints.drop("summary"), polynomial.chunk_bytes))
     sizes = grouped.groupBy("leader").agg(F.sum("copies").alias("group_size"))
     members = prints.join(salted_lookup(grouped.select("key", "leader"), sizes, "leader"), "key", "left")
     alone = {"leader": F.coalesce("leader", "key"), "group_size": F.coalesce("group_size", "copies")}
-    return members.withColumns(alone).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return members.withColumns(alone)
 
 
 def _confirmed_groups(docs: DataFrame, pending: DataFrame, chunk_bytes: int) -> Iterator[DataFrame]:

@@ -1,4 +1,4 @@
-"""Identifying, sampling and dropping the rows of a corpus."""
+"""Identifying, sampling, repeating and dropping the rows of a corpus."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from studyloom.operators.staging import stage_and_count
 
 # The most cells (rows times columns, each a few bytes wide) of a table that is broadcast.
 BROADCAST_CELLS = 1_000_000
+# The most copies of one row that are made in one place.
+COPIES_PER_BLOCK = 100_000
 
 
 def row_key(*more: Column) -> Column:
@@ -45,16 +47,32 @@ def bounded_sample(rows: DataFrame, most: int, total: int | None = None, *column
     return drawn.orderBy("_draw").limit(most).drop("_draw")
 
 
+def numbered_copies(rows: DataFrame) -> DataFrame:
+    """Each row, which has a ``key`` and one or more ``copies``, that many times, numbered from 1 as ``copy``.
+
+    A row with very many is first cut into blocks, which are dealt to different tasks.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    many, first = F.col("copies") > COPIES_PER_BLOCK, F.col("copy")
+    blocks = rows.where(many).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies", F.lit(COPIES_PER_BLOCK))))
+    blocks = blocks.repartition(partitions, "key", "copy").union(rows.where(~many).withColumn("copy", F.lit(1)))
+    return blocks.withColumn("copy", F.explode(F.sequence(first, F.least(first + COPIES_PER_BLOCK - 1, "copies"))))
+
+
 def drop_rows(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
     """``docs``, with all their columns, without the rows whose ``key`` is among those of ``dropped``."""
     dropped, size = stage_and_count(dropped.select("key").distinct())
     return attach(_keyed(docs, key), dropped, size, "key", "left_anti").select("row.*")
 
 
-def keep_leaders(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """One row of ``docs`` per group. ``members`` has each row's ``key`` and the key of its group's ``leader``."""
+def keep_leaders(docs: DataFrame, members: DataFrame, weight: str | None = None) -> DataFrame:
+    """One row of ``docs`` per group. ``members`` has each row's ``key`` and the key of its group's ``leader``.
+
+    If a member stands for all rows of its key, the column ``weight`` says how many they are.
+    """
     leads = (F.col("key") == F.col("leader")).alias("leads")
-    surplus, size = stage_and_count(members.groupBy("key", leads).count().where("NOT leads OR count > 1"))
+    counted = members.groupBy("key", leads).agg(F.sum(weight or F.lit(1)).alias("count"))
+    surplus, size = stage_and_count(counted.where("NOT leads OR count > 1"))
     keyed = _keyed(docs, row_key())
     kept = attach(keyed, surplus.select("key"), size, "key", "left_anti")
     repeated_leaders = surplus.where("leads").select("key")

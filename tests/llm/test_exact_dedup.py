@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from studyloom.llm import rows
 from studyloom.llm.exact_dedup import Polynomial, drop_exact_duplicates, exact_duplicates, fingerprints
 from tests.llm.corpus import frame, prose, words_of
@@ -40,6 +42,15 @@ def test_repeated_rows_and_null_ids_are_copies_like_others(spark):
     }
 
 
+def test_a_mass_of_repeated_rows_is_returned_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(rows, "COPIES_PER_BLOCK", 7)
+    groups = exact_duplicates(frame(spark, [(None, None)] * 200 + [(1, "a")] * 7 + [(2, "b")] * 8))
+    found = groups.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row.group_size for row in found) == {200: 200, 7: 7, 8: 8}
+    assert Counter(row.doc_id for row in found if row.kept) == {None: 1, 1: 1, 2: 1}
+    assert max(Counter(row.task for row in found).values()) < 100
+
+
 def test_dropping_keeps_one_whole_row_per_group(spark):
     docs = frame(spark, REPEATS)
     kept = drop_exact_duplicates(docs)
