@@ -7,6 +7,7 @@ distance of every match is verified. No link is missed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import combinations, pairwise, repeat
 
@@ -16,14 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from studyloom.llm.expressions import constant, whole_text
+from studyloom.llm.expressions import WHITE_SPACE, constant, whole_text
 from studyloom.llm.rows import attach, keep_leaders, row_key
 from studyloom.operators.graph import connected_components
 from studyloom.operators.relational import lookup, salted_lookup
 from studyloom.operators.staging import stage, stage_and_count
 
 _SEED = 42
-_HASHES_PER_VOTE = 1 << 15
+_GAP = re.compile(WHITE_SPACE.encode())
+# So few bytes hold under 2 ** 16 words, whose votes can be added in 16 bits.
+_STRETCH_BYTES = 1 << 16
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, segments: int = 2) -> DataFrame:
@@ -49,14 +52,12 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
     """The bits that are set in over half the XXH64 hashes of the text's word shingles, with A to Z in lower case."""
 
     def of_text(data: bytes) -> int:
-        words = data.lower().split()
-        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
-        votes = np.zeros(64, np.int64)
-        for first in range(0, len(hashes), _HASHES_PER_VOTE):
-            bits = np.unpackbits(hashes[first : first + _HASHES_PER_VOTE].view(np.uint8))
-            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-        return np.packbits(2 * votes > len(hashes)).view("<i8").item()
+        votes, voters = np.zeros(64, np.int64), 0
+        for shingles in shingle_runs(data, shingle_words):
+            hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
+            votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+            voters += len(hashes)
+        return np.packbits(2 * votes > voters).view("<i8").item()
 
     @F.arrow_udf("long")
     def fingerprint(texts: pa.Array) -> pa.Array:
@@ -65,6 +66,21 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
     return fingerprint(F.coalesce(text, F.lit("")).cast("binary"))
 
 
+def shingle_runs(data: bytes, shingle_words: int, stretch_bytes: int = _STRETCH_BYTES) -> Iterator[Iterator[bytes]]:
+    """All lower-cased shingles of a text, one stretch at a time, so that a huge text's words are never all held."""
+    start, words, has_full_shingle = 0, [], False
+    while start < len(data):
+        gap = _GAP.search(data, start + stretch_bytes)
+        end = gap.end() if gap else len(data)
+        words += data[start:end].lower().split()
+        if len(words) >= shingle_words:
+            yield map(b" ".join, zip(*(words[skip:] for skip in range(shingle_words))))
+            words, has_full_shingle = words[len(words) - shingle_words + 1 :], True
+        start = end
+    if words and not has_full_shingle:
+        yield iter([b" ".join(words)])
+
+
 def hamming_links(distinct: DataFrame, max_distance: int, segments: int = 2, page_size: int = 256) -> DataFrame:
     """Pairs ``src``, ``dst`` that connect exactly what the links within ``max_distance`` bits connect.
 

@@ -1,20 +1,27 @@
 """SimHash and its multi-index search against brute force."""
 
 import random
+import tracemalloc
+from itertools import chain
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
 from studyloom.llm.queries import near_duplicate_groups
-from studyloom.llm.simhash import drop_near_duplicates, hamming_links, near_duplicates
+from studyloom.llm.simhash import drop_near_duplicates, hamming_links, near_duplicates, shingle_runs
 from tests.llm.corpus import documents, frame, prose, words_of
 from tests.support import bag
 
 
-def plain_simhash(text):
+def plain_shingles(text, size=3):
     words = ["".join(c.lower() if "A" <= c <= "Z" else c for c in word) for word in words_of(text)]
-    shingles = [" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
-    hashes = [xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
+    return [" ".join(words[at : at + size]).encode() for at in range(max(len(words) - size + 1, bool(words)))]
+
+
+def plain_simhash(text):
+    hashes = [xxh64_intdigest(shingle, 42) for shingle in plain_shingles(text)]
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
@@ -28,6 +35,22 @@ def components(nodes, links):
     return {node: min(group) for node, group in groups.items()}
 
 
+@settings(max_examples=500)
+@given(st.text("aBÉ\u00a0\x1c \n\x0b", max_size=40), st.integers(1, 5), st.integers(1, 12))
+def test_stretches_neither_lose_nor_repeat_a_shingle(text, size, stretch_bytes):
+    assert list(chain.from_iterable(shingle_runs(text.encode(), size, stretch_bytes))) == plain_shingles(text, size)
+
+
+def test_a_huge_text_is_shingled_in_less_memory_than_its_own_size():
+    data = b"shingle " * 500_000
+    tracemalloc.start()
+    count = sum(1 for run in shingle_runs(data, 3) for _ in run)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 499_998
+    assert peak < len(data) / 2
+
+
 def test_fingerprints_and_components_equal_brute_force(spark, odd_corpus):
     prints = {doc_id: plain_simhash(text) for doc_id, text, *_ in documents()}
     least = components(prints, [(a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 3])
