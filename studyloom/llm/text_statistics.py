@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from studyloom.llm.expressions import WORD, let, split_words, whole_text
 
 _WINDOW_WORDS = 3
+# Most of a usual text, and in none of the counted classes. Deleting it once leaves little to search for each class.
+_UNCOUNTED = "[a-z ]+"
 
 
 def text_statistics(docs: DataFrame, *carried: Column) -> DataFrame:
@@ -19,56 +21,70 @@ def text_statistics(docs: DataFrame, *carried: Column) -> DataFrame:
     ``n_marks`` (neither letter, digit nor white space). ``n_lines`` that hold a word, and ``n_dup_lines``, those equal
     to an earlier one. ``n_repeat_words``, the words inside any three-word window that occurs more than once.
     """
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    text, words, lines, rest, windows = map(F.col, ("text", "words", "lines", "rest", "windows"))
     parts = docs.select(*carried, whole_text().alias("text")).withColumns(
-        {"words": split_words(text), "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))}
+        {
+            "words": split_words(text),
+            "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+            "rest": F.regexp_replace(text, _UNCOUNTED, ""),
+        }
     )
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": _count_characters(text, r"[#*$%&|<>]"),
-        "n_capitals": _count_characters(text, r"\p{Lu}"),
-        "n_digits": _count_characters(text, r"[0-9]"),
-        "n_marks": _count_characters(text, r"[\p{P}\p{S}]"),
+        "n_symbols": _count_characters(rest, r"[#*$%&|<>]"),
+        "n_capitals": _count_characters(rest, r"\p{Lu}"),
+        "n_digits": _count_characters(rest, r"[0-9]"),
+        "n_marks": _count_characters(rest, r"[\p{P}\p{S}]"),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _words_in_repeated_windows(words),
+        "n_repeat_words": _words_in_repeated_windows(words, windows),
     }
+    parts = parts.withColumn("windows", _windows_by_hash(words))
     counted = parts.withColumns({name: count.cast("long") for name, count in counts.items()})
-    return counted.drop("text", "words", "lines")
+    return counted.drop("text", "words", "lines", "rest", "windows")
 
 
 def _count_characters(text: Column, character_class: str) -> Column:
     return F.regexp_count(text, F.lit(character_class))
 
 
-def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting brings equal windows together: first all by a hash, which is cheap, then the suspects by their words."""
+def _windows_by_hash(words: Column) -> Column:
+    """One long per window, its hash above its start, sorted. Outside a lambda, Spark sorts them without boxing."""
+    n_windows = F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0))
+    first, second, third = (F.slice(words, step + 1, n_windows) for step in range(_WINDOW_WORDS))
 
-    def window(start: Column) -> list[Column]:
-        return [F.get(words, start + step) for step in range(_WINDOW_WORDS)]
+    def packed(seconds: Column, thirds: Column) -> Column:
+        def hash_and_start(word: Column, start: Column) -> Column:
+            hashed = F.xxhash64(word, F.get(seconds, start), F.get(thirds, start))
+            return F.shiftleft(hashed, 32).bitwiseOR(start)
 
-    def hash_and_start(start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
+        return F.transform(first, hash_and_start)
+
+    hashed = let(second, lambda seconds: let(third, lambda thirds: packed(seconds, thirds)))
+    return F.sort_array(hashed)
+
+
+def _words_in_repeated_windows(words: Column, windows: Column) -> Column:
+    """Only the ``windows`` that share their hash are spelled out and compared by their words."""
 
     def words_and_start(packed: Column) -> Column:
         start = packed.bitwiseAND(0x7FFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
-
-    hashed = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), hash_and_start)
-    suspects = F.transform(_not_alone(hashed, lambda packed: F.shiftright(packed, 32)), words_and_start)
-    repeated = _not_alone(suspects, lambda suspect: suspect["window"])
-    covered = F.flatten(F.transform(repeated["start"], lambda at: F.array(*(at + n for n in range(_WINDOW_WORDS)))))
-    return F.when(F.size(words) > _WINDOW_WORDS, F.size(F.array_distinct(covered))).otherwise(0)
+        window = F.concat_ws(" ", *(F.get(words, start + step) for step in range(_WINDOW_WORDS)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
+    suspects = _with_a_twin(windows, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
+    spelled = F.sort_array(F.transform(F.array_distinct(suspects), words_and_start))
+    repeated = let(spelled, lambda ordered: _with_a_twin(ordered, lambda one, other: one["window"] == other["window"]))
+    starts = F.array_distinct(repeated["start"])
+    covered = F.flatten(F.transform(starts, lambda at: F.array(*(at + step for step in range(_WINDOW_WORDS)))))
+    return F.size(F.array_distinct(covered))
 
-def _not_alone(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items that share their ``key``, by which they must sort, with another."""
 
-    def beside_an_equal(ordered: Column) -> Column:
-        def has_twin(item: Column, at: Column) -> Column:
-            return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
+def _with_a_twin(ordered: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """Both items of every pair of neighbours that are ``alike``, so an item may appear twice."""
 
-        return F.filter(ordered, has_twin)
+    def both_or_none(item: Column, following: Column) -> Column:
+        return F.call_function("if", alike(item, following), F.array(item, following), F.array())
 
-    return let(F.sort_array(items), beside_an_equal)
+    return F.flatten(F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), both_or_none))
