@@ -66,7 +66,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns, whatever their names."""
-    return drop_rows(docs, _key(), _verdicts(docs, rules).where("NOT kept"))
+    verdicts = stage(_verdicts(docs, rules).select("key", "kept"))
+    return drop_rows(docs, _key(), verdicts.where("NOT kept"))
 
 
 def _stratum(*columns: str) -> Column:

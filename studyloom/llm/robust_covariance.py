@@ -44,13 +44,18 @@ def minimum_covariance_determinant(
 
     tightest = latest_per_key(settled, ["stratum"], [-F.col("log_det"), "start"])
     distances = with_distance(attach(vectors, tightest, n_starts, "stratum", "inner"), dimensions)
-    inliers = distances.where(F.col("distance") <= math.sqrt(chi_square_quantile(_REWEIGHTING_LEVEL, dimensions)))
-    moments = inliers.groupBy("stratum").agg(*_aggregates("avg({term})", dimensions))
+    inlier = F.col("distance") <= math.sqrt(chi_square_quantile(_REWEIGHTING_LEVEL, dimensions))
+    of_inliers = _aggregates("avg({term}) FILTER (WHERE inlier)", dimensions)
+    moments = distances.withColumn("inlier", inlier).groupBy("stratum").agg(*of_inliers)
     return stage_and_count(_estimate(moments, dimensions, _consistency(_REWEIGHTING_LEVEL, dimensions)).drop("log_det"))
 
 
 def with_distance(rows: DataFrame, dimensions: int) -> DataFrame:
-    """Add the Mahalanobis ``distance`` to rows that hold a vector and an estimate, by forward substitution."""
+    """Add the Mahalanobis ``distance`` to rows that hold a vector and an estimate, by forward substitution.
+
+    Aggregate or store the result before filtering on it. Spark would push the filter below the substitution, where
+    its expression doubles in size with every dimension.
+    """
     for i in range(dimensions):
         explained = "".join(f" - l{i}_{j} * z{j}" for j in range(i))
         rows = rows.selectExpr("*", f"(x{i} - m{i}{explained}) / l{i}_{i} AS z{i}")
