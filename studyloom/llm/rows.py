@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from studyloom.llm.expressions import unit_hash, whole_text
 from studyloom.operators.relational import lookup
 from studyloom.operators.staging import stage_and_count
 
-# The most cells (rows times columns, each a few bytes wide) of a table that is broadcast.
+# The most cells (rows times fields, each a few bytes wide) of a table that is broadcast.
 BROADCAST_CELLS = 1_000_000
 # The most copies of one row that are made in one place.
 COPIES_PER_BLOCK = 100_000
@@ -30,7 +31,7 @@ def attach(rows: DataFrame, table: DataFrame, table_rows: int, key: str, how: st
 
     It is broadcast if that count is small. Otherwise both sides are shuffled in a way that lets Spark split hot keys.
     """
-    if table_rows * len(table.columns) <= BROADCAST_CELLS:
+    if table_rows * _cells_per_row(table.schema) <= BROADCAST_CELLS:
         return rows.join(F.broadcast(table), key, how)
     return lookup(rows, table, key, how)
 
@@ -82,6 +83,11 @@ def keep_leaders(docs: DataFrame, members: DataFrame, weight: str | None = None)
     return kept.select("row.*")
 
 
+def _cells_per_row(kind: DataType) -> int:
+    """A struct, such as a :func:`row_key`, takes as much room as all its fields."""
+    return sum(_cells_per_row(field.dataType) for field in kind) if isinstance(kind, StructType) else 1
+
+
 def _keyed(docs: DataFrame, key: Column) -> DataFrame:
     """The key beside the whole row as one struct, in which no column name can clash with another."""
     return docs.select(key, F.struct("*").alias("row"))

@@ -102,7 +102,8 @@ def hamming_links(distinct: DataFrame, max_distance: int, segments: int = 2, pag
     table = paged(entries, F.pmod(F.xxhash64("fingerprint"), pages))
     table = table.groupBy("page").agg(F.collect_list("fingerprint").alias("matches"))
     probes = _cells_around(distinct, segments, radius=max_distance // segments)
-    fetched = lookup(paged(probes, F.explode(F.sequence(F.lit(0), pages - 1))), table, "page", "inner")
+    # Spark's size estimate ignores that a fingerprint makes dozens of probes. Unhinted, it may broadcast them all.
+    fetched = lookup(paged(probes, F.explode(F.sequence(F.lit(0), pages - 1))), table.hint("merge"), "page", "inner")
     others = fetched.where("matches != array(fingerprint)").select("fingerprint", "matches")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,10 +1,15 @@
 """Fixtures for the corpus operators."""
 
+import re
+
 import pytest
 from tokenizers import Tokenizer
 
+from studyloom.llm import simhash
 from studyloom.llm.tokenizing import tokenizer_file
+from studyloom.operators.staging import stage
 from tests.llm.corpus import ODD_URLS, documents, write_corpus
+from tests.test_plans_at_scale import executed_plan
 
 
 @pytest.fixture(scope="session")
@@ -23,3 +28,16 @@ def encode():
     """The ids of one whole text, straight from the tokenizer."""
     tokenizer = Tokenizer.from_file(tokenizer_file())
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+@pytest.fixture
+def probe_joins(monkeypatch):
+    """Fills with the kind of join by which each SimHash search brought its probes to their pages."""
+    kinds = []
+
+    def noting_stage(rows):
+        kinds.extend(re.findall(r"(\w+Join)\S* \[page#", executed_plan(rows)))
+        return stage(rows)
+
+    monkeypatch.setattr(simhash, "stage", noting_stage)
+    return kinds

@@ -2,11 +2,15 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from studyloom.llm import rows
 from studyloom.llm.queries import read_corpus_table
 from studyloom.operators.staging import stage
-from tests.llm.corpus import LONG, prose, write_corpus
+from tests.llm.corpus import LONG, frame, prose, write_corpus
 from tests.support import bag
+from tests.test_plans_at_scale import executed_plan
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -32,3 +36,17 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 def test_an_empty_corpus_packs_to_nothing(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+
+
+def test_near_dedup_shuffles_its_probes(spark, probe_joins):
+    docs = frame(spark, [(n, prose(n % 20)) for n in range(30)])
+    assert bag(corpus_pipeline.near_dedup(spark, docs, ""), "doc_id") == {(n,): 1 for n in range(20)}
+    assert probe_joins == ["SortMergeJoin"]
+
+
+@pytest.mark.parametrize("cells, join", [(29, "SortMergeJoin"), (30, "BroadcastHashJoin")])
+def test_all_three_fields_of_a_dropped_key_count_towards_a_broadcast(scattered, monkeypatch, cells, join):
+    monkeypatch.setattr(rows, "BROADCAST_CELLS", cells)
+    kept = corpus_pipeline.near_dedup(scattered, frame(scattered, [(n, prose(0)) for n in range(11)]), "")
+    assert join in executed_plan(kept)
+    assert bag(kept, "doc_id") == {(0,): 1}
