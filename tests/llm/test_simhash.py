@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from studyloom.llm.queries import near_duplicate_groups
 from studyloom.llm.simhash import drop_near_duplicates, hamming_links, near_duplicates, shingle_runs
-from tests.llm.corpus import documents, frame, prose, words_of
+from tests.llm.corpus import documents, frame, prose, words_of, write_corpus
 from tests.support import bag
 
 
@@ -80,3 +80,13 @@ def test_repeated_rows_and_null_ids_leave_one_row_per_component(spark):
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert bag(kept, "doc_id") == {(4,): 1, (7,): 1, (None,): 1}
+
+
+def test_probes_are_shuffled_even_if_their_fingerprints_would_fit_a_broadcast(spark, tmp_path, probe_joins):
+    session = spark.newSession()
+    # The stored fingerprints take a fifth of this, their 68,000 probes several times as much.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "256k")
+    folder = write_corpus(tmp_path, [(n, f"word{n % 2000}") for n in range(2100)])
+    groups = near_duplicate_groups(session, folder)
+    assert bag(groups, "doc_id", "component_id") == {(n, n % 2000): 1 for n in range(2100)}
+    assert probe_joins == ["SortMergeJoin"]
