@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from studyloom.llm.expressions import WHITE_SPACE, constant, whole_text
 from studyloom.llm.rows import attach, keep_leaders, row_key
 from studyloom.operators.graph import connected_components
-from studyloom.operators.relational import lookup, salted_lookup
+from studyloom.operators.relational import lookup, salted_lookup, shuffled_if_large
 from studyloom.operators.staging import stage, stage_and_count
 
 _SEED = 42
@@ -151,11 +151,14 @@ def _spanning_forest(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, n
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, segments: int) -> DataFrame:
     """Each row's ``key``, ``fingerprint`` and ``leader``. Equal fingerprints are one node of the search."""
     prints = stage(docs.select(row_key(), simhash(whole_text(), shingle_words).alias("fingerprint")))
-    distinct = stage(prints.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("rows")))
-    components = connected_components(hamming_links(distinct, max_distance, segments))
+    copies = prints.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("rows"))
+    distinct, n_distinct = stage_and_count(copies)
+    components = shuffled_if_large(connected_components(hamming_links(distinct, max_distance, segments)), n_distinct)
     shared = distinct.join(components, distinct["fingerprint"] == components["node"], "left")
     shared = shared.where("rows > 1 OR component IS NOT NULL")
-    shared = stage(shared.select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
+    component = F.coalesce("component", "fingerprint").alias("component")
+    shared, n_shared = stage_and_count(shared.select("fingerprint", "first", component))
     leaders = shared.groupBy("component").agg(F.min("first").alias("leader"))
-    led = salted_lookup(shared, leaders, "component").select("fingerprint", "leader")
-    return salted_lookup(prints, led, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "key"))
+    led = salted_lookup(shared, leaders, "component", table_rows=n_shared).select("fingerprint", "leader")
+    members = salted_lookup(prints, led, "fingerprint", "left", table_rows=n_shared)
+    return members.withColumn("leader", F.coalesce("leader", "key"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.operators.relational import lookup, union_all
+from studyloom.operators.relational import lookup, shuffled_if_large, union_all
 from studyloom.operators.staging import stage, stage_and_count
 
 _CLIMBS_PER_PASS = 2
@@ -24,39 +24,41 @@ def connected_components(links: DataFrame) -> DataFrame:
     A link from a node to itself adds that node alone. This is randomised contraction (Bögeholz, Brand and
     Todor, 2020): neighbours are merged into groups, the links between groups form a smaller graph, and so on.
     """
-    edges, linked = stage(_undirected(links)), True
-    levels: list[DataFrame] = []
-    while linked:
-        groups = stage(_group_neighbours(edges, seed=len(levels)))
-        levels.append(groups)
-        relabelled = lookup(lookup(edges, groups.toDF("src", "a"), "src"), groups.toDF("dst", "b"), "dst")
-        edges, linked = stage_and_count(_undirected(relabelled.select("a", "b").where("a != b")))
-
-    members = levels.pop()
-    for finer in reversed(levels):
-        merged = lookup(finer, members.toDF("group", "coarser"), "group")
-        members = merged.select("node", F.coalesce("coarser", "group").alias("group"))
+    edges, n_edges = stage_and_count(_undirected(links))
+    levels: list[tuple[DataFrame, int]] = []
+    while n_edges or not levels:
+        groups, n_nodes = stage_and_count(_group_neighbours(edges, n_edges, seed=len(levels)))
+        levels.append((groups, n_nodes))
+        labels = shuffled_if_large(groups, n_nodes)
+        relabelled = lookup(lookup(edges, labels.toDF("src", "a"), "src"), labels.toDF("dst", "b"), "dst")
+        edges, n_edges = stage_and_count(_undirected(relabelled.select("a", "b").where("a != b")))
+
+    members, n_members = levels.pop()
+    for finer, n_nodes in reversed(levels):
+        merged = lookup(finer, shuffled_if_large(members, n_members).toDF("group", "coarser"), "group")
+        members, n_members = merged.select("node", F.coalesce("coarser", "group").alias("group")), n_nodes
     members = stage(members)
     totals = members.groupBy("group").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(members, totals, "group").drop("group")
+    return lookup(members, shuffled_if_large(totals, n_members), "group").drop("group")
 
 
 def _undirected(links: DataFrame) -> DataFrame:
     return links.select(F.least(*links.columns).alias("src"), F.greatest(*links.columns).alias("dst")).distinct()
 
 
-def _group_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Point each node at the lowest-ranked of itself and its neighbours, then climb those pointers."""
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in edges.columns]
-    pointers = (
-        edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ranked).alias("lowest"))
-        .groupBy("node")
-        .agg(F.min("lowest")["id"].alias("group"))
-    )
-    groups = pointers
+def _group_neighbours(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
+    """Point each node at its lowest-ranked neighbour, then climb those pointers.
+
+    The pointers lead to two nodes that point at each other, so the lesser of a climb's last two nodes names the group.
+    No node stays behind for its own low rank, and a hub takes in all its leaves at once.
+    """
+    ends = edges.selectExpr("inline(array(struct(src AS node, dst AS id), struct(dst AS node, src AS id)))")
+    ranked = F.struct(F.xxhash64(F.lit(seed), "id").alias("rank"), "id")
+    groups = ends.groupBy("node").agg(F.min(ranked)["id"].alias("group"))
+    pointers = shuffled_if_large(groups, 2 * n_edges).toDF("group", "up")
     for _ in range(_CLIMBS_PER_PASS):
-        groups = lookup(groups, pointers.toDF("group", "up"), "group").select("node", F.col("up").alias("group"))
-    return groups
+        groups = lookup(groups, pointers, "group").select("node", "group", "up").toDF("node", "below", "group")
+    return groups.select("node", F.least("below", "group").alias("group"))
 
 
 def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:

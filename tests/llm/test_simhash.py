@@ -1,6 +1,7 @@
 """SimHash and its multi-index search against brute force."""
 
 import random
+import re
 import tracemalloc
 from itertools import chain
 
@@ -9,10 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
+from studyloom.llm import simhash
 from studyloom.llm.queries import near_duplicate_groups
 from studyloom.llm.simhash import drop_near_duplicates, hamming_links, near_duplicates, shingle_runs
+from studyloom.operators import graph, staging
+from studyloom.operators.staging import stage
 from tests.llm.corpus import documents, frame, prose, words_of, write_corpus
 from tests.support import bag
+from tests.test_plans_at_scale import executed_plan
 
 
 def plain_shingles(text, size=3):
@@ -90,3 +95,21 @@ def test_probes_are_shuffled_even_if_their_fingerprints_would_fit_a_broadcast(sp
     groups = near_duplicate_groups(session, folder)
     assert bag(groups, "doc_id", "component_id") == {(n, n % 2000): 1 for n in range(2100)}
     assert probe_joins == ["SortMergeJoin"]
+
+
+def test_many_near_copies_are_grouped_without_broadcasting_them(spark, monkeypatch):
+    plans = []
+
+    def noting_stage(rows):
+        plans.append(executed_plan(rows))
+        return stage(rows)
+
+    for module in graph, simhash, staging:
+        monkeypatch.setattr(module, "stage", noting_stage)
+    # Each text spells its own fingerprint, one bit away from its twin's. Stored, all seem small enough to broadcast.
+    monkeypatch.setattr(simhash, "simhash", lambda text, _: text.cast("long"))
+    docs = spark.range(52_000).selectExpr("id AS doc_id", "string(xxhash64(id DIV 2) ^ (id % 2)) AS text")
+    groups = noting_stage(near_duplicates(docs))
+    assert bag(groups, "doc_id", "component_id") == {(n, n - n % 2): 1 for n in range(52_000)}
+    joins = re.findall(r"BroadcastHashJoin .*", "\n".join(plans))
+    assert [join for join in joins if re.search(r"\b(src|dst|group|node|_salt)#", join)] == []

@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from studyloom.folders import children, shared_root
 from studyloom.operators.chains import follow_chains
 from studyloom.operators.graph import connected_components, nearest_source, team_pagerank
 from studyloom.operators.similarity import similar_sets
@@ -44,6 +45,17 @@ def test_connected_components(scattered, links):
     assert bag(connected_components(scattered.createDataFrame(links, "a int, b int"))) == expected
 
 
+def test_a_hub_is_contracted_in_as_few_passes_as_a_single_link(spark):
+    def tables_staged(leaves):
+        scratch = f"{shared_root(spark)}/studyloom"
+        before = len(children(spark, scratch))
+        found = connected_components(spark.range(1, leaves + 1).selectExpr("0L AS hub", "id"))
+        assert bag(found) == {(node, 0, leaves + 1): 1 for node in range(leaves + 1)}
+        return len(children(spark, scratch)) - before
+
+    assert tables_staged(2000) == tables_staged(1)
+
+
 def assert_nearest_sources(spark, links, sources):
     offers = defaultdict(list)
     for source in sources:
