@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime
 from fractions import Fraction
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyloom.feeds import irb, reviews
+from studyloom.feeds import irb, protocols, reviews
 from studyloom.functions.dates import moment
 from studyloom.operators.relational import union_all
 from studyloom.operators.staging import stage_and_count
@@ -32,11 +34,14 @@ GUARDED = {
 }
 
 
-def offer_load(run: Run, table: str, name: str, allowed_loss: float = 0.1) -> DataFrame:
+def offer_load(
+    run: Run, table: str, name: str, allowed_loss: float = 0.1, last_checks: DataFrame | None = None
+) -> DataFrame:
     """Load ``table`` apart from its readers, and publish it only if every column passes. Returns the checks.
 
     A column passes unless it has lost more than ``allowed_loss`` of its filled values, those neither null nor empty.
-    The candidate and its rejects stay under ``<target>/candidates/<name>`` either way.
+    The candidate and its rejects stay under ``<target>/candidates/<name>`` either way. With ``last_checks``, those of
+    the table's offer just before, the published table is not counted again.
     """
     # In a session of its own and with no outside copies, the candidate's load moves no reader's view.
     unseen = replace(run.settings, reporting_database=None, catalog_schema=None)
@@ -44,8 +49,12 @@ def offer_load(run: Run, table: str, name: str, allowed_loss: float = 0.1) -> Da
     LOADS[table](replace(run, settings=unseen, warehouse=apart))
     candidate = run.warehouse.read_versions(apart.current(table).path)
 
-    published = run.warehouse.read(table) if run.warehouse.current(table) else candidate.limit(0)
-    counts = union_all([_filled(table, published, "old_filled"), _filled(table, candidate, "new_filled")])
+    if last_checks is None:
+        published = run.warehouse.read(table) if run.warehouse.current(table) else candidate.limit(0)
+        old_counts = _filled(table, published, "old_filled")
+    else:
+        old_counts = _filled_after(last_checks)
+    counts = union_all([old_counts, _filled(table, candidate, "new_filled")])
     old, new = (F.zeroifnull(F.sum(side)) for side in ("old_filled", "new_filled"))
     must_keep = 1 - Fraction(str(allowed_loss))
     passed = new * must_keep.denominator >= old * must_keep.numerator
@@ -67,6 +76,32 @@ def _filled(table: str, rows: DataFrame, side: str) -> DataFrame:
     return counts.unpivot([], None, "column_name", side)
 
 
+def _filled_after(checks: DataFrame) -> DataFrame:
+    """The counts of the table that an offer left published. A column that a published load dropped is left out."""
+    kept = checks.where("NOT published OR new_filled > 0")
+    return kept.selectExpr("column_name", "if(published, new_filled, old_filled) AS old_filled")
+
+
+@contextmanager
+def _sharing_keys(run: Run, tables: Collection[str]) -> Iterator[None]:
+    """Inside the block, the keys that every load of these tables looks up are derived only once.
+
+    Spark puts the stored keys in place of the same step of each load. They lie on disk, since they grow with the data.
+    """
+    shared = []
+    if "protocol_table" in tables:
+        shared.append(protocols.listed_keys(run.landed("protocol_lists"), run.settings.as_of))
+    if "irb_study_table" in tables or "review_table" in tables:
+        shared.append(irb.study_keys(run.landed("irb_submissions")))
+    try:
+        for keys in shared:
+            keys.persist(StorageLevel.DISK_ONLY)
+        yield
+    finally:
+        for keys in shared:
+            keys.unpersist()
+
+
 def load_quality_gate(
     spark: SparkSession,
     source: str,
@@ -91,10 +126,12 @@ def load_quality_gate(
 
         if not run.warehouse.current(table):
             LOADS[table](taking(F.col("fetched_at") < moment(month_start)))
-        return union_all(
-            offer_load(taking(F.col("fetched_at") >= moment(start)), table, name, allowed_loss)
-            for name, start in candidates.items()
-        )
-
-    checks = run.side_by_side(*[partial(guard, table) for table in tables])
+        offers, last = [], None
+        for name, start in candidates.items():
+            last = offer_load(taking(F.col("fetched_at") >= moment(start)), table, name, allowed_loss, last)
+            offers.append(last)
+        return union_all(offers)
+
+    with _sharing_keys(run, tables):
+        checks = run.side_by_side(*[partial(guard, table) for table in tables])
     return run.warehouse.publish("load_checks", union_all(checks))

@@ -4,12 +4,14 @@ from dataclasses import replace
 from datetime import datetime
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from studyloom import crosscheck
 from studyloom.operators.relational import literal_rows
 from studyloom.plans import gate, loads, raw_lists
 from studyloom.sinks.warehouse import Warehouse
-from tests.support import RESPONSES, SUBMISSIONS, at, bag, call, listing, protocol, published, run_sql
+from studyloom.sources import landed
+from tests.support import RESPONSES, SUBMISSIONS, at, bag, call, listing, protocol, published, run_sql, submission
 
 
 def test_the_checks_count_what_the_sql_of_each_load_gives(spark, small):
@@ -51,6 +53,54 @@ def test_a_load_that_lost_a_column_is_held_back(spark, landing, settings):
     assert offer(5, 3, candidates=tonight, allowed_loss=0.5) == ({("tonight", 9, 5, True, True)}, {5})
 
 
+def test_the_gate_derives_keys_and_counts_each_version_once(spark, landing, settings, monkeypatch):
+    evaluated, counted = spark.sparkContext.accumulator(0), []
+    read_table, filled = landed.read_table, gate._filled
+
+    @F.udf("boolean")
+    def tally(_):
+        evaluated.add(1)
+        return True
+
+    def tallied_submissions(session, folder, table):
+        rows = read_table(session, folder, table)
+        return rows.where(tally("submission_id")) if table == "irb_submissions" else rows
+
+    monkeypatch.setattr(landed, "read_table", tallied_submissions)
+    monkeypatch.setattr(gate, "_filled", lambda table, *rest: counted.append(table) or filled(table, *rest))
+    landing.add("irb_submissions", submission("A"), submission("B"))
+    landing.add("irb_details", call("A", {"parentStudyID": "A"}))
+    landing.add("review_lists", call("A", [{"ID": "R"}]))
+    gate.load_quality_gate(spark, landing.path, settings, tables=["irb_study_table", "review_table"])
+    assert evaluated.value == 2
+    assert sorted(counted) == 3 * ["irb_study_table"] + 3 * ["review_table"]
+
+
+def test_shared_keys_bear_odd_rows_and_do_not_outlive_the_run(spark, landing, settings):
+    def ids_checked():
+        checks = gate.load_quality_gate(spark, landing.path, settings, tables=["irb_study_table"])
+        return set(bag(checks.where("column_name = 'parentStudyID'"), "candidate", "old_filled", "new_filled"))
+
+    twice = submission("A")
+    landing.add("irb_submissions", twice, twice, submission(""), submission(None), submission("B", kind=None))
+    landing.add("irb_details", *[call(key, {"parentStudyID": f"id {key}"}) for key in ("A", "", "B", None)])
+    assert ids_checked() == {("partial", 2, 0), ("full", 2, 2)}
+    landing.add("irb_submissions", submission("B"))
+    assert ids_checked() == {("partial", 2, 0), ("full", 2, 3)}
+
+
+def test_an_offer_is_held_against_the_one_published_before_it(spark, landing, settings):
+    earlier = spark.createDataFrame([("P", "")], "protocol_number string, retired string")
+    Warehouse(spark, settings.target).publish("protocol_table", earlier)
+    landing.add("protocol_lists", call("active", listing("P", "Q")))
+    landing.add("protocol_details", call("P", protocol()), call("Q", protocol(), at(1)))
+    starts = {"none": at(2), "both": at(0), "one": at(1), "again": at(0)}
+    checks = gate.load_quality_gate(spark, landing.path, settings, tables=["protocol_table"], candidates=starts)
+    numbers = checks.where("column_name = 'protocol_number'").select("candidate", "old_filled", "published")
+    assert set(bag(numbers)) == {("none", 1, False), ("both", 1, True), ("one", 2, False), ("again", 2, True)}
+    assert set(bag(checks.where("column_name = 'retired'"), "candidate")) == {("none",), ("both",)}
+
+
 def test_submissions_are_published_for_the_board_loads(spark, landing, settings):
     first = {"ID": "S1", "parentStudyID": "B", "submissionType": "Initial Study"}
     landing.add("submission_lists", call("p1", [first, {"id": 7}]), call("p2", "down", status=503))
