Write one file per bucket in stream_safety_episodes

Symptom: stream_safety_episodes spent most of its CPU writing and reading tiny Parquet files, whose number per batch grew with the square of the shuffle partitions.
Evidence: Spark does not rebalance a stateful micro-batch, so each of 12 tasks wrote into all 12 buckets; that write and the 36 tasks that read it back took 2.6 of 4.3 JVM CPU seconds on 483,783 submissions.
Fix: A merged table can use the shuffle's own hash for its buckets, and new safety_episodes tables do, so each task fills one bucket with no further shuffle; existing tables keep the buckets they have.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1505 -> 384 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.11 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1445 -> 491 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.63 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 1 GB of input CPU 1562 -> 394 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.10 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -17,6 +17,7 @@ from studyloom.operators.relational import latest_per_key, lookup
 from studyloom.sinks.warehouse import Warehouse
 
 _PART = re.compile(r"part=(whole|changes)-(\d+)")
+_AS_SHUFFLED = "_as_shuffled"
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,10 @@ class MergedTable:
     A batch writes to the buckets of its keys and reads none, except that a bucket which has gathered
     ``rewrite_every`` parts is written whole. A lookup reads only the buckets of its keys. Their number is fixed with
     the first batch: ``buckets``, or else the session's shuffle partitions.
+
+    Spark does not rebalance the batches of a stateful stream, so each of its tasks writes a file to every bucket.
+    With ``as_shuffled`` a text key's bucket is its shuffle partition, and rows that were last shuffled by the key make
+    one file per bucket. This too is fixed with the first batch.
     """
 
     warehouse: Warehouse
@@ -37,6 +42,7 @@ class MergedTable:
     combine: Callable[[DataFrame], DataFrame]
     rewrite_every: int = 16
     buckets: int | None = None
+    as_shuffled: bool = False
 
     @classmethod
     def latest_wins(
@@ -58,7 +64,8 @@ class MergedTable:
         if not self.warehouse.current(self._layout):
             no_rows = spark.range(0).select(F.lit(None).cast(self.combine(changes).schema.toNullable()).alias("row"))
             buckets = self.buckets or spark.conf.get("spark.sql.shuffle.partitions")
-            self.warehouse.publish(self._layout, no_rows.select("row.*"), label=str(buckets))
+            label = f"{buckets}{_AS_SHUFFLED}" if self.as_shuffled else str(buckets)
+            self.warehouse.publish(self._layout, no_rows.select("row.*"), label)
         due = {bucket: parts for bucket, parts in self._parts().items() if len(parts) >= self.rewrite_every}
         rows = self.combine(self._stored(due.values()).unionByName(changes) if due else changes)
         kind = F.when(self._bucket.isin(list(due)), "whole").otherwise("changes")
@@ -99,7 +106,7 @@ class MergedTable:
 
     @property
     def _layout(self) -> str:
-        """An empty table with the columns, whose label is the number of buckets."""
+        """An empty table with the columns, whose label holds the number of buckets and how keys are dealt to them."""
         return f"{self._folder}/layout"
 
     @cached_property
@@ -108,8 +115,9 @@ class MergedTable:
 
     @cached_property
     def _bucket(self) -> Column:
-        buckets = int(self.warehouse.current(self._layout).label)
-        return F.pmod(F.xxhash64(F.col(self.key).cast("string")), F.lit(buckets))
+        buckets, as_shuffled, _ = self.warehouse.current(self._layout).label.partition(_AS_SHUFFLED)
+        key_hash = F.hash if as_shuffled else F.xxhash64
+        return F.pmod(key_hash(F.col(self.key).cast("string")), F.lit(int(buckets)))
 
     def _parts(self) -> dict[int, list[str]]:
         """Each bucket's folders, from the newest back to the last whole one."""

@@ -62,7 +62,8 @@ def stream_new_studies(spark: SparkSession, source: str, settings: Settings = DE
 
 def _episodes(warehouse: Warehouse) -> MergedTable:
     key = "parent_study_id"
-    return MergedTable(warehouse, "safety_episodes", key, partial(merge_sessions, key=key, gap=EPISODE_GAP))
+    unite = partial(merge_sessions, key=key, gap=EPISODE_GAP)
+    return MergedTable(warehouse, "safety_episodes", key, unite, as_shuffled=True)
 
 
 def safety_episodes(warehouse: Warehouse) -> DataFrame:

@@ -70,6 +70,18 @@ def test_a_batch_of_one_key_reads_and_rewrites_one_bucket(spark, warehouse):
     assert len(reopened.superseded_parts()) == 3
 
 
+@pytest.mark.parametrize("at_first", [False, True])
+def test_a_table_keeps_the_buckets_of_its_first_batch(spark, warehouse, at_first):
+    keys = [None, "", *"abcdefghijkl"]
+    rows = spark.createDataFrame([(key, 1) for key in 2 * keys], "id string, n bigint")
+    MergedTable(warehouse, "sums", "id", add_up, as_shuffled=at_first).merge(rows, "all")
+    reopened = MergedTable(warehouse, "sums", "id", add_up, rewrite_every=2, as_shuffled=not at_first)
+    for batch in range(2):
+        reopened.merge(rows.where("id IS NULL OR id < 'b'"), batch)
+    assert dict(reopened.read().collect()) == dict.fromkeys(keys, 2) | {None: 6, "": 6, "a": 6}
+    assert dict(reopened.read(rows.select("id").where("id IN ('', 'k')")).collect()) == {"": 6, "k": 2}
+
+
 def test_backup_round_trip_and_rerun(spark, tmp_path):
     rows = spark.createDataFrame(
         [(place, datetime(2024, 3, 10, 2, 30, 0, 5), text, text, None) for place, text in enumerate(AWKWARD_TEXTS)],

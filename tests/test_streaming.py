@@ -9,13 +9,14 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
+from studyloom.feeds.irb import REPORTABLE_EVENT
 from studyloom.jobs import all_jobs
 from studyloom.sinks.merged_table import MergedTable
 from studyloom.sinks.warehouse import Warehouse
 from studyloom.sources.landed import table_path
 from studyloom.streaming.protocol_streams import stream_compliance_counts, stream_status_changes
 from studyloom.streaming.registry_streams import live_registry_rejects, stream_registry_upsert
-from studyloom.streaming.submission_streams import stream_new_studies, study_fetch_queue
+from studyloom.streaming.submission_streams import stream_new_studies, stream_safety_episodes, study_fetch_queue
 from tests.support import assert_matches_sql, at, bag, call, listing, protocol, published, study, submission
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
@@ -104,6 +105,20 @@ def test_a_bad_lookup_is_quarantined_once(spark, landing, settings):
     assert bag(live_registry_rejects(Warehouse(spark, settings.target)), "reason") == {("http_error",): 1}
 
 
+def test_episodes_take_one_file_per_bucket_whatever_odd_rows_land(spark, landing, settings):
+    studies = [str(number) for number in range(100)]
+    events = [submission(study, REPORTABLE_EVENT, at(day)) for study in studies for day in (0, 40)]
+    odd = [submission(study, REPORTABLE_EVENT, when) for study, when in ((None, at(0)), ("", at(0)), ("0", None))]
+    landing.add("irb_submissions", *events, *events, *odd)
+    episodes = stream_safety_episodes(spark, landing.path, settings)
+    assert bag(episodes) == {(study, at(day), at(day), 1): 1 for study in studies for day in (0, 40)}
+    assert len(episodes.inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    landing.add("irb_submissions", *events, submission("0", REPORTABLE_EVENT, at(20)))
+    united = stream_safety_episodes(spark, landing.path, settings).where("parent_study_id = '0'")
+    assert united.collect() == [("0", at(0), at(40), 3)]
+
+
 def test_a_study_is_queued_once(spark, landing, settings):
     for studies in "AAB", "BC":
         landing.add("irb_submissions", *map(submission, studies), submission("D", "Modification"))
