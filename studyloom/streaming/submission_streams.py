Write one queue file per bucket in stream_new_studies

Symptom: stream_new_studies spent much of its CPU writing tiny files to study_fetch_queue, whose number per batch grew with the square of the shuffle partitions.
Evidence: Spark does not rebalance a stateful micro-batch, so each of 12 tasks wrote into all 12 buckets; that stage took 1.9 of 3.6 JVM CPU seconds on 483,783 submissions.
Fix: A new queue takes its buckets from the shuffle that already groups the studies, so each task writes one file; an existing queue keeps its buckets and its checkpoint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1217 -> 336 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1386 -> 512 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 137 -> 137 MB; with hot keys, at 1 GB of input CPU 1166 -> 348 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -27,7 +27,7 @@ def _earliest_times(submissions: DataFrame) -> DataFrame:
 
 
 def _queue(warehouse: Warehouse) -> MergedTable:
-    return MergedTable(warehouse, "study_fetch_queue", "request_key", combine=lambda studies: studies)
+    return MergedTable(warehouse, "study_fetch_queue", "request_key", combine=lambda studies: studies, as_shuffled=True)
 
 
 def study_fetch_queue(warehouse: Warehouse) -> DataFrame:

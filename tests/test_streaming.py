@@ -125,3 +125,13 @@ def test_a_study_is_queued_once(spark, landing, settings):
         stream_new_studies(spark, landing.path, settings)
     queue = study_fetch_queue(Warehouse(spark, settings.target))
     assert bag(queue, "request_key") == {("A",): 1, ("B",): 1, ("C",): 1}
+
+
+def test_the_queue_takes_one_file_per_bucket_whatever_odd_rows_land(spark, landing, settings):
+    studies = ["", *map(str, range(100))]
+    initial = [submission(study, when=None) for study in studies]
+    landing.add("irb_submissions", *initial, *initial, submission(None), submission("other", kind=None))
+    assert bag(stream_new_studies(spark, landing.path, settings)) == {(study, at(1), None, 1): 1 for study in studies}
+    queue = study_fetch_queue(Warehouse(spark, settings.target))
+    assert bag(queue, "request_key") == {(study,): 1 for study in studies}
+    assert len(queue.inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions"))
