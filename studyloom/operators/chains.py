@@ -97,9 +97,10 @@ def _segments(nodes: DataFrame) -> DataFrame:
         behind = union_all([*done, moved]).selectExpr(
             "node AS segment", "segment AS further", "place AS distance", "settled AS sees_head"
         )
+        # All jumps need the same rows and columns of this table, so Spark reads and shuffles it once for them.
         for _ in range(_JUMPS_PER_PASS):
-            moved = lookup(moved, behind, "segment", "inner").selectExpr(
-                *nodes.columns, "further AS segment", "place + distance AS place", "sees_head AS settled"
+            moved = lookup(moved, behind, "segment", "left").selectExpr(
+                *nodes.columns, "further AS segment", "place + distance AS place", "settled OR sees_head AS settled"
             )
         sight *= _JUMPS_PER_PASS + 1
         # A segment can go on only if one of its nodes lies at the very limit of sight.

@@ -115,6 +115,14 @@ def test_chains_that_are_long_merge_and_loop(scattered):
     assert bag(chains.reached()) == Counter({(node,) for walk in expected.values() for node in walk})
 
 
+def test_chains_with_null_nodes_and_unknown_starts(scattered):
+    nodes = [(node, node + 1, None if node == 6 else node == 0, 1) for node in range(30)]
+    nodes += [(None, 40, None, 1), (40, 41, True, 1), (41, None, False, 1)]
+    chains = follow_chains(scattered.createDataFrame(nodes, "node int, next int, is_start boolean, one int"), ["one"])
+    assert bag(chains.walks()) == {(0, 6, False, 6): 1, (40, 41, False, 2): 1}
+    assert bag(chains.reached()) == {(node,): 1 for node in (*range(6), 40, 41)}
+
+
 @pytest.mark.parametrize("sizes", [[0, 1, 2, 4, 5, 10, 15, 40], [31, 40, 41, 49, 50, 51, 60]], ids=["short", "long"])
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(3, 5)])
 def test_similar_sets_finds_every_pair(spark, threshold, sizes):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from studyloom.feeds import reviews
+from studyloom.operators import chains
 from studyloom.operators.relational import lookup, salted_lookup
 from studyloom.plans import enrollment, ethics, investigators, linking, research
 from studyloom.run import Run
@@ -54,6 +55,14 @@ def test_reports_stay_in_the_jvm_and_parse_each_feed_once(spark, small, job, par
     assert sum("start of document" in step for step in plan.splitlines()) == parses
 
 
+def test_the_jumps_of_a_pass_share_one_read_of_the_nodes(scattered, monkeypatch):
+    passes, stage_and_count = [], chains.stage_and_count
+    monkeypatch.setattr(chains, "stage_and_count", lambda rows, met: passes.append(rows) or stage_and_count(rows, met))
+    chains.follow_chains(scattered.range(10).selectExpr("id AS node", "id + 1 AS next", "id = 0 AS is_start"))
+    plans = [executed_plan(rows) for rows in passes[1:3]]
+    assert [plan.count("ReusedExchange") for plan in plans] == [2, 2]
+
+
 def test_a_top_list_is_cut_before_its_shuffle(spark, small):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(investigators.top_investigators(spark, small)))
 
